@@ -55,12 +55,12 @@ def overdue_ticket_aging(
 
 def repeat_request_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of repeated complaints of one type at one tax lot."""
-    return incidents.repeat_episodes(Dataset(spark, data_dir).silver())
+    return incidents.repeat_episodes(Dataset(spark, data_dir).silver(also=["bbl"]))
 
 
 def duplicate_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate requests that report the same incident, linked by type, time and place."""
-    return incidents.incident_groups(Dataset(spark, data_dir).silver())
+    return incidents.incident_groups(Dataset(spark, data_dir).silver(also=["bbl"]))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of tax lots and complaint types per borough, by year and overall."""
-    return estimates.distinct_lots(Dataset(spark, data_dir).silver())
+    return estimates.distinct_lots(Dataset(spark, data_dir).silver(also=["bbl"]))

@@ -22,6 +22,7 @@ OVERFLOW_COLUMN = "other_fields"
 _TAKEN_NAMES = {
     *SILVER,
     *DELIVERY_ORDER,
+    *LINE_IDS,
     *("complaint_category", "fields", "is_malformed", "outcome", "payload", "reason", "record"),
     OVERFLOW_COLUMN,
 }

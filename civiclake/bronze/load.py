@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -71,7 +72,7 @@ def land_pages(
 
 def load_pages(
     warehouse: Warehouse,
-    pages: DataFrame,
+    pages: DataFrame | None = None,
     *,
     full_refresh: bool = False,
     start: datetime | None = None,
@@ -79,11 +80,21 @@ def load_pages(
 ) -> BronzeLoad:
     """Append the records of landed pages from the cursor on, or replace Bronze with them.
 
-    ``start`` overrides the cursor. ``max_rows`` makes a sample of the earliest records.
+    Without ``pages``, they come from the warehouse's own pulls, leaving out those that an earlier
+    load has finished. ``start`` overrides the cursor. ``max_rows`` takes only the earliest records.
     """
+    notes = {}
+    if pages is None:
+        done = warehouse.bronze.manifest().notes.get("landing_version", 0)
+        pulls = warehouse.landing.changes_since(0 if full_refresh or start else done)
+        pages = pulls.added
+        if max_rows is None:
+            notes["landing_version"] = pulls.version
     start = start or (HISTORY_START if full_refresh else resume_from(warehouse.bronze))
     records = type_records(page_records(pages), start).where("outcome NOT IN ('skipped', 'empty')")
-    return store_records(warehouse, records, PAGE_IDS, replace=full_refresh, max_rows=max_rows)
+    return store_records(
+        warehouse, records, PAGE_IDS, replace=full_refresh, max_rows=max_rows, **notes
+    )
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> BronzeLoad:
@@ -99,6 +110,7 @@ def store_records(
     *,
     replace: bool = False,
     max_rows: int | None = None,
+    **notes: Any,
 ) -> BronzeLoad:
     """Write typed records to Bronze or to the quarantine, parsing them once for both."""
     bronze, quarantine = warehouse.bronze, warehouse.quarantine
@@ -125,7 +137,7 @@ def store_records(
     reached = max(filter(None, times), default=None)
     publish = Draft.replace if replace else Draft.append
     publish(set_aside)
-    publish(loaded, cursor=reached and reached.isoformat())
+    publish(loaded, cursor=reached and reached.isoformat(), **notes)
     load = BronzeLoad(loaded.count, set_aside.count, reached)
     log.info("Bronze loaded: %s", load)
     return load

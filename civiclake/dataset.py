@@ -1,5 +1,6 @@
 """A folder of input tables, and the layers that the named queries derive from it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.gold.star import MODELLED_FIELDS, DerivedGold
 from civiclake.operators.merge import upsert
+from civiclake.schemas import DELIVERY_ORDER
 from civiclake.session import run_time
 from civiclake.silver.clean import delivery_order
 from civiclake.silver.load import silver_rows
 from civiclake.sources.rules import Rules
 from civiclake.sources.tables import read_table
+from civiclake.storage.scratch import materialize
 from civiclake.storage.warehouse import Warehouse
 
 # The moment at which the named queries judge deadlines, unless they are given another.
@@ -43,20 +46,27 @@ class Dataset:
         """Read one input table."""
         return read_table(self.spark, self.data_dir, name)
 
-    def silver(self, *, with_batch: bool = False) -> DataFrame:
-        """Silver of ``service_requests``, or as it is once ``request_batch`` is merged."""
-        bronze = self.table("service_requests")
+    def bronze(self, name: str = "service_requests", also: Sequence[str] = ()) -> DataFrame:
+        """Read a Bronze table with just the fields that Gold is made from, and ``also`` these."""
+        return read_table(self.spark, self.data_dir, name, {*MODELLED_FIELDS, *DELIVERY_ORDER, *also})
+
+    def silver(self, also: Sequence[str] = (), *, with_batch: bool = False) -> DataFrame:
+        """Silver of those fields of ``service_requests``, or once ``request_batch`` is merged."""
+        bronze = self.bronze(also=also)
         if with_batch:
-            bronze = bronze.unionByName(self.table("request_batch"))
+            bronze = bronze.unionByName(self.bronze("request_batch", also))
         return silver_rows(bronze, self.rules, run_time())
 
-    def gold(self, as_of: datetime = AS_OF) -> DerivedGold:
-        """The Gold tables of ``service_requests``, computed when they are read."""
-        return DerivedGold(self.silver(), self.rules, as_of)
+    def gold(self, as_of: datetime = AS_OF, saving: Sequence[str] = ()) -> DerivedGold:
+        """The Gold tables of ``service_requests``, computed when they are read.
+
+        For a table that takes several passes, ``saving`` names the Silver columns that it reads.
+        They are written once, so that Bronze is not deduplicated again for every pass.
+        """
+        silver = materialize(self.silver().select(*saving)).rows if saving else self.silver()
+        return DerivedGold(silver, self.rules, as_of)
 
     def store_silver(self, name: str = "service_requests") -> None:
-        """Merge a Bronze table into the warehouse's Silver, with just the fields that Gold reads."""
-        bronze = self.table(name)
-        order = delivery_order(bronze)
-        rows = silver_rows(bronze.select(*MODELLED_FIELDS, *order), self.rules, run_time())
-        upsert(self.warehouse.silver, rows, "unique_key", order)
+        """Merge those fields of a Bronze table into the warehouse's Silver."""
+        rows = silver_rows(self.bronze(name), self.rules, run_time())
+        upsert(self.warehouse.silver, rows, "unique_key", delivery_order(rows))

@@ -18,21 +18,19 @@ WHITE_SPACE = (
 
 def trimmed(column: str) -> Column:
     """Strip white space from both ends; null if nothing is left."""
-    visible = "BETWEEN binary('!') AND binary('~')"
-    return F.expr(
-        f"""CASE
-            WHEN substring(binary({column}), 1, 1) {visible}
-             AND substring(binary({column}), -1) {visible} THEN {column}
-            ELSE nullif(btrim({column}, {literal(WHITE_SPACE)}), '')
-        END"""
-    )
+    last = f"substring(binary({column}), -1)"
+    is_bare = f"{column} > ' ' AND {column} < '~' AND {last} > binary(' ') AND {last} < binary('~')"
+    return _null_if_empty(f"if({is_bare}, {column}, btrim({column}, {literal(WHITE_SPACE)}))")
 
 
 def tidied(column: str) -> Column:
     """Trim, make each inner run of white space one space and upper-case; null if blank."""
-    return F.expr(
-        rf"""CASE
-            WHEN {column} RLIKE r'\A[!-~]++(?: [!-~]++)*+\z' THEN upper({column})
-            ELSE nullif(upper(trim(regexp_replace({column}, r'(?U)\s+', ' '))), '')
-        END"""
-    )
+    is_plain = rf"{column} RLIKE r'\A[ -~]*\z' AND NOT contains({column}, '  ')"
+    spaced = rf"if({is_plain}, {column}, regexp_replace({column}, r'(?U)\s+', ' '))"
+    return _null_if_empty(f"upper(trim({spaced}))")
+
+
+def _null_if_empty(text: str) -> Column:
+    # Unlike nullif, this makes the text a common subexpression, for which Spark generates a method
+    # of its own. Inlined for all fields, the code outgrows what the JVM is willing to compile.
+    return F.expr(f"elt(if({text} = '', NULL, 1), {text})")

@@ -57,6 +57,12 @@ def build_gold(
     return StoredGold.read(warehouse)
 
 
+def build_heat_map(warehouse: Warehouse) -> int:
+    """Replace the heat-map mart, which no report reads, and return its number of rows."""
+    rows = marts.neighborhood_heat_map(warehouse.gold("fact_requests").read())
+    return warehouse.gold("mart_neighborhood_heat_map").replace(refresh.stamped(rows))
+
+
 def summarize(gold: StoredGold) -> DataFrame:
     """Count each stored table's rows and the requests that they stand for."""
     weights = {"fact_requests": "1", "mart_response_time": "total_closed_requests"}

@@ -17,6 +17,10 @@ from civiclake.sources.rules import Rules
 HIGH_VOLUME_PERCENTILE = 0.9
 LOCATION = ("borough", "community_board")
 
+# The Silver columns behind the two dimensions that take more than one pass over them.
+AGENCY_INPUTS = ("agency", "agency_name", "status", "response_hours")
+LOCATION_INPUTS = (*LOCATION, "complaint_type", "response_hours", "latitude", "longitude")
+
 # Coordinates are counted in bands of about ten metres when their medians are sought.
 DEGREE_BAND = 0.0001
 
@@ -30,7 +34,7 @@ def complaint_types(silver: DataFrame, rules: Rules) -> DataFrame:
     )
     # The built-in percentile is safe here: n requests allow only about sqrt(2n) distinct totals.
     threshold = types.selectExpr(f"percentile(total_requests, {HIGH_VOLUME_PERCENTILE})").scalar()
-    return rules.with_complaint_category(types).select(
+    return rules.categorize(types).select(
         "complaint_type",
         *named(
             complaint_type_key=surrogate_key("complaint_type"),
@@ -44,10 +48,7 @@ def complaint_types(silver: DataFrame, rules: Rules) -> DataFrame:
 
 def agency_labels(silver: DataFrame, rules: Rules) -> DataFrame:
     """One row per agency with its category and its most used name, or else its code."""
-    names = most_frequent(silver.where("agency IS NOT NULL"), ["agency"], "agency_name")
-    return rules.with_agency_category(names).select(
-        "agency", *named(agency_name="coalesce(agency_name, agency)"), "agency_category"
-    )
+    return rules.with_agency_category(_agency_names(silver))
 
 
 def agencies(silver: DataFrame, rules: Rules) -> DataFrame:
@@ -55,7 +56,8 @@ def agencies(silver: DataFrame, rules: Rules) -> DataFrame:
     requests = silver.where("agency IS NOT NULL")
     profile = response_profile(requests, ["agency"], (50, 95), marked_closed="status = 'CLOSED'")
     return (
-        profile.join(agency_labels(silver, rules), "agency", "left")
+        rules.with_agency_category(profile)
+        .join(_agency_names(silver), "agency", "left")
         .select(
             "agency",
             *named(agency_key=surrogate_key("agency")),
@@ -96,9 +98,14 @@ def locations(silver: DataFrame) -> DataFrame:
     )
 
 
+def _agency_names(silver: DataFrame) -> DataFrame:
+    names = most_frequent(silver.where("agency IS NOT NULL"), ["agency"], "agency_name")
+    return names.select("agency", *named(agency_name="coalesce(agency_name, agency)"))
+
+
 def _with_centres(boards: DataFrame, requests: DataFrame) -> DataFrame:
     points = (
-        requests.where("has_valid_geo")
+        requests.where("latitude IS NOT NULL")
         .groupBy(*LOCATION, "latitude", "longitude")
         .agg(*named(weight="count(*)"))
     )

@@ -28,7 +28,13 @@ from civiclake.vocabulary import DURATION_BUCKETS, SERVICE_LEVEL_HOURS
 SERIES = ("borough", "complaint_category")
 HAS_SERIES = "borough IS NOT NULL AND complaint_category IS NOT NULL"
 
-# The mart's count columns, in the order of the duration buckets.
+# The Silver columns behind the agency scorecard, with the names that it shows.
+AGENCY_MART_INPUTS = (
+    *MONTH,
+    *("agency", "agency_name", "is_open_ticket", "due_date", "response_hours"),
+)
+
+# The response-time mart's count columns, in the order of the duration buckets.
 BUCKET_COLUMNS = (
     "bucket_same_day",
     "bucket_3_days",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.dataset import AS_OF, Dataset
 from civiclake.functions.sql import literal, named
 from civiclake.gold import build, fact, marts, refresh
-from civiclake.gold.dimensions import agency_labels
+from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS, agency_labels
 from civiclake.quality.gates import run_model_tests
 from civiclake.storage.table import Table
 
@@ -42,13 +42,13 @@ def dim_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per agency with its category, closure rate, response times and tier."""
     data = Dataset(spark, data_dir)
-    return _store(data, "dim_agency", data.gold().dim_agency)
+    return _store(data, "dim_agency", data.gold(saving=AGENCY_INPUTS).dim_agency)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per community board with its volume, open rate, commonest complaint and centre."""
     data = Dataset(spark, data_dir)
-    return _store(data, "dim_location", data.gold().dim_location)
+    return _store(data, "dim_location", data.gold(saving=LOCATION_INPUTS).dim_location)
 
 
 def mart_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def mart_agency_performance(
 ) -> DataFrame:
     """The monthly agency scorecard, with what is overdue at ``as_of``."""
     data = Dataset(spark, data_dir)
-    return _store(data, "mart_agency_performance", data.gold(as_of).mart_agency_performance)
+    gold = data.gold(as_of, saving=marts.AGENCY_MART_INPUTS)
+    return _store(data, "mart_agency_performance", gold.mart_agency_performance)
 
 
 def mart_seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def refresh_response_time(
 
     ``categorize`` adds the category to source rows that have no ``complaint_type`` of their own.
     """
-    categorize = categorize or rules.with_complaint_category
+    categorize = categorize or rules.categorize
     refresh_mart(
         mart,
         source,
@@ -51,7 +51,7 @@ def refresh_complaint_trends(
     mart: Table, source: Table, rules: Rules, categorize: Step | None = None, **options: Any
 ) -> None:
     """Build or refresh the trends mart; the arguments are those of ``refresh_response_time``."""
-    categorize = categorize or rules.with_complaint_category
+    categorize = categorize or rules.categorize
     refresh_mart(
         mart,
         source,

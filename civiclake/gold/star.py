@@ -106,7 +106,7 @@ class DerivedGold:
 
     @cached_property
     def _categorized(self) -> DataFrame:
-        return self._rules.with_complaint_category(self._silver)
+        return self._rules.categorize(self._silver)
 
 
 type Gold = StoredGold | DerivedGold

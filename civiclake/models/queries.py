@@ -31,7 +31,7 @@ def predict_missing_category(
     """A predicted category for each request without a type, and for each later one as a test."""
     data = Dataset(spark, data_dir)
     model = data.warehouse.model("category")
-    requests = data.rules.with_complaint_category(data.silver())
+    requests = data.rules.with_complaint_category(data.silver(also=["descriptor"]))
     is_training = f"complaint_type IS NOT NULL AND created_date < {literal(training_end)}"
     category.train(model, requests.where(is_training))
     others = requests.where(f"NOT ({is_training})").select(

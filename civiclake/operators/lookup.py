@@ -35,8 +35,9 @@ class ExactRules:
             joined = rows.join(self._table, F.col(column) == F.col("_value"), "left")
             result = F.expr(f"coalesce(_result, {otherwise})")
             return joined.withColumn(output, result).drop("_value", "_result")
-        cases = [(f"{column} = {literal(value)}", result) for value, result in self._inline]
-        return rows.withColumn(output, F.expr(_first_case(cases, otherwise)))
+        pairs = ", ".join(literal(text) for rule in self._inline for text in rule)
+        found = f"CAST(map({pairs}) AS MAP<STRING, STRING>)[{column}]"
+        return rows.withColumn(output, F.expr(f"coalesce({found}, {otherwise})"))
 
 
 class SubstringRules:
@@ -57,10 +58,12 @@ class SubstringRules:
             joined = rows.join(matches, F.col(column) == F.col("_value"), "left")
             result = F.expr(f"coalesce(_result, {otherwise})")
             return joined.withColumn(output, result).drop("_value", "_result")
-        cases = [
-            (f"contains({column}, {literal(text)})", result) for _, text, result in self._inline
-        ]
-        return rows.withColumn(output, F.expr(_first_case(cases, otherwise)))
+        cases = " ".join(
+            f"WHEN contains({column}, {literal(text)}) THEN {literal(result)}"
+            for _, text, result in self._inline
+        )
+        result = f"CASE {cases} ELSE {otherwise} END" if cases else f"string({otherwise})"
+        return rows.withColumn(output, F.expr(result))
 
     def results(self) -> list[str]:
         """List the distinct results that the rules can give."""
@@ -84,8 +87,3 @@ class SubstringRules:
         )
         found = pieces.join(self._table, "_text")
         return found.groupBy("_value").agg(*named(_result="min_by(_result, _priority)"))
-
-
-def _first_case(cases: list[tuple[str, str]], otherwise: str) -> str:
-    branches = " ".join(f"WHEN {test} THEN {literal(result)}" for test, result in cases)
-    return f"CASE {branches} ELSE {otherwise} END" if cases else f"string({otherwise})"

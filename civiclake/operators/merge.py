@@ -42,28 +42,22 @@ def upsert(
         return Upserted(inserted=draft.count)
 
     stored = table.read()
-    partition = f"struct({', '.join(table.partition_by)})"
     with staged(rows, low=f"min({key})", high=f"max({key})") as batch:
         if not batch.count:
             return Upserted()
         nearby = stored.where(F.col(key).between(batch.metrics["low"], batch.metrics["high"]))
-        pairs = nearby.select(key, *named(partition=partition, old=_version(stored, order))).join(
-            batch.rows.select(key, *named(new=_version(rows, order))), key
-        )
-        verdicts = pairs.select(key, "partition", *named(wins="new > old" if order else "true"))
-        with staged(verdicts, updated="count_if(wins)") as matches:
-            updated = matches.metrics["updated"]
-            result = Upserted(batch.count - matches.count, updated, matches.count - updated)
-            if result.ignored == batch.count:
-                return result
-            replaced = matches.rows.where("wins")
-            winners = batch.rows.join(matches.rows.where("NOT wins"), key, "left_anti")
-            touched = winners.selectExpr(partition).union(replaced.select("partition")).distinct()
-            partitions = {tuple(row[0]) for row in touched.collect()}
-            kept = stored.where(in_partitions(table.partition_by, partitions))
-            merged = kept.join(replaced, key, "left_anti").unionByName(winners, True)
-            table.draft(merged).replace_partitions(partitions, **notes)
-            return result
+        moves = _winning_moves(nearby, batch.rows, key, order, table.partition_by)
+        touched = "array_union(collect_set(origin), collect_set(target))"
+        with staged(moves, updated="count(origin)", touched=touched) as winners:
+            if winners.count:
+                partitions = {tuple(values) for values in winners.metrics["touched"]}
+                affected = stored.where(in_partitions(table.partition_by, partitions))
+                merged = affected.join(winners.rows, key, "left_anti").unionByName(
+                    batch.rows.join(winners.rows, key, "left_semi"), allowMissingColumns=True
+                )
+                table.draft(merged).replace_partitions(partitions, **notes)
+    updated = winners.metrics["updated"]
+    return Upserted(winners.count - updated, updated, batch.count - winners.count)
 
 
 def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -87,6 +81,21 @@ def in_partitions(columns: Sequence[str], partitions: set[tuple[int, ...]]) -> s
     return f"(array({', '.join(columns)}) IN ({listed}))" if partitions else "false"
 
 
-def _version(rows: DataFrame, order: Sequence[str]) -> str:
-    parts = [column if column in rows.columns else f"NULL AS {column}" for column in order]
-    return f"struct({', '.join(parts)})"
+def _winning_moves(
+    stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str], partition_by: Sequence[str]
+) -> DataFrame:
+    """List the keys to write, with their ``target`` partition and their ``origin`` if stored."""
+
+    def outline(frame: DataFrame, partition: str, version: str) -> DataFrame:
+        parts = [name if name in frame.columns else f"NULL AS {name}" for name in order]
+        return frame.selectExpr(
+            key,
+            f"array({', '.join(partition_by)}) AS {partition}",
+            f"struct({', '.join(parts)}) AS {version}",
+        )
+
+    offered = outline(rows, "target", "new")
+    # The semi join lets a small batch be broadcast, so that the stored keys are not shuffled.
+    known = outline(stored, "origin", "old").join(offered, key, "left_semi")
+    wins = "origin IS NULL OR new > old" if order else "true"
+    return offered.join(known, key, "left").where(wins).select(key, "origin", "target")

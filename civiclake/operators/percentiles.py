@@ -29,39 +29,48 @@ def with_percentiles(
     No filter is put on ``counts``, so that a summary made from the same counts shares their
     shuffle. If no percentile is read in the end, Spark drops this whole step.
     """
-    group = f"struct({', '.join(keys) or 0}) AS _group"
+    columns = ", ".join(keys) or "0"
+    group = f"struct({columns}) AS _group"
     banded = counts.selectExpr(
-        group,
+        *keys,
         f"coalesce(floor({value} / double({band_width})), 0) AS band",
         f"{value} AS value",
         f"if({value} IS NULL, 0, weight) AS weight",
     )
-    # The position of a percentile lies between this rank, counted from 0, and the next.
-    rank = {percent: f"({percent} * (total - 1) DIV 100)" for percent in percents}
+    by_band = f"PARTITION BY {columns} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND"
     wanted_bands = (
-        banded.groupBy("_group", "band")
+        banded.groupBy(*keys, "band")
         .agg(*named(size="sum(weight)"))
         .selectExpr(
-            "*",
-            "sum(size) OVER (PARTITION BY _group ORDER BY band) - size AS below",
-            "sum(size) OVER (PARTITION BY _group) AS total",
+            *(group, "band", "size"),
+            f"sum(size) OVER ({by_band} CURRENT ROW) - size AS below",
+            f"sum(size) OVER ({by_band} UNBOUNDED FOLLOWING) AS total",
         )
-        .where(" OR ".join(f"{low} BETWEEN below - 1 AND below + size - 1" for low in rank.values()))
+        .where(" OR ".join(f"{_rank(p)} BETWEEN below - 1 AND below + size - 1" for p in percents))
     )
-    ranked = banded.join(wanted_bands, ["band", "_group"]).selectExpr(
-        "_group",
-        "total",
-        "CAST(value AS DECIMAL(30, 16)) AS exact",
-        "below + sum(weight) OVER (PARTITION BY band, _group ORDER BY value) AS reached",
-    )
-    found = ranked.groupBy("_group").agg(
-        *named(**{f"p{percent}": _interpolated(percent, rank[percent]) for percent in percents})
+    by_value = "PARTITION BY band, _group ORDER BY value ROWS UNBOUNDED PRECEDING"
+    found = (
+        banded.selectExpr(group, "band", "value", "weight")
+        .join(wanted_bands, ["band", "_group"])
+        .selectExpr("_group", "total", "value", f"below + sum(weight) OVER ({by_value}) AS reached")
+        .groupBy("_group")
+        .agg(*named(**{f"p{percent}": _interpolated(percent) for percent in percents}))
     )
+    if not keys:
+        both = summary.unionByName(found.drop("_group"), allowMissingColumns=True)
+        return both.selectExpr(*(f"max({column}) AS {column}" for column in both.columns))
     return summary.selectExpr("*", group).join(found, "_group", "left").drop("_group")
 
 
-def _interpolated(percent: int, rank: str) -> str:
-    low = f"min(exact) FILTER (WHERE reached > {rank})"
-    high = f"coalesce(min(exact) FILTER (WHERE reached > {rank} + 1), {low})"
+def _rank(percent: int) -> str:
+    """Spell the rank, counted from 0, between which and the next a percentile lies."""
+    return f"({percent} * (total - 1) DIV 100)"
+
+
+def _interpolated(percent: int) -> str:
+    low, high = (
+        f"CAST(min(if(reached > {_rank(percent)} + {step}, value, NULL)) AS DECIMAL(30, 16))"
+        for step in (0, 1)
+    )
     share = f"CAST({percent} * (max(total) - 1) % 100 AS DECIMAL(2, 0)) * 0.01"
-    return f"{low} + ({high} - {low}) * ({share})"
+    return f"{low} + coalesce(({high} - {low}) * ({share}), 0)"

@@ -36,7 +36,7 @@ class Stage(NamedTuple):
 
 def run_daily(
     warehouse: Warehouse,
-    pages: DataFrame,
+    pages: DataFrame | None,
     rules: Rules,
     as_of: datetime,
     *,
@@ -45,6 +45,7 @@ def run_daily(
     """Load Bronze, Silver and Gold in turn; a layer that fails its checks blocks the later ones.
 
     Silver takes the requests beyond its high-water mark, or with ``late_changes`` every new load.
+    Without ``pages``, the run loads what the warehouse has pulled from the API.
     """
     bronze, silver = warehouse.bronze, warehouse.silver
 
@@ -74,7 +75,7 @@ def run_daily(
 
 
 def run_full_refresh(
-    warehouse: Warehouse, pages: DataFrame, rules: Rules, as_of: datetime
+    warehouse: Warehouse, pages: DataFrame | None, rules: Rules, as_of: datetime
 ) -> dict[str, Verdict]:
     """Replace all three layers whatever they held, and only then check each of them."""
     bronze = warehouse.bronze

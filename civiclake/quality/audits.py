@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from civiclake.functions.parsing import STRICT_TIME, parsed
 from civiclake.functions.sql import named, one_of
 from civiclake.schemas import SOURCE_FIELDS, TIME_FIELDS
-from civiclake.silver.clean import latest_deliveries, standardize_text
+from civiclake.silver.clean import latest_deliveries, standardize_codes
 from civiclake.sources.rules import Rules
 from civiclake.vocabulary import BOROUGHS, STATUSES
 
@@ -104,7 +104,7 @@ def unmapped_values(bronze: DataFrame, rules: Rules) -> DataFrame:
 
     This starts from Bronze because Silver has already blanked the unknown boroughs.
     """
-    requests = latest_deliveries(standardize_text(bronze, rules))
+    requests = latest_deliveries(standardize_codes(bronze, rules))
     requests = rules.agency_groups.apply(requests, "agency", "agency_group", "NULL")
     requests = rules.category_rules.apply(requests, "complaint_type", "category", "NULL")
     covered = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.dataset import AS_OF, Dataset
 from civiclake.gold.build import build_gold
+from civiclake.gold.dimensions import AGENCY_INPUTS
 from civiclake.reports import agencies, boroughs, overview, response_times, trends
 from civiclake.reports.dashboard import refresh_dashboard
 from civiclake.session import small_frame
@@ -50,7 +51,7 @@ def report_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_agency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every agency with its volume, closure rate, response times and tier."""
-    return agencies.agency_summary(Dataset(spark, data_dir).gold())
+    return agencies.agency_summary(Dataset(spark, data_dir).gold(saving=AGENCY_INPUTS))
 
 
 def report_agency_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:

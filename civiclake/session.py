@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs repeat the same steps on table after table, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM does not compile longer methods, and wide projections generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -46,12 +46,13 @@ def clean_requests(bronze: DataFrame, rules: Rules) -> DataFrame:
 
     Descriptive text fields may be absent, and undeclared columns pass through.
     """
-    # Text is standardized ahead of the window because filters stop there. Behind it, each filter
-    # on a cleaned column would be rewritten into its own copy of the text functions.
+    # Codes are standardized ahead of the window because filters stop there. Behind it, each
+    # filter on a cleaned column would be rewritten into its own copy of the text functions.
     requests = (
         bronze.transform(type_times)
-        .transform(standardize_text, rules)
+        .transform(standardize_codes, rules)
         .transform(latest_deliveries)
+        .transform(trim_free_text)
         .transform(blank_faulty_values)
         .transform(enrich)
     )
@@ -63,7 +64,8 @@ def clean_requests(bronze: DataFrame, rules: Rules) -> DataFrame:
 
 def clean_deliveries(bronze: DataFrame, rules: Rules) -> DataFrame:
     """Clean and enrich every delivery on its own, which also works on a stream."""
-    return enrich(blank_faulty_values(standardize_text(type_times(bronze), rules)))
+    deliveries = standardize_codes(type_times(bronze), rules)
+    return deliveries.transform(trim_free_text).transform(blank_faulty_values).transform(enrich)
 
 
 def delivery_order(*frames: DataFrame) -> list[str]:
@@ -85,17 +87,20 @@ def type_times(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumns({name: parsed(name, "timestamp_ntz") for name in texts})
 
 
-def standardize_text(deliveries: DataFrame, rules: Rules) -> DataFrame:
-    """Tidy the coded fields, trim the free text, and resolve aliases of types and statuses."""
-    present = set(deliveries.columns)
-    rows = deliveries.withColumns(
-        {name: tidied(name) for name in CODED_FIELDS if name in present}
-        | {name: trimmed(name) for name in FREE_TEXT_FIELDS if name in present}
-    )
+def standardize_codes(deliveries: DataFrame, rules: Rules) -> DataFrame:
+    """Tidy the coded fields and resolve the aliases of types and statuses."""
+    present = [name for name in deliveries.columns if name in CODED_FIELDS]
+    rows = deliveries.withColumns({name: tidied(name) for name in present})
     rows = rules.type_aliases.apply(rows, "complaint_type", "complaint_type", "complaint_type")
     return rules.status_aliases.apply(rows, "status", "status", "status")
 
 
+def trim_free_text(requests: DataFrame) -> DataFrame:
+    """Trim the free-text fields."""
+    present = [name for name in requests.columns if name in FREE_TEXT_FIELDS]
+    return requests.withColumns({name: trimmed(name) for name in present})
+
+
 def blank_faulty_values(requests: DataFrame) -> DataFrame:
     """Null out unknown boroughs, closures before creation and points outside the city."""
     closed_early = "coalesce(closed_date < created_date, false)"

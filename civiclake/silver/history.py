@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from civiclake.functions.sql import named
 from civiclake.operators.runs import collapse_runs
-from civiclake.silver.clean import delivery_order, standardize_text
+from civiclake.silver.clean import delivery_order, standardize_codes
 from civiclake.sources.rules import Rules
 
 TRACKED = ("agency", "complaint_type", "status", "closed_date")
@@ -15,7 +15,7 @@ def version_history(bronze: DataFrame, rules: Rules) -> DataFrame:
 
     Text is standardized first, so a mere change of spelling starts no version.
     """
-    deliveries = standardize_text(bronze, rules).select(
+    deliveries = standardize_codes(bronze, rules).select(
         "unique_key",
         *named(
             position=f"struct({', '.join(delivery_order(bronze))})",

@@ -13,7 +13,7 @@ from civiclake.functions.sql import named
 from civiclake.schemas import SOURCE_FIELDS
 
 PAGE_IDS = ("page_id", "record_no")
-LINE_IDS = ("line_id",)
+LINE_IDS = ("line_id", "file_name")
 
 
 def page_records(pages: DataFrame, fields: Iterable[str] = SOURCE_FIELDS) -> DataFrame:
@@ -66,7 +66,7 @@ def line_fields(lines: DataFrame) -> DataFrame:
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("line_id", "landed_at AS loaded_at", "payload").dropDuplicates(["line_id"])
+    return lines.selectExpr(*LINE_IDS, "landed_at AS loaded_at", "payload").dropDuplicates(LINE_IDS)
 
 
 def _record_type(fields: Iterable[str]) -> str:

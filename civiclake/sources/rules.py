@@ -60,6 +60,8 @@ DEFAULT_AGENCY_GROUPS = {
     "Consumer Affairs": ("DCA",),
 }
 
+_OTHER = literal(OTHER_CATEGORY)
+
 _KINDS = {
     "type_aliases": ExactRules,
     "status_aliases": ExactRules,
@@ -101,11 +103,16 @@ class Rules:
         tables = {name: small_frame(spark, rows[name], ddl(INPUT_TABLES[name])) for name in rows}
         return cls(**{name: kind(tables[name]) for name, kind in _KINDS.items()})
 
+    def categorize(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have a ``complaint_type`` and add its category."""
+        typed = rows.where("complaint_type IS NOT NULL")
+        return self.category_rules.apply(typed, "complaint_type", "complaint_category", _OTHER)
+
     def with_complaint_category(self, rows: DataFrame) -> DataFrame:
         """Add the category of each row's ``complaint_type``; null without a type."""
-        otherwise = f"if(complaint_type IS NULL, NULL, {literal(OTHER_CATEGORY)})"
+        otherwise = f"if(complaint_type IS NULL, NULL, {_OTHER})"
         return self.category_rules.apply(rows, "complaint_type", "complaint_category", otherwise)
 
     def with_agency_category(self, rows: DataFrame) -> DataFrame:
         """Add the category of each row's ``agency``."""
-        return self.agency_groups.apply(rows, "agency", "agency_category", literal(OTHER_CATEGORY))
+        return self.agency_groups.apply(rows, "agency", "agency_category", _OTHER)

@@ -1,5 +1,7 @@
 """The input tables of a data folder, each stored as ``NAME.parquet``, a file or a folder."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.schemas import INPUT_TABLES, ddl
@@ -13,19 +15,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Collection[str] | None = None
+) -> DataFrame:
+    """Read an input table, or some of its columns, with the declared schema."""
+    declared = INPUT_TABLES[name]
+    wanted = {column: kind for column, kind in declared.items() if column in (columns or declared)}
+    return spark.read.schema(ddl(wanted)).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its present and future files, oldest first."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream takes a single file only in the form of a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), INPUT_TABLES[name])
+
+
+def stream_files(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read a folder of Parquet files with the given columns as a stream."""
+    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(path)

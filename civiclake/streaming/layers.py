@@ -10,6 +10,7 @@ from civiclake.schemas import BRONZE, ddl
 from civiclake.session import run_time
 from civiclake.silver.clean import delivery_order
 from civiclake.silver.load import silver_rows
+from civiclake.sources.feed_files import number_lines, stream_text
 from civiclake.sources.rules import Rules
 from civiclake.storage.table import Table
 from civiclake.storage.warehouse import Warehouse
@@ -22,6 +23,12 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = Non
     return start(lines, checkpoint, lambda batch: load_lines(warehouse, batch), every)
 
 
+def ingest_files(path: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Do the same for a folder into which newline-delimited JSON files are dropped."""
+    text, checkpoint = stream_text(warehouse.spark, path), warehouse.checkpoint("ingest_files")
+    return start(text, checkpoint, lambda batch: load_lines(warehouse, number_lines(batch)), every)
+
+
 def distinct_deliveries(warehouse: Warehouse) -> Table:
     """The table that ``drop_replays`` fills."""
     return warehouse.table("bronze/distinct_deliveries", schema=ddl(BRONZE))

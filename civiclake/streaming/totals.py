@@ -46,7 +46,7 @@ def daily_category_counts(rules: Rules) -> Totals:
 
     def add_up(requests: DataFrame) -> DataFrame:
         return (
-            rules.with_complaint_category(requests.where("complaint_type IS NOT NULL"))
+            rules.categorize(requests)
             .groupBy(*named(created_day="date(created_date)"), "complaint_category")
             .agg(*named(total_requests="count(*)"))
         )
