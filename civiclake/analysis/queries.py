@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.analysis import backlog, estimates, incidents, lateness, service, trends
 from civiclake.dataset import Dataset
+from civiclake.silver import queries as silver_queries
+
+# The moment at which open tickets are aged, unless a query is given another.
+LAST_LOAD = datetime(2025, 12, 24, 6)
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,18 @@ def response_time_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.response_by_type(Dataset(spark, data_dir).silver())
 
 
+def agency_time_to_close(
+    spark: SparkSession, data_dir: str, as_of: datetime = LAST_LOAD
+) -> DataFrame:
+    """Which agencies are slowest to close tickets, counting those that they have left open."""
+    return service.time_to_close(Dataset(spark, data_dir).silver(), as_of)
+
+
+def agency_rework(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each agency's requests were reopened, retyped or handed to another agency."""
+    return service.rework(silver_queries.request_version_history(spark, data_dir))
+
+
 def category_trend_slopes(
     spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2025
 ) -> DataFrame:
@@ -47,7 +63,7 @@ def daily_open_backlog(
 
 
 def overdue_ticket_aging(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 12, 24, 6)
+    spark: SparkSession, data_dir: str, as_of: datetime = LAST_LOAD
 ) -> DataFrame:
     """Each agency's open tickets by age, and how many are past their deadline."""
     return backlog.ticket_aging(Dataset(spark, data_dir).silver(), as_of)

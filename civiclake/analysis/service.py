@@ -1,10 +1,18 @@
-"""How well places and kinds of complaint are served, compared with the rest of the city."""
+"""How well places and kinds of complaint are served, and how well agencies serve them."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
 
-from civiclake.functions.sql import named
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from civiclake.functions.sql import literal, named
+from civiclake.functions.times import elapsed_hours
 from civiclake.gold.response import HOUR, response_counts, response_profile
 from civiclake.operators.percentiles import with_percentiles
+from civiclake.vocabulary import SERVICE_LEVEL_HOURS
+
+# A product of ratios that is exactly one half may come out this much above it.
+_ROUNDING_SLACK = 1e-9
 
 
 def unresolved_boards(silver: DataFrame) -> DataFrame:
@@ -45,3 +53,64 @@ def response_by_type(silver: DataFrame) -> DataFrame:
             median_ratio="try_divide(double(local_median), double(p50))",
         ),
     )
+
+
+def time_to_close(silver: DataFrame, as_of: datetime) -> DataFrame:
+    """Estimate the hours by which each agency closes half and nine tenths of its requests.
+
+    Statistics of closed requests flatter an agency that leaves its hard cases open. This is the
+    Kaplan-Meier estimate, in which a request still open at ``as_of`` counts for as long as it has
+    waited. Hours are rounded up, and null if the agency never gets that far. Slowest come first.
+    """
+    now = literal(as_of)
+    hours = (
+        silver.where(f"agency IS NOT NULL AND created_date <= {now}")
+        .withColumn("hours", F.ceil(elapsed_hours("created_date", f"least(closed_date, {now})")))
+        .groupBy("agency", "hours")
+        .agg(*named(leaving="count(*)", closed=f"count_if(closed_date <= {now})"))
+    )
+    waiting = "sum(leaving) OVER (PARTITION BY agency ORDER BY hours DESC)"
+    curve = hours.select("*", *named(staying=f"1 - closed / {waiting}")).withColumn(
+        "still_open", F.product("staying").over(Window.partitionBy("agency").orderBy("hours"))
+    )
+
+    def first_hour_down_to(share: float) -> str:
+        return f"min(if(still_open <= {literal(share + _ROUNDING_SLACK)}, hours, NULL))"
+
+    in_time = f"100 * (1 - min(if(hours <= {SERVICE_LEVEL_HOURS}, still_open, 1)))"
+    agencies = curve.groupBy("agency").agg(
+        *named(
+            total_requests="sum(leaving)",
+            open_requests="sum(leaving - closed)",
+            median_hours=first_hour_down_to(0.5),
+            p90_hours=first_hour_down_to(0.1),
+            closed_in_time_pct=f"round({in_time}, 6)",
+        )
+    )
+    return agencies.orderBy(F.desc_nulls_first("median_hours"), "agency")
+
+
+def rework(history: DataFrame) -> DataFrame:
+    """Count how often requests were reopened, retyped or handed on while in each agency's care.
+
+    A version meets its successor in a join, so a request with countless versions is no hot key.
+    """
+    successors = history.where("version_no > 1").selectExpr(
+        "unique_key",
+        "version_no - 1 AS version_no",
+        "struct(agency, complaint_type, closed_date) AS next",
+    )
+    return (
+        history.where("NOT is_current AND agency IS NOT NULL")
+        .join(successors, ["unique_key", "version_no"])
+        .groupBy("agency")
+        .agg(
+            *named(
+                changes="count(*)",
+                closures="count_if(closed_date IS NULL AND next.closed_date IS NOT NULL)",
+                reopenings="count_if(closed_date IS NOT NULL AND next.closed_date IS NULL)",
+                retypings="count_if(next.complaint_type != complaint_type)",
+                handovers="count_if(next.agency != agency)",
+            )
+        )
+    )

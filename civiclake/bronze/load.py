@@ -115,7 +115,7 @@ def store_records(
     """Write typed records to Bronze or to the quarantine, parsing them once for both."""
     bronze, quarantine = warehouse.bronze, warehouse.quarantine
     columns = [*ids, *SOURCE_FIELDS, "loaded_at", *extra_columns]
-    payload = "if(outcome = 'loaded', NULL, payload) AS payload"
+    payload = "if(outcome = 'loaded', NULL, coalesce(payload, to_json(record))) AS payload"
     with staged(records.selectExpr(*columns, "outcome", "reason", payload)) as batch:
 
         def draft_bronze() -> Draft:

@@ -136,6 +136,10 @@ class Commands:
         """Run the key, value and range tests on Silver and the Gold tables."""
         return _report(gates.run_model_tests(self.warehouse, self.rules, self.options.as_of))
 
+    def check_build(self) -> bool:
+        """Check that closures are in order, marts are filled and no fact key is orphaned."""
+        return _report(gates.check_guarantees(self.warehouse))
+
     def dashboard(self) -> None:
         """Publish all report datasets from the stored Gold tables."""
         for name, rows in refresh_dashboard(self.warehouse).items():
@@ -231,6 +235,7 @@ COMMANDS: dict[Callable[[Commands], bool | None], str] = {
     Commands.backfill: "--warehouse --months",
     Commands.validate: "layer --warehouse --fail-fast",
     Commands.test_models: "--warehouse --rules --as-of",
+    Commands.check_build: "--warehouse",
     Commands.dashboard: "--warehouse",
     Commands.daily: "--warehouse --pages --rules --as-of --late-changes",
     Commands.full_refresh: "--warehouse --pages --rules --as-of",

@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.gold.star import MODELLED_FIELDS, DerivedGold
+from civiclake.gold.build import build_gold
+from civiclake.gold.star import MODELLED_FIELDS, DerivedGold, StoredGold
 from civiclake.operators.merge import upsert
 from civiclake.schemas import DELIVERY_ORDER
 from civiclake.session import run_time
@@ -70,3 +71,8 @@ class Dataset:
         """Merge those fields of a Bronze table into the warehouse's Silver."""
         rows = silver_rows(self.bronze(name), self.rules, run_time())
         upsert(self.warehouse.silver, rows, "unique_key", delivery_order(rows))
+
+    def store_gold(self, as_of: datetime = AS_OF) -> StoredGold:
+        """Build the warehouse's Silver and Gold from ``service_requests``."""
+        self.store_silver()
+        return build_gold(self.warehouse, self.rules, as_of, full_refresh=True)

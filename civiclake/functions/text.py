@@ -19,7 +19,7 @@ WHITE_SPACE = (
 def trimmed(column: str) -> Column:
     """Strip white space from both ends; null if nothing is left."""
     last = f"substring(binary({column}), -1)"
-    is_bare = f"{column} > ' ' AND {column} < '~' AND {last} > binary(' ') AND {last} < binary('~')"
+    is_bare = f"{column} > '!' AND {column} < '~' AND {last} > binary('!') AND {last} < binary('~')"
     return _null_if_empty(f"if({is_bare}, {column}, btrim({column}, {literal(WHITE_SPACE)}))")
 
 

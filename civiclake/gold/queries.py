@@ -10,6 +10,7 @@ from civiclake.functions.sql import literal, named
 from civiclake.gold import build, fact, marts, refresh
 from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS, agency_labels
 from civiclake.quality.gates import run_model_tests
+from civiclake.silver.clean import clean_requests
 from civiclake.storage.table import Table
 
 REFRESHED_FACT_COLUMNS = (
@@ -22,12 +23,28 @@ REFRESHED_FACT_COLUMNS = (
 def gold_full_build(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build and test the whole star schema; return each table's size and requests covered."""
     data = Dataset(spark, data_dir)
-    data.store_silver()
-    gold = build.build_gold(data.warehouse, data.rules, as_of, full_refresh=True)
+    gold = data.store_gold(as_of)
     run_model_tests(data.warehouse, data.rules, as_of)
     return build.summarize(gold)
 
 
+def gold_incremental_build(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The same summary once a built star schema has been refreshed for ``request_batch``."""
+    data = Dataset(spark, data_dir)
+    for bronze in ("service_requests", "request_batch"):
+        data.store_silver(bronze)
+        gold = build.build_gold(data.warehouse, data.rules, as_of)
+    return build.summarize(gold)
+
+
+def staged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging view: the columns of Silver that models and analysts may rely on."""
+    data = Dataset(spark, data_dir)
+    return build.stage(clean_requests(data.table("service_requests"), data.rules))
+
+
 def fact_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request with hashed dimension keys and a response-time bucket."""
     return _store_fact(Dataset(spark, data_dir)).read().drop("cleaned_at", "refreshed_at")

@@ -80,9 +80,12 @@ def _stitch(pieces: DataFrame, key: str) -> DataFrame:
             ),
         )
     )
-    return (
-        pieces.join(seams, [key, "chunk"])
-        .groupBy(key, "state", *named(run_no="earlier_runs + run_no"))
+    placed = pieces.join(materialize(seams).rows, [key, "chunk"])
+    renumbered = named(run_no="earlier_runs + run_no")
+    is_inner = "run_no > 1 AND next_start IS NOT NULL"
+    at_seams = (
+        placed.where(f"NOT ({is_inner})")
+        .groupBy(key, "state", *renumbered)
         .agg(
             *named(
                 length="sum(length)",
@@ -91,3 +94,5 @@ def _stitch(pieces: DataFrame, key: str) -> DataFrame:
             )
         )
     )
+    inner = placed.where(is_inner).select(key, "state", *renumbered, "length", "start", "next_start")
+    return inner.unionByName(at_seams)

@@ -45,21 +45,17 @@ def time_formats(records: DataFrame) -> DataFrame:
 def duplicate_keys(bronze: DataFrame) -> DataFrame:
     """List the keys held more than once, telling replays and refetches from real changes.
 
-    Contents are compared by SHA-256, so that long texts stay out of the shuffles. Counting in
-    three steps spreads even a key with countless deliveries over all tasks.
+    Contents are compared within a key by a 128-bit hash, so that long texts stay out of the
+    shuffles. Counting in three steps spreads even a key with countless deliveries over all tasks.
     """
-    # Adding zero turns -0.0 into 0.0, which it equals.
-    fields = ", ".join(
-        f"{name} + 0D AS {name}" if kind == "double" else name
-        for name, kind in SOURCE_FIELDS.items()
-    )
-    exact_times = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    content = f"unhex(sha2(to_json(struct({fields}), {exact_times}), 256))"
+    # The hash skips nulls, so each field's null flag tells where the values belong.
+    fields = ", ".join(f"isnull({name}), {name}" for name in SOURCE_FIELDS)
+    content = {"hash_1": f"xxhash64(1, {fields})", "hash_2": f"xxhash64(2, {fields})"}
     period = {"first_loaded_at": "min(first_loaded_at)", "last_loaded_at": "max(last_loaded_at)"}
     kind = """CASE WHEN deliveries = 1 THEN 'replayed'
                    WHEN distinct_contents = 1 THEN 'refetched' ELSE 'changed' END"""
     return (
-        bronze.groupBy("unique_key", "row_id", *named(content=content))
+        bronze.groupBy("unique_key", "row_id", *named(**content))
         .agg(
             *named(
                 row_count="count(*)",
@@ -67,7 +63,7 @@ def duplicate_keys(bronze: DataFrame) -> DataFrame:
                 last_loaded_at="max(loaded_at)",
             )
         )
-        .groupBy("unique_key", "content")
+        .groupBy("unique_key", *content)
         .agg(*named(row_count="sum(row_count)", deliveries="count(*)", **period))
         .groupBy("unique_key")
         .agg(

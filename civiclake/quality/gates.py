@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.gold.star import StoredGold
 from civiclake.quality.checks import Check, Result, evaluate
-from civiclake.quality.suites import LAYER_SUITES, model_tests
+from civiclake.quality.consistency import DIMENSIONS, orphan_keys
+from civiclake.quality.suites import GUARANTEES, LAYER_SUITES, model_tests
 from civiclake.session import run_time, run_together, small_frame
 from civiclake.sources.rules import Rules
 from civiclake.storage.warehouse import Warehouse
@@ -86,10 +87,25 @@ def check_stored_layers(
 
 def run_model_tests(warehouse: Warehouse, rules: Rules, as_of: datetime) -> list[Verdict]:
     """Test the keys, values and ranges of Silver and the Gold tables, and record the results."""
-    tables = {"silver": warehouse.silver.read(), **StoredGold.read(warehouse)._asdict()}
     tests = model_tests(rules.category_rules.results(), as_of)
-    jobs = [partial(_judge, "models", name, tables[name], checks) for name, checks in tests.items()]
-    verdicts = run_together(warehouse.spark, jobs)
+    verdicts = _judge_build(warehouse, "models", tests)
+    _record(warehouse, verdicts)
+    return verdicts
+
+
+def check_guarantees(warehouse: Warehouse) -> list[Verdict]:
+    """Check that no closure precedes its creation, no mart is empty and no fact key is orphaned."""
+    verdicts = _judge_build(warehouse, "guarantees", GUARANTEES)
+    gold = StoredGold.read(warehouse)
+    links = [
+        Result(
+            Check("in_dimension", DIMENSIONS[row.dimension_name][0]),
+            evaluated=row.fact_rows - row.expected_unmatched,
+            failed=row.orphan_rows,
+        )
+        for row in orphan_keys({"stored": gold.fact_requests}, gold).collect()
+    ]
+    verdicts.append(Verdict("guarantees", "fact_requests", links))
     _record(warehouse, verdicts)
     return verdicts
 
@@ -106,6 +122,14 @@ def results_frame(spark: SparkSession, verdicts: Sequence[Verdict]) -> DataFrame
     return small_frame(spark, rows, RESULT_SCHEMA)
 
 
+def _judge_build(
+    warehouse: Warehouse, suite: str, checks: Mapping[str, Sequence[Check]]
+) -> list[Verdict]:
+    tables = {"silver": warehouse.silver.read(), **StoredGold.read(warehouse)._asdict()}
+    jobs = [partial(_judge, suite, name, tables[name], checks[name]) for name in checks]
+    return run_together(warehouse.spark, jobs)
+
+
 def _judge(suite: str, table_name: str, rows: DataFrame | None, checks: Sequence[Check]) -> Verdict:
     results = [Result(check) for check in checks] if rows is None else evaluate(rows, checks)
     verdict = Verdict(suite, table_name, results)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.dataset import AS_OF, Dataset
 from civiclake.functions.sql import named
-from civiclake.gold.build import build_gold
 from civiclake.gold.fact import fact_rows
 from civiclake.quality import audits, consistency, gates
 from civiclake.quality.rule_table import run_rule_table
@@ -18,6 +17,8 @@ from civiclake.session import run_time, small_frame
 from civiclake.sources.landed import page_records
 from civiclake.sources.tables import table_path
 
+CHECK_COLUMNS = ("rule_kind", "column_name", "evaluated", "failed", "passed")
+
 LAYER_SUMMARY_SCHEMA = (
     "mode string, layer string, checks_evaluated int, checks_passed int, checks_failed int,"
     " status string"
@@ -61,13 +62,20 @@ def quality_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_model_tests(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The key, value and range tests on Silver and the eight Gold tables, with severities."""
     data = Dataset(spark, data_dir)
-    data.store_silver()
-    build_gold(data.warehouse, data.rules, as_of)
+    data.store_gold(as_of)
     results = gates.results_frame(spark, gates.run_model_tests(data.warehouse, data.rules, as_of))
     status = "CASE WHEN passed THEN 'pass' WHEN blocking THEN 'error' ELSE 'warn' END"
     return results.select("table_name", "rule_kind", "column_name", "failed", *named(status=status))
 
 
+def quality_build_guarantees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a finished build has its closures in order, its marts filled and no orphan keys."""
+    data = Dataset(spark, data_dir)
+    data.store_gold()
+    results = gates.results_frame(spark, gates.check_guarantees(data.warehouse))
+    return results.select("table_name", *CHECK_COLUMNS)
+
+
 def quality_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the ``quality_rules`` table, applied to Bronze."""
     data = Dataset(spark, data_dir)
@@ -107,8 +115,7 @@ def quality_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the proof that no request is lost or doubled between the stored layers."""
     data = Dataset(spark, data_dir)
-    data.store_silver()
-    gold = build_gold(data.warehouse, data.rules, AS_OF)
+    gold = data.store_gold()
     return consistency.reconcile(data.table("service_requests"), data.warehouse.silver.read(), gold)
 
 
@@ -120,7 +127,7 @@ def _bronze_as_stored(data: Dataset) -> DataFrame:
 def _suite(data: Dataset, layer: str, rows: DataFrame) -> DataFrame:
     verdict = gates.check_layers(data.warehouse, {layer: rows})[layer]
     results = gates.results_frame(data.spark, [verdict])
-    return results.select("rule_kind", "column_name", "evaluated", "failed", "passed")
+    return results.select(*CHECK_COLUMNS)
 
 
 def _summary(verdict: gates.Verdict | None) -> tuple[int | None, int | None, int | None, str]:

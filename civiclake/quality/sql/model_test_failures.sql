@@ -1,7 +1,7 @@
 -- The model tests that dirty input can break, with their offending rows. A correct build passes
 -- all the others.
 -- uses: fact_requests
-SELECT 'fact_requests' AS table_name, *, 'error' AS status
+SELECT 'fact_requests' AS table_name, *
 FROM (
     SELECT 'not_null' AS rule_kind, 'status' AS column_name, count(*) AS failed
     FROM fact_requests WHERE status IS NULL

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from civiclake.gold.star import GOLD_TABLES
 from civiclake.quality.checks import Check
 from civiclake.vocabulary import (
     BOROUGHS,
@@ -72,6 +73,12 @@ GOLD_SUITE = (
 
 LAYER_SUITES = {"bronze": BRONZE_SUITE, "silver": SILVER_SUITE, "gold": GOLD_SUITE}
 
+# What consumers of a finished build rely on, besides every fact key being in its dimension.
+GUARANTEES = {
+    "silver": [Check("not_before", "closed_date", other="created_date")],
+    **{name: [Check("row_count", low=1)] for name in GOLD_TABLES if name.startswith("mart_")},
+}
+
 
 def model_tests(categories: list[str], as_of: datetime) -> dict[str, list[Check]]:
     """Return the key, value and range tests of Silver and of each Gold table."""

@@ -23,9 +23,9 @@ def agency_closure_rates(gold: Gold) -> DataFrame:
 
 
 def fastest_agencies(gold: Gold) -> DataFrame:
-    """The agencies with the shortest median response time."""
+    """Of the agencies that have closed anything, those with the shortest median response time."""
     return (
-        gold.dim_agency.where("median_response_hours IS NOT NULL")
+        gold.dim_agency.where("avg_response_hours IS NOT NULL")
         .select("agency", "agency_category", "median_response_hours", "p95_response_hours")
         .orderBy("median_response_hours", "agency")
         .limit(TOP_AGENCIES)

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.dataset import AS_OF, Dataset
-from civiclake.gold.build import build_gold
+from civiclake.dataset import Dataset
 from civiclake.gold.dimensions import AGENCY_INPUTS
 from civiclake.reports import agencies, boroughs, overview, response_times, trends
 from civiclake.reports.dashboard import refresh_dashboard
@@ -13,8 +12,7 @@ from civiclake.session import small_frame
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold, publish every report from the stored tables, and list the reports' sizes."""
     data = Dataset(spark, data_dir)
-    data.store_silver()
-    build_gold(data.warehouse, data.rules, AS_OF)
+    data.store_gold()
     sizes = refresh_dashboard(data.warehouse)
     return small_frame(spark, sizes.items(), "report_name string, row_count bigint")
 

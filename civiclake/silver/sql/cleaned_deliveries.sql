@@ -2,8 +2,8 @@
 -- uses: standardized_deliveries
 WITH flagged AS (
     SELECT *, (closed_date < created_date) IS TRUE AS has_negative_response_time,
-           (latitude BETWEEN 40.4 AND 40.95 AND longitude BETWEEN -74.3 AND -73.7) IS TRUE
-               AS has_valid_geo
+           (latitude BETWEEN 40.4 AND 40.95 AND longitude BETWEEN -74.3 AND -73.7
+            AND NOT isnan(latitude + longitude)) IS TRUE AS has_valid_geo
     FROM standardized_deliveries
 ), blanked AS (
     SELECT * REPLACE (

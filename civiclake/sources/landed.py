@@ -1,7 +1,7 @@
 """Raw records from landed API pages and feed lines.
 
 Both readers give rows of the same shape: the delivery's ids, ``loaded_at``, the ``record`` with
-its fields as text, ``is_malformed``, and the ``payload`` to keep if the row cannot be loaded.
+its fields as text, ``is_malformed``, and as ``payload`` the raw line or malformed page.
 """
 
 from collections.abc import Iterable
@@ -32,15 +32,10 @@ def page_records(pages: DataFrame, fields: Iterable[str] = SOURCE_FIELDS) -> Dat
         arrays.selectExpr("*", is_malformed)
         .selectExpr(
             *page,
-            "if(is_malformed, body, NULL) AS body",
+            "if(is_malformed, body, NULL) AS payload",
             "posexplode_outer(if(is_malformed, NULL, records)) AS (place, record)",
         )
-        .selectExpr(
-            *page,
-            "coalesce(place + 1, 0) AS record_no",
-            "record",
-            "coalesce(to_json(record), body) AS payload",
-        )
+        .selectExpr(*page, "coalesce(place + 1, 0) AS record_no", "record", "payload")
     )
 
 

@@ -129,6 +129,15 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
             assert _same(found, wanted), f"{name} is {found!r} instead of {wanted!r} in {left}"
 
 
+def connected_sets(links: Iterable[tuple]) -> list[set]:
+    """Group the ends of the links by what they are connected to."""
+    groups: dict = {}
+    for a, b in links:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups |= dict.fromkeys(merged, merged)
+    return list({id(group): group for group in groups.values()}.values())
+
+
 @contextmanager
 def running(spark: SparkSession, queries: dict, data_dir: str) -> Iterator[dict[str, Future]]:
     """Run queries a few at a time, as each spends most of its time waiting on small jobs."""
