@@ -28,7 +28,7 @@ def response_percentiles(silver: DataFrame) -> DataFrame:
         )
         .where("closed_requests > 0 AND (scope = 'city' OR agency IS NOT NULL)")
         .select(
-            *("scope", "agency", "closed_requests"),
+            "scope", "agency", "closed_requests",
             *named(
                 p25_hours="hours[0]",
                 median_hours="hours[1]",

@@ -38,7 +38,9 @@ def repeat_episodes(silver: DataFrame, gap: timedelta = LONGEST_GAP) -> DataFram
                 open_requests="sum(still_open)",
             )
         )
-        .select(*keys, "episode_start", "episode_end", "total_requests", "open_requests", "first_key")
+        .select(
+            *keys, "episode_start", "episode_end", "total_requests", "open_requests", "first_key"
+        )
     )
 
 
@@ -51,7 +53,7 @@ def incident_groups(silver: DataFrame, gap: timedelta = LONGEST_GAP) -> DataFram
     """
     requests = materialize(
         silver.where("complaint_type IS NOT NULL").select(
-            *("unique_key", "created_date", "complaint_type"),
+            "unique_key", "created_date", "complaint_type",
             *named(lot="bbl", cell=grid_cell(INCIDENT_GRID), slot=time_slot("created_date", gap)),
         )
     ).rows
@@ -62,7 +64,7 @@ def incident_groups(silver: DataFrame, gap: timedelta = LONGEST_GAP) -> DataFram
         slots = episode_slots(placed, keys, "created_date", "unique_key", gap).where("NOT is_alone")
         episodes = slots.selectExpr(*keys, "slot", f"leader.unique_key AS {place}_episode")
         linked = linked.join(episodes, [*keys, "slot"], "left")
-    linked = materialize(linked.select("unique_key", "created_date", "lot_episode", "cell_episode")).rows
+    linked = materialize(linked.drop("complaint_type", "lot", "cell", "slot")).rows
 
     ties = connected_components(linked.select("lot_episode", "cell_episode"))
     members = (
@@ -73,7 +75,8 @@ def incident_groups(silver: DataFrame, gap: timedelta = LONGEST_GAP) -> DataFram
     )
     incidents = members.groupBy("incident").agg(
         *named(
-            incident_key="min(struct(created_date, unique_key)).unique_key", incident_size="count(*)"
+            incident_key="min(struct(created_date, unique_key)).unique_key",
+            incident_size="count(*)",
         )
     )
     # Joined from files rather than straight from the aggregate, a huge incident can be split.

@@ -19,7 +19,7 @@ def late_arrivals(bronze: DataFrame, overlap: timedelta = OVERLAP) -> DataFrame:
     rows = bronze.where("loaded_at IS NOT NULL").select("*", *named(load_day="date(loaded_at)"))
     earlier_days = "OVER (ORDER BY load_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     days = rows.groupBy("load_day").agg(*named(newest="max(created_date)"))
-    # Once written, the marks are known to be small, and a day with most of the rows is not shuffled.
+    # Written, the marks are known to be small, so a day with most of the rows is not shuffled.
     marks = materialize(days.select("load_day", *named(cursor_mark=f"max(newest) {earlier_days}")))
     cutoff = f"cursor_mark - INTERVAL '{int(overlap.total_seconds())}' SECOND"
 

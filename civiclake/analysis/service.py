@@ -39,7 +39,9 @@ def unresolved_boards(silver: DataFrame) -> DataFrame:
 def response_by_type(silver: DataFrame) -> DataFrame:
     """Exact response times of each complaint type per borough, against its citywide median."""
     keys = ("borough", "complaint_type")
-    closed = silver.where("borough IS NOT NULL AND complaint_type IS NOT NULL AND NOT is_open_ticket")
+    closed = silver.where(
+        "borough IS NOT NULL AND complaint_type IS NOT NULL AND NOT is_open_ticket"
+    )
     local = response_profile(closed, keys, (50, 95)).withColumnRenamed("p50", "local_median")
     counts = response_counts(closed, keys)
     return with_percentiles(local, counts, ["complaint_type"], "seconds", [50], HOUR).select(

@@ -23,7 +23,7 @@ _TAKEN_NAMES = {
     *SILVER,
     *DELIVERY_ORDER,
     *LINE_IDS,
-    *("complaint_category", "fields", "is_malformed", "outcome", "payload", "reason", "record"),
+    "complaint_category", "fields", "is_malformed", "outcome", "payload", "reason", "record",
     OVERFLOW_COLUMN,
 }
 
@@ -31,8 +31,8 @@ _TAKEN_NAMES = {
 def field_inventory(lines: DataFrame) -> DataFrame:
     """One row per declared or observed field: how often and when it was filled, and if nested."""
     # Only text that starts like an object or array needs a closer look, as it may be a string.
-    is_nested = """(startswith(value, '{') OR startswith(value, '['))
-        AND NOT schema_of_variant(from_json(payload, 'map<string, variant>')[field_name]) <=> 'STRING'"""
+    kind = "schema_of_variant(from_json(payload, 'map<string, variant>')[field_name])"
+    is_nested = f"left(value, 1) IN ('{{', '[') AND NOT {kind} <=> 'STRING'"
     observed = (
         line_fields(lines)
         .selectExpr("loaded_at", "payload", "explode_outer(fields) AS (field_name, value)")
@@ -60,7 +60,9 @@ def load_lines_evolving(
 ) -> DataFrame:
     """Append feed lines to Bronze with a text column per undeclared field; return the inventory."""
     inventory = materialize(field_inventory(lines), undeclared="count_if(NOT is_declared)")
-    commonest = inventory.rows.where("NOT is_declared").orderBy(-inventory.rows.records, "field_name")
+    commonest = inventory.rows.where("NOT is_declared").orderBy(
+        -inventory.rows.records, "field_name"
+    )
     new_fields = sorted(row.field_name for row in commonest.take(max_new_columns))
     extras = {column_for(name): f"fields[{literal(name)}]" for name in new_fields}
     if inventory.metrics["undeclared"] > len(new_fields):
@@ -69,7 +71,9 @@ def load_lines_evolving(
 
     record = f"struct({', '.join(f'fields[{literal(name)}] AS {name}' for name in SOURCE_FIELDS)})"
     raw = line_fields(lines).select("*", *named(record=record, is_malformed="fields IS NULL"))
-    store_records(warehouse, type_records(raw).select("*", *named(**extras)), LINE_IDS, list(extras))
+    store_records(
+        warehouse, type_records(raw).select("*", *named(**extras)), LINE_IDS, list(extras)
+    )
     return inventory.rows
 
 

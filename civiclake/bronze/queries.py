@@ -12,9 +12,9 @@ from civiclake.sources.landed import PAGE_IDS
 from civiclake.sources.tables import table_path
 
 MAIN_FIELDS = (
-    *("unique_key", "created_date", "closed_date", "due_date"),
-    *("agency", "complaint_type", "borough", "status"),
-    *("latitude", "longitude", "council_district", "police_precinct"),
+    "unique_key", "created_date", "closed_date", "due_date",
+    "agency", "complaint_type", "borough", "status",
+    "latitude", "longitude", "council_district", "police_precinct",
 )
 
 

@@ -41,7 +41,9 @@ def load_summary(pages: DataFrame, start: datetime = HISTORY_START) -> DataFrame
     """Account for each day's pages and records, and for the values that typing turned to null."""
     records = type_records(page_records(pages, ["unique_key", *TYPED_FIELDS]), start)
     opens_page = "record_no <= 1"
-    nulled = " + ".join(f"int(record.{name} IS NOT NULL AND {name} IS NULL)" for name in TYPED_FIELDS)
+    nulled = " + ".join(
+        f"int(record.{name} IS NOT NULL AND {name} IS NULL)" for name in TYPED_FIELDS
+    )
     return records.groupBy(*named(fetch_day="date(loaded_at)")).agg(
         *named(
             pages=f"count_if({opens_page})",

@@ -130,7 +130,9 @@ class Commands:
         """Check one layer, or all three, against its suite."""
         chosen = list(LAYER_SUITES) if self.options.layer == "all" else [self.options.layer]
         fail_fast = self.options.fail_fast
-        return _report(gates.check_stored_layers(self.warehouse, chosen, fail_fast=fail_fast).values())
+        return _report(
+            gates.check_stored_layers(self.warehouse, chosen, fail_fast=fail_fast).values()
+        )
 
     def test_models(self) -> bool:
         """Run the key, value and range tests on Silver and the Gold tables."""
@@ -205,11 +207,15 @@ ARGUMENTS = {
     "--url": {"required": True, "help": f"API endpoint; a token is read from {TOKEN_VARIABLE}"},
     "--page-size": {"type": int, "default": MAX_PAGE_SIZE, "help": "records per page"},
     "--connections": {"type": int, "default": PagedApi.connections, "help": "parallel requests"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the run's wall-clock time (default: UTC now)"},
+    "--as-of": {
+        "type": datetime.fromisoformat, "help": "the run's wall-clock time (default: UTC now)"
+    },
     "--start-date": {"type": datetime.fromisoformat, "help": "start here instead of at the cursor"},
     "--max-rows": {"type": int, "help": "load only this many of the earliest records"},
     "--lookback-days": {"type": int, "default": fact.LOOKBACK_DAYS, "help": "days to refresh"},
-    "--months": {"type": _month, "nargs": 2, "required": True, "help": "first and last, as YYYY-MM"},
+    "--months": {
+        "type": _month, "nargs": 2, "required": True, "help": "first and last, as YYYY-MM"
+    },
     "--every": {"help": "keep polling at this interval, such as '5 minutes'"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new folder for the result as Parquet"},

@@ -49,7 +49,9 @@ class Dataset:
 
     def bronze(self, name: str = "service_requests", also: Sequence[str] = ()) -> DataFrame:
         """Read a Bronze table with just the fields that Gold is made from, and ``also`` these."""
-        return read_table(self.spark, self.data_dir, name, {*MODELLED_FIELDS, *DELIVERY_ORDER, *also})
+        return read_table(
+            self.spark, self.data_dir, name, {*MODELLED_FIELDS, *DELIVERY_ORDER, *also}
+        )
 
     def silver(self, also: Sequence[str] = (), *, with_batch: bool = False) -> DataFrame:
         """Silver of those fields of ``service_requests``, or once ``request_batch`` is merged."""
@@ -67,10 +69,13 @@ class Dataset:
         silver = materialize(self.silver().select(*saving)).rows if saving else self.silver()
         return DerivedGold(silver, self.rules, as_of)
 
-    def store_silver(self, name: str = "service_requests") -> None:
-        """Merge those fields of a Bronze table into the warehouse's Silver."""
+    def store_silver(self, name: str = "service_requests", only: Sequence[str] = ()) -> None:
+        """Merge a Bronze table into the warehouse's Silver, if asked with ``only`` some columns."""
         rows = silver_rows(self.bronze(name), self.rules, run_time())
-        upsert(self.warehouse.silver, rows, "unique_key", delivery_order(rows))
+        order = delivery_order(rows)
+        if only:
+            rows = rows.select("unique_key", *order, *only)
+        upsert(self.warehouse.silver, rows, "unique_key", order)
 
     def store_gold(self, as_of: datetime = AS_OF) -> StoredGold:
         """Build the warehouse's Silver and Gold from ``service_requests``."""

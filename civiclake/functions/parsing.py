@@ -4,6 +4,8 @@ Spark's parsers accept a lot (a year alone is a time, ``7d`` is a number, text a
 is ignored), so each function first pins down the form. What does not fit becomes null.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ _FORMS = {
     "double": r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,2})? *+\z",
 }
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,8 +39,13 @@ def parsed(text: str, kind: str) -> Column:
     return F.expr(f"try_cast(regexp_extract({text}, r'{_FORMS[kind]}', 0) AS {kind})")
 
 
-def json_value(text: str, kind: str) -> Column:
-    """Read text that is exactly one JSON value of the given Spark type; null otherwise."""
+def json_value(text: str, kind: str, verbatim: Collection[str] = ()) -> Column:
+    """Read text that is exactly one JSON value of the given Spark type; null otherwise.
+
+    A bare number in one of the ``verbatim`` fields keeps its spelling, such as 1.50 or 1e3.
+    """
+    if verbatim:
+        text = _with_numbers_quoted(text, verbatim)
     # Inside an envelope, trailing text is a syntax error and an object is not taken for an array.
     envelope = F.from_json(
         F.expr(f"""concat('{{"found":[', {text}, '],"complete":true}}')"""),
@@ -51,3 +60,10 @@ def json_value(text: str, kind: str) -> Column:
             read["found"][0],
         ),
     )[0]
+
+
+def _with_numbers_quoted(text: str, fields: Collection[str]) -> str:
+    # Spark respells only fractions, exponents and minus zero, so most texts need no rewriting.
+    at_risk = r'"\s*:\s*(?:-0|-?\d+[.eE])'
+    bare = rf'("(?:{"|".join(fields)})"\s*:\s*)({_JSON_NUMBER})'
+    return f"""if({text} RLIKE r'{at_risk}', regexp_replace({text}, r'{bare}', '$1"$2"'), {text})"""

@@ -1,8 +1,9 @@
 """The fact table, one row per request, and the ways of refreshing part of it."""
 
 from datetime import datetime, timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from civiclake.functions.keys import surrogate_key
 from civiclake.functions.sql import literal, named
@@ -19,31 +20,36 @@ LOOKBACK_DAYS = 3
 type Month = tuple[int, int]
 
 
+def dimension_keys() -> list[Column]:
+    """The three keys that link a Silver row to the dimensions."""
+    return named(
+        complaint_type_key=surrogate_key("complaint_type"),
+        agency_key=surrogate_key("agency"),
+        location_key=surrogate_key("borough", "community_board"),
+    )
+
+
 def fact_rows(silver: DataFrame, refreshed_at: datetime) -> DataFrame:
     """Project Silver rows to fact rows. The dimension keys are hashes, so nothing is joined."""
     return silver.select(
         "unique_key",
-        *named(
-            fact_key=surrogate_key("unique_key"),
-            complaint_type_key=surrogate_key("complaint_type"),
-            agency_key=surrogate_key("agency"),
-            location_key=surrogate_key("borough", "community_board"),
-        ),
-        *("created_date", "closed_date", "due_date"),
-        *("created_year", "created_month", "created_day", "created_hour", "created_dow"),
-        *("is_weekend", "is_after_hours", "response_hours"),
+        *named(fact_key=surrogate_key("unique_key")),
+        *dimension_keys(),
+        "created_date", "closed_date", "due_date",
+        "created_year", "created_month", "created_day", "created_hour", "created_dow",
+        "is_weekend", "is_after_hours", "response_hours",
         *named(response_time_bucket=duration_bucket("response_hours")),
-        *("status", "is_open_ticket", "open_data_channel_type"),
-        *("borough", "community_board", "council_district", "police_precinct", "incident_zip"),
-        *("latitude", "longitude", "has_valid_geo"),
-        *("has_unknown_borough", "has_null_complaint_type", "has_negative_response_time"),
-        *("loaded_at", "cleaned_at"),
+        "status", "is_open_ticket", "open_data_channel_type",
+        "borough", "community_board", "council_district", "police_precinct", "incident_zip",
+        "latitude", "longitude", "has_valid_geo",
+        "has_unknown_borough", "has_null_complaint_type", "has_negative_response_time",
+        "loaded_at", "cleaned_at",
         *named(refreshed_at=literal(refreshed_at)),
     )
 
 
 def refresh_months(
-    fact: Table, silver: DataFrame, months: set[Month], refreshed_at: datetime, **notes
+    fact: Table, silver: DataFrame, months: set[Month], refreshed_at: datetime, **notes: Any
 ) -> None:
     """Rewrite whole months from a stored Silver table, without a shuffle.
 

@@ -28,11 +28,13 @@ from civiclake.vocabulary import DURATION_BUCKETS, SERVICE_LEVEL_HOURS
 SERIES = ("borough", "complaint_category")
 HAS_SERIES = "borough IS NOT NULL AND complaint_category IS NOT NULL"
 
-# The Silver columns behind the agency scorecard, with the names that it shows.
-AGENCY_MART_INPUTS = (
-    *MONTH,
-    *("agency", "agency_name", "is_open_ticket", "due_date", "response_hours"),
+# The Silver columns behind each monthly mart.
+RESPONSE_INPUTS = (*MONTH, "borough", "complaint_type", "is_open_ticket", "response_hours")
+TREND_INPUTS = (
+    *MONTH, "borough", "complaint_type", "is_open_ticket",
+    "is_weekend", "is_after_hours", "open_data_channel_type",
 )
+SCORECARD_INPUTS = (*MONTH, "agency", "agency_name", "is_open_ticket", "due_date", "response_hours")
 
 # The response-time mart's count columns, in the order of the duration buckets.
 BUCKET_COLUMNS = (
@@ -160,9 +162,9 @@ def agency_performance(months: DataFrame, agencies: DataFrame) -> DataFrame:
             *named(
                 surrogate_key=surrogate_key(*MONTH, "agency"), agency_key=surrogate_key("agency")
             ),
-            *("agency_name", "agency_category"),
-            *("total_requests", "open_requests", "closed_requests", "overdue_requests"),
-            *("avg_response_hours", "median_response_hours", "p95_response_hours"),
+            "agency_name", "agency_category",
+            "total_requests", "open_requests", "closed_requests", "overdue_requests",
+            "avg_response_hours", "median_response_hours", "p95_response_hours",
             *named(
                 closure_rate_pct=percent("closed_requests", "total_requests"),
                 overdue_rate_pct=percent("overdue_requests", "open_requests"),
@@ -184,8 +186,12 @@ def seasonal_patterns(requests: DataFrame) -> DataFrame:
         requests.where("complaint_category IS NOT NULL")
         .groupBy(*grain)
         .agg(*named(total_requests="count(*)"))
-        .select("*", *named(in_category="sum(total_requests) OVER (PARTITION BY complaint_category)"))
-        .select("*", *named(on_weekday=f"sum(total_requests) {weekday}", peers=f"count(*) {weekday}"))
+        .select(
+            "*", *named(in_category="sum(total_requests) OVER (PARTITION BY complaint_category)")
+        )
+        .select(
+            "*", *named(on_weekday=f"sum(total_requests) {weekday}", peers=f"count(*) {weekday}")
+        )
     )
     return counts.select(
         *grain,

@@ -1,6 +1,6 @@
 """Named queries that build Gold tables in a scratch warehouse and return what was stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,13 @@ from civiclake.gold import build, fact, marts, refresh
 from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS, agency_labels
 from civiclake.quality.gates import run_model_tests
 from civiclake.silver.clean import clean_requests
+from civiclake.storage.scratch import materialize
 from civiclake.storage.table import Table
 
 REFRESHED_FACT_COLUMNS = (
-    *("unique_key", "fact_key", "complaint_type_key", "agency_key", "location_key"),
-    *("created_date", "closed_date", "created_year", "created_month"),
-    *("response_hours", "response_time_bucket", "status", "is_open_ticket", "loaded_at"),
+    "unique_key", "fact_key", "complaint_type_key", "agency_key", "location_key",
+    "created_date", "closed_date", "created_year", "created_month",
+    "response_hours", "response_time_bucket", "status", "is_open_ticket", "loaded_at",
 )
 
 
@@ -85,7 +86,7 @@ def mart_agency_performance(
 ) -> DataFrame:
     """The monthly agency scorecard, with what is overdue at ``as_of``."""
     data = Dataset(spark, data_dir)
-    gold = data.gold(as_of, saving=marts.AGENCY_MART_INPUTS)
+    gold = data.gold(as_of, saving=marts.SCORECARD_INPUTS)
     return _store(data, "mart_agency_performance", gold.mart_agency_performance)
 
 
@@ -116,7 +117,8 @@ def fact_backfill_months(
     """The fact once ``request_batch`` has arrived and a range of months has been rebuilt."""
     data = Dataset(spark, data_dir)
     table = _store_fact(data)
-    return _marked(table, fact.backfill(table, data.silver(with_batch=True), first, last))
+    silver = materialize(data.silver(with_batch=True)).rows
+    return _marked(table, fact.backfill(table, silver, first, last))
 
 
 def mart_response_time_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,7 @@ def mart_response_time_incremental(spark: SparkSession, data_dir: str) -> DataFr
     return _build_then_refresh(
         data,
         "mart_response_time",
+        marts.RESPONSE_INPUTS,
         lambda mart, silver: refresh.refresh_response_time(mart, silver, data.rules),
     )
 
@@ -135,6 +138,7 @@ def mart_complaint_trends_incremental(spark: SparkSession, data_dir: str) -> Dat
     return _build_then_refresh(
         data,
         "mart_complaint_trends",
+        marts.TREND_INPUTS,
         lambda mart, silver: refresh.refresh_complaint_trends(mart, silver, data.rules),
     )
 
@@ -149,7 +153,9 @@ def mart_agency_performance_incremental(
         agencies = agency_labels(silver.read(), data.rules)
         refresh.refresh_agency_performance(mart, silver, agencies, as_of)
 
-    return _build_then_refresh(data, "mart_agency_performance", bring_up_to_date)
+    return _build_then_refresh(
+        data, "mart_agency_performance", marts.SCORECARD_INPUTS, bring_up_to_date
+    )
 
 
 def _store(data: Dataset, name: str, rows: DataFrame) -> DataFrame:
@@ -170,10 +176,13 @@ def _marked(table: Table, refreshed_at: datetime) -> DataFrame:
 
 
 def _build_then_refresh(
-    data: Dataset, name: str, bring_up_to_date: Callable[[Table, Table], None]
+    data: Dataset,
+    name: str,
+    inputs: Sequence[str],
+    bring_up_to_date: Callable[[Table, Table], None],
 ) -> DataFrame:
     mart = data.warehouse.gold(name)
     for bronze in ("service_requests", "request_batch"):
-        data.store_silver(bronze)
+        data.store_silver(bronze, only=inputs)
         bring_up_to_date(mart, data.warehouse.silver)
     return mart.read().drop("refreshed_at")

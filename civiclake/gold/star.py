@@ -67,25 +67,25 @@ class DerivedGold:
     """
 
     def __init__(self, silver: DataFrame, rules: Rules, as_of: datetime):
-        self._silver = silver
+        self.silver = silver
         self._rules = rules
         self._as_of = as_of
 
     @cached_property
     def fact_requests(self) -> DataFrame:
-        return fact_rows(self._silver, run_time())
+        return fact_rows(self.silver, run_time())
 
     @cached_property
     def dim_complaint_type(self) -> DataFrame:
-        return dimensions.complaint_types(self._silver, self._rules)
+        return dimensions.complaint_types(self.silver, self._rules)
 
     @cached_property
     def dim_agency(self) -> DataFrame:
-        return dimensions.agencies(self._silver, self._rules)
+        return dimensions.agencies(self.silver, self._rules)
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dimensions.locations(self._silver)
+        return dimensions.locations(self.silver)
 
     @cached_property
     def mart_response_time(self) -> DataFrame:
@@ -97,8 +97,8 @@ class DerivedGold:
 
     @cached_property
     def mart_agency_performance(self) -> DataFrame:
-        months = marts.agency_figures_by_month(self._silver, self._as_of)
-        return marts.agency_performance(months, dimensions.agency_labels(self._silver, self._rules))
+        months = marts.agency_figures_by_month(self.silver, self._as_of)
+        return marts.agency_performance(months, dimensions.agency_labels(self.silver, self._rules))
 
     @cached_property
     def mart_seasonal_patterns(self) -> DataFrame:
@@ -106,7 +106,7 @@ class DerivedGold:
 
     @cached_property
     def _categorized(self) -> DataFrame:
-        return self._rules.categorize(self._silver)
+        return self._rules.categorize(self.silver)
 
 
 type Gold = StoredGold | DerivedGold

@@ -70,7 +70,7 @@ def score(model: Table, requests: DataFrame) -> DataFrame:
             *requests.columns, *named(_log_odds="_log_odds + coalesce(log_odds, 0)")
         )
     bounded = f"least(greatest(_log_odds, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})"
-    return scored.selectExpr("*", f"1 / (1 + exp(-{bounded})) AS breach_probability").drop("_log_odds")
+    return scored.select(*requests.columns, *named(breach_probability=f"1 / (1 + exp(-{bounded}))"))
 
 
 def _value(feature: str) -> str:

@@ -47,7 +47,9 @@ def score(model: Table, requests: DataFrame) -> DataFrame:
     scored = requests.select("*", *named(_best=fallback))
     for fields in CONTEXTS:
         keyed = scored.select("*", *named(context=_context(fields)))
-        scored = keyed.join(winners, "context", "left").select(*requests.columns, *named(_best=better))
+        scored = keyed.join(winners, "context", "left").select(
+            *requests.columns, *named(_best=better)
+        )
     return scored.select(*requests.columns, *named(predicted_category="_best.category"))
 
 

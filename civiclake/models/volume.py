@@ -55,7 +55,7 @@ def forecast(months: DataFrame, first_year: int, year: int) -> DataFrame:
     share = _blend("past / series_past", "series_past", category_share, BOROUGH_EVIDENCE)
     return pooled.where("series_past > 0").select(
         *SERIES,
-        *("created_month", "actual_requests", "last_year_requests"),
+        "created_month", "actual_requests", "last_year_requests",
         *named(forecast_requests=f"series_level * greatest(1 + {rate}, 0) * {share}"),
     )
 

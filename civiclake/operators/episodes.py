@@ -32,27 +32,16 @@ def episode_slots(
     """
     ordered = f"PARTITION BY {', '.join(keys)} ORDER BY slot"
     longest = f"INTERVAL '{int(gap.total_seconds())}' SECOND"
-    slots = events.groupBy(*keys, time_slot(time, gap).alias("slot")).agg(
-        *named(
-            opener=f"min(struct({time}, {name}))", last_time=f"max({time})", events="count(*)", **sums
-        )
+    slots = events.groupBy(*keys, *named(slot=time_slot(time, gap))).agg(
+        *named(opener=f"min(struct({time}, {name}))", last_time=f"max({time})", events="count(*)"),
+        *named(**sums),
     )
     since = f"opener.{time} - lag(last_time) OVER ({ordered})"
     until = f"lead(opener.{time}) OVER ({ordered}) - last_time"
+    starts, ends = (f"coalesce({pause} > {longest}, true)" for pause in (since, until))
+    leader = f"last(if(starts, opener, NULL), true) OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
     return (
-        slots.select(
-            "*",
-            *named(
-                starts=f"coalesce({since} > {longest}, true)",
-                ends=f"coalesce({until} > {longest}, true)",
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                leader=f"last(if(starts, opener, NULL), true) OVER ({ordered} ROWS UNBOUNDED PRECEDING)",
-                is_alone="starts AND ends AND events = 1",
-            ),
-        )
+        slots.select("*", *named(starts=starts, ends=ends))
+        .select("*", *named(leader=leader, is_alone="starts AND ends AND events = 1"))
         .drop("opener", "starts", "ends")
     )

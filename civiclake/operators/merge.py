@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.sql import named
 from civiclake.storage.scratch import staged
 from civiclake.storage.table import Table
 
@@ -32,8 +31,8 @@ def upsert(
     """Insert or replace rows, one per ``key``, in a partitioned table.
 
     With ``order``, a row replaces the stored one only if it is greater in those columns, nulls
-    lowest. Only partitions that gain or lose a row are rewritten; of the others just the key and
-    order columns are read, and only from files whose keys overlap the range of the new ones.
+    lowest. Only partitions that lose a row are rewritten. To find them, just the key and order
+    columns are read, and only from files whose keys overlap the range of the new ones.
     """
     if not table.exists():
         draft = table.draft(rows)
@@ -46,11 +45,10 @@ def upsert(
         if not batch.count:
             return Upserted()
         nearby = stored.where(F.col(key).between(batch.metrics["low"], batch.metrics["high"]))
-        moves = _winning_moves(nearby, batch.rows, key, order, table.partition_by)
-        touched = "array_union(collect_set(origin), collect_set(target))"
-        with staged(moves, updated="count(origin)", touched=touched) as winners:
+        found = _winners(nearby, batch.rows, key, order, table.partition_by)
+        with staged(found, updated="count(origin)", origins="collect_set(origin)") as winners:
             if winners.count:
-                partitions = {tuple(values) for values in winners.metrics["touched"]}
+                partitions = {tuple(values) for values in winners.metrics["origins"]}
                 affected = stored.where(in_partitions(table.partition_by, partitions))
                 merged = affected.join(winners.rows, key, "left_anti").unionByName(
                     batch.rows.join(winners.rows, key, "left_semi"), allowMissingColumns=True
@@ -81,21 +79,18 @@ def in_partitions(columns: Sequence[str], partitions: set[tuple[int, ...]]) -> s
     return f"(array({', '.join(columns)}) IN ({listed}))" if partitions else "false"
 
 
-def _winning_moves(
+def _winners(
     stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """List the keys to write, with their ``target`` partition and their ``origin`` if stored."""
+    """List the keys to write, and as ``origin`` the partition of the row that each replaces."""
 
-    def outline(frame: DataFrame, partition: str, version: str) -> DataFrame:
+    def version(frame: DataFrame) -> str:
         parts = [name if name in frame.columns else f"NULL AS {name}" for name in order]
-        return frame.selectExpr(
-            key,
-            f"array({', '.join(partition_by)}) AS {partition}",
-            f"struct({', '.join(parts)}) AS {version}",
-        )
+        return f"struct({', '.join(parts)})"
 
-    offered = outline(rows, "target", "new")
+    offered = rows.selectExpr(key, f"{version(rows)} AS new")
+    origin = f"array({', '.join(partition_by)}) AS origin"
     # The semi join lets a small batch be broadcast, so that the stored keys are not shuffled.
-    known = outline(stored, "origin", "old").join(offered, key, "left_semi")
+    known = stored.selectExpr(key, origin, f"{version(stored)} AS old").join(offered, key, "semi")
     wins = "origin IS NULL OR new > old" if order else "true"
-    return offered.join(known, key, "left").where(wins).select(key, "origin", "target")
+    return offered.join(known, key, "left").where(wins).select(key, "origin")

@@ -42,7 +42,7 @@ def with_percentiles(
         banded.groupBy(*keys, "band")
         .agg(*named(size="sum(weight)"))
         .selectExpr(
-            *(group, "band", "size"),
+            group, "band", "size",
             f"sum(size) OVER ({by_band} CURRENT ROW) - size AS below",
             f"sum(size) OVER ({by_band} UNBOUNDED FOLLOWING) AS total",
         )

@@ -33,7 +33,8 @@ def collapse_runs(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK)
     )
     # Range bounds differ between evaluations, so the pieces are fixed before they are read twice.
     pieces = materialize(_runs_within(chunks, key, "chunk")).rows
-    return _runs_within(rows.join(hot.rows, key, "left_anti"), key).unionByName(_stitch(pieces, key))
+    ordinary = _runs_within(rows.join(hot.rows, key, "left_anti"), key)
+    return ordinary.unionByName(_stitch(pieces, key))
 
 
 def _runs_within(rows: DataFrame, *keys: str) -> DataFrame:
@@ -94,5 +95,7 @@ def _stitch(pieces: DataFrame, key: str) -> DataFrame:
             )
         )
     )
-    inner = placed.where(is_inner).select(key, "state", *renumbered, "length", "start", "next_start")
+    inner = placed.where(is_inner).select(
+        key, "state", *renumbered, "length", "start", "next_start"
+    )
     return inner.unionByName(at_seams)

@@ -16,14 +16,17 @@ STRICT_TIME_PERCENT = 95
 def time_formats(records: DataFrame) -> DataFrame:
     """Sort the texts of each time field in ``record`` into strict, variant and unparsable."""
     times = records.select(
-        "record", *named(**{name: parsed(f"record.{name}", "timestamp_ntz") for name in TIME_FIELDS})
+        "record", *named(
+            **{name: parsed(f"record.{name}", "timestamp_ntz") for name in TIME_FIELDS}
+        )
     )
     fields = ", ".join(
         f"""struct(
             '{name}' AS field_name,
             count(record.{name}) AS evaluated,
             count({name}) AS readable,
-            count_if({name} IS NOT NULL AND record.{name} RLIKE r'{STRICT_TIME}') AS strict_values)"""
+            count_if({name} IS NOT NULL AND record.{name} RLIKE r'{STRICT_TIME}')
+                AS strict_values)"""
         for name in TIME_FIELDS
     )
     return (

@@ -75,9 +75,9 @@ def reconcile(bronze: DataFrame, silver: DataFrame, gold: Gold) -> DataFrame:
         gold.mart_agency_performance.select(*MONTH, *named(agency_requests="total_requests")),
     ]
     counts = (
-        *("bronze_rows", "silver_rows", "fact_rows"),
-        *("no_type_requests", "no_borough_requests", "no_agency_requests"),
-        *("trend_requests", "response_requests", "agency_requests"),
+        "bronze_rows", "silver_rows", "fact_rows",
+        "no_type_requests", "no_borough_requests", "no_agency_requests",
+        "trend_requests", "response_requests", "agency_requests",
     )
     is_balanced = """silver_rows = fact_rows
         AND silver_rows = trend_requests + no_type_requests + no_borough_requests

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.dataset import AS_OF, Dataset
 from civiclake.functions.sql import named
-from civiclake.gold.fact import fact_rows
+from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS
+from civiclake.gold.fact import dimension_keys, fact_rows
 from civiclake.quality import audits, consistency, gates
 from civiclake.quality.rule_table import run_rule_table
 from civiclake.schemas import TIME_FIELDS
@@ -107,9 +108,11 @@ def quality_unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys that a dimension lacks, after a build and once the fact has ``request_batch``."""
     data = Dataset(spark, data_dir)
-    gold = data.gold()
-    ahead = fact_rows(data.silver(with_batch=True), run_time())
-    return consistency.orphan_keys({"full_build": gold.fact_requests, "fact_ahead": ahead}, gold)
+    flags = ("has_null_complaint_type", "has_unknown_borough")
+    gold = data.gold(saving=sorted({*AGENCY_INPUTS, *LOCATION_INPUTS, *flags}))
+    stages = {"full_build": gold.silver, "fact_ahead": data.silver(with_batch=True)}
+    facts = {stage: silver.select(*dimension_keys(), *flags) for stage, silver in stages.items()}
+    return consistency.orphan_keys(facts, gold)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

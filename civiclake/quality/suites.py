@@ -28,7 +28,9 @@ BRONZE_SUITE = (
     Check("row_count", low=1),
     *(
         Check("exists", column)
-        for column in ("unique_key", "created_date", "complaint_type", "agency", "borough", "status")
+        for column in (
+            "unique_key", "created_date", "complaint_type", "agency", "borough", "status"
+        )
     ),
     Check("not_null", "unique_key"),
     Check("not_null", "created_date", mostly=MOSTLY_FILLED),
@@ -43,7 +45,9 @@ SILVER_SUITE = (
     Check("row_count", low=1),
     *(
         Check("not_null", column)
-        for column in ("unique_key", "created_date", "is_open_ticket", "has_valid_geo", "cleaned_at")
+        for column in (
+            "unique_key", "created_date", "is_open_ticket", "has_valid_geo", "cleaned_at"
+        )
     ),
     Check("not_null", "borough", mostly=MOSTLY_PLACED),
     Check("not_null", "agency", mostly=MOSTLY_FILLED),

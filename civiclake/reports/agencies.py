@@ -35,8 +35,8 @@ def fastest_agencies(gold: Gold) -> DataFrame:
 def agency_monthly(gold: Gold) -> DataFrame:
     """Each agency's monthly volume, closure rate, response time and overdue tickets."""
     return gold.mart_agency_performance.select(
-        *("agency", by_month(), "total_requests", "closure_rate_pct"),
-        *("avg_response_hours", "overdue_requests", "performance_tier"),
+        "agency", by_month(), "total_requests", "closure_rate_pct",
+        "avg_response_hours", "overdue_requests", "performance_tier",
     ).orderBy("agency", "month")
 
 

@@ -57,8 +57,8 @@ def top_community_boards(gold: Gold) -> DataFrame:
     """The community boards with the most requests."""
     return (
         gold.dim_location.select(
-            *("borough", "community_board", "total_requests"),
-            *("avg_response_hours", "open_ticket_rate_pct", "top_complaint_type"),
+            "borough", "community_board", "total_requests",
+            "avg_response_hours", "open_ticket_rate_pct", "top_complaint_type",
         )
         .orderBy(F.desc("total_requests"), "borough", F.asc_nulls_last("community_board"))
         .limit(TOP_BOARDS)

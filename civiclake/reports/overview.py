@@ -39,7 +39,9 @@ def borough_totals(gold: Gold) -> DataFrame:
     """Each borough's volume, mean response time and open rate."""
     boroughs = response_profile(gold.fact_requests.where("borough IS NOT NULL"), ["borough"])
     return boroughs.select(
-        "borough", "total_requests", *named(avg_response_hours=mean_hours(), open_rate_pct=open_rate())
+        "borough", "total_requests", *named(
+            avg_response_hours=mean_hours(), open_rate_pct=open_rate()
+        )
     ).orderBy(F.desc("total_requests"), "borough")
 
 

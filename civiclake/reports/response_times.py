@@ -39,8 +39,8 @@ def response_overall(gold: Gold) -> DataFrame:
 def response_by_borough(gold: Gold) -> DataFrame:
     """The boroughs by their average monthly response statistics."""
     figures = (
-        *("median_response_hours", "avg_response_hours"),
-        *("p95_response_hours", "sla_breach_rate_pct"),
+        "median_response_hours", "avg_response_hours",
+        "p95_response_hours", "sla_breach_rate_pct",
     )
     boroughs = means_by(gold.mart_response_time, ["borough"], figures)
     return boroughs.orderBy("median_response_hours", "borough")

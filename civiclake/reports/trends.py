@@ -43,7 +43,9 @@ def hourly_patterns(gold: Gold) -> DataFrame:
 def seasonal_volume(gold: Gold) -> DataFrame:
     """Each category's volume in the four seasons."""
     keys = ("season", "complaint_category", *named(sort_order=place_in("season", SEASONS)))
-    return requests_by(gold.mart_seasonal_patterns, *keys).orderBy("sort_order", "complaint_category")
+    return requests_by(gold.mart_seasonal_patterns, *keys).orderBy(
+        "sort_order", "complaint_category"
+    )
 
 
 def channel_trends(gold: Gold) -> DataFrame:

@@ -10,9 +10,9 @@ from civiclake.silver.history import version_history
 from civiclake.storage.table import Table
 
 MAIN_COLUMNS = (
-    *("unique_key", "row_id", "created_date", "closed_date"),
-    *("agency", "complaint_type", "borough", "status", "response_hours"),
-    *("created_year", "created_month", "is_open_ticket", "has_valid_geo", "loaded_at"),
+    "unique_key", "row_id", "created_date", "closed_date",
+    "agency", "complaint_type", "borough", "status", "response_hours",
+    "created_year", "created_month", "is_open_ticket", "has_valid_geo", "loaded_at",
 )
 
 STATISTICS_SCHEMA = (

@@ -4,7 +4,7 @@ Both readers give rows of the same shape: the delivery's ids, ``loaded_at``, the
 its fields as text, ``is_malformed``, and as ``payload`` the raw line or malformed page.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ PAGE_IDS = ("page_id", "record_no")
 LINE_IDS = ("line_id", "file_name")
 
 
-def page_records(pages: DataFrame, fields: Iterable[str] = SOURCE_FIELDS) -> DataFrame:
+def page_records(pages: DataFrame, fields: Collection[str] = SOURCE_FIELDS) -> DataFrame:
     """Read each page once and give one row per record, numbered from 1.
 
     A page that is empty, or is not exactly one JSON array of objects, gives a single row with
@@ -25,11 +25,12 @@ def page_records(pages: DataFrame, fields: Iterable[str] = SOURCE_FIELDS) -> Dat
     once = pages.groupBy("page_id").agg(
         *named(loaded_at="first(fetched_at)", body="first(body)", copies="count(*)")
     )
-    arrays = once.withColumn("records", json_value("body", f"array<{_record_type(fields)}>"))
+    records = json_value("body", f"array<{_record_type(fields)}>", verbatim=fields)
     is_malformed = "coalesce(exists(records, record -> record IS NULL), true) AS is_malformed"
     page = ("page_id", "loaded_at", "copies", "is_malformed")
     return (
-        arrays.selectExpr("*", is_malformed)
+        once.withColumn("records", records)
+        .selectExpr("*", is_malformed)
         .selectExpr(
             *page,
             "if(is_malformed, body, NULL) AS payload",
@@ -41,7 +42,8 @@ def page_records(pages: DataFrame, fields: Iterable[str] = SOURCE_FIELDS) -> Dat
 
 def line_records(lines: DataFrame) -> DataFrame:
     """Read each line once; one that is not exactly one JSON object has no record."""
-    records = _distinct(lines).withColumn("record", json_value("payload", _record_type(SOURCE_FIELDS)))
+    record = json_value("payload", _record_type(SOURCE_FIELDS), verbatim=SOURCE_FIELDS)
+    records = _distinct(lines).withColumn("record", record)
     return records.selectExpr("*", "record IS NULL AS is_malformed")
 
 
@@ -56,7 +58,8 @@ def line_fields(lines: DataFrame) -> DataFrame:
         map_from_entries(filter(
             reverse(map_entries(found)),
             (entry, place) -> array_position(reverse(map_keys(found)), entry.key) = place + 1)))"""
-    objects = _distinct(lines).withColumn("found", json_value("payload", "map<string, string>"))
+    found = json_value("payload", "map<string, string>", verbatim=SOURCE_FIELDS)
+    objects = _distinct(lines).withColumn("found", found)
     return objects.selectExpr("*", f"{last_values} AS fields").drop("found")
 
 
@@ -64,5 +67,5 @@ def _distinct(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*LINE_IDS, "landed_at AS loaded_at", "payload").dropDuplicates(LINE_IDS)
 
 
-def _record_type(fields: Iterable[str]) -> str:
+def _record_type(fields: Collection[str]) -> str:
     return f"struct<{', '.join(f'{name}: string' for name in fields)}>"

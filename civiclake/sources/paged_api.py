@@ -2,7 +2,8 @@
 
 Each day of the period is counted first, which turns the pull into a known set of independent
 pages. They are spread over a fixed number of connections, however unevenly the days are filled,
-and offsets stay shallow because they start again every day.
+and offsets stay shallow because they start again every day. A day's last page is always a short
+one; if it comes back full, records were added meanwhile and the pull fails rather than miss any.
 """
 
 import json
@@ -108,13 +109,17 @@ def fetch_pages(
         for pages in batches:
             for place, page in enumerate(pages.to_pylist()):
                 body = api.page(page["condition"], page["page_offset"])
+                if page["is_last"] and len(json.loads(body)) >= api.page_size:
+                    raise RuntimeError(f"more records than were counted for {page['condition']}")
                 yield pages.slice(place, 1).append_column("body", pa.array([body]))
 
     days = _days(spark, start, end, api.connections)
-    counted = materialize(days.mapInArrow(count_days, "day bigint, condition string, records bigint"))
+    counted = materialize(
+        days.mapInArrow(count_days, "day bigint, condition string, records bigint")
+    )
     wanted = (
         counted.rows.where("records > 0")
-        .select("*", *named(pages=f"(records + {api.page_size - 1}) DIV {api.page_size}"))
+        .select("*", *named(pages=f"records DIV {api.page_size} + 1"))
         .select("*", *named(earlier_pages="sum(pages) OVER (ORDER BY day) - pages"))
         .select("*", *named(page="explode(sequence(0, pages - 1))"))
         .select(
@@ -122,12 +127,13 @@ def fetch_pages(
             *named(
                 page_id=f"{first_page_id} + earlier_pages + page",
                 page_offset=f"page * {api.page_size}",
+                is_last="page = pages - 1",
             ),
         )
         .repartition(api.connections, "page_id")
     )
-    schema = "condition string, page_id bigint, page_offset bigint, body string"
-    return wanted.mapInArrow(download, schema).drop("condition")
+    schema = "condition string, page_id bigint, page_offset bigint, is_last boolean, body string"
+    return wanted.mapInArrow(download, schema).drop("condition", "is_last")
 
 
 def _days(spark: SparkSession, start: datetime, end: datetime, tasks: int) -> DataFrame:

@@ -17,7 +17,9 @@ from civiclake.storage.warehouse import Warehouse
 from civiclake.streaming.runner import start
 
 
-def ingest_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_lines(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Load each feed line exactly once, into Bronze or into the quarantine."""
     checkpoint = warehouse.checkpoint("ingest_lines")
     return start(lines, checkpoint, lambda batch: load_lines(warehouse, batch), every)

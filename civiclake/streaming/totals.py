@@ -71,8 +71,8 @@ def agency_scorecard(as_of: datetime) -> Totals:
             overdue_requests=f"is_open_ticket AND due_date < {literal(as_of)}",
             sla_breaches=f"response_hours > {SERVICE_LEVEL_HOURS}",
         ).select(
-            *("agency", "total_requests", "open_requests", "closed_requests"),
-            *("overdue_requests", "sla_breaches", "total_seconds"),
+            "agency", "total_requests", "open_requests", "closed_requests",
+            "overdue_requests", "sla_breaches", "total_seconds",
         )
 
     mean = f"try_divide(double(total_seconds), closed_requests * {HOUR})"
@@ -91,7 +91,9 @@ def keep_totals(
 ) -> StreamingQuery:
     """Keep the live table ``totals.name`` current from a stream of Bronze rows."""
     order = delivery_order(bronze)
-    deliveries = clean_deliveries(bronze, rules).select("unique_key", *order, *MONTH, *totals.tracked)
+    deliveries = clean_deliveries(bronze, rules).select(
+        "unique_key", *order, *MONTH, *totals.tracked
+    )
     schema = deliveries.schema.toDDL()
     ledger = warehouse.table(f"ledgers/{totals.name}", by_month=True, schema=schema)
 

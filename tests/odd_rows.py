@@ -8,14 +8,14 @@ from datetime import timedelta
 from tests.support import at, delivery, line, page, record
 
 SPELLINGS = {
-    "agency": [None, "", " dot ", "DOT", "n y", "hpd　", "ZZZ"],
+    "agency": [None, "", " dot ", "DOT", "n\u00a0y", "hpd\u3000", "ZZZ"],
     "agency_name": [None, " ", "Roads", " Roads\t", "roads", "Élan"],
     "complaint_type": [
-        *(None, "\t", "heating", "Noise  Residential", "Theater", "Straße", "Rodent​"),
-        *("Street Sign", "it's 100% ${odd}\\"),
+        None, "\t", "heating", "Noise  Residential", "Theater", "Straße", "Rodent\u200b",
+        "Street Sign", "it's 100% ${odd}\\",
     ],
     "descriptor": [None, "loud", "LOUD ", "deep"],
-    "borough": [None, "", "Unspecified", "staten  island", "Bronx", " BRONX\r\n"],
+    "borough": [None, "", "Unspecified", "staten\u2003 island", "Bronx", " BRONX\r\n"],
     "community_board": [None, "", "07 BRONX", " 07 BRONX", "99999999999 BRONX", "0 Unspecified"],
     "status": [None, "closed", "Closed", "in-progress", "Cancel"],
     "open_data_channel_type": [None, "phone", "ONLINE", " mobile"],
@@ -30,22 +30,29 @@ SPELLINGS = {
 
 # Among them the edges of the history and the hours that daylight saving skips or repeats.
 STORED_TIMES = [
-    *("2018-05-05", "2019-12-31 23:59:59.999999", "2020-01-01", "2024-02-29 07:59:59"),
-    *("2024-03-10 02:30:00.9", "2024-11-03 01:30", "2025-06-30 18:00", "2025-07-01", "2025-12-23 23:30"),
+    "2018-05-05", "2019-12-31 23:59:59.999999", "2020-01-01", "2024-02-29 07:59:59",
+    "2024-03-10 02:30:00.9", "2024-11-03 01:30", "2025-06-30 18:00", "2025-07-01",
+    "2025-12-23 23:30",
 ]
 BATCH_TIMES = [*STORED_TIMES[-4:], "2025-12-28 23:59:59", "2025-12-29", "2026-01-02"]
-SECONDS_TO_CLOSE = [None, -1, -0.000001, 0, 0.9, 18, 180, 86400, 86400.9, 86401, 259200, 259201, 7e8]
+SECONDS_TO_CLOSE = [
+    None, -1, -0.000001, 0, 0.9, 18, 180, 86400, 86400.9, 86401, 259200, 259201, 7e8
+]
 
 TIME_TEXTS = [
-    *("2025-12-26", "2025-12-26 08:00:00", "2025-12-26T08:00:00Z", "2025-12-26T08:00:00.25-05:00"),
-    *("2024-03-10T02:30:00", "2019-12-31T23:59:59", "2025-02-30", "2025-12-26T24:00:00", "2025"),
-    *("2025-12-26T08:00", " 2025-12-26", "2025-12-26Z", "2025-12-26\n", "12/26/2025", "", None, 20251226),
+    "2025-12-26", "2025-12-26 08:00:00", "2025-12-26T08:00:00Z", "2025-12-26T08:00:00.25-05:00",
+    "2024-03-10T02:30:00", "2019-12-31T23:59:59", "2025-02-30", "2025-12-26T24:00:00", "2025",
+    "2025-12-26T08:00", " 2025-12-26", "2025-12-26Z", "2025-12-26\n", "12/26/2025",
+    "", None, 20251226,
+]
+NUMBER_TEXTS = [
+    "7", " 7 ", "+7", "-7", "7.0", 7, 7.5, "7d", "NaN", "40,7", ".5", "", "9" * 30, None
 ]
-NUMBER_TEXTS = ["7", " 7 ", "+7", "-7", "7.0", 7, 7.5, "7d", "NaN", "40,7", ".5", "", "9" * 30, None]
 
 BROKEN_JSON = [
-    *(None, "", "null", "<html>down</html>", '"text"', "[1]", "[null]", "[[]]", "7"),
-    *('[{"unique_key": "cut', '{"unique_key": "cut', "[{}] trailing", "{} {}", "[{}],[{}]", "{'a': 1}"),
+    None, "", "null", "<html>down</html>", '"text"', "[1]", "[null]", "[[]]", "7",
+    '[{"unique_key": "cut', '{"unique_key": "cut', "[{}] trailing", "{} {}",
+    "[{}],[{}]", "{'a': 1}",
 ]
 
 
@@ -68,9 +75,12 @@ def records() -> list[dict]:
     made = [record(f"time-{text}", text, closed_date=text) for text in TIME_TEXTS]
     made += [record(f"due-{text}", "2025-12-27", due_date=text) for text in TIME_TEXTS]
     made += [
-        record("number", "2025-12-27", council_district=text, latitude=text) for text in NUMBER_TEXTS
+        record("number", "2025-12-27", council_district=text, latitude=text)
+        for text in NUMBER_TEXTS
     ]
-    extras = {"Status": "x", "pin": {"status": "inner"}, "tags": [], "note": "{text}", "unset": None}
+    extras = {
+        "Status": "x", "pin": {"status": "inner"}, "tags": [], "note": "{text}", "unset": None
+    }
     return [*made, {}, record(None), record("", "2025-12-27"), record(12, "2025-12-27", **extras)]
 
 
@@ -79,7 +89,9 @@ def tables() -> dict[str, list[dict]]:
     stored = deliveries(STORED_TIMES, 450, seed=1)
     bodies = [records(), [], f" {json.dumps([record('padded')])}\n", json.dumps(record("bare"))]
     pages = [page(number, body) for number, body in enumerate([*bodies, *BROKEN_JSON])]
-    lines = [line(number, payload) for number, payload in enumerate([*records(), "[{}]", *BROKEN_JSON])]
+    lines = [
+        line(number, payload) for number, payload in enumerate([*records(), "[{}]", *BROKEN_JSON])
+    ]
     return {
         "service_requests": stored,
         "request_batch": deliveries(BATCH_TIMES, 150, seed=200) + stored[:30],

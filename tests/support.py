@@ -123,7 +123,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         return
     assert set(actual[0]) == set(expected[0]), set(actual[0]) ^ set(expected[0])
     names = list(actual[0])
-    sides = [sorted(([row[n] for n in names] for row in rows), key=_order) for rows in (actual, expected)]
+    sides = [
+        sorted(([row[n] for n in names] for row in rows), key=_order) for rows in (actual, expected)
+    ]
     for left, right in zip(*sides, strict=True):
         for name, found, wanted in zip(names, left, right, strict=True):
             assert _same(found, wanted), f"{name} is {found!r} instead of {wanted!r} in {left}"
@@ -161,7 +163,9 @@ def stopped_before_publishing(table: Table) -> Iterator[None]:
             raise OSError("stopped by the test")
         publish(self, manifest)
 
-    with patch.object(Table, "_publish", dying), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Table, "_publish", dying), pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         yield
 
 
@@ -172,4 +176,6 @@ def _order(row: Iterable) -> list:
 def _same(found, wanted) -> bool:
     if type(found) is not type(wanted):
         return False
-    return math.isclose(found, wanted, rel_tol=1e-14) if isinstance(found, float) else found == wanted
+    if isinstance(found, float):
+        return math.isclose(found, wanted, rel_tol=1e-14)
+    return found == wanted

@@ -64,7 +64,9 @@ def test_incidents_match_all_pairs(spark, data_dir, requests):
                 places[request["complaint_type"], place].append(node)
     for nodes in places.values():
         links += [(a, b) for a, b in combinations(nodes, 2) if abs(a[0] - b[0]) <= DAY]
-    expected = [(key, min(group)[1], len(group)) for group in connected_sets(links) for _, key in group]
+    expected = [
+        (key, min(group)[1], len(group)) for group in connected_sets(links) for _, key in group
+    ]
     assert max(size for *_, size in expected) > 10
     assert tuples(queries.duplicate_incident_groups(spark, data_dir)) == sorted(expected)
 

@@ -69,6 +69,16 @@ def test_full_refresh_resets_the_cursor_unless_it_fails(warehouse, pages):
     assert keys(warehouse) == ["early"]
 
 
+def test_bare_numbers_count_as_their_text(warehouse, pages):
+    body = r"""[{"unique_key": 1e3, "created_date": "2024-01-01", "bbl" : 200000170001.0,
+                 "city": -0, "landmark": "\"bbl\": 1.50", "latitude": 40.50,
+                 "police_precinct": 7.0}]"""
+    load_pages(warehouse, pages(page(1, body)))
+    columns = ("unique_key", "bbl", "city", "landmark", "latitude", "police_precinct")
+    expected = ("1e3", "200000170001.0", "-0", '"bbl": 1.50', 40.5, None)
+    assert tuples(warehouse.bronze.read(), *columns) == [expected]
+
+
 def test_sample_takes_the_earliest_records_from_the_start(warehouse, pages):
     landed = pages(
         page(2, [record("tie", "2021-02-02"), record("first", "2021-01-01")]),

@@ -29,20 +29,22 @@ def check(spark):
 
 def test_tidying_follows_unicode_rules(check):
     cases = {"  noise  -  x\t": "NOISE - X", "": None, "   ": None, None: None, "a b ": "A B"}
-    cases |= {"straße": "STRASSE", "café": "CAFÉ", "a​": "A​", "a\x1f": "A\x1f"}
+    cases |= {"straße": "STRASSE", "café": "CAFÉ", "a\u200b": "A\u200b", "a\x1f": "A\x1f"}
     check(tidied("x"), cases | {f"{space}a{space * 2}b{space}": "A B" for space in WHITE_SPACE})
 
 
 def test_trimming_keeps_case_and_inner_space(check):
     cases = {" Main  St ": "Main  St", "": None, WHITE_SPACE: None, "~é": "~é", "x": "x", "à": "à"}
-    cases |= {f"a{space}": "a" for space in WHITE_SPACE} | {f"{space}a": "a" for space in WHITE_SPACE}
+    cases |= {f"a{space}": "a" for space in WHITE_SPACE} | {
+        f"{space}a": "a" for space in WHITE_SPACE
+    }
     check(trimmed("x"), cases)
 
 
 def test_long_texts_are_cleaned_whole(check):
     text = "word " * 50_000 + " " * 50_000 + "end"
     check(tidied("x"), {text: "WORD " * 50_000 + "END"})
-    check(trimmed("x"), {f"　{text}\n": text})
+    check(trimmed("x"), {f"\u3000{text}\n": text})
 
 
 def test_times_keep_their_wall_clock(check):
@@ -53,7 +55,9 @@ def test_times_keep_their_wall_clock(check):
         "2024-01-02T03:04:05.123456789-05:00": at("2024-01-02 03:04:05.123456"),
         "2024-03-10T02:30:00": at("2024-03-10 02:30"),
     }
-    refused = ["bad", "", "2024", "2024-1-2", "2023-02-29", "2024-01-02T03:04", "2024-01-02T24:00:00"]
+    refused = [
+        "bad", "", "2024", "2024-1-2", "2023-02-29", "2024-01-02T03:04", "2024-01-02T24:00:00"
+    ]
     refused += ["2024-01-02T03:04:05+0500", "2024-01-02\n", "0000-01-01", None]
     check(parsed("x", "timestamp_ntz"), accepted | dict.fromkeys(refused))
 

@@ -48,7 +48,9 @@ def test_built_in_rules_agree_with_the_rule_tables(spark, rules, data_root):
     columns = ("unique_key", "complaint_type", "status", "complaint_category", "agency_category")
     results = []
     for data.rules in (rules, Rules.read(spark, data.data_dir)):
-        labelled = data.rules.with_agency_category(data.rules.with_complaint_category(data.silver()))
+        labelled = data.rules.with_agency_category(
+            data.rules.with_complaint_category(data.silver())
+        )
         results.append(tuples(labelled, *columns))
     assert results[0] == results[1]
 
@@ -70,7 +72,9 @@ def test_interrupted_incremental_build_ends_equal_to_a_full_one(spark, warehouse
     derived = DerivedGold(warehouse.silver.read(), rules, AS_OF)
 
     def compare(name: str) -> None:
-        assert_same_rows(*(dicts(getattr(gold, name).drop("refreshed_at")) for gold in (stored, derived)))
+        assert_same_rows(
+            *(dicts(getattr(gold, name).drop("refreshed_at")) for gold in (stored, derived))
+        )
 
     run_together(spark, [lambda name=name: compare(name) for name in GOLD_TABLES])
     assert (2021, 1) not in warehouse.gold("fact_requests").changed_partitions(1, 3)
@@ -111,9 +115,13 @@ def test_requests_fall_overdue_in_months_that_did_not_change(warehouse, rules, d
         assert tuples(mart.read(), "overdue_requests") == [(overdue,)]
 
 
-def test_backfill_month_by_month_picks_up_what_the_lookback_missed(spark, warehouse, rules, deliver):
+def test_backfill_month_by_month_picks_up_what_the_lookback_missed(
+    spark, warehouse, rules, deliver
+):
     def dated(status: str, **days: str) -> list[dict]:
-        return [delivery(key, created_date=f"2024-{day}", status=status) for key, day in days.items()]
+        return [
+            delivery(key, created_date=f"2024-{day}", status=status) for key, day in days.items()
+        ]
 
     silver, table = warehouse.silver, warehouse.gold("fact_requests")
     stored = dated("Open", old="01-05", leaves="02-05", enters="01-06", recent="03-01")

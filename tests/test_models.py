@@ -34,7 +34,9 @@ def test_breach_model_beats_the_rate_per_type(spark, data_dir, requests):
         if request["created_year"] < 2025:
             seen[request["complaint_type"]] += 1
             late[request["complaint_type"]] += request["response_hours"] > 72
-    held_out = {request["unique_key"]: request for request in closed if request["created_year"] >= 2025}
+    held_out = {
+        request["unique_key"]: request for request in closed if request["created_year"] >= 2025
+    }
     rows = queries.predict_sla_breach(spark, data_dir).collect()
     assert sorted(row.unique_key for row in rows) == sorted(held_out)
 
@@ -42,7 +44,9 @@ def test_breach_model_beats_the_rate_per_type(spark, data_dir, requests):
     for key, breached, probability in rows:
         kind = held_out[key]["complaint_type"]
         assert breached == (held_out[key]["response_hours"] > 72) and 0 < probability < 1
-        for name, chance in (("model", probability), ("baseline", (late[kind] + 1) / (seen[kind] + 2))):
+        for name, chance in (
+            ("model", probability), ("baseline", (late[kind] + 1) / (seen[kind] + 2))
+        ):
             losses[name].append(-math.log(chance if breached else 1 - chance))
     assert fmean(losses["model"]) < fmean(losses["baseline"])
 

@@ -78,7 +78,9 @@ def test_components_span_long_chains_and_hubs(spark, edges_per_task):
     graph = small_frame(spark, [*edges, *edges[:9], (7, None), (900, 900)], "a bigint, b bigint")
     labels = tuples(connected_components(graph, edges_per_task), "component", "node")
     found = [[node for _, node in members] for _, members in groupby(labels, lambda row: row[0])]
-    assert sorted(found) == sorted(sorted(nodes) for nodes in connected_sets(edges) if len(nodes) > 1)
+    assert sorted(found) == sorted(
+        sorted(nodes) for nodes in connected_sets(edges) if len(nodes) > 1
+    )
 
 
 @pytest.mark.parametrize("inline_limit", [100, 1])
@@ -93,7 +95,9 @@ def test_rules_give_the_same_results_inlined_or_joined(spark, inline_limit):
     matched = rules.apply(values, "x", "y", "NULL").where("y IS NOT NULL")
     assert tuples(matched) == [("IT'S 5%", "percent"), ("THEATER PARK", "heat")]
     assert rules.results() == ["heat", "never", "parks", "percent"]
-    fewer = SubstringRules(small_frame(spark, table[1:], "a bigint, b string, c string"), inline_limit)
+    fewer = SubstringRules(
+        small_frame(spark, table[1:], "a bigint, b string, c string"), inline_limit
+    )
     assert rules.fingerprint() != fewer.fingerprint()
 
 
@@ -101,7 +105,8 @@ def test_empty_rule_tables_change_nothing(spark):
     values = small_frame(spark, [("A",)], "x string")
     aliases = ExactRules(small_frame(spark, [], "a string, b string"))
     categories = SubstringRules(small_frame(spark, [], "a bigint, b string, c string"))
-    assert tuples(categories.apply(aliases.apply(values, "x", "x", "x"), "x", "y", "'-'")) == [("A", "-")]
+    unchanged = aliases.apply(values, "x", "x", "x")
+    assert tuples(categories.apply(unchanged, "x", "y", "'-'")) == [("A", "-")]
 
 
 def test_most_frequent_breaks_ties_by_code_point_and_skips_nulls(spark):

@@ -48,12 +48,15 @@ def test_pulls_land_every_record_and_resume_from_the_cursor(warehouse):
     assert loaded == sorted(["edge-4", *(entry["unique_key"] for entry in records)])
 
 
-def test_pull_that_cannot_get_a_page_lands_nothing(warehouse):
-    def counts_only(parameters):
-        return "<html>" if "$offset" in parameters else '[{"records": "3"}]'
-
-    api = PagedApi(counts_only, first_wait_seconds=0)
-    with pytest.raises(Exception, match="JSONDecodeError"):
+@pytest.mark.parametrize(
+    ("body", "error"), [("<html>", "JSONDecodeError"), ("[{}, {}]", "more records than")]
+)
+def test_pull_that_would_miss_records_lands_nothing(warehouse, body, error):
+    def transport(parameters):
+        return body if "$offset" in parameters else '[{"records": "1"}]'
+
+    api = PagedApi(transport, page_size=2, first_wait_seconds=0)
+    with pytest.raises(Exception, match=error):
         land_pages(warehouse, api, end=at("2020-01-02"))
     assert not warehouse.landing.exists()
 

@@ -26,7 +26,9 @@ def test_each_kind_counts_its_offenders(spark):
         ("😀😀", math.nan, at("2020-01-01"), None, None),
         (None, 5.0, None, at("2024-01-01"), None),
     ]
-    schema = "`the text` string, number double, opened timestamp_ntz, closed timestamp_ntz, blank int"
+    schema = (
+        "`the text` string, number double, opened timestamp_ntz, closed timestamp_ntz, blank int"
+    )
     expected = [
         (Check("row_count", low=4, high=4), 1, 0),
         (Check("row_count", low=5), 1, 1),
@@ -54,7 +56,8 @@ def test_each_kind_counts_its_offenders(spark):
 
 def test_long_suites_are_evaluated_whole(spark):
     checks = [Check("between", "id", low=low) for low in range(2 * CHECKS_PER_SCAN + 1)]
-    assert [result.failed for result in evaluate(spark.range(100), checks)] == [c.low for c in checks]
+    results = evaluate(spark.range(100), checks)
+    assert [result.failed for result in results] == [check.low for check in checks]
 
 
 def test_share_that_just_reaches_the_threshold_passes():
@@ -72,7 +75,9 @@ def test_warnings_do_not_fail_a_verdict():
 def test_missing_table_fails_and_fail_fast_stops_there(spark, warehouse):
     warehouse.bronze.append(frame(spark, [delivery("a")]))
     fast = gates.check_stored_layers(warehouse, fail_fast=True)
-    assert {layer: verdict.passed for layer, verdict in fast.items()} == {"bronze": True, "silver": False}
+    assert {layer: verdict.passed for layer, verdict in fast.items()} == {
+        "bronze": True, "silver": False
+    }
     assert len(gates.check_stored_layers(warehouse)) == 3
     recorded = warehouse.check_results.read().groupBy("suite").count()
     assert tuples(recorded) == [("bronze", 2 * 14), ("gold", 10), ("silver", 2 * 19)]
@@ -131,4 +136,6 @@ def test_reconciliation_exposes_a_lost_fact_row(spark, rules):
     gold = SimpleNamespace(**{name: getattr(sound, name) for name in GOLD_TABLES if "mart" in name})
     gold.fact_requests = sound.fact_requests.where("unique_key != 'b'")
     columns = ("created_month", "bronze_rows", "silver_rows", "fact_rows", "is_balanced")
-    assert tuples(reconcile(bronze, silver, gold), *columns) == [(3, 3, 2, 1, False), (4, 1, 1, 1, True)]
+    assert tuples(reconcile(bronze, silver, gold), *columns) == [
+        (3, 3, 2, 1, False), (4, 1, 1, 1, True)
+    ]

@@ -28,7 +28,9 @@ def plan_of(spark, data_root):
 def test_reports_read_only_their_columns_and_thin_out_hot_keys_before_the_shuffle(plan_of):
     plan = plan_of("report_borough_totals")
     scanned = re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1])
-    assert scanned == ["row_id", "unique_key", "created_date", "closed_date", "borough", "loaded_at"]
+    assert scanned == [
+        "row_id", "unique_key", "created_date", "closed_date", "borough", "loaded_at"
+    ]
     assert re.search(r"Exchange hashpartitioning\(unique_key.*\n.*WindowGroupLimit.*Partial", plan)
 
 

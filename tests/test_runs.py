@@ -1,21 +1,28 @@
 """Whole runs with their gates, and the command line."""
 
 import json
+from datetime import datetime, timedelta
+from operator import itemgetter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from civiclake.cli import main
 from civiclake.dataset import AS_OF
+from civiclake.plans.queries import daily_gated_run
 from civiclake.plans.runs import Stage, run_daily, run_full_refresh
 from tests.support import (
     arrow_table,
+    at,
+    defined,
     delivery,
     frame,
     page,
     record,
     stopped_before_publishing,
     tuples,
+    write_inputs,
 )
 
 BLOCKED_GOLD = [Stage("gold", "blocked"), Stage("gold_check", "blocked")]
@@ -32,6 +39,43 @@ def run(warehouse):
     return lambda *words: main([*map(str, words), "--warehouse", warehouse.root])
 
 
+def daily_runs_by_hand(base: Path, folder: Path) -> list[tuple]:
+    """Follow two daily runs row by row, judging each layer with the SQL of its suite."""
+    records = sorted(defined(base, "loadable_records"), key=itemgetter("page_id", "record_no"))
+    records = [entry | {"row_id": number} for number, entry in enumerate(records)]
+    bronze, silver, stages = [], {}, []
+    for run_no in (1, 2):
+        starts = [row["created_date"] - timedelta(hours=1) for row in bronze]
+        start = max(starts, default=at("2020-01-01"))
+        pulled = [row for row in records if (row["loaded_at"] < at("2025-12-25")) == (run_no == 1)]
+        bronze += [row for row in pulled if row["created_date"] >= start]
+        status = "ok"
+        for layer in ("bronze", "silver", "gold"):
+            if status == "failed":
+                stages += [
+                    (run_no, name, "blocked", None, None) for name in (layer, f"{layer}_check")
+                ]
+                continue
+            if layer == "silver":
+                mark = max((row["created_date"] for row in silver.values()), default=datetime.min)
+                in_order = sorted(bronze, key=itemgetter("loaded_at", "row_id"))
+                silver |= {row["unique_key"]: row for row in in_order if row["created_date"] > mark}
+            rows = bronze if layer == "bronze" else list(silver.values())
+            checks = defined(
+                write_inputs(folder, base, False, service_requests=rows), f"quality_{layer}_suite"
+            )
+            failures = sum(not check["passed"] for check in checks)
+            status = "ok" if not failures else "warned" if layer == "gold" else "failed"
+            stages.append((run_no, layer, "ok", len(rows), None))
+            stages.append((run_no, f"{layer}_check", status, len(rows), failures))
+    return stages
+
+
+def test_daily_runs_on_the_sample_match_a_walk_through(spark, data_root, tmp_path):
+    base = data_root / "sf0.01"
+    assert daily_gated_run(spark, str(base)).collect() == daily_runs_by_hand(base, tmp_path)
+
+
 def test_failed_bronze_check_blocks_the_rest(warehouse, rules, pull):
     stages = run_daily(warehouse, pull(1, [record("twice")] * 2), rules, AS_OF)
     assert stages == [
@@ -46,7 +90,9 @@ def test_failed_bronze_check_blocks_the_rest(warehouse, rules, pull):
 
 def test_failed_silver_check_blocks_gold(warehouse, rules, pull):
     stages = run_daily(warehouse, pull(1, [record("a", status="Lost")]), rules, AS_OF)
-    assert stages[2:] == [Stage("silver", "ok", 1), Stage("silver_check", "failed", 1, 1), *BLOCKED_GOLD]
+    assert stages[2:] == [
+        Stage("silver", "ok", 1), Stage("silver_check", "failed", 1, 1), *BLOCKED_GOLD
+    ]
     assert not warehouse.gold("fact_requests").exists()
     assert warehouse.check_results.read().count() == 14 + 19
 

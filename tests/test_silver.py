@@ -44,7 +44,9 @@ CLEANING_CASES = [
 
 def test_cleaning_rules(spark, rules):
     rows = [delivery(str(number), **given) for number, (given, _) in enumerate(CLEANING_CASES)]
-    cleaned = {int(row["unique_key"]): row for row in dicts(clean_requests(frame(spark, rows), rules))}
+    cleaned = {
+        int(row["unique_key"]): row for row in dicts(clean_requests(frame(spark, rows), rules))
+    }
     for number, (given, expected) in enumerate(CLEANING_CASES):
         assert {name: cleaned[number][name] for name in expected} == expected, given
 
@@ -68,7 +70,7 @@ def test_rebuild_stamps_and_counts_but_never_empties_silver(spark, warehouse, ru
     assert nothing == load.SilverRun(nothing.cleaned_at, 0, 0, 0) and not silver.exists()
 
     run = load.rebuild(silver, frame(spark, map(delivery, "aab")), rules)
-    assert (run.input_rows, run.deduplicated_rows, run.dropped_rows, run.written_rows) == (3, 2, 1, 2)
+    assert run == load.SilverRun(run.cleaned_at, 3, 2, 2) and run.dropped_rows == 1
     load.rebuild(silver, frame(spark, []), rules)
     with stopped_before_publishing(silver):
         load.rebuild(silver, frame(spark, [delivery("c")]), rules)

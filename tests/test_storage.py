@@ -62,14 +62,14 @@ def test_appends_add_columns_but_never_change_types(table, rows):
         table.append(rows(("c", 1, 1)).selectExpr("key", "'one' AS version", "part"))
 
 
-def test_upsert_moves_rows_and_rewrites_only_their_partitions(table, rows):
+def test_upsert_moves_rows_and_rewrites_only_partitions_that_lose_one(table, rows):
     upsert(table, rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 3)), "key")
     result = upsert(table, rows(("b", 0, 3), ("d", 1, 4)), "key")
     assert result == Upserted(inserted=1, updated=1)
     assert tuples(table.read()) == [("a", 1, 1), ("b", 0, 3), ("c", 1, 3), ("d", 1, 4)]
     assert table.changed_partitions(1, 2) == {(2,), (3,), (4,)}
     assert table.partitions() == {(1,), (3,), (4,)}
-    assert [Path(folder).name for folder in table.unused_folders(2)] == ["part=2", "part=3"]
+    assert [Path(folder).name for folder in table.unused_folders(2)] == ["part=2"]
     assert table.unused_folders(1) == []
 
 

@@ -110,7 +110,9 @@ def test_scorecard_withdraws_older_versions(play, warehouse, rules, data_dir):
 
 
 def test_scorecard_is_counted_anew_for_a_later_deadline(arrive, warehouse, rules):
-    for key, created, as_of in (("a", "2024-01-01", "2024-04-01"), ("b", "2024-02-01", "2024-06-01")):
+    for key, created, as_of in (
+        ("a", "2024-01-01", "2024-04-01"), ("b", "2024-02-01", "2024-06-01")
+    ):
         bronze = arrive([delivery(key, created_date=created, due_date="2024-05-01")])
         wanted = totals.agency_scorecard(at(as_of))
         totals.keep_totals(bronze, warehouse, rules, wanted).awaitTermination()
