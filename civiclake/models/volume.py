@@ -3,6 +3,7 @@
 A forecast is a yearly total times the month's share of it. The total continues a straight line
 through the past years, recent ones weighing more. A series with few requests borrows its growth
 and its seasons from the whole category, and a small category from a flat year without growth.
+A burst that did not come back, such as a storm's, is not taken for a season.
 """
 
 import numpy as np
@@ -20,6 +21,10 @@ GROWTH_EVIDENCE = 300
 SEASON_EVIDENCE = 100
 BOROUGH_EVIDENCE = 5000
 
+# A month is a burst beyond this multiple, plus the margin, of the same month in any other year.
+BURST_FACTOR = 2
+BURST_MARGIN = 10
+
 
 def forecast(months: DataFrame, first_year: int, year: int) -> DataFrame:
     """Forecast ``year`` from the trends mart's rows of ``first_year`` up to the year before.
@@ -28,14 +33,15 @@ def forecast(months: DataFrame, first_year: int, year: int) -> DataFrame:
     """
     level, growth = _line_weights(range(first_year, year), year)
     counts = {
-        "past": f"if(created_year < {year}, total_requests, 0)",
-        "level": f"{level} * total_requests",
-        "growth": f"{growth} * total_requests",
+        "past": "usual",
+        "level": f"{level} * usual",
+        "growth": f"{growth} * usual",
         "actual_requests": f"if(created_year = {year}, total_requests, 0)",
         "last_year_requests": f"if(created_year = {year - 1}, total_requests, 0)",
     }
     by_month = (
         months.where(f"created_year BETWEEN {first_year} AND {year}")
+        .select("*", *named(usual=_without_bursts(year)))
         .groupBy(*SERIES, "created_month")
         .agg(*named(**{name: f"sum({value})" for name, value in counts.items()}))
     )
@@ -60,6 +66,16 @@ def forecast(months: DataFrame, first_year: int, year: int) -> DataFrame:
     )
 
 
+def _without_bursts(target: int) -> str:
+    """Spell a month's count for training. Last year's stands, as it may be the new normal."""
+    past = f"if(created_year < {target}, total_requests, 0)"
+    runner_up = f"""nth_value({past}, 2) OVER (
+        PARTITION BY {", ".join(SERIES)}, created_month ORDER BY {past} DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    ceiling = f"{BURST_FACTOR} * coalesce({runner_up}, 0) + {BURST_MARGIN}"
+    return f"if(created_year = {target - 1}, total_requests, least({past}, {ceiling}))"
+
+
 def _line_weights(years: range, target: int) -> tuple[str, str]:
     """Spell what one request adds to the weighted mean year, and to the line's rise from there."""
     weights = np.array([DISCOUNT ** (target - year) for year in years])

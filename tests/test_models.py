@@ -97,6 +97,16 @@ def test_forecast_continues_a_trend_and_never_sees_the_year_itself(spark):
     assert blind[-1][0] == pytest.approx(600_000, rel=0.01)
 
 
+def test_forecast_is_not_carried_away_by_an_old_burst(spark):
+    rows = [
+        ("X", "Y", year, month, 10**7 if (year, month) == (2022, 7) else 1000)
+        for year in range(2020, 2025)
+        for month in range(1, 13)
+    ]
+    forecasts = volume.forecast(small_frame(spark, rows, MONTHS), 2020, 2025).collect()
+    assert all(950 < row.forecast_requests < 1250 for row in forecasts)
+
+
 def test_models_score_from_creation_time_fields_even_without_training(spark, warehouse, rules):
     requests = rules.categorize(clean_requests(frame(spark, [delivery("a")]), rules))
     breach.train(warehouse.model("breach"), requests.where("false"))
