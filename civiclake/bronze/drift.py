@@ -4,6 +4,7 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.bronze.load import store_records
 from civiclake.bronze.records import type_records
@@ -60,9 +61,7 @@ def load_lines_evolving(
 ) -> DataFrame:
     """Append feed lines to Bronze with a text column per undeclared field; return the inventory."""
     inventory = materialize(field_inventory(lines), undeclared="count_if(NOT is_declared)")
-    commonest = inventory.rows.where("NOT is_declared").orderBy(
-        -inventory.rows.records, "field_name"
-    )
+    commonest = inventory.rows.where("NOT is_declared").orderBy(F.desc("records"), "field_name")
     new_fields = sorted(row.field_name for row in commonest.take(max_new_columns))
     extras = {column_for(name): f"fields[{literal(name)}]" for name in new_fields}
     if inventory.metrics["undeclared"] > len(new_fields):
@@ -71,9 +70,8 @@ def load_lines_evolving(
 
     record = f"struct({', '.join(f'fields[{literal(name)}] AS {name}' for name in SOURCE_FIELDS)})"
     raw = line_fields(lines).select("*", *named(record=record, is_malformed="fields IS NULL"))
-    store_records(
-        warehouse, type_records(raw).select("*", *named(**extras)), LINE_IDS, list(extras)
-    )
+    records = type_records(raw).select("*", *named(**extras))
+    store_records(warehouse, records, LINE_IDS, list(extras))
     return inventory.rows
 
 

@@ -81,7 +81,8 @@ def load_pages(
     """Append the records of landed pages from the cursor on, or replace Bronze with them.
 
     Without ``pages``, they come from the warehouse's own pulls, leaving out those that an earlier
-    load has finished. ``start`` overrides the cursor. ``max_rows`` takes only the earliest records.
+    load has finished. ``start`` overrides the cursor. ``max_rows`` makes a sample of the earliest
+    loadable records, and sets nothing aside.
     """
     notes = {}
     if pages is None:
@@ -92,9 +93,11 @@ def load_pages(
             notes["landing_version"] = pulls.version
     start = start or (HISTORY_START if full_refresh else resume_from(warehouse.bronze))
     records = type_records(page_records(pages), start).where("outcome NOT IN ('skipped', 'empty')")
-    return store_records(
-        warehouse, records, PAGE_IDS, replace=full_refresh, max_rows=max_rows, **notes
-    )
+    if max_rows is not None:
+        loadable = records.where("outcome = 'loaded'")
+        wanted = loadable if full_refresh else unseen(warehouse.bronze, loadable, PAGE_IDS)
+        records = wanted.orderBy("created_date", *PAGE_IDS).limit(max_rows)
+    return store_records(warehouse, records, PAGE_IDS, replace=full_refresh, **notes)
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> BronzeLoad:
@@ -109,7 +112,6 @@ def store_records(
     extra_columns: Sequence[str] = (),
     *,
     replace: bool = False,
-    max_rows: int | None = None,
     **notes: Any,
 ) -> BronzeLoad:
     """Write typed records to Bronze or to the quarantine, parsing them once for both."""
@@ -121,8 +123,6 @@ def store_records(
         def draft_bronze() -> Draft:
             rows = batch.rows.where("outcome = 'loaded'").selectExpr(*columns)
             rows = rows if replace else unseen(bronze, rows, ids)
-            if max_rows is not None:
-                rows = rows.orderBy("created_date", *ids).limit(max_rows)
             return bronze.draft(rows, newest="string(max(created_date))")
 
         def draft_quarantine() -> Draft:

@@ -26,6 +26,7 @@ from civiclake.sources.feed_files import read_feed_files
 from civiclake.sources.paged_api import MAX_PAGE_SIZE, HttpTransport, PagedApi
 from civiclake.sources.rules import Rules
 from civiclake.sources.tables import stream_files
+from civiclake.storage.table import MissingTableError, Table
 from civiclake.storage.warehouse import Warehouse
 from civiclake.streaming import layers, monitor, totals
 
@@ -106,6 +107,7 @@ class Commands:
     def build(self) -> bool:
         """Build Gold from Silver, incrementally by default, and test it."""
         options = self.options
+        self._require("silver")
         gold = build_gold(
             self.warehouse, self.rules, options.as_of, full_refresh=options.full_refresh
         )
@@ -118,12 +120,12 @@ class Commands:
 
     def refresh_fact(self) -> None:
         """Refresh the fact rows of the requests created in the last few days."""
-        table, silver = self.warehouse.gold("fact_requests"), self.warehouse.silver.read()
+        table, silver = self._require("gold"), self._require("silver").read()
         fact.refresh_lookback(table, silver, self.options.as_of, self.options.lookback_days)
 
     def backfill(self) -> None:
         """Rebuild a range of months of the fact table from Silver."""
-        table, silver = self.warehouse.gold("fact_requests"), self.warehouse.silver.read()
+        table, silver = self._require("gold"), self._require("silver").read()
         fact.backfill(table, silver, *self.options.months)
 
     def validate(self) -> bool:
@@ -181,6 +183,10 @@ class Commands:
                 query = totals.keep_totals(bronze, warehouse, self.rules, wanted, every)
         query.awaitTermination()
 
+    def compact(self) -> None:
+        """Merge the small files that frequent loads have left in a layer."""
+        self._require(self.options.table).compact()
+
     def query(self) -> None:
         """Run a named query on a folder of input tables, and show or write its result."""
         result = named_queries()[self.options.name](self.spark, self.options.data)
@@ -189,6 +195,13 @@ class Commands:
         else:
             result.show(truncate=False)
 
+    def _require(self, layer: str) -> Table:
+        """Refuse a mistyped warehouse, which would otherwise pass for an empty one."""
+        table = self.warehouse.layer(layer)
+        if not table.exists():
+            raise MissingTableError(f"nothing has been written to {table.path}")
+        return table
+
 
 def _month(text: str) -> fact.Month:
     start = datetime.strptime(text, "%Y-%m")
@@ -224,6 +237,7 @@ ARGUMENTS = {
     "--evolve": _flag("add undeclared fields to Bronze as columns"),
     "--fail-fast": _flag("stop at the first layer that fails"),
     "layer": {"nargs": "?", "choices": [*LAYER_SUITES, "all"], "default": "all"},
+    "table": {"choices": list(LAYER_SUITES), "help": "gold stands for the fact table"},
     "job": {"choices": STREAMS},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "%(choices)s"},
 }
@@ -246,6 +260,7 @@ COMMANDS: dict[Callable[[Commands], bool | None], str] = {
     Commands.daily: "--warehouse --pages --rules --as-of --late-changes",
     Commands.full_refresh: "--warehouse --pages --rules --as-of",
     Commands.stream: "job --warehouse --source --rules --as-of --every",
+    Commands.compact: "table --warehouse",
     Commands.query: "name --data --output",
 }
 

@@ -49,9 +49,8 @@ class Dataset:
 
     def bronze(self, name: str = "service_requests", also: Sequence[str] = ()) -> DataFrame:
         """Read a Bronze table with just the fields that Gold is made from, and ``also`` these."""
-        return read_table(
-            self.spark, self.data_dir, name, {*MODELLED_FIELDS, *DELIVERY_ORDER, *also}
-        )
+        columns = {*MODELLED_FIELDS, *DELIVERY_ORDER, *also}
+        return read_table(self.spark, self.data_dir, name, columns)
 
     def silver(self, also: Sequence[str] = (), *, with_batch: bool = False) -> DataFrame:
         """Silver of those fields of ``service_requests``, or once ``request_batch`` is merged."""

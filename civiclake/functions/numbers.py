@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 
 def ratio(numerator: str, denominator: str, digits: int) -> Column:
-    """Divide a number with at most two decimals by a count; null if the count is 0."""
-    top = f"CAST({numerator} AS DECIMAL(28, 2))"
-    bottom = f"nullif(CAST({denominator} AS DECIMAL(26, 0)), 0)"
-    units = f"(abs({top}) * {2 * 10**digits} + {bottom}) DIV (2 * {bottom})"
-    return F.expr(f"if({top} < 0, -1, 1) * ({units}) / {10**digits}")
+    """Divide a number below 1e20 with at most two decimals by a count; null if that is 0.
+
+    The quotient has 18 decimals, enough to tell a half from a near miss for a trillion requests.
+    """
+    quotient = f"try_divide(CAST({numerator} AS DECIMAL(22, 2)), bigint({denominator}))"
+    return F.expr(f"double(round({quotient}, {digits}))")
 
 
 def percent(part: str, whole: str, digits: int = 1) -> Column:

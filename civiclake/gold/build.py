@@ -2,13 +2,12 @@
 
 import logging
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from civiclake.functions.sql import literal, named
-from civiclake.gold import dimensions, marts, refresh
-from civiclake.gold.fact import refresh_months
+from civiclake.gold import dimensions, fact, marts, refresh
 from civiclake.gold.star import MODELLED_FIELDS, StoredGold
 from civiclake.schemas import SILVER, SOURCE_FIELDS
 from civiclake.session import run_time, run_together
@@ -36,7 +35,8 @@ DETAIL_FIELDS = (
 
 def stage(silver: DataFrame) -> DataFrame:
     """Expose the analytical columns of Silver as the temporary view that the models read."""
-    offered = {*MODELLED_FIELDS, *DETAIL_FIELDS, *SILVER.keys() - {*SOURCE_FIELDS, "row_id"}}
+    derived = SILVER.keys() - {*SOURCE_FIELDS, "row_id"}
+    offered = {*MODELLED_FIELDS, *DETAIL_FIELDS, *derived}
     view = silver.selectExpr(*(column for column in silver.columns if column in offered))
     view.createOrReplaceTempView(STAGING_VIEW)
     return view
@@ -48,11 +48,12 @@ def build_gold(
     """Bring Gold up to date with Silver: fact and dimensions first, then the marts.
 
     The fact and the monthly marts redo only the months that changed, unless ``full_refresh`` is
-    set; the result is the same. Tables that sum over all time are always rebuilt.
+    set; the result is the same. Tables that sum over all time are always rebuilt. Every table
+    notes the build that wrote it, which lets readers tell a finished build from a broken-off one.
     """
-    started = run_time()
-    _build_fact_and_dimensions(warehouse, rules, started, full_refresh)
-    _build_marts(warehouse, rules, as_of, started, full_refresh)
+    build = run_time().isoformat()
+    _build_fact_and_dimensions(warehouse, rules, build, full_refresh)
+    _build_marts(warehouse, rules, as_of, build, full_refresh)
     log.info("Gold built as of %s", as_of)
     return StoredGold.read(warehouse)
 
@@ -80,21 +81,27 @@ def summarize(gold: StoredGold) -> DataFrame:
 
 
 def _build_fact_and_dimensions(
-    warehouse: Warehouse, rules: Rules, started: datetime, full_refresh: bool
+    warehouse: Warehouse, rules: Rules, build: str, full_refresh: bool
 ) -> None:
-    silver, fact = warehouse.silver, warehouse.gold("fact_requests")
+    silver = warehouse.silver
     version = silver.manifest().version
     requests = stage(silver.read(version))
-    notes = {"build": started.isoformat(), "silver_version": version}
 
-    seen = 0 if full_refresh else fact.manifest().notes.get("silver_version", 0)
-    months = silver.changed_partitions(seen, version) | (fact.partitions() - silver.partitions())
+    def store_fact() -> None:
+        table = warehouse.gold("fact_requests")
+        seen = table.manifest().notes.get("silver_version")
+        if full_refresh or seen is None:
+            fact.rebuild(table, requests, build=build, silver_version=version)
+        else:
+            emptied = table.partitions() - silver.partitions()
+            months = silver.changed_partitions(seen, version) | emptied
+            fact.refresh_months(table, requests, months, build=build, silver_version=version)
 
     def store(name: str, rows: DataFrame) -> None:
-        warehouse.gold(name).replace(rows, **notes)
+        warehouse.gold(name).replace(rows, build=build)
 
     jobs = [
-        lambda: refresh_months(fact, requests, months, started, **notes),
+        store_fact,
         lambda: store("dim_complaint_type", dimensions.complaint_types(requests, rules)),
         lambda: store("dim_agency", dimensions.agencies(requests, rules)),
         lambda: store("dim_location", refresh.stamped(dimensions.locations(requests))),
@@ -103,27 +110,31 @@ def _build_fact_and_dimensions(
 
 
 def _build_marts(
-    warehouse: Warehouse, rules: Rules, as_of: datetime, started: datetime, full_refresh: bool
+    warehouse: Warehouse, rules: Rules, as_of: datetime, build: str, full_refresh: bool
 ) -> None:
-    gold, build = warehouse.gold, started.isoformat()
-    fact, agencies = gold("fact_requests"), gold("dim_agency").read()
-    requests = fact.read()
-    types = gold("dim_complaint_type").read().select("complaint_type_key", "complaint_category")
-
-    def categorize(rows: DataFrame) -> DataFrame:
-        return rows.join(types, "complaint_type_key")
-
-    def seasonal_patterns() -> None:
-        rows = refresh.stamped(marts.seasonal_patterns(categorize(requests)))
-        gold("mart_seasonal_patterns").replace(rows, build=build)
-
-    monthly = {
-        "mart_response_time": (refresh.refresh_response_time, rules, categorize),
-        "mart_complaint_trends": (refresh.refresh_complaint_trends, rules, categorize),
-        "mart_agency_performance": (refresh.refresh_agency_performance, agencies, as_of),
-    }
+    gold, options = warehouse.gold, {"full_refresh": full_refresh, "build": build}
+    source, agencies = gold("fact_requests"), gold("dim_agency").read()
+    requests = source.read()
+    types = gold("dim_complaint_type").read()
+
+    def with_category(rows: DataFrame) -> DataFrame:
+        return rows.join(types["complaint_type_key", "complaint_category"], "complaint_type_key")
+
+    def with_agency(rows: DataFrame) -> DataFrame:
+        return rows.join(agencies["agency_key", "agency"], "agency_key")
+
     jobs = [
-        partial(job, gold(name), fact, *inputs, full_refresh=full_refresh, build=build)
-        for name, (job, *inputs) in monthly.items()
+        lambda: refresh.refresh_response_time(
+            gold("mart_response_time"), source, rules, with_category, **options
+        ),
+        lambda: refresh.refresh_complaint_trends(
+            gold("mart_complaint_trends"), source, rules, with_category, **options
+        ),
+        lambda: refresh.refresh_agency_performance(
+            gold("mart_agency_performance"), source, agencies, as_of, with_agency, **options
+        ),
+        lambda: gold("mart_seasonal_patterns").replace(
+            refresh.stamped(marts.seasonal_patterns(with_category(requests))), build=build
+        ),
     ]
-    run_together(warehouse.spark, [*jobs, seasonal_patterns])
+    run_together(warehouse.spark, jobs)

@@ -48,14 +48,17 @@ def fact_rows(silver: DataFrame, refreshed_at: datetime) -> DataFrame:
     )
 
 
-def refresh_months(
-    fact: Table, silver: DataFrame, months: set[Month], refreshed_at: datetime, **notes: Any
-) -> None:
-    """Rewrite whole months from a stored Silver table, without a shuffle.
+def rebuild(fact: Table, silver: DataFrame, **notes: Any) -> None:
+    """Replace the fact from a stored Silver table, whose layout spares it a shuffle."""
+    fact.draft(fact_rows(silver, run_time()), clustered=True).replace(**notes)
+
+
+def refresh_months(fact: Table, silver: DataFrame, months: set[Month], **notes: Any) -> None:
+    """Do the same for some whole months only.
 
     ``months`` must include both the old and the new month of any request that has moved.
     """
-    rows = fact_rows(silver.where(in_partitions(MONTH, months)), refreshed_at)
+    rows = fact_rows(silver.where(in_partitions(MONTH, months)), run_time())
     fact.draft(rows, clustered=True).replace_partitions(months, **notes)
 
 

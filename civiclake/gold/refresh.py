@@ -6,7 +6,7 @@ across months from the mart's own rows. What to do follows from the stored versi
 refresh that was stopped, skipped or repeated comes out the same.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Set
 from datetime import datetime
 from typing import Any
 
@@ -25,6 +25,10 @@ from civiclake.storage.table import Table
 type Step = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def stamped(rows: DataFrame) -> DataFrame:
     """Add the present time as ``refreshed_at``."""
     return rows.withColumn("refreshed_at", F.expr(literal(run_time())))
@@ -63,23 +67,23 @@ def refresh_complaint_trends(
 
 
 def refresh_agency_performance(
-    mart: Table, source: Table, agencies: DataFrame, as_of: datetime, **options: Any
+    mart: Table,
+    source: Table,
+    agencies: DataFrame,
+    as_of: datetime,
+    with_agency: Step = _unchanged,
+    **options: Any,
 ) -> None:
     """Build or refresh the agency scorecard, with names and categories from ``agencies``.
 
-    Months in which an open request has fallen due since the last refresh are summed again too.
+    ``with_agency`` adds the code to source rows that have just its key. Months in which an open
+    request has fallen due since the last refresh are summed again too.
     """
-
-    def by_month(requests: DataFrame) -> DataFrame:
-        if "agency" not in requests.columns:
-            requests = requests.join(agencies.select("agency_key", "agency"), "agency_key")
-        return marts.agency_figures_by_month(requests, as_of)
-
     last_as_of = datetime.fromisoformat(mart.manifest().notes.get("as_of", as_of.isoformat()))
     refresh_mart(
         mart,
         source,
-        by_month,
+        by_month=lambda requests: marts.agency_figures_by_month(with_agency(requests), as_of),
         across_months=lambda months: marts.agency_performance(months, agencies),
         also_months=_months_with_deadlines(source, *sorted([last_as_of, as_of])),
         as_of=as_of.isoformat(),
@@ -91,10 +95,10 @@ def refresh_mart(
     mart: Table,
     source: Table,
     by_month: Step,
-    across_months: Step = lambda months: months,
+    across_months: Step = _unchanged,
     *,
     definition: str = "",
-    also_months: set[Month] = frozenset(),
+    also_months: Set[Month] = frozenset(),
     full_refresh: bool = False,
     **notes: Any,
 ) -> None:

@@ -34,13 +34,14 @@ def upsert(
     lowest. Only partitions that lose a row are rewritten. To find them, just the key and order
     columns are read, and only from files whose keys overlap the range of the new ones.
     """
-    if not table.exists():
-        draft = table.draft(rows)
+    base = table.manifest()
+    if not base.version:
+        draft = table.draft(rows, base=base)
         if draft.count:
             draft.replace(**notes)
         return Upserted(inserted=draft.count)
 
-    stored = table.read()
+    stored = table.read(base.version)
     with staged(rows, low=f"min({key})", high=f"max({key})") as batch:
         if not batch.count:
             return Upserted()
@@ -53,7 +54,7 @@ def upsert(
                 merged = affected.join(winners.rows, key, "left_anti").unionByName(
                     batch.rows.join(winners.rows, key, "left_semi"), allowMissingColumns=True
                 )
-                table.draft(merged).replace_partitions(partitions, **notes)
+                table.draft(merged, base=base).replace_partitions(partitions, **notes)
     updated = winners.metrics["updated"]
     return Upserted(winners.count - updated, updated, batch.count - winners.count)
 

@@ -48,8 +48,7 @@ class Verdict:
 
 def stored_layer(warehouse: Warehouse, layer: str) -> DataFrame | None:
     """Read the table that a layer's suite checks, if it has been written."""
-    tables = {"bronze": warehouse.bronze, "silver": warehouse.silver}
-    table = tables.get(layer) or warehouse.gold(LAYER_TABLES[layer])
+    table = warehouse.layer(layer)
     return table.read() if table.exists() else None
 
 

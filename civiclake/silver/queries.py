@@ -55,9 +55,9 @@ def silver_merge_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a rebuild, of an incremental load, and of one that finds nothing."""
     data = Dataset(spark, data_dir)
-    silver, batch = data.warehouse.silver, data.table("request_batch")
+    silver, batch = data.warehouse.silver, data.bronze("request_batch")
     runs = [
-        load.rebuild(silver, data.table("service_requests"), data.rules),
+        load.rebuild(silver, data.bronze(), data.rules),
         load.load_new_requests(silver, batch, data.rules),
         load.load_new_requests(silver, batch.where("false"), data.rules),
     ]

@@ -106,13 +106,21 @@ class Table:
             added=self._read(now, sorted(after - before)),
         )
 
-    def draft(self, rows: DataFrame, *, clustered: bool = False, **metrics: str) -> "Draft":
+    def draft(
+        self,
+        rows: DataFrame,
+        *,
+        base: Manifest | None = None,
+        clustered: bool = False,
+        **metrics: str,
+    ) -> "Draft":
         """Write rows without showing them to readers yet, taking ``metrics`` on the way.
 
+        ``base`` is the version from which the rows were worked out, by default the current one.
         Unless the rows are ``clustered`` by partition already, they are rebalanced: a small
         partition gets one file, and a large one is spread over as many tasks as it needs.
         """
-        base = self.manifest()
+        base = base or self.manifest()
         name = f"data/write=v{base.version + 1}-{uuid4().hex}"
         if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -133,6 +141,12 @@ class Table:
         draft.append(**notes)
         return draft.count
 
+    def compact(self) -> None:
+        """Rewrite the small files that many appends leave behind; rows and notes stay the same."""
+        base = self.manifest()
+        rows = self.read(base.version).hint("rebalance", *self.partition_by)
+        self.draft(rows, base=base, clustered=True).replace(**base.notes)
+
     def adopt(self, path: str) -> None:
         """Start an unpartitioned table from Parquet files that stay where they are."""
         if self.partition_by:

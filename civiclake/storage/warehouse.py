@@ -56,6 +56,11 @@ class Warehouse:
         """The fact table, a dimension or a mart."""
         return self.table(f"gold/{name}", by_month=name == "fact_requests")
 
+    def layer(self, name: str) -> Table:
+        """The table of requests of ``bronze``, ``silver`` or ``gold``."""
+        fact = self.gold("fact_requests")
+        return {"bronze": self.bronze, "silver": self.silver, "gold": fact}[name]
+
     def report(self, name: str) -> Table:
         """A published dashboard dataset."""
         return self.table(f"reports/{name}")

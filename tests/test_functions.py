@@ -78,6 +78,7 @@ def test_json_must_be_exactly_one_value(check):
 def test_ratios_round_exact_halves_away_from_zero(spark):
     choose = random.Random(1)
     pairs = [(1005, 1000), (-1005, 1000), (-1, 1000), (10**18 + 5, 10**6)]
+    pairs += [(3618 * 10**12 + miss, 3600 * 10**12) for miss in (-1, 0, 1)]
     pairs += [(choose.randint(-9999, 9999), choose.choice([8, 200, 3600, 7])) for _ in range(500)]
     rows = small_frame(spark, pairs, "a bigint, b bigint").select("*", ratio("a", "b", 2)).collect()
     for top, bottom, found in rows:

@@ -12,6 +12,7 @@ from civiclake.cli import main
 from civiclake.dataset import AS_OF
 from civiclake.plans.queries import daily_gated_run
 from civiclake.plans.runs import Stage, run_daily, run_full_refresh
+from civiclake.storage.table import MissingTableError
 from tests.support import (
     arrow_table,
     at,
@@ -122,6 +123,8 @@ def test_commands_carry_pages_to_gold_and_signal_failures(warehouse, run, tmp_pa
     assert run("ingest", "--pages", pages, "--start-date", "2021-01-01", "--max-rows", 1) == 0
     assert run("validate", "bronze") == 0
     assert run("validate", "--fail-fast") == 1
+    with pytest.raises(MissingTableError):
+        run("build")
     assert run("clean", "--full-refresh") == 0
     assert run("build", "--as-of", "2026-01-01") == 0
     assert run("check-build") == 0
@@ -143,7 +146,7 @@ def test_commands_load_files_in_batch_and_as_a_stream(warehouse, run, tmp_path):
     assert run("stream", "silver", "--source", tmp_path / "bronze") == 0
     assert run("adopt", "--source", tmp_path / "bronze") == 0
     assert run("ingest-feed", "--source", tmp_path / "feed", "--evolve") == 0
-    assert run("clean") == 0
+    assert run("compact", "bronze") == run("clean") == 0
     assert tuples(warehouse.silver.read(), "unique_key", "desk") == [("a", None), ("b", "north")]
 
 

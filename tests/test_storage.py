@@ -62,6 +62,14 @@ def test_appends_add_columns_but_never_change_types(table, rows):
         table.append(rows(("c", 1, 1)).selectExpr("key", "'one' AS version", "part"))
 
 
+def test_compaction_keeps_rows_and_notes(table, rows):
+    for key in "abc":
+        table.append(rows((key, 1, 1)), cursor=key)
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and table.manifest().notes == {"cursor": "c"}
+    assert tuples(table.read()) == tuples(table.read(3))
+
+
 def test_upsert_moves_rows_and_rewrites_only_partitions_that_lose_one(table, rows):
     upsert(table, rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 3)), "key")
     result = upsert(table, rows(("b", 0, 3), ("d", 1, 4)), "key")
