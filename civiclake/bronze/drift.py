@@ -69,7 +69,8 @@ def load_lines_evolving(
         extras[OVERFLOW_COLUMN] = f"map_filter(fields, (name, value) -> NOT {has_column})"
 
     record = f"struct({', '.join(f'fields[{literal(name)}] AS {name}' for name in SOURCE_FIELDS)})"
-    raw = line_fields(lines).select("*", *named(record=record, is_malformed="fields IS NULL"))
+    objects = line_fields(lines, verbatim=SOURCE_FIELDS)
+    raw = objects.select("*", *named(record=record, is_malformed="fields IS NULL"))
     records = type_records(raw).select("*", *named(**extras))
     store_records(warehouse, records, LINE_IDS, list(extras))
     return inventory.rows

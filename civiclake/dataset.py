@@ -18,7 +18,7 @@ from civiclake.sources.tables import read_table
 from civiclake.storage.scratch import materialize
 from civiclake.storage.warehouse import Warehouse
 
-# The moment at which the named queries judge deadlines, unless they are given another.
+# The moment against which the named queries hold deadlines, unless they are given another.
 AS_OF = datetime(2026, 1, 1)
 
 

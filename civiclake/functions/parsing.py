@@ -42,7 +42,8 @@ def parsed(text: str, kind: str) -> Column:
 def json_value(text: str, kind: str, verbatim: Collection[str] = ()) -> Column:
     """Read text that is exactly one JSON value of the given Spark type; null otherwise.
 
-    A bare number in one of the ``verbatim`` fields keeps its spelling, such as 1.50 or 1e3.
+    A bare number in one of the ``verbatim`` fields keeps its spelling, such as 1.50 or 1e3. That
+    takes an extra pass over the text.
     """
     if verbatim:
         text = _with_numbers_quoted(text, verbatim)

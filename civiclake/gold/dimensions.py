@@ -11,7 +11,7 @@ from civiclake.functions.numbers import percent
 from civiclake.functions.sql import named
 from civiclake.gold.response import mean_hours, percentile_hours, performance_tier, response_profile
 from civiclake.operators.grouping import join_groups, most_frequent
-from civiclake.operators.percentiles import with_percentiles
+from civiclake.operators.percentiles import percentiles
 from civiclake.sources.rules import Rules
 
 HIGH_VOLUME_PERCENTILE = 0.9
@@ -104,12 +104,19 @@ def _agency_names(silver: DataFrame) -> DataFrame:
 
 
 def _with_centres(boards: DataFrame, requests: DataFrame) -> DataFrame:
-    points = (
-        requests.where("latitude IS NOT NULL")
-        .groupBy(*LOCATION, "latitude", "longitude")
+    def median(axis: str) -> str:
+        return f"double(round(max(if(axis = '{axis}', p50, NULL)), 6))"
+
+    counts = (
+        requests.unpivot(LOCATION, ["latitude", "longitude"], "axis", "degrees")
+        .groupBy(*LOCATION, "axis", "degrees")
         .agg(*named(weight="count(*)"))
     )
-    for axis, centre in (("latitude", "centroid_lat"), ("longitude", "centroid_lon")):
-        boards = with_percentiles(boards, points, LOCATION, axis, [50], DEGREE_BAND)
-        boards = boards.withColumn(centre, F.expr("double(round(p50, 6))")).drop("p50")
-    return boards
+    board = F.struct(*LOCATION).alias("board")
+    centres = (
+        percentiles(counts, [*LOCATION, "axis"], "degrees", [50], DEGREE_BAND)
+        .select("group_key.*", "p50")
+        .groupBy(board)
+        .agg(*named(centroid_lat=median("latitude"), centroid_lon=median("longitude")))
+    )
+    return boards.select("*", board).join(centres, "board", "left")

@@ -31,16 +31,19 @@ def response_profile(
     and ``max_seconds`` that the closed ones took, their percentiles ``p50`` and so on in seconds,
     and for each named condition the number of requests that meet it.
     """
+    # Seconds are summed as decimals, since a trillion requests could overflow a long.
+    exact_seconds = "CAST(seconds AS DECIMAL(18, 0))"
     if percents:
         # Totals and percentiles both start from these counts, so the input is read once.
         rows = response_counts(requests, keys, **conditions)
+        exact_seconds += " * weight"
     else:
         rows = requests.select(*keys, *named(seconds=SECONDS, weight="1L", **conditions))
     summary = rows.groupBy(*keys).agg(
         *named(
             total_requests="coalesce(sum(weight), 0)",
             closed_requests="coalesce(sum(if(seconds IS NULL, 0, weight)), 0)",
-            total_seconds="sum(CAST(seconds * weight AS DECIMAL(18, 0)))",
+            total_seconds=f"sum({exact_seconds})",
             min_seconds="min(seconds)",
             max_seconds="max(seconds)",
             **{name: f"coalesce(sum(if({name}, weight, 0)), 0)" for name in conditions},

@@ -33,7 +33,7 @@ MAX_LOG_ODDS = 20
 def train(model: Table, requests: DataFrame) -> None:
     """Fit on the closed ones of ``requests`` and store ``feature``, ``value`` and ``log_odds``."""
     counts = (
-        requests.where("NOT is_open_ticket")
+        requests.where("response_hours IS NOT NULL")
         .groupBy(*named(**{feature: _value(feature) for feature in FEATURES}))
         .agg(*named(requests="count(*)", breaches=f"count_if({BREACHED})"))
     )

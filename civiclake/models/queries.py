@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.dataset import Dataset
 from civiclake.functions.sql import literal, named
 from civiclake.models import breach, category, volume
+from civiclake.storage.scratch import materialize
 
 TRAINING_END = datetime(2025, 1, 1)
 
@@ -16,10 +17,13 @@ def predict_sla_breach(
 ) -> DataFrame:
     """Whether each later closed request breached the service level, and the predicted chance."""
     data = Dataset(spark, data_dir)
-    model, requests = data.warehouse.model("sla_breach"), data.silver()
+    model = data.warehouse.model("sla_breach")
+    closed = data.silver().where("NOT is_open_ticket")
+    columns = ("unique_key", "created_date", "response_hours", *breach.FEATURES)
+    requests = materialize(closed.select(*columns)).rows
     is_training = f"created_date < {literal(training_end)}"
     breach.train(model, requests.where(is_training))
-    held_out = requests.where(f"NOT is_open_ticket AND NOT {is_training}").select(
+    held_out = requests.where(f"NOT {is_training}").select(
         "unique_key", *breach.FEATURES, *named(breached=breach.BREACHED)
     )
     return breach.score(model, held_out).drop(*breach.FEATURES)
@@ -31,8 +35,10 @@ def predict_missing_category(
     """A predicted category for each request without a type, and for each later one as a test."""
     data = Dataset(spark, data_dir)
     model = data.warehouse.model("category")
-    requests = data.rules.with_complaint_category(data.silver(also=["descriptor"]))
-    is_training = f"complaint_type IS NOT NULL AND created_date < {literal(training_end)}"
+    silver = data.rules.with_complaint_category(data.silver(also=["descriptor"]))
+    columns = ("unique_key", "created_date", "descriptor", "agency", "complaint_category")
+    requests = materialize(silver.select(*columns)).rows
+    is_training = f"complaint_category IS NOT NULL AND created_date < {literal(training_end)}"
     category.train(model, requests.where(is_training))
     others = requests.where(f"NOT ({is_training})").select(
         "unique_key", "descriptor", "agency", *named(actual_category="complaint_category")

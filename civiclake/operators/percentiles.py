@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. Here the
 values are first counted in bands of a fixed width. Running totals over the bands tell which ones
-hold the wanted ranks, and only those are sorted, each in a task of its own.
+hold the wanted ranks, and only those are sorted, each on its own.
 """
 
 from collections.abc import Sequence
@@ -11,55 +11,66 @@ from pyspark.sql import DataFrame
 
 from civiclake.functions.sql import named
 
+_BAND = ["band", "group_key"]
 
-def with_percentiles(
-    summary: DataFrame,
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percents: Sequence[int],
-    band_width: float,
+
+def percentiles(
+    counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], band_width: float
 ) -> DataFrame:
-    """Add the columns ``p25``, ``p50`` and so on to a summary that has one row per group.
+    """Give each ``group_key``, a struct of the keys, its percentiles ``p25``, ``p50`` and so on.
 
     ``counts`` holds the ``keys``, the ``value`` and its ``weight``, the number of rows that have
-    it. Null values are ignored, and a group without others gets nulls. Percentiles interpolate
-    linearly at position p * (n - 1) and come as exact decimals; values must be below 1e14.
-
-    No filter is put on ``counts``, so that a summary made from the same counts shares their
-    shuffle. If no percentile is read in the end, Spark drops this whole step.
+    it. Null values are ignored. Percentiles interpolate linearly at position p * (n - 1) and come
+    as exact decimals; values must be below 1e14.
     """
-    columns = ", ".join(keys) or "0"
-    group = f"struct({columns}) AS _group"
-    banded = counts.selectExpr(
-        *keys,
-        f"coalesce(floor({value} / double({band_width})), 0) AS band",
-        f"{value} AS value",
-        f"if({value} IS NULL, 0, weight) AS weight",
-    )
-    by_band = f"PARTITION BY {columns} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    band = f"coalesce(floor({value} / double({band_width})), 0) AS band"
+    # This one shuffle of the counts serves the band totals, the join and the sorting of a band.
+    # Nulls get no weight rather than a filter, which would keep callers from sharing the counts.
+    banded = counts.selectExpr(_group(keys), band, f"{value} AS value", "weight")
+    banded = banded.repartition(*_BAND)
+    weight = "if(value IS NULL, 0, weight)"
+
+    by_band = "PARTITION BY group_key ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND"
     wanted_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(*named(size="sum(weight)"))
+        banded.groupBy(*_BAND)
+        .agg(*named(size=f"sum({weight})"))
         .selectExpr(
-            group, "band", "size",
+            "*",
             f"sum(size) OVER ({by_band} CURRENT ROW) - size AS below",
             f"sum(size) OVER ({by_band} UNBOUNDED FOLLOWING) AS total",
         )
         .where(" OR ".join(f"{_rank(p)} BETWEEN below - 1 AND below + size - 1" for p in percents))
     )
-    by_value = "PARTITION BY band, _group ORDER BY value ROWS UNBOUNDED PRECEDING"
-    found = (
-        banded.selectExpr(group, "band", "value", "weight")
-        .join(wanted_bands, ["band", "_group"])
-        .selectExpr("_group", "total", "value", f"below + sum(weight) OVER ({by_value}) AS reached")
-        .groupBy("_group")
+    by_value = "PARTITION BY band, group_key ORDER BY value ROWS UNBOUNDED PRECEDING"
+    return (
+        banded.join(wanted_bands, _BAND)
+        .select("*", *named(reached=f"below + sum({weight}) OVER ({by_value})"))
+        .groupBy("group_key")
         .agg(*named(**{f"p{percent}": _interpolated(percent) for percent in percents}))
     )
+
+
+def with_percentiles(
+    summary: DataFrame,
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    band_width: float,
+) -> DataFrame:
+    """Add ``percentiles`` to a summary of the same groups; null for a group without values.
+
+    If none of them is read in the end, Spark drops the join and all the work behind it.
+    """
+    found = percentiles(counts, keys, value, percents, band_width)
     if not keys:
-        both = summary.unionByName(found.drop("_group"), allowMissingColumns=True)
+        both = summary.unionByName(found.drop("group_key"), allowMissingColumns=True)
         return both.selectExpr(*(f"max({column}) AS {column}" for column in both.columns))
-    return summary.selectExpr("*", group).join(found, "_group", "left").drop("_group")
+    return summary.selectExpr("*", _group(keys)).join(found, "group_key", "left").drop("group_key")
+
+
+def _group(keys: Sequence[str]) -> str:
+    return f"struct({', '.join(keys) or 0}) AS group_key"
 
 
 def _rank(percent: int) -> str:

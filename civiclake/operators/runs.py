@@ -10,6 +10,9 @@ from civiclake.storage.scratch import materialize
 
 ROWS_PER_TASK = 250_000
 
+# Beyond this many ranges, they get longer rather than more.
+MAX_CHUNKS = 50_000
+
 
 def collapse_runs(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Order each key's rows by ``position`` and merge neighbours of equal ``state``.
@@ -25,10 +28,11 @@ def collapse_runs(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK)
     hot = materialize(sizes.where(f"size > {rows_per_task}"), total="sum(size)")
     if not hot.count:
         return _runs_within(rows, key)
+    tasks = min(ceil(hot.metrics["total"] / rows_per_task), MAX_CHUNKS)
     chunks = (
         rows.join(hot.rows, key, "left_semi")
         .distinct()
-        .repartitionByRange(ceil(hot.metrics["total"] / rows_per_task), key, "position")
+        .repartitionByRange(tasks, key, "position")
         .withColumn("chunk", F.spark_partition_id())
     )
     # Range bounds differ between evaluations, so the pieces are fixed before they are read twice.

@@ -55,14 +55,10 @@ def run_daily(
         else:
             load.load_new_requests(silver, bronze.read(), rules)
 
-    def load_gold() -> None:
-        build_gold(warehouse, rules, as_of)
-        run_model_tests(warehouse, rules, as_of)
-
     steps = {
         "bronze": lambda: load_pages(warehouse, pages),
         "silver": load_silver,
-        "gold": load_gold,
+        "gold": lambda: build_gold(warehouse, rules, as_of),
     }
     stages: list[Stage] = []
     for layer, step in steps.items():

@@ -151,10 +151,10 @@ def _within(value: str, check: Check) -> str:
 
 
 def _count_repeats(table: DataFrame, place: int, column: str) -> DataFrame:
-    values = table.selectExpr(f"{identifier(column)} AS value").where("value IS NOT NULL")
     return (
-        values.groupBy("value")
-        .agg(*named(copies="count(*)"))
+        table.selectExpr(f"{identifier(column)} AS value")
+        .groupBy("value")
+        .agg(*named(copies="count(value)"))
         .select(
             *named(
                 place=str(place),

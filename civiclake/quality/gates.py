@@ -61,7 +61,7 @@ def check_layers(
     and those after the first failure are left out; otherwise they are checked side by side.
     """
     jobs = [
-        partial(_judge, layer, LAYER_TABLES[layer], rows, LAYER_SUITES[layer])
+        partial(_run_suite, layer, LAYER_TABLES[layer], rows, LAYER_SUITES[layer])
         for layer, rows in layers.items()
     ]
     if fail_fast:
@@ -87,14 +87,14 @@ def check_stored_layers(
 def run_model_tests(warehouse: Warehouse, rules: Rules, as_of: datetime) -> list[Verdict]:
     """Test the keys, values and ranges of Silver and the Gold tables, and record the results."""
     tests = model_tests(rules.category_rules.results(), as_of)
-    verdicts = _judge_build(warehouse, "models", tests)
+    verdicts = _run_on_build(warehouse, "models", tests)
     _record(warehouse, verdicts)
     return verdicts
 
 
 def check_guarantees(warehouse: Warehouse) -> list[Verdict]:
     """Check that no closure precedes its creation, no mart is empty and no fact key is orphaned."""
-    verdicts = _judge_build(warehouse, "guarantees", GUARANTEES)
+    verdicts = _run_on_build(warehouse, "guarantees", GUARANTEES)
     gold = StoredGold.read(warehouse)
     links = [
         Result(
@@ -121,15 +121,17 @@ def results_frame(spark: SparkSession, verdicts: Sequence[Verdict]) -> DataFrame
     return small_frame(spark, rows, RESULT_SCHEMA)
 
 
-def _judge_build(
+def _run_on_build(
     warehouse: Warehouse, suite: str, checks: Mapping[str, Sequence[Check]]
 ) -> list[Verdict]:
     tables = {"silver": warehouse.silver.read(), **StoredGold.read(warehouse)._asdict()}
-    jobs = [partial(_judge, suite, name, tables[name], checks[name]) for name in checks]
+    jobs = [partial(_run_suite, suite, name, tables[name], checks[name]) for name in checks]
     return run_together(warehouse.spark, jobs)
 
 
-def _judge(suite: str, table_name: str, rows: DataFrame | None, checks: Sequence[Check]) -> Verdict:
+def _run_suite(
+    suite: str, table_name: str, rows: DataFrame | None, checks: Sequence[Check]
+) -> Verdict:
     results = [Result(check) for check in checks] if rows is None else evaluate(rows, checks)
     verdict = Verdict(suite, table_name, results)
     for failure in verdict.failures:

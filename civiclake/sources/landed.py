@@ -16,16 +16,18 @@ PAGE_IDS = ("page_id", "record_no")
 LINE_IDS = ("line_id", "file_name")
 
 
-def page_records(pages: DataFrame, fields: Collection[str] = SOURCE_FIELDS) -> DataFrame:
+def page_records(pages: DataFrame, only: Collection[str] = ()) -> DataFrame:
     """Read each page once and give one row per record, numbered from 1.
 
     A page that is empty, or is not exactly one JSON array of objects, gives a single row with
-    ``record_no`` 0 and no record. ``copies`` tells how often the page was stored.
+    ``record_no`` 0 and no record. ``copies`` tells how often the page was stored. An audit can ask
+    for ``only`` some fields, which is faster and does not preserve the spelling of bare numbers.
     """
     once = pages.groupBy("page_id").agg(
         *named(loaded_at="first(fetched_at)", body="first(body)", copies="count(*)")
     )
-    records = json_value("body", f"array<{_record_type(fields)}>", verbatim=fields)
+    kind = f"array<{_record_type(only or SOURCE_FIELDS)}>"
+    records = json_value("body", kind, verbatim=() if only else SOURCE_FIELDS)
     is_malformed = "coalesce(exists(records, record -> record IS NULL), true) AS is_malformed"
     page = ("page_id", "loaded_at", "copies", "is_malformed")
     return (
@@ -47,7 +49,7 @@ def line_records(lines: DataFrame) -> DataFrame:
     return records.selectExpr("*", "record IS NULL AS is_malformed")
 
 
-def line_fields(lines: DataFrame) -> DataFrame:
+def line_fields(lines: DataFrame, verbatim: Collection[str] = ()) -> DataFrame:
     """Read each line once into ``fields``, a map of all its top-level fields, declared or not.
 
     Nested values stay JSON text. Where an object repeats a name, the last value counts.
@@ -58,7 +60,7 @@ def line_fields(lines: DataFrame) -> DataFrame:
         map_from_entries(filter(
             reverse(map_entries(found)),
             (entry, place) -> array_position(reverse(map_keys(found)), entry.key) = place + 1)))"""
-    found = json_value("payload", "map<string, string>", verbatim=SOURCE_FIELDS)
+    found = json_value("payload", "map<string, string>", verbatim)
     objects = _distinct(lines).withColumn("found", found)
     return objects.selectExpr("*", f"{last_values} AS fields").drop("found")
 

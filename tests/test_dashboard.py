@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from civiclake.dataset import AS_OF, Dataset
+from civiclake.gold.marts import BUCKET_COLUMNS
 from civiclake.gold.star import GOLD_TABLES, StoredGold
 from civiclake.quality.gates import run_model_tests
 from civiclake.reports.dashboard import REPORTS, refresh_dashboard
@@ -31,6 +32,16 @@ def test_stored_table_matches_its_definition(built, name):
     assert_same_rows(dicts(stored), defined(built.data_dir, name))
 
 
+def test_parts_add_up_to_their_totals(built):
+    gold = StoredGold.read(built.warehouse)
+    buckets = " + ".join(BUCKET_COLUMNS)
+    assert gold.mart_response_time.where(f"{buckets} != total_closed_requests").isEmpty()
+    for mart in (gold.mart_complaint_trends, gold.mart_agency_performance):
+        assert mart.where("open_requests + closed_requests != total_requests").isEmpty()
+    shares = gold.mart_seasonal_patterns.groupBy("complaint_category").sum("pct_of_category")
+    assert all(total == pytest.approx(100, abs=0.5) for _, total in shares.collect())
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_published_report_matches_its_definition(built, sizes, name):
     published = dicts(built.warehouse.report(name).read())

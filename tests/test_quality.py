@@ -83,7 +83,7 @@ def test_missing_table_fails_and_fail_fast_stops_there(spark, warehouse):
     assert tuples(recorded) == [("bronze", 2 * 14), ("gold", 10), ("silver", 2 * 19)]
 
 
-def judge_rule(rule: dict, rows: list[dict]) -> tuple:
+def rule_by_hand(rule: dict, rows: list[dict]) -> tuple:
     kind, column = rule["rule_kind"], rule["column_name"]
     fitting = {"between": {"bigint", "double"}, "length": {"string"}, "in_set": {"string"}}
     fitting |= dict.fromkeys(["not_null", "unique"], set(BRONZE.values()))
@@ -126,7 +126,7 @@ def test_rule_table_matches_brute_force(spark, data_root, tmp_path):
     rows = pq.read_table(tmp_path / "service_requests.parquet").to_pylist()
     rule_rows = pq.read_table(tmp_path / "quality_rules.parquet").to_pylist()
     found = tuples(quality_rule_table(spark, data_dir), "rule_id", "evaluated", "failed", "status")
-    assert found == sorted((rule["rule_id"], *judge_rule(rule, rows)) for rule in rule_rows)
+    assert found == sorted((rule["rule_id"], *rule_by_hand(rule, rows)) for rule in rule_rows)
 
 
 def test_reconciliation_exposes_a_lost_fact_row(spark, rules):

@@ -41,7 +41,7 @@ def run(warehouse):
 
 
 def daily_runs_by_hand(base: Path, folder: Path) -> list[tuple]:
-    """Follow two daily runs row by row, judging each layer with the SQL of its suite."""
+    """Follow two daily runs row by row, checking each layer with the SQL of its suite."""
     records = sorted(defined(base, "loadable_records"), key=itemgetter("page_id", "record_no"))
     records = [entry | {"row_id": number} for number, entry in enumerate(records)]
     bronze, silver, stages = [], {}, []

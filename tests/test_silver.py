@@ -2,7 +2,7 @@
 
 import math
 
-from civiclake.schemas import SILVER
+from civiclake.schemas import BRONZE, SILVER
 from civiclake.silver import load
 from civiclake.silver.clean import clean_requests
 from civiclake.silver.history import version_history
@@ -51,6 +51,12 @@ def test_cleaning_rules(spark, rules):
         assert {name: cleaned[number][name] for name in expected} == expected, given
 
 
+def test_cleaning_clean_rows_changes_no_field(spark, rules):
+    bronze = frame(spark, odd_rows.tables()["service_requests"])
+    once = clean_requests(bronze, rules).select(*BRONZE)
+    assert tuples(clean_requests(once, rules), *BRONZE) == tuples(once)
+
+
 def test_latest_delivery_wins_and_ids_break_ties(spark, rules):
     loads = {"A": "2024-01-01", "B": "2024-01-03", "C": "2024-01-03", "D": None}
     rows = [delivery("key", agency=agency, loaded_at=time) for agency, time in loads.items()]
