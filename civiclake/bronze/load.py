@@ -20,7 +20,7 @@ from civiclake.session import run_time, run_together
 from civiclake.sources.landed import LINE_IDS, PAGE_IDS, line_records, page_records
 from civiclake.sources.paged_api import PagedApi, fetch_pages
 from civiclake.storage.scratch import staged
-from civiclake.storage.table import Draft, Table
+from civiclake.storage.table import Draft, MissingTableError, Table
 from civiclake.storage.warehouse import Warehouse
 from civiclake.vocabulary import HISTORY_START
 
@@ -86,6 +86,8 @@ def load_pages(
     """
     notes = {}
     if pages is None:
+        if not warehouse.landing.exists():
+            raise MissingTableError(f"no pages were given or have landed in {warehouse.root}")
         done = warehouse.bronze.manifest().notes.get("landing_version", 0)
         pulls = warehouse.landing.changes_since(0 if full_refresh or start else done)
         pages = pulls.added

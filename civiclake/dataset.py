@@ -15,6 +15,7 @@ from civiclake.silver.clean import delivery_order
 from civiclake.silver.load import silver_rows
 from civiclake.sources.rules import Rules
 from civiclake.sources.tables import read_table
+from civiclake.storage.files import Folder
 from civiclake.storage.scratch import materialize
 from civiclake.storage.warehouse import Warehouse
 
@@ -43,6 +44,10 @@ class Dataset:
         """A warehouse in the shared checkpoint folder, empty at first."""
         return Warehouse.scratch(self.spark)
 
+    def has(self, name: str) -> bool:
+        """Tell whether the folder holds an input table."""
+        return bool(Folder(self.spark, self.data_dir).glob(f"{name}.parquet"))
+
     def table(self, name: str) -> DataFrame:
         """Read one input table."""
         return read_table(self.spark, self.data_dir, name)

@@ -122,12 +122,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reconcile(data.table("service_requests"), data.warehouse.silver.read(), gold)
 
 
-def _bronze_as_stored(data: Dataset) -> DataFrame:
+def _bronze_as_stored(data: Dataset) -> DataFrame | None:
     """Read Bronze with the schema of its files; a declared one would hide a missing column."""
+    if not data.has("service_requests"):
+        return None
     return data.spark.read.parquet(table_path(data.data_dir, "service_requests"))
 
 
-def _suite(data: Dataset, layer: str, rows: DataFrame) -> DataFrame:
+def _suite(data: Dataset, layer: str, rows: DataFrame | None) -> DataFrame:
     verdict = gates.check_layers(data.warehouse, {layer: rows})[layer]
     results = gates.results_frame(data.spark, [verdict])
     return results.select(*CHECK_COLUMNS)

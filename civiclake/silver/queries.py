@@ -76,5 +76,6 @@ def request_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rebuilt(data: Dataset) -> Table:
-    load.rebuild(data.warehouse.silver, data.table("service_requests"), data.rules)
+    if data.has("service_requests"):
+        load.rebuild(data.warehouse.silver, data.table("service_requests"), data.rules)
     return data.warehouse.silver

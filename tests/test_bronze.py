@@ -8,6 +8,7 @@ import pytest
 from civiclake.bronze.drift import column_for, load_lines_evolving
 from civiclake.bronze.load import BronzeLoad, cursor, load_lines, load_pages
 from civiclake.sources.feed_files import read_feed_files
+from civiclake.storage.table import MissingTableError
 from tests.support import (
     arrow_table,
     at,
@@ -64,6 +65,8 @@ def test_full_refresh_resets_the_cursor_unless_it_fails(warehouse, pages):
     history = pages(page(2, [record("early", "2020-01-01")]))
     with stopped_before_publishing(warehouse.bronze):
         load_pages(warehouse, history, full_refresh=True)
+    with pytest.raises(MissingTableError):
+        load_pages(warehouse, full_refresh=True)
     assert keys(warehouse) == ["late"]
     assert load_pages(warehouse, history, full_refresh=True).cursor == at("2020-01-01")
     assert keys(warehouse) == ["early"]

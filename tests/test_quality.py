@@ -11,12 +11,12 @@ from civiclake.gold.star import GOLD_TABLES, DerivedGold
 from civiclake.quality import gates
 from civiclake.quality.checks import CHECKS_PER_SCAN, Check, Result, evaluate
 from civiclake.quality.consistency import reconcile
-from civiclake.quality.queries import quality_rule_table
+from civiclake.quality.queries import quality_bronze_suite, quality_rule_table
 from civiclake.schemas import BRONZE
 from civiclake.session import run_time, small_frame
 from civiclake.silver.load import silver_rows
 from tests import odd_rows
-from tests.support import at, delivery, frame, tuples, write_inputs
+from tests.support import arrow_table, at, delivery, frame, tuples, write_inputs
 
 
 def test_each_kind_counts_its_offenders(spark):
@@ -83,6 +83,14 @@ def test_missing_table_fails_and_fail_fast_stops_there(spark, warehouse):
     assert tuples(recorded) == [("bronze", 2 * 14), ("gold", 10), ("silver", 2 * 19)]
 
 
+def test_bronze_suite_fails_without_its_table_or_a_column(spark, tmp_path):
+    assert tuples(quality_bronze_suite(spark, str(tmp_path)), "passed") == [(False,)] * 14
+    bronze = arrow_table("service_requests", [delivery("a")]).drop_columns("status")
+    pq.write_table(bronze, tmp_path / "service_requests.parquet")
+    failures = quality_bronze_suite(spark, str(tmp_path)).where("NOT passed")
+    assert tuples(failures) == [("exists", "status", 1, 1, False)]
+
+
 def rule_by_hand(rule: dict, rows: list[dict]) -> tuple:
     kind, column = rule["rule_kind"], rule["column_name"]
     fitting = {"between": {"bigint", "double"}, "length": {"string"}, "in_set": {"string"}}
