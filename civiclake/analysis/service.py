@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.sql import literal, named
 from civiclake.functions.times import elapsed_hours
-from civiclake.gold.response import HOUR, response_counts, response_profile
-from civiclake.operators.percentiles import with_percentiles
+from civiclake.gold.response import HOUR, response_profile, with_response_percentiles
 from civiclake.vocabulary import SERVICE_LEVEL_HOURS
 
 # A product of ratios that is exactly one half may come out this much above it.
@@ -43,8 +42,7 @@ def response_by_type(silver: DataFrame) -> DataFrame:
         "borough IS NOT NULL AND complaint_type IS NOT NULL AND NOT is_open_ticket"
     )
     local = response_profile(closed, keys, (50, 95)).withColumnRenamed("p50", "local_median")
-    counts = response_counts(closed, keys)
-    return with_percentiles(local, counts, ["complaint_type"], "seconds", [50], HOUR).select(
+    return with_response_percentiles(local, closed, ["complaint_type"], [50]).select(
         *keys,
         "closed_requests",
         *named(

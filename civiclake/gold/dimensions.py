@@ -107,14 +107,10 @@ def _with_centres(boards: DataFrame, requests: DataFrame) -> DataFrame:
     def median(axis: str) -> str:
         return f"double(round(max(if(axis = '{axis}', p50, NULL)), 6))"
 
-    counts = (
-        requests.unpivot(LOCATION, ["latitude", "longitude"], "axis", "degrees")
-        .groupBy(*LOCATION, "axis", "degrees")
-        .agg(*named(weight="count(*)"))
-    )
+    coordinates = requests.unpivot(LOCATION, ["latitude", "longitude"], "axis", "degrees")
     board = F.struct(*LOCATION).alias("board")
     centres = (
-        percentiles(counts, [*LOCATION, "axis"], "degrees", [50], DEGREE_BAND)
+        percentiles(coordinates, [*LOCATION, "axis"], "degrees", [50], DEGREE_BAND)
         .select("group_key.*", "p50")
         .groupBy(board)
         .agg(*named(centroid_lat=median("latitude"), centroid_lon=median("longitude")))

@@ -15,13 +15,7 @@ from civiclake.functions.keys import surrogate_key
 from civiclake.functions.numbers import percent, percent_change, ratio
 from civiclake.functions.sql import literal, named
 from civiclake.functions.times import day_name, month_name, season
-from civiclake.gold.response import (
-    HOUR,
-    mean_hours,
-    percentile_hours,
-    performance_tier,
-    response_profile,
-)
+from civiclake.gold.response import mean_hours, percentile_hours, performance_tier, response_profile
 from civiclake.schemas import MONTH
 from civiclake.vocabulary import DURATION_BUCKETS, SERVICE_LEVEL_HOURS
 
@@ -82,8 +76,8 @@ def response_time_by_month(requests: DataFrame) -> DataFrame:
             p25_response_hours=percentile_hours(25, 2),
             p75_response_hours=percentile_hours(75, 2),
             p95_response_hours=percentile_hours(95, 2),
-            min_response_hours=f"min_seconds / {HOUR}",
-            max_response_hours=f"max_seconds / {HOUR}",
+            min_response_hours="min_hours",
+            max_response_hours="max_hours",
             sla_breach_rate_pct=percent("breaches", "closed_requests"),
         ),
         *BUCKET_COLUMNS,

@@ -72,7 +72,8 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly response-time percentiles, breach rate and buckets by borough and category."""
     data = Dataset(spark, data_dir)
-    return _store(data, "mart_response_time", data.gold().mart_response_time)
+    gold = data.gold(saving=marts.RESPONSE_INPUTS)
+    return _store(data, "mart_response_time", gold.mart_response_time)
 
 
 def mart_complaint_trends(spark: SparkSession, data_dir: str) -> DataFrame:

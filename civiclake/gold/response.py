@@ -16,40 +16,34 @@ HOUR = 3600
 SECONDS = f"bigint(rint(response_hours * {HOUR}))"
 
 
-def response_counts(requests: DataFrame, keys: Sequence[str], **conditions: str) -> DataFrame:
-    """Count requests, as ``weight``, by group, by ``seconds`` to close and by each condition."""
-    rows = requests.select(*keys, *named(seconds=SECONDS, **conditions))
-    return rows.groupBy(*keys, "seconds", *conditions).agg(*named(weight="count(*)"))
-
-
 def response_profile(
     requests: DataFrame, keys: Sequence[str], percents: Sequence[int] = (), **conditions: str
 ) -> DataFrame:
     """Summarise requests per group, or over all of them without ``keys``.
 
-    The result has ``total_requests``, ``closed_requests``, the ``total_seconds``, ``min_seconds``
-    and ``max_seconds`` that the closed ones took, their percentiles ``p50`` and so on in seconds,
+    The result has ``total_requests``, ``closed_requests``, the ``total_seconds``, ``min_hours``
+    and ``max_hours`` that the closed ones took, their percentiles ``p50`` and so on in seconds,
     and for each named condition the number of requests that meet it.
     """
-    # Seconds are summed as decimals, since a trillion requests could overflow a long.
-    exact_seconds = "CAST(seconds AS DECIMAL(18, 0))"
-    if percents:
-        # Totals and percentiles both start from these counts, so the input is read once.
-        rows = response_counts(requests, keys, **conditions)
-        exact_seconds += " * weight"
-    else:
-        rows = requests.select(*keys, *named(seconds=SECONDS, weight="1L", **conditions))
-    summary = rows.groupBy(*keys).agg(
+    summary = requests.groupBy(*keys).agg(
         *named(
-            total_requests="coalesce(sum(weight), 0)",
-            closed_requests="coalesce(sum(if(seconds IS NULL, 0, weight)), 0)",
-            total_seconds=f"sum({exact_seconds})",
-            min_seconds="min(seconds)",
-            max_seconds="max(seconds)",
-            **{name: f"coalesce(sum(if({name}, weight, 0)), 0)" for name in conditions},
+            total_requests="count(*)",
+            closed_requests="count(response_hours)",
+            # A trillion requests could overflow a long.
+            total_seconds=f"sum(CAST({SECONDS} AS DECIMAL(18, 0)))",
+            min_hours="min(response_hours)",
+            max_hours="max(response_hours)",
+            **{name: f"count_if({condition})" for name, condition in conditions.items()},
         )
     )
-    return with_percentiles(summary, rows, keys, "seconds", percents, HOUR) if percents else summary
+    return with_response_percentiles(summary, requests, keys, percents) if percents else summary
+
+
+def with_response_percentiles(
+    summary: DataFrame, requests: DataFrame, keys: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Add exact percentiles of the seconds that each group's closed requests took."""
+    return with_percentiles(summary, requests, keys, SECONDS, percents, band_width=HOUR)
 
 
 def mean_hours(digits: int = 1) -> Column:

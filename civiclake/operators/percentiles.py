@@ -15,20 +15,24 @@ _BAND = ["band", "group_key"]
 
 
 def percentiles(
-    counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], band_width: float
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], band_width: float
 ) -> DataFrame:
     """Give each ``group_key``, a struct of the keys, its percentiles ``p25``, ``p50`` and so on.
 
-    ``counts`` holds the ``keys``, the ``value`` and its ``weight``, the number of rows that have
-    it. Null values are ignored. Percentiles interpolate linearly at position p * (n - 1) and come
-    as exact decimals; values must be below 1e14.
+    ``value`` is a numeric expression below 1e14, whose nulls are ignored. Percentiles interpolate
+    linearly at position p * (n - 1) and come as exact decimals.
     """
-    band = f"coalesce(floor({value} / double({band_width})), 0) AS band"
-    # This one shuffle of the counts serves the band totals, the join and the sorting of a band.
-    # Nulls get no weight rather than a filter, which would keep callers from sharing the counts.
-    banded = counts.selectExpr(_group(keys), band, f"{value} AS value", "weight")
-    banded = banded.repartition(*_BAND)
-    weight = "if(value IS NULL, 0, weight)"
+    # Counting by value first takes care of hot values. The second shuffle is of distinct values
+    # only, and serves the band totals, the join and the sorting of a band alike.
+    band = f"coalesce(floor(value / double({band_width})), 0) AS band"
+    banded = (
+        rows.groupBy(*keys, *named(value=value))
+        .agg(*named(copies="count(*)"))
+        .selectExpr(_group(keys), band, "value", "copies")
+        .repartition(*_BAND)
+    )
+    # A filter on nulls would be pushed down into the input, which others could then not share.
+    weight = "if(value IS NULL, 0, copies)"
 
     by_band = "PARTITION BY group_key ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND"
     wanted_bands = (
@@ -52,7 +56,7 @@ def percentiles(
 
 def with_percentiles(
     summary: DataFrame,
-    counts: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     value: str,
     percents: Sequence[int],
@@ -62,7 +66,7 @@ def with_percentiles(
 
     If none of them is read in the end, Spark drops the join and all the work behind it.
     """
-    found = percentiles(counts, keys, value, percents, band_width)
+    found = percentiles(rows, keys, value, percents, band_width)
     if not keys:
         both = summary.unionByName(found.drop("group_key"), allowMissingColumns=True)
         return both.selectExpr(*(f"max({column}) AS {column}" for column in both.columns))

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import percent
 from civiclake.functions.sql import named
 from civiclake.gold.marts import SERIES
-from civiclake.gold.response import mean_hours, percentile_hours, response_profile
+from civiclake.gold.response import (
+    mean_hours,
+    percentile_hours,
+    response_profile,
+    with_response_percentiles,
+)
 from civiclake.gold.star import Gold
 from civiclake.reports.shapes import by_month, means_by, open_rate, requests_by
 
@@ -16,11 +21,15 @@ TOP_BOARDS = 20
 def borough_scorecard(gold: Gold) -> DataFrame:
     """Each borough's volume, response time, open and closure rates and variety of complaints."""
     requests = gold.fact_requests.where("borough IS NOT NULL")
-    profile = response_profile(requests, ["borough"], [50], marked_closed="status = 'CLOSED'")
-    types = "count(DISTINCT if(has_null_complaint_type, NULL, complaint_type_key))"
-    variety = requests.groupBy("borough").agg(*named(unique_complaint_types=types))
+    keys = ["borough", "complaint_type_key", "has_null_complaint_type"]
+    by_type = response_profile(requests, keys, marked_closed="status = 'CLOSED'")
+    sums = ("total_requests", "closed_requests", "total_seconds", "marked_closed")
+    boroughs = by_type.groupBy("borough").agg(
+        *named(**{name: f"sum({name})" for name in sums}),
+        *named(unique_complaint_types="count_if(NOT has_null_complaint_type)"),
+    )
     return (
-        profile.join(variety, "borough", "left")
+        with_response_percentiles(boroughs, requests, ["borough"], [50])
         .select(
             "borough",
             "total_requests",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.dataset import Dataset
-from civiclake.gold.dimensions import AGENCY_INPUTS
+from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS
 from civiclake.reports import agencies, boroughs, overview, response_times, trends
 from civiclake.reports.dashboard import refresh_dashboard
 from civiclake.session import small_frame
@@ -69,7 +69,7 @@ def report_agency_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_agency_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency categories by the plain averages of their agencies' figures."""
-    return agencies.agency_categories(Dataset(spark, data_dir).gold())
+    return agencies.agency_categories(Dataset(spark, data_dir).gold(saving=AGENCY_INPUTS))
 
 
 def report_borough_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def report_response_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top_community_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community boards with the most requests."""
-    return boroughs.top_community_boards(Dataset(spark, data_dir).gold())
+    return boroughs.top_community_boards(Dataset(spark, data_dir).gold(saving=LOCATION_INPUTS))
 
 
 def report_response_overall(spark: SparkSession, data_dir: str) -> DataFrame:

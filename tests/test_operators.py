@@ -1,7 +1,6 @@
 """The skew-proof operators, against brute force."""
 
 import random
-from collections import Counter
 from fractions import Fraction
 from itertools import groupby, pairwise
 
@@ -34,11 +33,11 @@ def test_percentiles_are_exact_for_any_band_width(spark, band_width):
         "nulls": [None, None],
         "hot": [3] * 1000 + [choose.randint(-500, 500) for _ in range(2000)] + [None],
     } | {str(size): [choose.randint(-99, 999) for _ in range(size)] for size in range(2, 25)}
-    counted = [(name, *pair) for name, values in groups.items() for pair in Counter(values).items()]
-    counts = small_frame(spark, counted, "name string, seconds bigint, weight bigint")
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    rows = small_frame(spark, pairs, "name string, seconds bigint")
     percents = (0, 25, 50, 95, 100)
     found = with_percentiles(
-        counts.select("name").distinct(), counts, ["name"], "seconds", percents, band_width
+        rows.select("name").distinct(), rows, ["name"], "seconds", percents, band_width
     )
     assert {name: rest for name, *rest in found.collect()} == {
         name: [interpolated(values, percent) for percent in percents]
