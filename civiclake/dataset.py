@@ -58,7 +58,7 @@ class Dataset:
         return read_table(self.spark, self.data_dir, name, columns)
 
     def silver(self, also: Sequence[str] = (), *, with_batch: bool = False) -> DataFrame:
-        """Silver of those fields of ``service_requests``, or once ``request_batch`` is merged."""
+        """Clean the same fields of ``service_requests``; ``with_batch`` adds the next load."""
         bronze = self.bronze(also=also)
         if with_batch:
             bronze = bronze.unionByName(self.bronze("request_batch", also))
@@ -74,7 +74,7 @@ class Dataset:
         return DerivedGold(silver, self.rules, as_of)
 
     def store_silver(self, name: str = "service_requests", only: Sequence[str] = ()) -> None:
-        """Merge a Bronze table into the warehouse's Silver, if asked with ``only`` some columns."""
+        """Merge a Bronze table into the warehouse's Silver, which ``only`` can narrow further."""
         rows = silver_rows(self.bronze(name), self.rules, run_time())
         order = delivery_order(rows)
         if only:

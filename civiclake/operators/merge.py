@@ -62,16 +62,17 @@ def upsert(
 def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows whose ``key``, which has no nulls, the table does not hold yet.
 
-    ``rows`` is read twice: the range of its first key column lets the scan skip stored files.
+    ``rows`` is read twice: the ranges of its key columns let the scan skip stored files.
     """
     if not table.exists():
         return rows
     stored = table.read()
     if not set(key) <= set(stored.columns):
         return rows
-    low, high = rows.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
-    nearby = stored.where(F.col(key[0]).between(low, high))
-    return rows.join(nearby.select(*key), list(key), "left_anti")
+    ranges = rows.selectExpr(*(f"array(min({column}), max({column}))" for column in key)).first()
+    for column, (low, high) in zip(key, ranges, strict=True):
+        stored = stored.where(F.col(column).between(low, high))
+    return rows.join(stored.select(*key), list(key), "left_anti")
 
 
 def in_partitions(columns: Sequence[str], partitions: set[tuple[int, ...]]) -> str:

@@ -96,6 +96,7 @@ def check_guarantees(warehouse: Warehouse) -> list[Verdict]:
     """Check that no closure precedes its creation, no mart is empty and no fact key is orphaned."""
     verdicts = _run_on_build(warehouse, "guarantees", GUARANTEES)
     gold = StoredGold.read(warehouse)
+    # A check across two tables is not one for ``evaluate``, but is recorded like the others.
     links = [
         Result(
             Check("in_dimension", DIMENSIONS[row.dimension_name][0]),

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.functions.sql import named
 from civiclake.schemas import FEED_LINES
-from civiclake.sources.tables import BATCH_BYTES
+from civiclake.sources.tables import file_stream
+
+# A stream that starts on a large backlog works through it in batches of this size.
+BATCH_BYTES = 256 * 2**30
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -14,7 +17,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, path: str) -> DataFrame:
     """Stream a folder of files; ``number_lines`` turns each batch into feed lines."""
-    return _with_origin(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path))
+    return _with_origin(file_stream(spark).option("maxBytesPerTrigger", BATCH_BYTES).text(path))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

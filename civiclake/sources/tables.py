@@ -3,12 +3,10 @@
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from civiclake.schemas import INPUT_TABLES, ddl
 
-# A stream that starts on a large backlog works through it in batches of this size.
-BATCH_BYTES = 256 * 2**30
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where an input table lies."""
@@ -31,6 +29,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read a folder of Parquet files with the given columns as a stream."""
-    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(path)
+    """Read a folder of Parquet files with the given columns as a stream.
+
+    A batch takes all that has arrived: merging a backlog in pieces would rewrite the same months
+    over and over.
+    """
+    return file_stream(spark).schema(ddl(columns)).parquet(path)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Start a stream reader that takes every new file.
+
+    By default Spark silently skips a file that is dated a week or more before the newest one.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")

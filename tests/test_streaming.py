@@ -1,14 +1,18 @@
 """Streams end equal to the batch definitions, whatever the order, the batches and the crashes."""
 
 import json
+import os
 import random
+import time
 from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from civiclake.dataset import AS_OF
-from civiclake.schemas import INPUT_TABLES, ddl
+from civiclake.schemas import INPUT_TABLES
+from civiclake.sources.tables import stream_files
 from civiclake.storage.table import Table
 from civiclake.streaming import layers, monitor, totals
 from tests import odd_rows
@@ -28,6 +32,10 @@ from tests.support import (
 ROWS = odd_rows.tables()
 
 
+def backdate(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * 86400,) * 2)
+
+
 @pytest.fixture(scope="module")
 def data_dir(data_root, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), data_root / "sf0.001", False, **ROWS)
@@ -35,13 +43,18 @@ def data_dir(data_root, tmp_path_factory):
 
 @pytest.fixture
 def arrive(spark, tmp_path):
-    """Drop rows into a folder as one more file, and return a stream of that folder."""
+    """Drop rows into a folder as one more file, and return a stream of that folder.
+
+    Each file is dated a month before the last one, as if it had been restored from an archive.
+    """
     folder = tmp_path / "arrivals"
     folder.mkdir()
 
     def land(rows: list[dict], name: str = "service_requests"):
-        pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-        return spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(str(folder))
+        number = len(list(folder.iterdir()))
+        pq.write_table(arrow_table(name, rows), folder / f"{number}.parquet")
+        backdate(folder / f"{number}.parquet", days=30 * number)
+        return stream_files(spark, str(folder), INPUT_TABLES[name])
 
     return land
 
@@ -73,9 +86,10 @@ def test_each_line_is_loaded_or_set_aside_once(play, warehouse, data_dir):
 def test_json_files_stream_into_bronze(warehouse, tmp_path):
     folder = tmp_path / "feed"
     folder.mkdir()
-    for name in "ab":
+    for name, age in (("a", 0), ("b", 400)):
         # The line of plain text is made up for the test.
         (folder / f"{name}.json").write_text(f"feed resumed\n{json.dumps(record(name))}\n")
+        backdate(folder / f"{name}.json", days=age)
         layers.ingest_files(str(folder), warehouse).awaitTermination()
     assert tuples(warehouse.bronze.read(), "unique_key", "line_id") == [("a", 2), ("b", 2)]
     assert tuples(warehouse.quarantine.read(), "payload") == [("feed resumed",)] * 2
