@@ -130,11 +130,10 @@ class Commands:
 
     def validate(self) -> bool:
         """Check one layer, or all three, against its suite."""
-        chosen = list(LAYER_SUITES) if self.options.layer == "all" else [self.options.layer]
-        fail_fast = self.options.fail_fast
-        return _report(
-            gates.check_stored_layers(self.warehouse, chosen, fail_fast=fail_fast).values()
-        )
+        layer, fail_fast = self.options.layer, self.options.fail_fast
+        suites = LAYER_SUITES if layer == "all" else {layer: LAYER_SUITES[layer]}
+        verdicts = gates.check_stored_layers(self.warehouse, suites, fail_fast=fail_fast)
+        return _report(verdicts.values())
 
     def test_models(self) -> bool:
         """Run the key, value and range tests on Silver and the Gold tables."""

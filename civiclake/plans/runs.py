@@ -5,7 +5,6 @@ stopped is simply started again.
 """
 
 import logging
-from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from civiclake.bronze.load import load_pages
 from civiclake.gold.build import build_gold
 from civiclake.quality.gates import Verdict, check_stored_layers, run_model_tests, stored_layer
+from civiclake.quality.suites import LAYER_SUITES, Suites
 from civiclake.session import run_time
 from civiclake.silver import load
 from civiclake.sources.rules import Rules
@@ -41,6 +41,7 @@ def run_daily(
     as_of: datetime,
     *,
     late_changes: bool = False,
+    suites: Suites = LAYER_SUITES,
 ) -> list[Stage]:
     """Load Bronze, Silver and Gold in turn; a layer that fails its checks blocks the later ones.
 
@@ -65,13 +66,18 @@ def run_daily(
         if any(stage.status == "failed" for stage in stages):
             stages += [Stage(layer, "blocked"), Stage(f"{layer}_check", "blocked")]
         else:
-            stages += _load_and_check(warehouse, layer, step)
+            step()
+            stages += _checked(warehouse, layer, suites)
     log.info("Daily run ended: %s", stages)
     return stages
 
 
 def run_full_refresh(
-    warehouse: Warehouse, pages: DataFrame | None, rules: Rules, as_of: datetime
+    warehouse: Warehouse,
+    pages: DataFrame | None,
+    rules: Rules,
+    as_of: datetime,
+    suites: Suites = LAYER_SUITES,
 ) -> dict[str, Verdict]:
     """Replace all three layers whatever they held, and only then check each of them."""
     bronze = warehouse.bronze
@@ -80,14 +86,13 @@ def run_full_refresh(
     warehouse.silver.replace(rows, bronze_version=bronze.manifest().version)
     build_gold(warehouse, rules, as_of, full_refresh=True)
     run_model_tests(warehouse, rules, as_of)
-    return check_stored_layers(warehouse)
+    return check_stored_layers(warehouse, suites)
 
 
-def _load_and_check(warehouse: Warehouse, layer: str, step: Callable[[], object]) -> list[Stage]:
-    step()
+def _checked(warehouse: Warehouse, layer: str, suites: Suites) -> list[Stage]:
     rows = stored_layer(warehouse, layer)
     row_count = 0 if rows is None else rows.count()
-    verdict = check_stored_layers(warehouse, [layer])[layer]
+    verdict = check_stored_layers(warehouse, {layer: suites[layer]})[layer]
     status = "ok" if verdict.passed else ON_FAILURE[layer]
     return [
         Stage(layer, "ok", row_count),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.gold.star import StoredGold
 from civiclake.quality.checks import Check, Result, evaluate
 from civiclake.quality.consistency import DIMENSIONS, orphan_keys
-from civiclake.quality.suites import GUARANTEES, LAYER_SUITES, model_tests
+from civiclake.quality.suites import GUARANTEES, LAYER_SUITES, Suites, model_tests
 from civiclake.session import run_time, run_together, small_frame
 from civiclake.sources.rules import Rules
 from civiclake.storage.warehouse import Warehouse
@@ -53,7 +53,11 @@ def stored_layer(warehouse: Warehouse, layer: str) -> DataFrame | None:
 
 
 def check_layers(
-    warehouse: Warehouse, layers: Mapping[str, DataFrame | None], *, fail_fast: bool = False
+    warehouse: Warehouse,
+    layers: Mapping[str, DataFrame | None],
+    suites: Suites = LAYER_SUITES,
+    *,
+    fail_fast: bool = False,
 ) -> dict[str, Verdict]:
     """Check the rows of each layer against its suite and record the results in the warehouse.
 
@@ -61,7 +65,7 @@ def check_layers(
     and those after the first failure are left out; otherwise they are checked side by side.
     """
     jobs = [
-        partial(_run_suite, layer, LAYER_TABLES[layer], rows, LAYER_SUITES[layer])
+        partial(_run_suite, layer, LAYER_TABLES[layer], rows, suites[layer])
         for layer, rows in layers.items()
     ]
     if fail_fast:
@@ -77,11 +81,11 @@ def check_layers(
 
 
 def check_stored_layers(
-    warehouse: Warehouse, layers: Sequence[str] = tuple(LAYER_SUITES), *, fail_fast: bool = False
+    warehouse: Warehouse, suites: Suites = LAYER_SUITES, *, fail_fast: bool = False
 ) -> dict[str, Verdict]:
-    """Run ``check_layers`` on the warehouse's own tables."""
-    stored = {layer: stored_layer(warehouse, layer) for layer in layers}
-    return check_layers(warehouse, stored, fail_fast=fail_fast)
+    """Run ``check_layers`` on the warehouse's own table of each layer in ``suites``."""
+    stored = {layer: stored_layer(warehouse, layer) for layer in suites}
+    return check_layers(warehouse, stored, suites, fail_fast=fail_fast)
 
 
 def run_model_tests(warehouse: Warehouse, rules: Rules, as_of: datetime) -> list[Verdict]:

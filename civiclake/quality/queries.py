@@ -80,7 +80,7 @@ def quality_build_guarantees(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the ``quality_rules`` table, applied to Bronze."""
     data = Dataset(spark, data_dir)
-    return run_rule_table(_bronze_as_stored(data), data.table("quality_rules"))
+    return run_rule_table(data.table("service_requests"), data.table("quality_rules"))
 
 
 def quality_raw_timestamp_format(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What each layer promises to the next, stated as checks."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from civiclake.gold.star import GOLD_TABLES
@@ -75,7 +76,10 @@ GOLD_SUITE = (
     Check("in_set", "response_time_bucket", values=tuple(DURATION_BUCKETS)),
 )
 
-LAYER_SUITES = {"bronze": BRONZE_SUITE, "silver": SILVER_SUITE, "gold": GOLD_SUITE}
+# The checks of each layer. Runs accept other suites, for a source that needs other thresholds.
+type Suites = Mapping[str, Sequence[Check]]
+
+LAYER_SUITES: Suites = {"bronze": BRONZE_SUITE, "silver": SILVER_SUITE, "gold": GOLD_SUITE}
 
 # What consumers of a finished build rely on, besides every fact key being in its dimension.
 GUARANTEES = {

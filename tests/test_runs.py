@@ -12,6 +12,7 @@ from civiclake.cli import main
 from civiclake.dataset import AS_OF
 from civiclake.plans.queries import daily_gated_run
 from civiclake.plans.runs import Stage, run_daily, run_full_refresh
+from civiclake.quality.checks import Check
 from civiclake.storage.table import MissingTableError
 from tests.support import (
     arrow_table,
@@ -89,6 +90,12 @@ def test_failed_bronze_check_blocks_the_rest(warehouse, rules, pull):
     assert not warehouse.silver.exists()
 
 
+def test_own_suites_decide_what_blocks(warehouse, rules, pull):
+    suites = {"bronze": [], "silver": [Check("row_count", low=2)], "gold": []}
+    stages = run_daily(warehouse, pull(1, [record("twice")] * 2), rules, AS_OF, suites=suites)
+    assert [stage.status for stage in stages] == ["ok", "ok", "ok", "failed", "blocked", "blocked"]
+
+
 def test_failed_silver_check_blocks_gold(warehouse, rules, pull):
     stages = run_daily(warehouse, pull(1, [record("a", status="Lost")]), rules, AS_OF)
     assert stages[2:] == [
