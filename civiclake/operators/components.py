@@ -2,34 +2,40 @@
 
 The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020): every node merges into the member of its neighbourhood with the
-least hash. Each pass is expected to remove a quarter of the nodes or more, using only aggregates
-and equi-joins. What is left once the edges are few enough is labelled in a single task.
+least hash, until no edge is left. Each pass is expected to remove a quarter of the nodes or more,
+using only aggregates and equi-joins. Before a pass, each task turns what its own edges connect
+into stars, which that pass then removes whole.
 """
 
+import sys
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from civiclake.functions.sql import named
-from civiclake.storage.scratch import Saved, materialize
+from civiclake.storage.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
+# Tasks carry this module's code with them, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCHES_IN_MEMORY = 100
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a neighbour with its ``component``, one of the nodes in it.
 
     ``edges`` has two columns of numbers or text. Edges with a null end are ignored. Every step is
     written to the checkpoint folder, so losing an executor repeats part of one step at most.
     """
-    graph = _simplified(edges)
     merges = []
-    while graph.count > edges_per_task:
-        merges.append(materialize(_merge_targets(graph.rows, seed=len(merges))).rows)
-        graph = _simplified(_contracted(graph.rows, merges[-1]))
-    labels = materialize(_label_small_graph(graph.rows)).rows
+    while (stars := materialize(_stars(edges, seed=len(merges)))).count:
+        merges.append(materialize(_merge_targets(stars.rows, seed=len(merges))).rows)
+        edges = _contracted(stars.rows, merges[-1])
+    labels = (merges.pop() if merges else stars.rows).toDF("node", "component")
     for merge in reversed(merges):
         labelled = merge.join(labels.toDF("target", "component"), "target", "left")
         component = "coalesce(component, target) AS component"
@@ -37,40 +43,51 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
-def _simplified(edges: DataFrame) -> Saved:
-    links = edges.toDF("a", "b").where("a != b")
-    return materialize(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node from 0 to ``nodes``, find the least that the edges ``a``-``b`` tie it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
 
+def _rank(node: str, seed: int) -> str:
+    return f"xxhash64({seed}, {node})"
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> str:
-        return f"xxhash64({seed}, {node})"
 
-    preferred = f"if({rank('a')} <= {rank('b')}, a, b) AS candidate"
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in batched(batches, BATCHES_IN_MEMORY):
+            ends = pa.concat_arrays([part[end] for end in "ab" for part in parts])
+            ranks = np.concatenate([part[f"rank_{end}"] for end in "ab" for part in parts])
+            by_rank = np.argsort(ranks)
+            numbered = ends.take(by_rank).dictionary_encode()
+            numbers = np.empty_like(by_rank)
+            numbers[by_rank] = numbered.indices
+            nodes = numbered.dictionary
+            root = least_connected(len(nodes), *numbers.reshape(2, -1))
+            star = pa.record_batch([nodes.take(root), nodes], ["centre", "leaf"])
+            yield star.filter(root != np.arange(len(nodes)))
+
+    links = edges.toDF("a", "b").where("a != b")
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", preferred)
-        .groupBy("node")
-        .agg(*named(target=f"min(struct({rank('candidate')} AS rank, candidate)).candidate"))
+        links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .hint("rebalance", "a")
+        .select("a", "b", *named(rank_a=_rank("a", seed), rank_b=_rank("b", seed)))
+        .mapInArrow(combine, links.toDF("centre", "leaf").schema)
     )
 
 
-def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-    return moved.select("new_a", "new_b")
-
+def _merge_targets(stars: DataFrame, seed: int) -> DataFrame:
+    return (
+        stars.selectExpr("explode(array(centre, leaf)) AS node", "centre")
+        .groupBy("node")
+        .agg(*named(target=f"min(struct({_rank('centre', seed)} AS rank, centre)).centre"))
+    )
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        if not parts:
-            return
-        ends = pa.concat_arrays([part[end] for end in "ab" for part in parts]).dictionary_encode()
-        nodes, (a, b) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
 
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+def _contracted(stars: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = stars.join(merge.toDF("centre", "a"), "centre").join(merge.toDF("leaf", "b"), "leaf")
+    return moved.select("a", "b")

@@ -26,6 +26,15 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def scattered(spark):
+    """A session that spreads even a few rows over several tasks, as a large table would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -69,13 +69,14 @@ def test_runs_are_the_same_whether_or_not_a_key_is_split(spark, rows_per_task):
     assert tuples(found, *columns) == sorted(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [10**6, 30])
-def test_components_span_long_chains_and_hubs(spark, edges_per_task):
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_components_span_long_chains_and_hubs(request, session):
+    spark = request.getfixturevalue(session)
     choose = random.Random(3)
     edges = list(pairwise(range(150))) + [(200, leaf) for leaf in range(201, 300)]
     edges += [(choose.randint(400, 500), choose.randint(400, 500)) for _ in range(60)]
     graph = small_frame(spark, [*edges, *edges[:9], (7, None), (900, 900)], "a bigint, b bigint")
-    labels = tuples(connected_components(graph, edges_per_task), "component", "node")
+    labels = tuples(connected_components(graph), "component", "node")
     found = [[node for _, node in members] for _, members in groupby(labels, lambda row: row[0])]
     assert sorted(found) == sorted(
         sorted(nodes) for nodes in connected_sets(edges) if len(nodes) > 1
