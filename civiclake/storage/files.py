@@ -36,13 +36,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        pending, target = self._child(f"{name}.{uuid4().hex}.pending"), self._child(name)
-        stream = self._system.create(pending, False)
+        pending = f"{name}.{uuid4().hex}.pending"
+        stream = self._system.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(pending, target):
+        self.publish(pending, name)
+
+    def publish(self, pending: str, name: str) -> None:
+        """Give a file that was just written its final name, which no other may have."""
+        target = self._child(name)
+        if self._system.exists(target) or not self._system.rename(self._child(pending), target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     @contextmanager
