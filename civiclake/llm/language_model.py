@@ -169,7 +169,8 @@ def _learn_weights(
         .groupBy("bucket")
         .applyInArrow(fit, "bucket long, weights array<double>")
     )
-    return dict(sorted(saved(fitted).rows.collect()))
+    only_uniform = {0: [1.0] + [0.0] * order}
+    return dict(sorted(saved(fitted).rows.collect())) or only_uniform
 
 
 def _held_out_events(train_tokens: int, block: WordBlock, totals: list[np.ndarray]) -> pa.Table:

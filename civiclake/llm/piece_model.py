@@ -103,10 +103,13 @@ class Chunk:
         return matrix if self.end < len(self.text) else matrix.max(axis=1, keepdims=True)
 
     def backtrace(self, entry_state: int, exit_state: int) -> np.ndarray:
-        """Return the ids on the best path after the entry piece, up to and with the exit piece."""
+        """Return the ids on the best path from the end of the entry piece to that of the exit."""
         (start, entered), (_, stop) = self.entries[entry_state], self.exits[exit_state]
-        (ids,) = self.model.encode([self.text[start:stop]])
-        return ids[len(self.model.spell(self.text[start:entered])) :]
+        (ids,) = self.model.encode([self.text[entered:stop]])
+        # A run of unknown characters is one token, which the chunk before may have begun.
+        unknown = [self.model.whole.unk_id()]
+        continued = self.model.spell(self.text[start:entered]) == unknown == ids[:1].tolist()
+        return ids[1:] if continued else ids
 
     def _piece_ends(self, start: int) -> list[int]:
         longer = range(start + 2, min(start + self.model.longest, len(self.text)) + 1)
