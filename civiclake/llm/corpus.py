@@ -1,10 +1,13 @@
 """What the corpus operators share: their tables, the identity of a document, and saved steps."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.sources.tables import table_path
-from civiclake.storage.scratch import Saved, materialize
+from civiclake.storage.scratch import Saved, materialize, staged
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,10 +40,27 @@ def saved(rows: DataFrame, **metrics: str) -> Saved:
 
     Later steps read the written rows, so they survive a lost executor without those shuffles.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES)
-    conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, **metrics)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[Callable[..., Saved]]:
+    """Yield a function like ``saved``, whose files are removed when the block ends."""
+    with ExitStack() as steps:
+
+        def save(rows: DataFrame, **metrics: str) -> Saved:
+            with _releasing_shuffles(rows.sparkSession):
+                return steps.enter_context(staged(rows, **metrics))
+
+        yield save
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(RELEASE_SHUFFLES, before)
+        spark.conf.set(RELEASE_SHUFFLES, before)

@@ -6,7 +6,7 @@ is counted in each fragment separately, and the partial overlaps are summed per
 
 1. Shingles are ordered by how many documents have them, rarest first. A set with too many shingles
    of its own can match nothing and is done. Equal sets become one, with a number of copies.
-2. Sets with the same least shared shingle, as near copies mostly have, form bundles of bounded size.
+2. Sets with the same least shared shingle, as near copies mostly have, form bounded bundles.
 3. Two bundles make a tile if the prefixes of their sets share a shingle and their sizes fit. Every
    similar pair lies in exactly one tile.
 4. Each tile and fragment gives a matrix of partial overlaps. Their sum decides the links, of which
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.sql import named
-from civiclake.llm.corpus import column_ddl, document_key, keyed_texts, saved
+from civiclake.llm.corpus import column_ddl, document_key, keyed_texts, saved, temporary_steps
 from civiclake.llm.ngram_counts import (
     WordBlock,
     corpus_totals,
@@ -74,19 +74,22 @@ def similar_documents(
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = keyed_texts(docs)
-    blocks = word_blocks(texts)
-    frequencies = corpus_totals(blocks, partial(_document_counts, words))
     columns = "n_shingles long, set_id string, anchor long, shared array<long>"
-    ranked = map_with_totals(
-        blocks,
-        [frequencies],
-        partial(_ranked_sets, words, least),
-        f"{column_ddl(texts, 'document')}, {columns}",
-    )
-    members = saved(ranked).rows
-    sets = saved(_bundled_sets(members, sets_per_bundle)).rows
-    tiles = saved(_tiles(sets, least)).rows
-    links = saved(_links(sets, tiles, least, fragments)).rows
+    with temporary_steps() as save:
+        blocks = word_blocks(texts, save)
+        frequencies = corpus_totals(blocks, partial(_document_counts, words), save)
+        ranked = map_with_totals(
+            blocks,
+            [frequencies],
+            partial(_ranked_sets, words, least),
+            f"{column_ddl(texts, 'document')}, {columns}",
+        )
+        members = saved(ranked).rows
+    with temporary_steps() as save:
+        sets = save(_bundled_sets(members, sets_per_bundle)).rows
+        tiles = save(_tiles(sets, least)).rows
+        segments = save(_segments(sets, tiles, fragments)).rows
+        links = saved(_links(sets, tiles, segments, least)).rows
     return _components(members, links)
 
 
@@ -221,17 +224,22 @@ def _pivots(sets: DataFrame, fragments: int) -> list[int]:
     return (starts[run_starts(fragment)[1:]] << PIVOT_BITS).tolist()
 
 
-def _links(sets: DataFrame, tiles: DataFrame, least: Fraction, fragments: int) -> DataFrame:
+def _segments(sets: DataFrame, tiles: DataFrame, fragments: int) -> DataFrame:
+    """Give each bundle and fragment the ``parts`` of the bundle's sets that lie in it."""
     bounds = pairwise([0, *_pivots(sets, fragments), 2**63])
     cuts = [f"filter(shared, rank -> rank BETWEEN {low} AND {high - 1})" for low, high in bounds]
     tiled = tiles.selectExpr("explode(array(a, b)) AS bundle").distinct()
-    segments = saved(
+    return (
         sets.join(tiled, "bundle", "left_semi")
         .selectExpr("bundle", "set_id", f"posexplode(array({', '.join(cuts)})) AS (fragment, part)")
         .groupBy("bundle", "fragment")
         .agg(*named(parts="sort_array(collect_list(struct(set_id, part))).part"))
         .where("exists(parts, part -> size(part) > 0)")
-    ).rows
+    )
+
+
+def _links(sets: DataFrame, tiles: DataFrame, segments: DataFrame, least: Fraction) -> DataFrame:
+    """Count overlaps per tile and fragment, sum them per tile, and decide which sets link."""
     partial_overlaps = (
         tiles.join(segments.toDF("a", "fragment", "parts_a"), "a")
         .join(segments.toDF("b", "fragment", "parts_b"), ["b", "fragment"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.corpus import saved
+from civiclake.llm.corpus import saved, temporary_steps
 from civiclake.llm.ngram_counts import (
     WordBlock,
     corpus_totals,
@@ -42,6 +42,11 @@ MAX_ORDER = 5
 
 EM_STEPS, EM_TOLERANCE = 200, 1e-6
 
+SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long,"
+    " unigram_score double, score double"
+)
+
 
 @dataclass(frozen=True)
 class Scored:
@@ -68,17 +73,14 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> Scored
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     trained = F.coalesce(training, F.lit(False)).alias("trained")
     document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), trained)
-    blocks = word_blocks(docs.select(document.alias("document"), "text"))
-    totals = [corpus_totals(blocks, partial(_training_counts, n)) for n in range(1, order + 1)]
-    train_tokens, outcomes = totals[0].metrics["total"], totals[0].metrics["distinct_keys"] + 1
-    weights = _learn_weights(blocks, totals, train_tokens, outcomes)
-    scores = map_with_totals(
-        blocks,
-        totals,
-        partial(_score, _weight_table(weights, order), train_tokens, outcomes),
-        "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long,"
-        " unigram_score double, score double",
-    )
+    with temporary_steps() as save:
+        blocks = word_blocks(docs.select(document.alias("document"), "text"), save)
+        counters = [partial(_training_counts, n) for n in range(1, order + 1)]
+        totals = [corpus_totals(blocks, count, save) for count in counters]
+        train_tokens, outcomes = totals[0].metrics["total"], totals[0].metrics["distinct_keys"] + 1
+        weights = _learn_weights(blocks, totals, train_tokens, outcomes)
+        score = partial(_score, _weight_table(weights, order), train_tokens, outcomes)
+        scores = saved(map_with_totals(blocks, totals, score, SCORES)).rows
     return Scored(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")), weights)
 
 

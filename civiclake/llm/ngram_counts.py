@@ -21,7 +21,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.corpus import saved
 from civiclake.llm.words import run_starts, split_words, text_slices
 from civiclake.storage.scratch import Saved
 
@@ -37,8 +36,8 @@ class WordBlock:
     words: np.ndarray
 
 
-def word_blocks(texts: DataFrame) -> Saved:
-    """Tokenise ``text`` at white space and save it in blocks, carrying ``document`` along."""
+def word_blocks(texts: DataFrame, save: Callable[..., Saved]) -> Saved:
+    """Tokenise ``text`` at white space and ``save`` it in blocks, carrying ``document`` along."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -60,11 +59,13 @@ def word_blocks(texts: DataFrame) -> Saved:
     columns = "size long, lengths binary, vocabulary binary, codes binary"
     blocks = texts.mapInArrow(tokenise, f"documents array<{document}>, {columns}")
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return saved(numbered, size="coalesce(sum(size), 0)")
+    return save(numbered, size="coalesce(sum(size), 0)")
 
 
 def corpus_totals(
-    blocks: Saved, count: Callable[[WordBlock], tuple[np.ndarray, np.ndarray]]
+    blocks: Saved,
+    count: Callable[[WordBlock], tuple[np.ndarray, np.ndarray]],
+    save: Callable[..., Saved],
 ) -> Saved:
     """Add up over the corpus what ``count`` returns for each block: sorted keys and their counts.
 
@@ -114,7 +115,7 @@ def corpus_totals(
             answer, "block long, shard long, totals binary, sent long, distinct_keys long"
         )
     )
-    return saved(
+    return save(
         answers, total="coalesce(sum(sent), 0)", distinct_keys="coalesce(sum(distinct_keys), 0)"
     )
 

@@ -72,7 +72,8 @@ def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: RiskControl = RiskControl()
 ) -> DataFrame:
     """Return the rows that ``assess`` keeps, with all their columns."""
-    cutoffs = calibrate(quality_signals(docs, stratum), labels, risk)
+    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+    cutoffs = calibrate(quality_signals(labelled, stratum), labels, risk)
     signals = quality_signals(docs, stratum, F.struct("*").alias("row"))
     return judge(signals, cutoffs).where("kept").select("row.*")
 
@@ -115,7 +116,7 @@ def calibrate(
     That is the number of ``good`` labelled documents, how many rejections of them the test has
     ``tolerated``, and the ``good_rejected`` and ``bad_rejected``. Of the safe choices the one with
     the fewest wrong verdicts wins, then the one with the fewest rules, then the strictest. A
-    stratum with too few labels to certify anything has no row, and only the fixed rules apply to it.
+    stratum with too few labels to certify anything has no row, and gets only the fixed rules.
     Null labels are ignored, and a document with several labels is good if one of them says so.
     """
     grid = {rule: sorted(cutoffs, reverse=True) for rule, cutoffs in risk.grid.items()}

@@ -31,7 +31,7 @@ def test_any_imitation_of_the_template_reads_back(controls):
 
 def test_only_conflicting_content_is_escaped():
     template = ChatTemplate()
-    assert "".join(template.render("user", r"C:\dir ## \\")) == "### User: C:\\dir ## \\\\\\\\</turn>\n"
+    assert "".join(template.render("user", "C:\\dir\\")) == "### User: C:\\dir\\\\</turn>\n"
     assert template.render("user", r"\frac{1}{2} \\ # a: b")[1] == r"\frac{1}{2} \\ # a: b"
     assert template.render("user", r"\### A: </turn>")[1] == r"\\\### A: \</turn>"
     assert template.parse("### User: a ### b</turn>\n") is template.parse("### User: a") is None

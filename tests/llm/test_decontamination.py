@@ -45,7 +45,7 @@ def test_matches_equal_those_of_all_pairs(spark, percent, chars_per_pass):
     rows = list(ODD_ROWS)
     for doc_id in range(150):
         _, item = choose.choice(items)
-        passage = corrupted(item, max(len(item) * percent // 100 + choose.randint(-2, 3), 0), choose)
+        passage = corrupted(item, len(item) * percent // 100 + choose.randint(-2, 3), choose)
         before, after = (prose(choose.randrange(99, 999), choose.choice([0, 9])) for _ in "ab")
         rows.append((doc_id, f"{before} {choose.choice([passage, passage.upper()])}! {after}"))
     expected = [

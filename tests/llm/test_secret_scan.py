@@ -50,8 +50,8 @@ def made_up_wallet_key() -> str:
 
 def test_generic_spans_equal_those_without_the_prefilter(spark):
     choose = random.Random(0)
-    parts = "token SECRET Api_Key apikey passwd to\u212aen = : ' \" AKIA MADEUP12 0123abcd ABCDEF é😀"
-    pieces = [*parts.split(), " ", "=", "0123abcd"]
+    parts = "token SECRET Api_Key apikey passwd to\u212aen = : ' \" AKIA MADEUP12 0123abcd ABCDEF"
+    pieces = [*parts.split(), " ", "=", "0123abcd", "é😀"]
     texts = ["".join(choose.choices(pieces, k=60)) for _ in range(400)]
     rows = [*enumerate([*texts, f"{prose(1, 50_000)} {'f' * 100_000}"]), *ODD_ROWS]
     found = scan.find_secrets(documents(spark, rows), scan.GENERIC_RULES).collect()
