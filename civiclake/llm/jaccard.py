@@ -5,15 +5,17 @@ ICDE 2017: the global order of the n-grams (shingles) is cut into fragments, the
 is counted in each fragment separately, and the partial overlaps are summed per pair.
 
 1. Shingles are ordered by how many documents have them, rarest first. A set with too many shingles
-   of its own can match nothing and is done. Equal sets become one, with a number of copies.
+   of its own can match nothing and is done. Sets of one size that differ only in shingles of their
+   own overlap every other set alike, so they become one set with a number of copies.
 2. Sets with the same least shared shingle, as near copies mostly have, form bounded bundles.
 3. Two bundles make a tile if the prefixes of their sets share a shingle and their sizes fit. Every
    similar pair lies in exactly one tile.
 4. Each tile and fragment gives a matrix of partial overlaps. Their sum decides the links, of which
    a tile passes on only the number per set and a spanning forest.
 
-No row is ever made per pair. Exact copies cost linear time. A group of different near copies has
-quadratically many links to count; that work is spread over all tasks as small matrix products.
+No row is ever made per pair. Exact copies, and forms that are filled in with unique values, cost
+linear time. Near copies that differ in other ways have quadratically many links to count; that work
+is spread over all tasks as small matrix products.
 """
 
 from collections.abc import Iterator
@@ -74,7 +76,7 @@ def similar_documents(
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = keyed_texts(docs)
-    columns = "n_shingles long, set_id string, anchor long, shared array<long>"
+    columns = "n_shingles long, n_shared long, set_id string, anchor long, shared array<long>"
     with temporary_steps() as save:
         blocks = word_blocks(texts, save)
         frequencies = corpus_totals(blocks, partial(_document_counts, words), save)
@@ -90,7 +92,7 @@ def similar_documents(
         tiles = save(_tiles(sets, least)).rows
         segments = save(_segments(sets, tiles, fragments)).rows
         links = saved(_links(sets, tiles, segments, least)).rows
-    return _components(members, links)
+    return _components(members, links, least)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -142,10 +144,10 @@ def _ranked_sets(
     seen = set()
     for row in np.flatnonzero(may_match):
         own = places[ends[row] - sizes[row] : ends[row]]
-        set_ids[row] = xxhash.xxh3_128_hexdigest(keys[own].tobytes())
+        shared = own[frequencies[own] > 1]
+        set_ids[row] = xxhash.xxh3_128_hexdigest(keys[shared].tobytes(), seed=len(own))
         if set_ids[row] not in seen:
             seen.add(set_ids[row])
-            shared = own[frequencies[own] > 1]
             fingerprints = (keys[shared] >> 64 - FINGERPRINT_BITS).astype(np.int64)
             rarity = np.frexp(frequencies[shared])[1].astype(np.int64)
             anchors[row] = fingerprints[0]
@@ -154,6 +156,7 @@ def _ranked_sets(
         {
             "document": block.documents,
             "n_shingles": sizes,
+            "n_shared": n_shared,
             "set_id": pa.array(set_ids, pa.string()),
             "anchor": pa.array(anchors, pa.int64()),
             "shared": pa.array(ranks, pa.list_(pa.int64())),
@@ -163,8 +166,9 @@ def _ranked_sets(
 
 def _bundled_sets(members: DataFrame, sets_per_bundle: int) -> DataFrame:
     described = members.where("anchor IS NOT NULL").select("set_id", "anchor", "n_shingles")
-    load = f"greatest(count(*) / {sets_per_bundle}, sum(n_shingles) / {SHINGLES_PER_BUNDLE})"
-    anchors = described.distinct().groupBy("anchor").agg(*named(bundles=f"ceil({load})"))
+    by_volume = f"sum(n_shingles) / {SHINGLES_PER_BUNDLE}"
+    needed = f"ceil(greatest(count(*) / {sets_per_bundle}, {by_volume}))"
+    anchors = described.distinct().groupBy("anchor").agg(*named(bundles=needed))
     sets = (
         members.where("set_id IS NOT NULL")
         .groupBy("set_id")
@@ -298,31 +302,35 @@ def _decide_links(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterato
                 yield found.filter(links > 0)
 
 
-def _components(members: DataFrame, links: DataFrame) -> DataFrame:
+def _components(members: DataFrame, links: DataFrame, least: Fraction) -> DataFrame:
     labels = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
     earliest = "min(struct(document.doc_id IS NULL AS unnumbered, document))"
-    sets = saved(
-        members.where("set_id IS NOT NULL")
-        .groupBy("set_id")
-        .agg(*named(copies="count(*)", earliest=earliest))
+    alike = f"n_shared * {least.denominator} >= (2 * n_shingles - n_shared) * {least.numerator}"
+    candidates = members.where("set_id IS NOT NULL")
+    linked = saved(
+        candidates.groupBy("set_id")
+        .agg(*named(among_copies=f"greatest(count_if({alike}) - 1, 0)", earliest=earliest))
         .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         .join(labels, "set_id", "left")
         .selectExpr(
             "set_id",
             "earliest",
             "coalesce(component, set_id) AS component",
-            "copies - 1 + coalesce(links, 0) AS n_links",
+            "among_copies + coalesce(links, 0) AS n_links",
         )
+        .where("n_links > 0")
     ).rows
-    firsts = sets.groupBy("component").agg(*named(first_document="min(earliest).document"))
-    columns = ["document", "n_shingles", "first_document", "n_links"]
-    matched = members.join(sets.join(firsts, "component"), "set_id").select(*columns)
-    alone = members.where("set_id IS NULL").selectExpr("document", "n_shingles", "document", "0")
-    return matched.union(alone).selectExpr(
-        "document.doc_id",
-        "n_shingles",
-        "first_document.doc_id AS component_id",
-        "n_links",
-        "document",
-        "first_document",
+    firsts = linked.groupBy("component").agg(*named(first_document="min(earliest).document"))
+    return (
+        candidates.join(linked.join(firsts, "component"), "set_id", "left")
+        .unionByName(members.where("set_id IS NULL"), allowMissingColumns=True)
+        .withColumn("first_document", F.coalesce("first_document", "document"))
+        .selectExpr(
+            "document.doc_id",
+            "n_shingles",
+            "first_document.doc_id AS component_id",
+            "coalesce(n_links, 0) AS n_links",
+            "document",
+            "first_document",
+        )
     )

@@ -48,6 +48,11 @@ def families() -> list[tuple]:
     drifting = prose(50, 400).split()
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 160, 4)]
     texts += [f"{prose(60, 80)} {prose(seed, 12)}" for seed in range(61, 70)]
+    # Forms with unique endings: alike, alike only through the bare form, and not alike at all.
+    for form, blanks, with_bare in [(70, 1, 0), (71, 8, 1), (72, 8, 0), (73, 18, 1), (74, 18, 0)]:
+        for copy in range(4 + with_bare):
+            ending = [f"value-{form}-{copy}-{n}" for n in range(blanks * (copy < 4))]
+            texts.append(" ".join([prose(form, 100), *ending]))
     choose.shuffle(texts)
     return [*enumerate(texts), (None, texts[0]), *ODD_ROWS]
 
