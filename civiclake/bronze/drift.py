@@ -2,9 +2,9 @@
 
 import hashlib
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civiclake.bronze.load import store_records
 from civiclake.bronze.records import type_records
@@ -15,17 +15,9 @@ from civiclake.sources.landed import LINE_IDS, line_fields
 from civiclake.storage.scratch import materialize
 from civiclake.storage.warehouse import Warehouse
 
-# A source that uses data as field names must not widen Bronze without end. Beyond this many new
-# fields in a load, the rarer ones are kept together in one map column.
-MAX_NEW_COLUMNS = 200
-OVERFLOW_COLUMN = "other_fields"
-
-_TAKEN_NAMES = {
-    *SILVER,
-    *DELIVERY_ORDER,
-    *LINE_IDS,
-    "complaint_category", "fields", "is_malformed", "outcome", "payload", "reason", "record",
-    OVERFLOW_COLUMN,
+# The columns of Bronze and Silver themselves, and the names used in storing and cleaning them.
+RESERVED_NAMES = {
+    *SILVER, *DELIVERY_ORDER, *LINE_IDS, "", "write", "_metadata", "_place", "_value", "_result"
 }
 
 
@@ -56,29 +48,31 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_lines_evolving(
-    warehouse: Warehouse, lines: DataFrame, max_new_columns: int = MAX_NEW_COLUMNS
-) -> DataFrame:
+def load_lines_evolving(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append feed lines to Bronze with a text column per undeclared field; return the inventory."""
-    inventory = materialize(field_inventory(lines), undeclared="count_if(NOT is_declared)")
-    commonest = inventory.rows.where("NOT is_declared").orderBy(F.desc("records"), "field_name")
-    new_fields = sorted(row.field_name for row in commonest.take(max_new_columns))
-    extras = {column_for(name): f"fields[{literal(name)}]" for name in new_fields}
-    if inventory.metrics["undeclared"] > len(new_fields):
-        has_column = one_of("name", [*SOURCE_FIELDS, *new_fields])
-        extras[OVERFLOW_COLUMN] = f"map_filter(fields, (name, value) -> NOT {has_column})"
+    inventory = materialize(field_inventory(lines)).rows
+    undeclared = [row.field_name for row in inventory.where("NOT is_declared").collect()]
+    columns = columns_for(undeclared, warehouse.bronze.read().columns)
 
     record = f"struct({', '.join(f'fields[{literal(name)}] AS {name}' for name in SOURCE_FIELDS)})"
     objects = line_fields(lines, verbatim=SOURCE_FIELDS)
     raw = objects.select("*", *named(record=record, is_malformed="fields IS NULL"))
-    records = type_records(raw).select("*", *named(**extras))
-    store_records(warehouse, records, LINE_IDS, list(extras))
-    return inventory.rows
+    extras = {column: f"fields[{literal(name)}]" for name, column in columns.items()}
+    store_records(warehouse, type_records(raw), LINE_IDS, extras)
+    return inventory
+
 
+def columns_for(fields: Iterable[str], stored: Iterable[str] = ()) -> dict[str, str]:
+    """Name the column of each undeclared field: its own name, unless another column has that.
 
-def column_for(field: str) -> str:
-    """Name the column of an undeclared field: its own name, unless that is awkward or taken."""
-    if re.fullmatch("[a-z][a-z0-9_]*", field) and field not in _TAKEN_NAMES:
-        return field
-    digest = hashlib.sha256(field.encode()).hexdigest()[:8]
-    return f"field_{re.sub('[^a-z0-9]+', '_', field.lower())}_{digest}"
+    Spark ignores case, so of ``Ward`` and ``ward`` the one ``stored`` first keeps its name.
+    """
+    owners = {name.lower(): name for name in stored} | dict.fromkeys(RESERVED_NAMES)
+    columns = {}
+    for field in sorted(fields):
+        if owners.setdefault(field.lower(), field) == field:
+            columns[field] = field
+        else:
+            digest = hashlib.sha256(field.encode()).hexdigest()[:8]
+            columns[field] = f"field_{re.sub('[^a-z0-9]+', '_', field.lower())}_{digest}"
+    return columns

@@ -5,7 +5,7 @@ cursor is published together with the rows. So a load may be stopped or repeated
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any
@@ -13,14 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from civiclake.bronze.records import type_records
-from civiclake.functions.sql import literal, named
+from civiclake.functions.sql import identifier, literal, named
 from civiclake.operators.merge import unseen
 from civiclake.schemas import PAGES, SOURCE_FIELDS
 from civiclake.session import run_time, run_together
 from civiclake.sources.landed import LINE_IDS, PAGE_IDS, line_records, page_records
 from civiclake.sources.paged_api import PagedApi, fetch_pages
 from civiclake.storage.scratch import staged
-from civiclake.storage.table import Draft, MissingTableError, Table
+from civiclake.storage.table import Changes, Draft, MissingTableError, Table
 from civiclake.storage.warehouse import Warehouse
 from civiclake.vocabulary import HISTORY_START
 
@@ -29,6 +29,11 @@ log = logging.getLogger(__name__)
 # A load reaches this far behind the cursor, for records that the source publishes late.
 OVERLAP = timedelta(hours=1)
 
+# Each origin numbers its pages on its own: those given to a load, those that tell what has changed,
+# and those that the warehouse pulled itself.
+GIVEN, CHANGED, PULLED = "api_pages", "change_pages", "landing"
+RECORD_IDS = ("page_origin", *PAGE_IDS)
+
 
 @dataclass(frozen=True)
 class BronzeLoad:
@@ -70,36 +75,49 @@ def land_pages(
     return landing.changes_since(before.version).added
 
 
+def unloaded_pulls(warehouse: Warehouse, *, from_start: bool = False) -> Changes:
+    """Return the warehouse's own pulls that no load has finished, or ``from_start`` all of them."""
+    if not warehouse.landing.exists():
+        raise MissingTableError(f"no pages were given or have landed in {warehouse.root}")
+    done = warehouse.bronze.manifest().notes.get("landing_version", 0)
+    return warehouse.landing.changes_since(0 if from_start else done)
+
+
 def load_pages(
     warehouse: Warehouse,
     pages: DataFrame | None = None,
     *,
+    origin: str = GIVEN,
     full_refresh: bool = False,
+    use_cursor: bool = True,
     start: datetime | None = None,
     max_rows: int | None = None,
 ) -> BronzeLoad:
     """Append the records of landed pages from the cursor on, or replace Bronze with them.
 
-    Without ``pages``, they come from the warehouse's own pulls, leaving out those that an earlier
-    load has finished. ``start`` overrides the cursor. ``max_rows`` makes a sample of the earliest
-    loadable records, and sets nothing aside.
+    Page ids count within their ``origin``. Without ``pages``, they come from the warehouse's own
+    pulls, leaving out those that an earlier load has finished. ``start`` overrides the cursor, and
+    without ``use_cursor`` records of all history are taken. ``max_rows`` makes a sample of the
+    earliest loadable records, and sets nothing aside.
     """
     notes = {}
     if pages is None:
-        if not warehouse.landing.exists():
-            raise MissingTableError(f"no pages were given or have landed in {warehouse.root}")
-        done = warehouse.bronze.manifest().notes.get("landing_version", 0)
-        pulls = warehouse.landing.changes_since(0 if full_refresh or start else done)
-        pages = pulls.added
+        pulls = unloaded_pulls(warehouse, from_start=full_refresh or start is not None)
+        pages, origin = pulls.added, PULLED
         if max_rows is None:
             notes["landing_version"] = pulls.version
-    start = start or (HISTORY_START if full_refresh else resume_from(warehouse.bronze))
-    records = type_records(page_records(pages), start).where("outcome NOT IN ('skipped', 'empty')")
+    if start is None:
+        start = resume_from(warehouse.bronze) if use_cursor and not full_refresh else HISTORY_START
+    records = (
+        type_records(page_records(pages), start)
+        .where("outcome NOT IN ('skipped', 'empty')")
+        .select("*", *named(page_origin=literal(origin)))
+    )
     if max_rows is not None:
         loadable = records.where("outcome = 'loaded'")
-        wanted = loadable if full_refresh else unseen(warehouse.bronze, loadable, PAGE_IDS)
+        wanted = loadable if full_refresh else unseen(warehouse.bronze, loadable, RECORD_IDS)
         records = wanted.orderBy("created_date", *PAGE_IDS).limit(max_rows)
-    return store_records(warehouse, records, PAGE_IDS, replace=full_refresh, **notes)
+    return store_records(warehouse, records, RECORD_IDS, replace=full_refresh, **notes)
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> BronzeLoad:
@@ -111,19 +129,25 @@ def store_records(
     warehouse: Warehouse,
     records: DataFrame,
     ids: Sequence[str],
-    extra_columns: Sequence[str] = (),
+    extras: Mapping[str, str] | None = None,
     *,
     replace: bool = False,
     **notes: Any,
 ) -> BronzeLoad:
-    """Write typed records to Bronze or to the quarantine, parsing them once for both."""
+    """Write typed records to Bronze or to the quarantine, parsing them once for both.
+
+    ``extras`` are expressions for further Bronze columns, which may have any names.
+    """
     bronze, quarantine = warehouse.bronze, warehouse.quarantine
-    columns = [*ids, *SOURCE_FIELDS, "loaded_at", *extra_columns]
+    columns = [*ids, *SOURCE_FIELDS, "loaded_at"]
+    # Inside a struct, the extra columns cannot be mistaken for the outcome or the reason.
+    packed = ", ".join(f"{value} AS {identifier(name)}" for name, value in (extras or {}).items())
+    extra, unpacked = ([f"struct({packed}) AS extra"], ["extra.*"]) if extras else ([], [])
     payload = "if(outcome = 'loaded', NULL, coalesce(payload, to_json(record))) AS payload"
-    with staged(records.selectExpr(*columns, "outcome", "reason", payload)) as batch:
+    with staged(records.selectExpr(*columns, *extra, "outcome", "reason", payload)) as batch:
 
         def draft_bronze() -> Draft:
-            rows = batch.rows.where("outcome = 'loaded'").selectExpr(*columns)
+            rows = batch.rows.where("outcome = 'loaded'").selectExpr(*columns, *unpacked)
             rows = rows if replace else unseen(bronze, rows, ids)
             return bronze.draft(rows, newest="string(max(created_date))")
 
@@ -138,6 +162,8 @@ def store_records(
     times = [newest and datetime.fromisoformat(newest), None if replace else cursor(bronze)]
     reached = max(filter(None, times), default=None)
     publish = Draft.replace if replace else Draft.append
+    if replace:
+        notes["reloaded_version"] = loaded.base.version + 1
     publish(set_aside)
     publish(loaded, cursor=reached and reached.isoformat(), **notes)
     load = BronzeLoad(loaded.count, set_aside.count, reached)

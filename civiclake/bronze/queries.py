@@ -22,7 +22,7 @@ def bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as reloaded from all of ``api_pages``."""
     data = Dataset(spark, data_dir)
     load_pages(data.warehouse, data.table("api_pages"), full_refresh=True)
-    return data.warehouse.bronze.read()
+    return data.warehouse.bronze.read().drop("page_origin")
 
 
 def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ SELECT * EXCLUDE (created_date, closed_date, due_date, resolution_action_updated
             THEN try_cast(regexp_replace(COLUMNS('^.*_date$'), '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
        END AS "\0",
        CASE WHEN regexp_full_match(COLUMNS('^.*itude$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                 AND isfinite(try_cast(COLUMNS('^.*itude$') AS DOUBLE))
             THEN try_cast(COLUMNS('^.*itude$') AS DOUBLE)
        END AS "\0",
        CASE WHEN regexp_full_match(COLUMNS('^(council_district|police_precinct)$'), ' *[+-]?\d+ *')

@@ -4,10 +4,12 @@ Spark's parsers accept a lot (a year alone is a time, ``7d`` is a number, text a
 is ignored), so each function first pins down the form. What does not fit becomes null.
 """
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
@@ -20,51 +22,78 @@ STRICT_TIME = rf"\A{_DAY}T{_CLOCK}\z"
 _FORMS = {
     "timestamp_ntz": rf"\A{_DAY}(?:\z|[T ]{_CLOCK}(?:\.\d++)?(?={_ZONE}?\z))",
     "bigint": r"\A *+[+-]?\d++ *+\z",
-    "double": r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,2})? *+\z",
+    "double": r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z",
 }
 
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+# Spark respells only fractions, exponents and minus zero, so most texts need no protection.
+_RESPELLED_NUMBER = r'"\s*:\s*(?:-0|-?\d+[.eE])'
+
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unreadable')"""
+
+# A word that no input can know, and so cannot imitate. It never appears in a result.
+_SEAL = f"seal_{secrets.token_hex(16)}_"
 
 
 def parsed(text: str, kind: str) -> Column:
-    """Read text as ``timestamp_ntz``, ``bigint`` or ``double``; a ``string`` stays as it is."""
+    """Read text as ``timestamp_ntz``, ``bigint`` or a finite ``double``; a ``string`` stays."""
     if kind == "string":
         return F.expr(text)
-    return F.expr(f"try_cast(regexp_extract({text}, r'{_FORMS[kind]}', 0) AS {kind})")
+    value = f"try_cast(regexp_extract({text}, r'{_FORMS[kind]}', 0) AS {kind})"
+    if kind == "double":
+        value = f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    return F.expr(value)
 
 
 def json_value(text: str, kind: str, verbatim: Collection[str] = ()) -> Column:
     """Read text that is exactly one JSON value of the given Spark type; null otherwise.
 
-    A bare number in one of the ``verbatim`` fields keeps its spelling, such as 1.50 or 1e3. That
-    takes an extra pass over the text.
+    Where all fields are text, a bare number in one of the ``verbatim`` fields keeps its spelling,
+    such as 1.50 or 1e3. That takes an extra pass over the text.
     """
+    shape, value = DataType.fromDDL(kind), f"read.{_SEAL}[0]"
     if verbatim:
-        text = _with_numbers_quoted(text, verbatim)
-    # Inside an envelope, trailing text is a syntax error and an object is not taken for an array.
-    envelope = F.from_json(
-        F.expr(f"""concat('{{"found":[', {text}, '],"complete":true}}')"""),
-        f"found array<{kind}>, complete boolean, unreadable string",
-        _STANDARD_JSON,
-    )
+        at_risk = f"{text} RLIKE r'{_RESPELLED_NUMBER}'"
+        bare = rf'("(?:{"|".join(verbatim)})"\s*:\s*)({_JSON_NUMBER})'
+        text = f"""if({at_risk}, regexp_replace({text}, r'{bare}', '$1"{_SEAL}$2"'), {text})"""
+        value = f"if({at_risk}, {_with_numbers_restored(value, shape)}, {value})"
+    # Only if the text is one whole value does the sentinel come back as the second and last.
+    sentinel = _sentinel(shape)
+    envelope = f"""from_json(
+        concat('{{"{_SEAL}":[', {text}, ',{sentinel}]}}'),
+        '{_SEAL} array<{kind}>, unreadable string',
+        {_STANDARD_JSON})"""
+    is_whole = f"""read.unreadable IS NULL AND size(read.{_SEAL}) = 2
+        AND to_json(get(read.{_SEAL}, 1), map('ignoreNullFields', 'true')) = '{sentinel}'"""
     # Passing the envelope through a one-element array keeps it from being parsed once per use.
-    return F.transform(
-        F.array(envelope),
-        lambda read: F.when(
-            read["unreadable"].isNull() & read["complete"] & (F.size(read["found"]) == 1),
-            read["found"][0],
-        ),
-    )[0]
-
-
-def _with_numbers_quoted(text: str, fields: Collection[str]) -> str:
-    # Spark respells only fractions, exponents and minus zero, so most texts need no rewriting.
-    at_risk = r'"\s*:\s*(?:-0|-?\d+[.eE])'
-    bare = rf'("(?:{"|".join(fields)})"\s*:\s*)({_JSON_NUMBER})'
-    return f"""if({text} RLIKE r'{at_risk}', regexp_replace({text}, r'{bare}', '$1"$2"'), {text})"""
+    return F.expr(f"transform(array({envelope}), read -> if({is_whole}, {value}, NULL))[0]")
+
+
+def _sentinel(shape: DataType) -> str:
+    if isinstance(shape, ArrayType):
+        return f"[{_sentinel(shape.elementType)}]"
+    if isinstance(shape, MapType):
+        return f'{{"{_SEAL}":{_sentinel(shape.valueType)}}}'
+    if isinstance(shape, StructType):
+        return f'{{"{shape[0].name}":{_sentinel(shape[0].dataType)}}}'
+    return f'"{_SEAL}"' if isinstance(shape, StringType) else str(secrets.randbits(31))
+
+
+def _with_numbers_restored(value: str, shape: DataType) -> str:
+    """Take the seal off each protected number, and the quotes off those inside nested values."""
+    if isinstance(shape, ArrayType):
+        return f"transform({value}, each -> {_with_numbers_restored('each', shape.elementType)})"
+    if isinstance(shape, MapType):
+        restored = _with_numbers_restored("held", shape.valueType)
+        return f"transform_values({value}, (name, held) -> {restored})"
+    if isinstance(shape, StructType):
+        fields = ", ".join(
+            f"{_with_numbers_restored(f'{value}.{field.name}', field.dataType)} AS {field.name}"
+            for field in shape
+        )
+        return f"if({value} IS NULL, NULL, struct({fields}))"
+    return f"""regexp_replace({value}, r'"?{_SEAL}({_JSON_NUMBER})"?', '$1')"""

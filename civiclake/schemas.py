@@ -51,8 +51,9 @@ TYPED_FIELDS = [name for name, kind in SOURCE_FIELDS.items() if kind != "string"
 TIME_FIELDS = [name for name, kind in SOURCE_FIELDS.items() if kind == "timestamp_ntz"]
 
 # The columns that order the deliveries of one request, most significant first. A Bronze table
-# has the ids of the loaders that fed it: a row id, a page and a place in it, or a feed line.
-DELIVERY_ORDER = ("loaded_at", "row_id", "page_id", "record_no", "line_id")
+# has the ids of the loaders that fed it: a row id, a page and a place in it, or a feed line. Pages
+# are numbered within their origin, the table that they landed in.
+DELIVERY_ORDER = ("loaded_at", "row_id", "page_origin", "page_id", "record_no", "line_id")
 
 # Silver and the fact table are partitioned by the month in which a request was created.
 MONTH = ("created_year", "created_month")
@@ -97,6 +98,7 @@ INPUT_TABLES = {
     "service_requests": BRONZE,
     "request_batch": BRONZE,
     "api_pages": PAGES,
+    "change_pages": PAGES,
     "feed_lines": FEED_LINES,
     "type_aliases": {"raw_value": "string", "clean_value": "string"},
     "status_aliases": {"raw_value": "string", "clean_value": "string"},

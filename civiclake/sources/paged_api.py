@@ -2,8 +2,9 @@
 
 Each day of the period is counted first, which turns the pull into a known set of independent
 pages. They are spread over a fixed number of connections, however unevenly the days are filled,
-and offsets stay shallow because they start again every day. A day's last page is always a short
-one; if it comes back full, records were added meanwhile and the pull fails rather than miss any.
+and offsets stay shallow because they start again every day. The length of every page follows from
+the count, and a day's last one is always short. A page of another length means that the source has
+changed meanwhile or serves smaller pages, and the pull fails rather than miss records.
 """
 
 import json
@@ -109,8 +110,11 @@ def fetch_pages(
         for pages in batches:
             for place, page in enumerate(pages.to_pylist()):
                 body = api.page(page["condition"], page["page_offset"])
-                if page["is_last"] and len(json.loads(body)) >= api.page_size:
-                    raise RuntimeError(f"more records than were counted for {page['condition']}")
+                if (served := len(json.loads(body))) != page["expected"]:
+                    raise RuntimeError(
+                        f"{served} records instead of {page['expected']}"
+                        f" at offset {page['page_offset']} of {page['condition']}"
+                    )
                 yield pages.slice(place, 1).append_column("body", pa.array([body]))
 
     days = _days(spark, start, end, api.connections)
@@ -127,13 +131,13 @@ def fetch_pages(
             *named(
                 page_id=f"{first_page_id} + earlier_pages + page",
                 page_offset=f"page * {api.page_size}",
-                is_last="page = pages - 1",
+                expected=f"least(records - page * {api.page_size}, {api.page_size})",
             ),
         )
         .repartition(api.connections, "page_id")
     )
-    schema = "condition string, page_id bigint, page_offset bigint, is_last boolean, body string"
-    return wanted.mapInArrow(download, schema).drop("condition", "is_last")
+    schema = "condition string, page_id bigint, page_offset bigint, expected bigint, body string"
+    return wanted.mapInArrow(download, schema).drop("condition", "expected")
 
 
 def _days(spark: SparkSession, start: datetime, end: datetime, tasks: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The rule tables that give complaint types, statuses and agencies their standard names."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -82,11 +83,13 @@ class Rules:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the rules from the tables of the same names in a folder."""
+        return cls.of(spark, {name: read_table(spark, data_dir, name) for name in _KINDS})
 
-        def load(name: str) -> ExactRules | SubstringRules:
-            return _KINDS[name](read_table(spark, data_dir, name))
-
-        return cls(*run_together(spark, [partial(load, name) for name in _KINDS]))
+    @classmethod
+    def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> Self:
+        """Make the rules from their four tables, by name."""
+        jobs = [partial(kind, tables[name]) for name, kind in _KINDS.items()]
+        return cls(*run_together(spark, jobs))
 
     @classmethod
     def default(cls, spark: SparkSession) -> Self:
@@ -101,7 +104,7 @@ class Rules:
             ],
         }
         tables = {name: small_frame(spark, rows[name], ddl(INPUT_TABLES[name])) for name in rows}
-        return cls(**{name: kind(tables[name]) for name, kind in _KINDS.items()})
+        return cls.of(spark, tables)
 
     def categorize(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have a ``complaint_type`` and add its category."""

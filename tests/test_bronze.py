@@ -5,8 +5,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from civiclake.bronze.drift import column_for, load_lines_evolving
+from civiclake.bronze.drift import columns_for, load_lines_evolving
 from civiclake.bronze.load import BronzeLoad, cursor, load_lines, load_pages
+from civiclake.silver.load import catch_up
 from civiclake.sources.feed_files import read_feed_files
 from civiclake.storage.table import MissingTableError
 from tests.support import (
@@ -96,7 +97,7 @@ def test_new_fields_extend_bronze_and_none_is_lost(spark, warehouse):
     drifted = record("new", desk=7, Status="shadow", pin={"at": [1]}, council_district="3")
     repeating = json.dumps(drifted)[:-1] + ', "desk": "last", "rare": "kept"}'
     lines = frame(spark, [line(2, drifted), line(3, repeating)], "feed_lines")
-    inventory = load_lines_evolving(warehouse, lines, max_new_columns=3)
+    inventory = load_lines_evolving(warehouse, lines)
 
     assert tuples(inventory.where("NOT is_declared"), "field_name", "records", "is_nested") == [
         ("Status", 2, False),
@@ -104,14 +105,64 @@ def test_new_fields_extend_bronze_and_none_is_lost(spark, warehouse):
         ("pin", 2, True),
         ("rare", 1, False),
     ]
-    columns = ("line_id", "status", column_for("Status"), "desk", "pin", "council_district")
-    assert tuples(warehouse.bronze.read(), *columns, "other_fields") == [
+    shadow = columns_for(["Status"])["Status"]
+    columns = ("line_id", "status", shadow, "desk", "pin", "council_district", "rare")
+    assert tuples(warehouse.bronze.read(), *columns) == [
         (1, "Open", None, None, None, None, None),
-        (2, "Open", "shadow", "7", '{"at":[1]}', 3, {}),
-        (3, "Open", "shadow", "last", '{"at":[1]}', 3, {"rare": "kept"}),
+        (2, "Open", "shadow", "7", '{"at":[1]}', 3, None),
+        (3, "Open", "shadow", "last", '{"at":[1]}', 3, "kept"),
     ]
 
 
+def test_hundreds_of_new_fields_each_keep_their_own_column(spark, warehouse):
+    many = {f"extra_{number}": str(number) for number in range(299)}
+    loads = [{"zeta": "first"}, many | {"zeta": "second"}]
+    for number, fields in enumerate(loads):
+        lines = frame(spark, [line(number, record(str(number), **fields))], "feed_lines")
+        load_lines_evolving(warehouse, lines)
+    stored = warehouse.bronze.read()
+    assert len(stored.columns) == 42 + 300
+    assert tuples(stored, "zeta", *many) == [("first", *[None] * 299), ("second", *many.values())]
+
+
+def test_fields_keep_their_names_into_silver_unless_they_clash(spark, warehouse, rules):
+    names = ["reason", "outcome", "payload", "fields", "extra", "file", "Ward", "a.b `c`"]
+    for number, fields in enumerate([names, ["ward", "write"], names]):
+        sent = record(str(number % 2), **{name: name for name in fields})
+        load_lines_evolving(warehouse, frame(spark, [line(number, sent)], "feed_lines"))
+        catch_up(warehouse.silver, warehouse.bronze, rules)
+    first, second = warehouse.silver.read().orderBy("unique_key").collect()
+    assert [first[name] for name in names] == names and second["Ward"] is None
+    renamed = columns_for(["ward", "write"], stored=["Ward"])
+    assert all(column != name == second[column] for name, column in renamed.items())
+
+
+def test_text_that_closes_the_parsers_envelope_is_malformed(spark, warehouse, pages):
+    whole = json.dumps(record("a"))
+    endings = ['],"x":[1', '],"complete":true} garbage', f'],"found":[{whole}', f",{whole}]}}"]
+    lines = [line(number, whole + ending) for number, ending in enumerate(endings)]
+    assert load_lines(warehouse, frame(spark, lines, "feed_lines")) == BronzeLoad(0, 4, None)
+    broken = [page(number, f"[{whole}]{ending}") for number, ending in enumerate(endings)]
+    assert load_pages(warehouse, pages(*broken)) == BronzeLoad(0, 4, None)
+
+
+def test_nested_numbers_stay_as_sent_and_exponents_may_be_long(warehouse, pages):
+    body = """[{"unique_key": "a", "created_date": "2024-01-01", "landmark": {"latitude":1.50},
+                "latitude": "4.07e001", "longitude": "1e999"}]"""
+    load_pages(warehouse, pages(page(1, body)))
+    stored = tuples(warehouse.bronze.read(), "landmark", "latitude", "longitude")
+    assert stored == [('{"latitude":1.50}', 40.7, None)]
+
+
+def test_silver_follows_a_reloaded_bronze(warehouse, pages, rules):
+    load_pages(warehouse, pages(page(1, [record("a")])))
+    catch_up(warehouse.silver, warehouse.bronze, rules)
+    load_pages(warehouse, pages(page(1, [record("y")])), full_refresh=True)
+    load_pages(warehouse, pages(page(2, [record("z")])))
+    catch_up(warehouse.silver, warehouse.bronze, rules)
+    assert tuples(warehouse.silver.read(), "unique_key") == [("y",), ("z",)]
+
+
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     for name in ("one.json", "two.json"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 501)))

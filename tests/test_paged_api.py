@@ -10,7 +10,7 @@ import pytest
 
 from civiclake.bronze.load import land_pages, load_pages
 from civiclake.sources.paged_api import HttpTransport, PagedApi
-from tests.support import at, record, tuples
+from tests.support import at, frame, page, record, tuples
 
 
 def serving(records: list[dict]):
@@ -49,7 +49,8 @@ def test_pulls_land_every_record_and_resume_from_the_cursor(warehouse):
 
 
 @pytest.mark.parametrize(
-    ("body", "error"), [("<html>", "JSONDecodeError"), ("[{}, {}]", "more records than")]
+    ("body", "error"),
+    [("<html>", "JSONDecodeError"), ("[{}, {}]", "2 records instead"), ("[]", "0 records instead")],
 )
 def test_pull_that_would_miss_records_lands_nothing(warehouse, body, error):
     def transport(parameters):
@@ -61,6 +62,21 @@ def test_pull_that_would_miss_records_lands_nothing(warehouse, body, error):
     assert not warehouse.landing.exists()
 
 
+def test_a_source_that_serves_smaller_pages_fails_the_pull(warehouse):
+    answer = serving([record(str(number), "2020-01-01T12:00:00") for number in range(25)])
+    api = PagedApi(lambda asked: answer({**asked, "$limit": "5"}), 10, first_wait_seconds=0)
+    with pytest.raises(Exception, match="5 records instead of 10"):
+        land_pages(warehouse, api, end=at("2020-01-02"))
+
+
+def test_a_pulled_page_is_not_taken_for_a_given_one_with_the_same_id(spark, warehouse):
+    load_pages(warehouse, frame(spark, [page(0, [record("given")])], "api_pages"))
+    api = PagedApi(serving([record("pulled")]), first_wait_seconds=0)
+    assert tuples(land_pages(warehouse, api, end=at("2024-03-05")), "page_id") == [(0,)]
+    load_pages(warehouse)
+    assert tuples(warehouse.bronze.read(), "unique_key") == [("given",), ("pulled",)]
+
+
 def test_waits_double_between_five_tries():
     throttled = HTTPError("https://api.invalid", 429, "slow down", None, None)
     transport = Mock(side_effect=[throttled, '{"error": true}', "[{", OSError(), "[]"])
