@@ -19,12 +19,15 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, keys: Sequence[str], column: str, weight: str = "1"
+) -> DataFrame:
     """Give each group's commonest non-null ``column`` and its number of ``distinct_values``.
 
-    Ties go to the smallest value. A group with nothing but nulls gets null and 0.
+    A row counts ``weight`` times. Ties go to the smallest value. A group with nothing but nulls
+    gets null and 0.
     """
-    counts = rows.groupBy(*keys, column).agg(*named(_uses="count(*)"))
+    counts = rows.groupBy(*keys, column).agg(*named(_uses=f"sum({weight})"))
     best = f"min(struct(-_uses AS rarity, {column})) FILTER (WHERE {column} IS NOT NULL)"
     return counts.groupBy(*keys).agg(
         *named(**{column: f"({best}).{column}"}, distinct_values=f"count({column})")

@@ -19,6 +19,12 @@ def _rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     return sorted(rows) if len(rows) <= limit else None
 
 
+def _fingerprint(table: DataFrame, inline: list[Row] | None) -> str:
+    if inline is None:
+        return str(table.selectExpr("bit_xor(xxhash64(*))").first()[0])
+    return hashlib.sha256(repr(list(map(tuple, inline))).encode()).hexdigest()
+
+
 class ExactRules:
     """Maps a value to the result of the row that names it.
 
@@ -39,6 +45,10 @@ class ExactRules:
         found = f"CAST(map({pairs}) AS MAP<STRING, STRING>)[{column}]"
         return rows.withColumn(output, F.expr(f"coalesce({found}, {otherwise})"))
 
+    def fingerprint(self) -> str:
+        """Return a text that changes when the rules do, to tell that stored results are stale."""
+        return _fingerprint(self._table, self._inline)
+
 
 class SubstringRules:
     """Maps a value to the result of the first row whose text occurs in it literally.
@@ -72,9 +82,7 @@ class SubstringRules:
 
     def fingerprint(self) -> str:
         """Return a text that changes when the rules do, to tell that stored results are stale."""
-        if self._inline is None:
-            return str(self._table.selectExpr("bit_xor(xxhash64(*))").first()[0])
-        return hashlib.sha256(repr(list(map(tuple, self._inline))).encode()).hexdigest()
+        return _fingerprint(self._table, self._inline)
 
     def _first_matches(self, values: DataFrame) -> DataFrame:
         # Cutting values into pieces as long as the rules' texts turns "contains" into an equi-join.

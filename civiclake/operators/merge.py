@@ -1,6 +1,6 @@
 """Keyed changes to stored tables. Applying the same rows twice leaves the same table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.storage.scratch import staged
-from civiclake.storage.table import Table
+from civiclake.storage.table import Changes, Table
 
 
 @dataclass(frozen=True)
@@ -26,13 +26,19 @@ class Upserted:
 
 
 def upsert(
-    table: Table, rows: DataFrame, key: str, order: Sequence[str] = (), **notes: Any
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str] = (),
+    on_change: Callable[[Changes], None] | None = None,
+    **notes: Any,
 ) -> Upserted:
     """Insert or replace rows, one per ``key``, in a partitioned table.
 
     With ``order``, a row replaces the stored one only if it is greater in those columns, nulls
-    lowest. Only partitions that lose a row are rewritten. To find them, just the key and order
-    columns are read, and only from files whose keys overlap the range of the new ones.
+    lowest. Only the files that lose a row are rewritten. To find them, just the key and order
+    columns are read, and only from files whose keys overlap the range of the new ones. After a
+    change to an existing table, ``on_change`` gets exactly the rows that left and joined it.
     """
     base = table.manifest()
     if not base.version:
@@ -41,20 +47,25 @@ def upsert(
             draft.replace(**notes)
         return Upserted(inserted=draft.count)
 
-    stored = table.read(base.version)
     with staged(rows, low=f"min({key})", high=f"max({key})") as batch:
         if not batch.count:
             return Upserted()
-        nearby = stored.where(F.col(key).between(batch.metrics["low"], batch.metrics["high"]))
-        found = _winners(nearby, batch.rows, key, order, table.partition_by)
-        with staged(found, updated="count(origin)", origins="collect_set(origin)") as winners:
+        old = f"{_version(table.read(base.version), order)} AS old"
+        in_range = F.col(key).between(batch.metrics["low"], batch.metrics["high"])
+        nearby = table.read_with_files(base.version, key, old).where(in_range)
+        found = _winners(nearby, batch.rows, key, order)
+        with staged(found, updated="count(file)", files="collect_set(file)") as winners:
             if winners.count:
-                partitions = {tuple(values) for values in winners.metrics["origins"]}
-                affected = stored.where(in_partitions(table.partition_by, partitions))
+                files = set(winners.metrics["files"])
+                affected = table.read_files(base.version, files)
+                written = batch.rows.join(winners.rows, key, "left_semi")
                 merged = affected.join(winners.rows, key, "left_anti").unionByName(
-                    batch.rows.join(winners.rows, key, "left_semi"), allowMissingColumns=True
+                    written.hint("rebalance", *table.partition_by), allowMissingColumns=True
                 )
-                table.draft(merged, base=base).replace_partitions(partitions, **notes)
+                table.draft(merged, base=base, clustered=True).replace_files(files, **notes)
+                if on_change:
+                    replaced = affected.join(winners.rows, key, "left_semi")
+                    on_change(Changes(base.version + 1, replaced, written))
     updated = winners.metrics["updated"]
     return Upserted(winners.count - updated, updated, batch.count - winners.count)
 
@@ -81,18 +92,15 @@ def in_partitions(columns: Sequence[str], partitions: set[tuple[int, ...]]) -> s
     return f"(array({', '.join(columns)}) IN ({listed}))" if partitions else "false"
 
 
-def _winners(
-    stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str], partition_by: Sequence[str]
-) -> DataFrame:
-    """List the keys to write, and as ``origin`` the partition of the row that each replaces."""
+def _winners(stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """List the keys to write, each with the ``file`` of the row that it replaces."""
+    offered = rows.selectExpr(key, f"{_version(rows, order)} AS new")
+    # The semi join lets a small batch be broadcast, so that the stored keys are not shuffled.
+    known = stored.join(offered, key, "semi")
+    wins = "file IS NULL OR new > old" if order else "true"
+    return offered.join(known, key, "left").where(wins).select(key, "file")
 
-    def version(frame: DataFrame) -> str:
-        parts = [name if name in frame.columns else f"NULL AS {name}" for name in order]
-        return f"struct({', '.join(parts)})"
 
-    offered = rows.selectExpr(key, f"{version(rows)} AS new")
-    origin = f"array({', '.join(partition_by)}) AS origin"
-    # The semi join lets a small batch be broadcast, so that the stored keys are not shuffled.
-    known = stored.selectExpr(key, origin, f"{version(stored)} AS old").join(offered, key, "semi")
-    wins = "origin IS NULL OR new > old" if order else "true"
-    return offered.join(known, key, "left").where(wins).select(key, "origin")
+def _version(rows: DataFrame, order: Sequence[str]) -> str:
+    parts = [name if name in rows.columns else f"NULL AS {name}" for name in order]
+    return f"struct({', '.join(parts)})"

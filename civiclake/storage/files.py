@@ -21,10 +21,9 @@ class Folder:
         """List the names that match a pattern, in order."""
         return [self._name(status) for status in self._matches(pattern)]
 
-    def last(self, pattern: str) -> str | None:
-        """Return the greatest name that matches a pattern, if any does."""
-        matches = self._matches(pattern)
-        return self._name(matches[-1]) if matches else None
+    def has(self, name: str) -> bool:
+        """Tell whether a file or folder exists."""
+        return self._system.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """Return the contents of a file."""

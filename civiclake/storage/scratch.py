@@ -4,10 +4,13 @@ A written result survives the loss of any executor, is computed once however oft
 has a known size, so Spark can tell whether it is small enough to broadcast.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -34,8 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="civiclake-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -67,6 +69,14 @@ def staged(rows: DataFrame, **metrics: str) -> Iterator[Saved]:
         yield _save(rows, f"{folder}/rows", metrics)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Make the folder of a local session, which is removed when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="civiclake-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
+
+
 def _save(rows: DataFrame, path: str, metrics: dict[str, str]) -> Saved:
     count, found = write_parquet(rows, path, **metrics)
     return Saved(rows.sparkSession.read.schema(rows.schema).parquet(path), count, found)

@@ -7,8 +7,9 @@ Nothing is deleted: earlier versions stay readable. A table has one writer at a
 """
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence, Set
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
@@ -29,7 +30,10 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table; version 0 is the state before the first write."""
+    """One version of a table; version 0 is the state before the first write.
+
+    ``folders`` names whole folders, or the remaining files of one that was partly rewritten.
+    """
 
     version: int = 0
     schema: dict[str, Any] | None = None
@@ -39,9 +43,9 @@ class Manifest:
 
 @dataclass(frozen=True)
 class Changes:
-    """The folders that left and joined a table between an earlier version and ``version``.
+    """The rows that left and joined a table between an earlier version and ``version``.
 
-    A row that was merely copied when its partition was rewritten is on both sides.
+    A row that was merely copied when its file was rewritten is on both sides.
     """
 
     version: int
@@ -64,15 +68,16 @@ class Table:
         self._folder = Folder(spark, path)
         self._initial_schema = schema
         self._last_read: tuple[int, DataFrame] | None = None
+        self._known_version = 0
+        self._view: str | None = None
         self.path = self._folder.path
 
     def manifest(self, version: int | None = None) -> Manifest:
         """Describe the given version, by default the current one."""
-        if version is None:
-            name = self._folder.last("manifests/*.json")
-        else:
-            name = _manifest_name(version) if version else None
-        return Manifest(**json.loads(self._folder.read_text(name))) if name else Manifest()
+        version = self._current_version() if version is None else version
+        if not version:
+            return Manifest()
+        return Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
 
     def exists(self) -> bool:
         """Tell whether a write has ever been published."""
@@ -91,15 +96,31 @@ class Table:
             last = self._last_read = manifest.version, self._read(manifest, manifest.folders)
         return last[1]
 
+    def read_with_files(self, version: int, *columns: str) -> DataFrame:
+        """Read expressions over a version's rows, and as ``file`` the name of each row's file."""
+        name = f"substring_index(_metadata.file_path, '/', -{len(self.partition_by) + 3}) AS file"
+        return self.read(version).selectExpr(*columns, name)
+
+    def read_files(self, version: int, files: Iterable[str]) -> DataFrame:
+        """Read some of the files of a version."""
+        return self._read(self.manifest(version), sorted(files))
+
+    def expose(self, view: str) -> None:
+        """Show the table in SQL under a name, now and after each write through this object."""
+        self._view = view
+        if self._initial_schema or self.exists():
+            self.read().createOrReplaceTempView(view)
+
     def changed_partitions(self, since: int, until: int) -> set[Partition]:
         """Tell from two versions' manifests which partitions were written or emptied."""
         folders = set(self.manifest(since).folders) ^ set(self.manifest(until).folders)
         return {self._partition(folder) for folder in folders}
 
     def changes_since(self, version: int) -> Changes:
-        """Read just the folders that have left and joined the table since ``version``."""
+        """Read just the files that have left and joined the table since ``version``."""
         now = self.manifest()
-        before, after = set(self.manifest(version).folders), set(now.folders)
+        after = set(now.folders)
+        before = set(self._split(self.manifest(version).folders, after))
         return Changes(
             now.version,
             removed=self._read(now, sorted(before - after)),
@@ -141,6 +162,11 @@ class Table:
         draft.append(**notes)
         return draft.count
 
+    def annotate(self, **notes: Any) -> None:
+        """Publish new notes for the same rows."""
+        base = self.manifest()
+        self._publish(Manifest(base.version + 1, base.schema, base.folders, base.notes | notes))
+
     def compact(self) -> None:
         """Rewrite the small files that many appends leave behind; rows and notes stay the same."""
         base = self.manifest()
@@ -154,8 +180,8 @@ class Table:
         schema = self.spark.read.parquet(path).schema
         self._publish(Manifest(1, schema.jsonValue(), [Folder(self.spark, path).path]))
 
-    def unused_folders(self, oldest_version: int) -> list[str]:
-        """List the data folders that no version from ``oldest_version`` on reads.
+    def unused_paths(self, oldest_version: int) -> list[str]:
+        """List the data folders and files that no version from ``oldest_version`` on reads.
 
         They are safe to expire while no job is writing the table.
         """
@@ -163,8 +189,29 @@ class Table:
         versions = range(min(oldest_version, current), current + 1)
         used = {folder for version in versions for folder in self.manifest(version).folders}
         levels = [f"{column}=*" for column in self.partition_by]
-        written = self._folder.glob("/".join(["data/write=*", *levels]))
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        written = set(self._folder.glob("/".join(["data/write=*", *levels])))
+        unused = set(self._split(written - used, used)) - used
+        return [f"{self.path}/{name}" for name in sorted(unused)]
+
+    def _current_version(self) -> int:
+        """Find the last manifest in doubling steps, since listing all would grow with history."""
+        version, step = self._known_version, 1
+        while step:
+            if self._folder.has(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._known_version = version
+        return version
+
+    def _split(self, folders: Iterable[str], files: Iterable[str]) -> list[str]:
+        """Put its files in the place of each folder that holds one of ``files``."""
+        holders = set(map(dirname, files))
+        return [
+            name
+            for folder in folders
+            for name in (self._folder.glob(f"{folder}/part-*") if folder in holders else [folder])
+        ]
 
     def _partition(self, folder: str) -> Partition:
         values = dict(level.split("=", 1) for level in folder.split("/") if "=" in level)
@@ -186,6 +233,8 @@ class Table:
 
     def _publish(self, manifest: Manifest) -> None:
         self._folder.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        if self._view:
+            self.read().createOrReplaceTempView(self._view)
 
 
 @dataclass(frozen=True)
@@ -213,8 +262,17 @@ class Draft:
 
         New columns extend the table and read as null in stored rows.
         """
+        partition_of = self.table._partition
+        kept = [name for name in self.base.folders if partition_of(name) not in partitions]
+        self._publish_beside(kept, notes)
+
+    def replace_files(self, files: Set[str], **notes: Any) -> None:
+        """Publish the rows in place of single files, leaving the rest of their folders alone."""
+        stored = self.table._split(self.base.folders, files)
+        self._publish_beside([name for name in stored if name not in files], notes)
+
+    def _publish_beside(self, kept: list[str], notes: dict[str, Any]) -> None:
         table, base = self.table, self.base
-        kept = [folder for folder in base.folders if table._partition(folder) not in partitions]
         stored = StructType.fromJson(base.schema) if base.schema else StructType()
         schema = _widened(stored, self.schema).jsonValue()
         table._publish(Manifest(base.version + 1, schema, kept + self.folders, base.notes | notes))

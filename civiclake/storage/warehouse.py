@@ -56,6 +56,10 @@ class Warehouse:
         """The fact table, a dimension or a mart."""
         return self.table(f"gold/{name}", by_month=name == "fact_requests")
 
+    def monthly_counts(self, name: str) -> Table:
+        """Requests counted by month, from which a table over all time is kept current."""
+        return self.table(f"monthly_counts/{name}")
+
     def layer(self, name: str) -> Table:
         """The table of requests of ``bronze``, ``silver`` or ``gold``."""
         fact = self.gold("fact_requests")

@@ -1,8 +1,9 @@
 """Running totals over the latest version of each request.
 
 A streaming aggregate would count a request once per delivery. Here a narrow ledger holds the
-latest version of each request. After a batch is merged into it, the ledger files that were
-replaced are subtracted from the totals and their successors are added.
+latest version of each request. After a batch is merged into it, the rows that were replaced are
+subtracted from the totals and their successors are added. After a stop between those two steps,
+the same is done with the ledger files that were replaced.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from civiclake.operators.merge import upsert
 from civiclake.schemas import MONTH
 from civiclake.silver.clean import clean_deliveries, delivery_order, latest_deliveries
 from civiclake.sources.rules import Rules
-from civiclake.storage.table import Table
+from civiclake.storage.table import Changes, Table
 from civiclake.storage.warehouse import Warehouse
 from civiclake.streaming.runner import start
 from civiclake.vocabulary import SERVICE_LEVEL_HOURS
@@ -96,19 +97,32 @@ def keep_totals(
     )
     schema = deliveries.schema.toDDL()
     ledger = warehouse.table(f"ledgers/{totals.name}", by_month=True, schema=schema)
+    table = warehouse.live(totals.name)
+
+    def fold_rows(changes: Changes) -> None:
+        if _folded_version(table, totals) == changes.version - 1:
+            _fold(table, changes, totals, continues=True)
 
     def apply(batch: DataFrame) -> None:
-        upsert(ledger, latest_deliveries(batch), "unique_key", order)
-        fold_changes(warehouse.live(totals.name), ledger, totals)
+        upsert(ledger, latest_deliveries(batch), "unique_key", order, fold_rows)
+        fold_changes(table, ledger, totals)
 
     return start(deliveries, warehouse.checkpoint(totals.name), apply, every)
 
 
 def fold_changes(table: Table, ledger: Table, totals: Totals) -> None:
-    """Move the totals from the ledger version that they note to the current one."""
+    """Move the totals from the ledger version that they note to the current one, if they lag."""
+    folded = _folded_version(table, totals)
+    if folded != ledger.manifest().version:
+        _fold(table, ledger.changes_since(folded or 0), totals, continues=folded is not None)
+
+
+def _folded_version(table: Table, totals: Totals) -> int | None:
     notes = table.manifest().notes
-    continues = notes.get("definition") == totals.definition
-    changes = ledger.changes_since(notes["ledger_version"] if continues else 0)
+    return notes["ledger_version"] if notes.get("definition") == totals.definition else None
+
+
+def _fold(table: Table, changes: Changes, totals: Totals, continues: bool) -> None:
     sums = totals.add_up(changes.added)
     if continues:
         amounts = [column for column in sums.columns if column not in totals.keys]

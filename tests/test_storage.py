@@ -77,8 +77,34 @@ def test_upsert_moves_rows_and_rewrites_only_partitions_that_lose_one(table, row
     assert tuples(table.read()) == [("a", 1, 1), ("b", 0, 3), ("c", 1, 3), ("d", 1, 4)]
     assert table.changed_partitions(1, 2) == {(2,), (3,), (4,)}
     assert table.partitions() == {(1,), (3,), (4,)}
-    assert [Path(folder).name for folder in table.unused_folders(2)] == ["part=2"]
-    assert table.unused_folders(1) == []
+    assert [Path(folder).name for folder in table.unused_paths(2)] == ["part=2"]
+    assert table.unused_paths(1) == []
+
+
+def test_one_changed_row_leaves_the_other_files_of_its_partition_alone(table, rows):
+    stored = rows(*[(f"key-{number}", 1, 1) for number in range(40)])
+    table.draft(stored.repartitionByRange(4, "key"), clustered=True).replace()
+    files, seen = set(table.read().inputFiles()), []
+
+    def note(changes):
+        seen.append((changes.version, tuples(changes.removed), tuples(changes.added)))
+
+    upsert(table, rows(("key-7", 2, 1)), "key", on_change=note)
+    assert seen == [(2, [("key-7", 1, 1)], [("key-7", 2, 1)])]
+    assert len(files & set(table.read().inputFiles())) == 3 and len(table.unused_paths(2)) == 1
+    upsert(table, rows(("key-0", 2, 1)), "key")
+    assert tuples(table.read().groupBy("version").count()) == [(1, 38), (2, 2)]
+    for version, copied in ((1, 20), (2, 10)):
+        changes = table.changes_since(version)
+        assert changes.removed.count() == changes.added.count() == copied
+
+
+def test_another_process_finds_the_last_of_many_versions(spark, table, rows):
+    table.replace(rows(("a", 1, 1)))
+    for version in range(2, 20):
+        table.annotate(last=version)
+        assert Table(spark, table.path).manifest().notes == {"last": version}
+    assert tuples(table.read()) == [("a", 1, 1)]
 
 
 def test_ordered_upsert_ignores_older_and_equal_rows(table, rows):
