@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.analysis import backlog, estimates, incidents, lateness, service, trends
 from civiclake.dataset import Dataset
-from civiclake.silver import queries as silver_queries
 
 # The moment at which open tickets are aged, unless a query is given another.
 LAST_LOAD = datetime(2025, 12, 24, 6)
@@ -35,8 +34,9 @@ def agency_time_to_close(
 
 
 def agency_rework(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each agency's requests were reopened, retyped or handed to another agency."""
-    return service.rework(silver_queries.request_version_history(spark, data_dir))
+    """Each agency's closures, and how often its requests were reopened, retyped or handed on."""
+    data = Dataset(spark, data_dir)
+    return service.rework(data.table("service_requests"), data.rules)
 
 
 def category_trend_slopes(

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from civiclake.functions.sql import literal, named
 from civiclake.functions.times import elapsed_hours
 from civiclake.gold.response import HOUR, response_profile, with_response_percentiles
+from civiclake.silver.clean import clean_deliveries
+from civiclake.silver.history import versions
+from civiclake.sources.rules import Rules
+from civiclake.storage.scratch import materialize
 from civiclake.vocabulary import SERVICE_LEVEL_HOURS
 
 # A product of ratios that is exactly one half may come out this much above it.
@@ -16,22 +20,20 @@ _ROUNDING_SLACK = 1e-9
 
 def unresolved_boards(silver: DataFrame) -> DataFrame:
     """Rank the community boards by their share of open requests, in the city and the borough."""
-    in_borough = "OVER (PARTITION BY borough)"
-    return (
+    boards = materialize(
         silver.where("borough IS NOT NULL AND community_board IS NOT NULL")
         .groupBy("borough", "community_board")
         .agg(*named(total_requests="count(*)", open_requests="count_if(is_open_ticket)"))
         .select("*", *named(open_rate_pct="100 * open_requests / total_requests"))
-        .select(
-            "*",
-            *named(
-                borough_open_rate_pct=(
-                    f"100 * sum(open_requests) {in_borough} / sum(total_requests) {in_borough}"
-                ),
-                city_rank="rank() OVER (ORDER BY open_rate_pct DESC)",
-                borough_rank="rank() OVER (PARTITION BY borough ORDER BY open_rate_pct DESC)",
-            ),
-        )
+    ).rows
+    borough_rates = boards.groupBy("borough").agg(
+        *named(borough_open_rate_pct="100 * sum(open_requests) / sum(total_requests)")
+    )
+    return (
+        boards.join(borough_rates, "borough")
+        .join(_ranks(boards, [], "city_rank"), "open_rate_pct")
+        .join(_ranks(boards, ["borough"], "borough_rank"), ["borough", "open_rate_pct"])
+        .select(*boards.columns, "borough_open_rate_pct", "city_rank", "borough_rank")
     )
 
 
@@ -90,27 +92,48 @@ def time_to_close(silver: DataFrame, as_of: datetime) -> DataFrame:
     return agencies.orderBy(F.desc_nulls_first("median_hours"), "agency")
 
 
-def rework(history: DataFrame) -> DataFrame:
-    """Count how often requests were reopened, retyped or handed on while in each agency's care.
+def rework(bronze: DataFrame, rules: Rules) -> DataFrame:
+    """Count each agency's closures, and how often its requests were reopened, retyped or handed on.
 
-    A version meets its successor in a join, so a request with countless versions is no hot key.
+    A closure is a request that arrives closed or becomes so, and counts for the agency that then
+    has it. A closure before creation is none. The other events count for the agency that had the
+    request before; gaining or losing a type or an agency is a change too. A version meets its
+    predecessor in a join, so a request with countless versions is no hot key.
     """
-    successors = history.where("version_no > 1").selectExpr(
-        "unique_key",
-        "version_no - 1 AS version_no",
-        "struct(agency, complaint_type, closed_date) AS next",
+    tracked = ("agency", "complaint_type", "is_open_ticket")
+    history = materialize(versions(clean_deliveries(bronze, rules), tracked)).rows
+    earlier = history.where("NOT is_current").selectExpr(
+        "unique_key", "version_no + 1 AS version_no", f"struct({', '.join(tracked)}) AS last"
     )
+    events = {
+        "closures": ("agency", "NOT is_open_ticket AND coalesce(last.is_open_ticket, true)"),
+        "reopenings": ("last.agency", "is_open_ticket AND NOT last.is_open_ticket"),
+        "retypings": ("last.agency", "NOT complaint_type <=> last.complaint_type"),
+        "handovers": ("last.agency", "NOT agency <=> last.agency"),
+    }
+    owners = ", ".join(f"'{name}', if({when}, {who}, NULL)" for name, (who, when) in events.items())
     return (
-        history.where("NOT is_current AND agency IS NOT NULL")
-        .join(successors, ["unique_key", "version_no"])
+        history.join(earlier, ["unique_key", "version_no"], "left")
+        .selectExpr(f"explode(map({owners})) AS (event, agency)")
+        .where("agency IS NOT NULL")
         .groupBy("agency")
-        .agg(
-            *named(
-                changes="count(*)",
-                closures="count_if(closed_date IS NULL AND next.closed_date IS NOT NULL)",
-                reopenings="count_if(closed_date IS NOT NULL AND next.closed_date IS NULL)",
-                retypings="count_if(next.complaint_type != complaint_type)",
-                handovers="count_if(next.agency != agency)",
-            )
-        )
+        .agg(*named(**{name: f"count_if(event = '{name}')" for name in events}))
     )
+
+
+def _ranks(boards: DataFrame, within: list[str], name: str) -> DataFrame:
+    """Rank the open rates, highest first. Board names are free text, so boards can be countless.
+
+    Rates are ranked within their hundredth of a percent, and only those 10,001 bands meet.
+    """
+
+    def higher(column: str, *keys: str) -> str:
+        group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+        return f"sum(boards) OVER ({group} ORDER BY {column} DESC) - boards"
+
+    band = named(band="floor(open_rate_pct * 100)")
+    rates = boards.groupBy(*within, *band, "open_rate_pct").agg(*named(boards="count(*)"))
+    bands = rates.groupBy(*within, "band").agg(*named(boards="sum(boards)"))
+    above = bands.select(*within, "band", *named(above=higher("band", *within)))
+    rank = f"int(1 + above + {higher('open_rate_pct', *within, 'band')}) AS {name}"
+    return rates.join(above, [*within, "band"]).selectExpr(*within, "open_rate_pct", rank)

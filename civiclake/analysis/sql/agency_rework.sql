@@ -1,15 +1,21 @@
--- uses: request_version_history
+-- Each delivery is compared with the one before it, without forming versions.
+-- uses: cleaned_deliveries
 WITH steps AS (
-    SELECT *, lead(agency) OVER in_order AS next_agency,
-           lead(complaint_type) OVER in_order AS next_type,
-           lead(closed_date) OVER in_order AS next_closure
-    FROM request_version_history
-    WINDOW in_order AS (PARTITION BY unique_key ORDER BY version_no)
+    SELECT agency, complaint_type, is_open_ticket, lag(agency) OVER in_order AS last_agency,
+           lag(complaint_type) OVER in_order AS last_type,
+           lag(is_open_ticket) OVER in_order AS was_open
+    FROM cleaned_deliveries
+    WINDOW in_order AS (PARTITION BY unique_key ORDER BY loaded_at NULLS FIRST, row_id)
+), events (agency, kind) AS (
+    SELECT agency, 'closure' FROM steps WHERE NOT is_open_ticket AND was_open IS NOT FALSE
+    UNION ALL SELECT last_agency, 'reopening' FROM steps WHERE is_open_ticket AND NOT was_open
+    UNION ALL SELECT last_agency, 'retyping' FROM steps WHERE complaint_type IS DISTINCT FROM last_type
+    UNION ALL SELECT last_agency, 'handover' FROM steps WHERE agency IS DISTINCT FROM last_agency
 )
-SELECT agency, count(*) AS changes, count(next_closure) FILTER (closed_date IS NULL) AS closures,
-       count(closed_date) FILTER (next_closure IS NULL) AS reopenings,
-       count(*) FILTER (next_type != complaint_type) AS retypings,
-       count(*) FILTER (next_agency != agency) AS handovers
-FROM steps
-WHERE agency IS NOT NULL AND NOT is_current
+SELECT agency, count(*) FILTER (kind = 'closure') AS closures,
+       count(*) FILTER (kind = 'reopening') AS reopenings,
+       count(*) FILTER (kind = 'retyping') AS retypings,
+       count(*) FILTER (kind = 'handover') AS handovers
+FROM events
+WHERE agency IS NOT NULL
 GROUP BY agency

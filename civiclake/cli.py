@@ -14,15 +14,17 @@ from civiclake.bronze.drift import load_lines_evolving
 from civiclake.catalog import named_queries
 from civiclake.gold import fact
 from civiclake.gold.build import build_gold, build_heat_map, summarize
-from civiclake.plans.runs import run_daily, run_full_refresh
+from civiclake.gold.star import expose_in_sql
+from civiclake.plans import runs
 from civiclake.quality import gates
-from civiclake.quality.suites import LAYER_SUITES
+from civiclake.quality.suite_files import read_suites, write_suites
+from civiclake.quality.suites import LAYER_SUITES, Suites
 from civiclake.reports.dashboard import refresh_dashboard
 from civiclake.schemas import BRONZE, PAGES, ddl
 from civiclake.session import create_session, run_time
 from civiclake.silver import load as silver_load
 from civiclake.silver.history import version_history
-from civiclake.sources.feed_files import read_feed_files
+from civiclake.sources.feed_files import number_lines, read_feed_files, stream_text
 from civiclake.sources.paged_api import MAX_PAGE_SIZE, HttpTransport, PagedApi
 from civiclake.sources.rules import Rules
 from civiclake.sources.tables import stream_files
@@ -31,7 +33,7 @@ from civiclake.storage.warehouse import Warehouse
 from civiclake.streaming import layers, monitor, totals
 
 TOKEN_VARIABLE = "CIVICLAKE_API_TOKEN"
-STREAMS = ("ingest", "silver", "replays", "daily-counts", "scorecard", "monitor")
+STREAMS = ("ingest", "feed-to-gold", "silver", "replays", "daily-counts", "scorecard", "monitor")
 
 
 class Commands:
@@ -52,8 +54,11 @@ class Commands:
 
     @cached_property
     def pages(self) -> DataFrame | None:
-        path = self.options.pages
-        return self.spark.read.schema(ddl(PAGES)).parquet(path) if path else None
+        return self._read_pages(self.options.pages)
+
+    @cached_property
+    def suites(self) -> Suites | None:
+        return read_suites(self.spark, self.options.suites) if self.options.suites else None
 
     def fetch(self) -> None:
         """Pull the API from the Bronze cursor on and land its pages."""
@@ -129,11 +134,16 @@ class Commands:
         fact.backfill(table, silver, *self.options.months)
 
     def validate(self) -> bool:
-        """Check one layer, or all three, against its suite."""
+        """Check one layer, or all three, against its suite. Here a warning fails too."""
         layer, fail_fast = self.options.layer, self.options.fail_fast
-        suites = LAYER_SUITES if layer == "all" else {layer: LAYER_SUITES[layer]}
-        verdicts = gates.check_stored_layers(self.warehouse, suites, fail_fast=fail_fast)
-        return _report(verdicts.values())
+        suites = self.suites or LAYER_SUITES
+        chosen = suites if layer == "all" else {layer: suites[layer]}
+        verdicts = gates.check_stored_layers(self.warehouse, chosen, fail_fast=fail_fast).values()
+        return _report(verdicts) and not any(verdict.failures for verdict in verdicts)
+
+    def export_suites(self) -> None:
+        """Write the default suites as JSON files, to be edited and passed as --suites."""
+        write_suites(self.spark, self.options.folder)
 
     def test_models(self) -> bool:
         """Run the key, value and range tests on Silver and the Gold tables."""
@@ -150,22 +160,45 @@ class Commands:
 
     def daily(self) -> bool:
         """Load Bronze, Silver and Gold incrementally, with a quality gate after each."""
-        as_of, late_changes = self.options.as_of, self.options.late_changes
-        stages = run_daily(self.warehouse, self.pages, self.rules, as_of, late_changes=late_changes)
-        print(*stages, sep="\n")
-        return all(stage.status != "failed" for stage in stages)
+        run = runs.run_daily(
+            self.warehouse,
+            self.pages,
+            self.rules,
+            self.options.as_of,
+            late_changes=self.options.late_changes,
+            change_pages=self._read_pages(self.options.change_pages),
+            suites=self.suites,
+        )
+        return _report_run(run)
+
+    def rebuild(self) -> bool:
+        """Rebuild Silver and Gold from the stored Bronze, with a quality gate after each layer."""
+        as_of, suites = self.options.as_of, self.suites or LAYER_SUITES
+        return _report_run(runs.run_gated_rebuild(self.warehouse, self.rules, as_of, suites))
 
     def full_refresh(self) -> bool:
-        """Rebuild all three layers from the landed pages, then check them."""
-        verdicts = run_full_refresh(self.warehouse, self.pages, self.rules, self.options.as_of)
-        return _report(verdicts.values())
+        """Rebuild all three layers from the landed pages, then test and check them."""
+        as_of, suites = self.options.as_of, self.suites or LAYER_SUITES
+        run = runs.run_full_refresh(self.warehouse, self.pages, self.rules, as_of, suites)
+        return _report(run.verdicts)
+
+    def restate(self) -> None:
+        """Apply edited aliases, categories and agency groups to all of Silver and Gold."""
+        self._require("bronze")
+        gold = runs.run_restatement(self.warehouse, self.rules, self.options.as_of)
+        summarize(gold).show(truncate=False)
 
     def stream(self) -> None:
-        """Run a streaming job on a folder of JSON lines (ingest) or of Bronze Parquet files."""
+        """Stream a folder of JSON lines (ingest, feed-to-gold) or of Bronze Parquet files."""
         options, warehouse, every = self.options, self.warehouse, self.options.every
         if options.job == "ingest":
             layers.ingest_files(options.source, warehouse, every).awaitTermination()
             return
+        if options.job == "feed-to-gold":
+            text, as_of = stream_text(self.spark, options.source), None if every else options.as_of
+            query = layers.feed_to_gold(text, warehouse, self.rules, as_of, every, number_lines)
+            query.awaitTermination()
+            return
         bronze = stream_files(self.spark, options.source, BRONZE)
         match options.job:
             case "silver":
@@ -186,9 +219,27 @@ class Commands:
         """Merge the small files that frequent loads have left in a layer."""
         self._require(self.options.table).compact()
 
+    def expired(self) -> None:
+        """List a layer's files that only older versions read, for retention tooling to remove."""
+        table = self._require(self.options.table)
+        oldest = max(table.manifest().version - self.options.keep_versions + 1, 1)
+        for path in table.unused_paths(oldest):
+            print(path)
+
     def query(self) -> None:
         """Run a named query on a folder of input tables, and show or write its result."""
-        result = named_queries()[self.options.name](self.spark, self.options.data)
+        self._deliver(named_queries()[self.options.name](self.spark, self.options.data))
+
+    def sql(self) -> None:
+        """Run SQL over silver_requests and the Gold tables, and show or write its result."""
+        self._require("silver")
+        expose_in_sql(self.warehouse)
+        self._deliver(self.spark.sql(self.options.statement))
+
+    def _read_pages(self, path: str | None) -> DataFrame | None:
+        return self.spark.read.schema(ddl(PAGES)).parquet(path) if path else None
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -215,6 +266,9 @@ ARGUMENTS = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
     "--rules": {"help": "folder of the four rule tables (default: the built-in rules)"},
     "--pages": {"help": "Parquet table of landed pages (default: those of 'fetch')"},
+    "--change-pages": {"help": "Parquet table of pages of changed records; implies --late-changes"},
+    "--suites": {"help": "folder of suites as 'export-suites' writes them (default: built in)"},
+    "--keep-versions": {"type": int, "default": 30, "help": "recent versions that stay readable"},
     "--source": {"required": True, "help": "folder of the files to read"},
     "--url": {"required": True, "help": f"API endpoint; a token is read from {TOKEN_VARIABLE}"},
     "--page-size": {"type": int, "default": MAX_PAGE_SIZE, "help": "records per page"},
@@ -237,6 +291,8 @@ ARGUMENTS = {
     "--fail-fast": _flag("stop at the first layer that fails"),
     "layer": {"nargs": "?", "choices": [*LAYER_SUITES, "all"], "default": "all"},
     "table": {"choices": list(LAYER_SUITES), "help": "gold stands for the fact table"},
+    "folder": {"help": "where to write the files"},
+    "statement": {"help": "a query in Spark SQL"},
     "job": {"choices": STREAMS},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "%(choices)s"},
 }
@@ -252,15 +308,20 @@ COMMANDS: dict[Callable[[Commands], bool | None], str] = {
     Commands.heat_map: "--warehouse",
     Commands.refresh_fact: "--warehouse --as-of --lookback-days",
     Commands.backfill: "--warehouse --months",
-    Commands.validate: "layer --warehouse --fail-fast",
+    Commands.validate: "layer --warehouse --fail-fast --suites",
+    Commands.export_suites: "folder",
     Commands.test_models: "--warehouse --rules --as-of",
     Commands.check_build: "--warehouse",
     Commands.dashboard: "--warehouse",
-    Commands.daily: "--warehouse --pages --rules --as-of --late-changes",
-    Commands.full_refresh: "--warehouse --pages --rules --as-of",
+    Commands.daily: "--warehouse --pages --change-pages --rules --suites --as-of --late-changes",
+    Commands.rebuild: "--warehouse --rules --suites --as-of",
+    Commands.full_refresh: "--warehouse --pages --rules --suites --as-of",
+    Commands.restate: "--warehouse --rules --as-of",
     Commands.stream: "job --warehouse --source --rules --as-of --every",
     Commands.compact: "table --warehouse",
+    Commands.expired: "table --warehouse --keep-versions",
     Commands.query: "name --data --output",
+    Commands.sql: "statement --warehouse --output",
 }
 
 
@@ -289,7 +350,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _report(verdicts: Iterable[gates.Verdict]) -> bool:
     verdicts = list(verdicts)
     for verdict in verdicts:
-        outcome = "passed" if verdict.passed else "FAILED"
         failures = f"{len(verdict.failures)} of {len(verdict.results)} checks not met"
-        print(f"{verdict.table_name}: {outcome}, {failures}")
+        print(f"{verdict.suite} on {verdict.table_name}: {verdict.status}, {failures}")
     return all(verdict.passed for verdict in verdicts)
+
+
+def _report_run(run: runs.Run) -> bool:
+    print(*run.stages, sep="\n")
+    _report(run.verdicts)
+    return not run.failed_layer

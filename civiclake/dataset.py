@@ -6,17 +6,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.gold import fact
 from civiclake.gold.build import build_gold
 from civiclake.gold.star import MODELLED_FIELDS, DerivedGold, StoredGold
-from civiclake.operators.merge import upsert
 from civiclake.schemas import DELIVERY_ORDER
 from civiclake.session import run_time
-from civiclake.silver.clean import delivery_order
-from civiclake.silver.load import silver_rows
+from civiclake.silver.load import merge_changes, silver_rows
 from civiclake.sources.rules import Rules
-from civiclake.sources.tables import read_table
+from civiclake.sources.tables import read_table, table_path
 from civiclake.storage.files import Folder
 from civiclake.storage.scratch import materialize
+from civiclake.storage.table import Table
 from civiclake.storage.warehouse import Warehouse
 
 # The moment against which the named queries hold deadlines, unless they are given another.
@@ -53,7 +53,7 @@ class Dataset:
         return read_table(self.spark, self.data_dir, name)
 
     def bronze(self, name: str = "service_requests", also: Sequence[str] = ()) -> DataFrame:
-        """Read a Bronze table with just the fields that Gold is made from, and ``also`` these."""
+        """Read the fields that Gold is made from, and ``also`` these, for a read-only question."""
         columns = {*MODELLED_FIELDS, *DELIVERY_ORDER, *also}
         return read_table(self.spark, self.data_dir, name, columns)
 
@@ -73,13 +73,27 @@ class Dataset:
         silver = materialize(self.silver().select(*saving)).rows if saving else self.silver()
         return DerivedGold(silver, self.rules, as_of)
 
-    def store_silver(self, name: str = "service_requests", only: Sequence[str] = ()) -> None:
-        """Merge a Bronze table into the warehouse's Silver, which ``only`` can narrow further."""
-        rows = silver_rows(self.bronze(name), self.rules, run_time())
-        order = delivery_order(rows)
-        if only:
-            rows = rows.select("unique_key", *order, *only)
-        upsert(self.warehouse.silver, rows, "unique_key", order)
+    def adopt_bronze(self) -> None:
+        """Make the files of ``service_requests``, if there are any, the warehouse's Bronze."""
+        if self.has("service_requests"):
+            self.warehouse.bronze.adopt(table_path(self.data_dir, "service_requests"))
+
+    def store_silver(self) -> Table:
+        """Rebuild the warehouse's Silver, with all its columns, from ``service_requests``."""
+        rows = silver_rows(self.table("service_requests"), self.rules, run_time())
+        self.warehouse.silver.replace(rows)
+        return self.warehouse.silver
+
+    def merge_batch(self) -> Table:
+        """Merge ``request_batch`` into the stored Silver."""
+        merge_changes(self.warehouse.silver, self.table("request_batch"), self.rules)
+        return self.warehouse.silver
+
+    def store_fact(self) -> Table:
+        """Build the warehouse's Silver and, from the stored rows, its fact table."""
+        table = self.warehouse.gold("fact_requests")
+        fact.rebuild(table, self.store_silver().read())
+        return table
 
     def store_gold(self, as_of: datetime = AS_OF) -> StoredGold:
         """Build the warehouse's Silver and Gold from ``service_requests``."""

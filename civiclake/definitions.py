@@ -11,8 +11,8 @@ from pathlib import Path
 FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def sql_definition(name: str) -> str:
-    """Return one self-contained statement for the SQL file of that name."""
+def sql_definition(name: str, **stand_ins: str) -> str:
+    """Return one self-contained statement for a SQL file, with other files in place of some."""
     steps: dict[str, str] = {}
 
     def include(file: str, step: str) -> None:
@@ -24,7 +24,8 @@ def sql_definition(name: str) -> str:
             include(used, alias or used)
         steps[step] = text
 
-    include(name, name)
+    for step, file in {**stand_ins, name: name}.items():
+        include(file, step)
     body = steps.pop(name)
     parts = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {parts}\nSELECT * FROM (\n{body})" if steps else body

@@ -1,8 +1,9 @@
 """The job that builds or refreshes all eight Gold tables from the stored Silver table."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -47,9 +48,10 @@ def build_gold(
 ) -> StoredGold:
     """Bring Gold up to date with Silver: fact and dimensions first, then the marts.
 
-    The fact and the monthly marts redo only the months that changed, unless ``full_refresh`` is
-    set; the result is the same. Tables that sum over all time are always rebuilt. Every table
-    notes the build that wrote it, which lets readers tell a finished build from a broken-off one.
+    Only the months that changed are read again, unless ``full_refresh`` is set; the result is the
+    same. The exception is the agency and location dimensions, whose exact medians need a few
+    columns of all history whenever Silver has changed. Every table notes the build that last
+    brought it up to date, which lets readers tell a finished build from a broken-off one.
     """
     build = run_time().isoformat()
     _build_fact_and_dimensions(warehouse, rules, build, full_refresh)
@@ -65,19 +67,32 @@ def build_heat_map(warehouse: Warehouse) -> int:
 
 
 def summarize(gold: StoredGold) -> DataFrame:
-    """Count each stored table's rows and the requests that they stand for."""
-    weights = {"fact_requests": "1", "mart_response_time": "total_closed_requests"}
-    counts = [
-        table.select(
-            *named(
-                table_name=literal(name),
-                row_count="count(*)",
-                requests_covered=f"coalesce(sum({weights.get(name, 'total_requests')}), 0)",
-            )
-        )
-        for name, table in gold._asdict().items()
-    ]
-    return reduce(DataFrame.union, counts)
+    """Count each stored table's rows, the requests that they stand for, and the open and overdue.
+
+    The last two are null for a table that does not tell.
+    """
+    weights = {
+        "requests_covered": {
+            **dict.fromkeys(gold._fields, "total_requests"),
+            "fact_requests": "1",
+            "mart_response_time": "total_closed_requests",
+        },
+        "open_requests": {
+            "fact_requests": "int(is_open_ticket)",
+            "mart_complaint_trends": "open_requests",
+            "mart_agency_performance": "open_requests",
+        },
+        "overdue_requests": {"mart_agency_performance": "overdue_requests"},
+    }
+
+    def summary(name: str, table: DataFrame) -> DataFrame:
+        sums = {
+            figure: f"coalesce(sum({weight[name]}), 0)" if name in weight else "bigint(NULL)"
+            for figure, weight in weights.items()
+        }
+        return table.select(*named(table_name=literal(name), row_count="count(*)", **sums))
+
+    return reduce(DataFrame.union, map(summary, gold._fields, gold))
 
 
 def _build_fact_and_dimensions(
@@ -95,16 +110,29 @@ def _build_fact_and_dimensions(
         else:
             emptied = table.partitions() - silver.partitions()
             months = silver.changed_partitions(seen, version) | emptied
-            fact.refresh_months(table, requests, months, build=build, silver_version=version)
+            if months:
+                fact.refresh_months(table, requests, months, build=build, silver_version=version)
+            else:
+                table.annotate(build=build, silver_version=version)
+
+    def store(name: str, rows: Callable[[], DataFrame], definition: str = "") -> None:
+        table, basis = warehouse.gold(name), {"silver_version": version, "definition": definition}
+        if full_refresh or table.manifest().notes.get("basis") != basis:
+            table.replace(rows(), basis=basis, build=build)
+        else:
+            table.annotate(build=build)
 
-    def store(name: str, rows: DataFrame) -> None:
-        warehouse.gold(name).replace(rows, build=build)
+    def complaint_types() -> DataFrame:
+        table, keys = warehouse.monthly_counts("complaint_types"), ["complaint_type"]
+        counts = refresh.refresh_counts(table, silver, keys, full_refresh=full_refresh)
+        return dimensions.complaint_types(counts, rules, weight="requests")
 
+    agencies = partial(dimensions.agencies, requests, rules)
     jobs = [
         store_fact,
-        lambda: store("dim_complaint_type", dimensions.complaint_types(requests, rules)),
-        lambda: store("dim_agency", dimensions.agencies(requests, rules)),
-        lambda: store("dim_location", refresh.stamped(dimensions.locations(requests))),
+        lambda: store("dim_complaint_type", complaint_types, rules.category_rules.fingerprint()),
+        lambda: store("dim_agency", agencies, rules.agency_groups.fingerprint()),
+        lambda: store("dim_location", lambda: refresh.stamped(dimensions.locations(requests))),
     ]
     run_together(warehouse.spark, jobs)
 
@@ -114,7 +142,6 @@ def _build_marts(
 ) -> None:
     gold, options = warehouse.gold, {"full_refresh": full_refresh, "build": build}
     source, agencies = gold("fact_requests"), gold("dim_agency").read()
-    requests = source.read()
     types = gold("dim_complaint_type").read()
 
     def with_category(rows: DataFrame) -> DataFrame:
@@ -123,6 +150,18 @@ def _build_marts(
     def with_agency(rows: DataFrame) -> DataFrame:
         return rows.join(agencies["agency_key", "agency"], "agency_key")
 
+    def store_seasons() -> None:
+        counts = refresh.refresh_counts(
+            warehouse.monthly_counts("times_of_week"),
+            source,
+            marts.TIME_OF_WEEK,
+            with_category,
+            definition=rules.category_rules.fingerprint(),
+            full_refresh=full_refresh,
+        )
+        rows = marts.seasonal_patterns(counts, weight="requests")
+        gold("mart_seasonal_patterns").replace(refresh.stamped(rows), build=build)
+
     jobs = [
         lambda: refresh.refresh_response_time(
             gold("mart_response_time"), source, rules, with_category, **options
@@ -133,8 +172,6 @@ def _build_marts(
         lambda: refresh.refresh_agency_performance(
             gold("mart_agency_performance"), source, agencies, as_of, with_agency, **options
         ),
-        lambda: gold("mart_seasonal_patterns").replace(
-            refresh.stamped(marts.seasonal_patterns(with_category(requests))), build=build
-        ),
+        store_seasons,
     ]
     run_together(warehouse.spark, jobs)

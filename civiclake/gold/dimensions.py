@@ -1,6 +1,7 @@
 """The complaint type, agency and location dimensions, built from Silver.
 
-Requests without a type, an agency or a borough have no member in the respective dimension.
+Requests without a type, an agency or a borough have no member in the respective dimension. Where a
+function takes a ``weight``, its rows may be counts that each stand for that many requests.
 """
 
 from pyspark.sql import DataFrame
@@ -25,12 +26,12 @@ LOCATION_INPUTS = (*LOCATION, "complaint_type", "response_hours", "latitude", "l
 DEGREE_BAND = 0.0001
 
 
-def complaint_types(silver: DataFrame, rules: Rules) -> DataFrame:
+def complaint_types(silver: DataFrame, rules: Rules, weight: str = "1") -> DataFrame:
     """One row per complaint type, with its category, volume and whether it is in the top tenth."""
     types = (
         silver.where("complaint_type IS NOT NULL")
         .groupBy("complaint_type")
-        .agg(*named(total_requests="count(*)"))
+        .agg(*named(total_requests=f"sum({weight})"))
     )
     # The built-in percentile is safe here: n requests allow only about sqrt(2n) distinct totals.
     threshold = types.selectExpr(f"percentile(total_requests, {HIGH_VOLUME_PERCENTILE})").scalar()
@@ -46,9 +47,9 @@ def complaint_types(silver: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def agency_labels(silver: DataFrame, rules: Rules) -> DataFrame:
+def agency_labels(silver: DataFrame, rules: Rules, weight: str = "1") -> DataFrame:
     """One row per agency with its category and its most used name, or else its code."""
-    return rules.with_agency_category(_agency_names(silver))
+    return rules.with_agency_category(_agency_names(silver, weight))
 
 
 def agencies(silver: DataFrame, rules: Rules) -> DataFrame:
@@ -98,8 +99,8 @@ def locations(silver: DataFrame) -> DataFrame:
     )
 
 
-def _agency_names(silver: DataFrame) -> DataFrame:
-    names = most_frequent(silver.where("agency IS NOT NULL"), ["agency"], "agency_name")
+def _agency_names(silver: DataFrame, weight: str = "1") -> DataFrame:
+    names = most_frequent(silver.where("agency IS NOT NULL"), ["agency"], "agency_name", weight)
     return names.select("agency", *named(agency_name="coalesce(agency_name, agency)"))
 
 

@@ -20,6 +20,7 @@ from civiclake.schemas import MONTH
 from civiclake.vocabulary import DURATION_BUCKETS, SERVICE_LEVEL_HOURS
 
 SERIES = ("borough", "complaint_category")
+TIME_OF_WEEK = ("complaint_category", "created_hour", "created_dow")
 HAS_SERIES = "borough IS NOT NULL AND complaint_category IS NOT NULL"
 
 # The Silver columns behind each monthly mart.
@@ -169,17 +170,18 @@ def agency_performance(months: DataFrame, agencies: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_patterns(requests: DataFrame) -> DataFrame:
+def seasonal_patterns(requests: DataFrame, weight: str = "1") -> DataFrame:
     """Volume per category, hour, weekday and month, years pooled.
 
-    ``hourly_index`` is 100 for a row as busy as the average one of its category and weekday.
+    ``hourly_index`` is 100 for a row as busy as the average one of its category and weekday. An
+    input row stands for ``weight`` requests.
     """
-    grain = ("complaint_category", "created_hour", "created_dow", "created_month")
+    grain = (*TIME_OF_WEEK, "created_month")
     weekday = "OVER (PARTITION BY complaint_category, created_dow)"
     counts = (
         requests.where("complaint_category IS NOT NULL")
         .groupBy(*grain)
-        .agg(*named(total_requests="count(*)"))
+        .agg(*named(total_requests=f"sum({weight})"))
         .select(
             "*", *named(in_category="sum(total_requests) OVER (PARTITION BY complaint_category)")
         )

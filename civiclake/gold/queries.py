@@ -9,9 +9,10 @@ from civiclake.dataset import AS_OF, Dataset
 from civiclake.functions.sql import literal, named
 from civiclake.gold import build, fact, marts, refresh
 from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS, agency_labels
+from civiclake.gold.star import expose_in_sql
+from civiclake.operators.merge import upsert
 from civiclake.quality.gates import run_model_tests
-from civiclake.silver.clean import clean_requests
-from civiclake.storage.scratch import materialize
+from civiclake.silver.clean import clean_requests, delivery_order
 from civiclake.storage.table import Table
 
 REFRESHED_FACT_COLUMNS = (
@@ -20,24 +21,48 @@ REFRESHED_FACT_COLUMNS = (
     "response_hours", "response_time_bucket", "status", "is_open_ticket", "loaded_at",
 )
 
+REQUESTS_BY_CATEGORY_AND_BOROUGH = """
+    SELECT :stage AS stage, types.complaint_category, agencies.agency_category, places.borough,
+           count(*) AS total_requests,
+           count_if(fact.is_open_ticket) AS open_requests,
+           avg(fact.response_hours) AS avg_response_hours,
+           count(DISTINCT silver.bbl) AS distinct_lots
+    FROM fact_requests AS fact
+    LEFT JOIN silver_requests AS silver USING (unique_key)
+    LEFT JOIN dim_complaint_type AS types USING (complaint_type_key)
+    LEFT JOIN dim_agency AS agencies USING (agency_key)
+    LEFT JOIN dim_location AS places USING (location_key)
+    GROUP BY types.complaint_category, agencies.agency_category, places.borough
+"""
+
 
 def gold_full_build(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build and test the whole star schema; return each table's size and requests covered."""
     data = Dataset(spark, data_dir)
     gold = data.store_gold(as_of)
     run_model_tests(data.warehouse, data.rules, as_of)
-    return build.summarize(gold)
+    return build.summarize(gold).select("table_name", "row_count", "requests_covered")
 
 
 def gold_incremental_build(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The same summary once a built star schema has been refreshed for ``request_batch``."""
+    """The same, with open and overdue counts, once it has been refreshed for ``request_batch``."""
+    data = Dataset(spark, data_dir)
+    data.store_gold(as_of)
+    data.merge_batch()
+    return build.summarize(build.build_gold(data.warehouse, data.rules, as_of))
+
+
+def warehouse_sql_access(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """One SQL question over the tables' names, before and after a refresh for ``request_batch``."""
     data = Dataset(spark, data_dir)
-    for bronze in ("service_requests", "request_batch"):
-        data.store_silver(bronze)
-        gold = build.build_gold(data.warehouse, data.rules, as_of)
-    return build.summarize(gold)
+    data.store_gold(as_of)
+    expose_in_sql(data.warehouse)
+    before = spark.sql(REQUESTS_BY_CATEGORY_AND_BOROUGH, {"stage": "before"})
+    data.merge_batch()
+    build.build_gold(data.warehouse, data.rules, as_of)
+    return before.union(spark.sql(REQUESTS_BY_CATEGORY_AND_BOROUGH, {"stage": "after"}))
 
 
 def staged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +73,10 @@ def staged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request with hashed dimension keys and a response-time bucket."""
-    return _store_fact(Dataset(spark, data_dir)).read().drop("cleaned_at", "refreshed_at")
+    data = Dataset(spark, data_dir)
+    table = data.warehouse.gold("fact_requests")
+    table.replace(data.gold().fact_requests)
+    return table.read().drop("cleaned_at", "refreshed_at")
 
 
 def dim_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +136,9 @@ def fact_lookback_refresh(
 ) -> DataFrame:
     """The fact once ``request_batch`` has arrived and the last few days have been refreshed."""
     data = Dataset(spark, data_dir)
-    table = _store_fact(data)
-    return _marked(table, fact.refresh_lookback(table, data.silver(with_batch=True), as_of, days))
+    table = data.store_fact()
+    silver = data.merge_batch()
+    return _marked(table, fact.refresh_lookback(table, silver.read(), as_of, days))
 
 
 def fact_backfill_months(
@@ -117,9 +146,9 @@ def fact_backfill_months(
 ) -> DataFrame:
     """The fact once ``request_batch`` has arrived and a range of months has been rebuilt."""
     data = Dataset(spark, data_dir)
-    table = _store_fact(data)
-    silver = materialize(data.silver(with_batch=True)).rows
-    return _marked(table, fact.backfill(table, silver, first, last))
+    table = data.store_fact()
+    silver = data.merge_batch()
+    return _marked(table, fact.backfill(table, silver.read(), first, last))
 
 
 def mart_response_time_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +180,9 @@ def mart_agency_performance_incremental(
     data = Dataset(spark, data_dir)
 
     def bring_up_to_date(mart: Table, silver: Table) -> None:
-        agencies = agency_labels(silver.read(), data.rules)
+        names = data.warehouse.monthly_counts("agency_names")
+        counts = refresh.refresh_counts(names, silver, ["agency", "agency_name"])
+        agencies = agency_labels(counts, data.rules, weight="requests")
         refresh.refresh_agency_performance(mart, silver, agencies, as_of)
 
     return _build_then_refresh(
@@ -165,12 +196,6 @@ def _store(data: Dataset, name: str, rows: DataFrame) -> DataFrame:
     return table.read().drop("refreshed_at")
 
 
-def _store_fact(data: Dataset) -> Table:
-    table = data.warehouse.gold("fact_requests")
-    table.replace(data.gold().fact_requests)
-    return table
-
-
 def _marked(table: Table, refreshed_at: datetime) -> DataFrame:
     was_refreshed = f"refreshed_at = {literal(refreshed_at)}"
     return table.read().select(*REFRESHED_FACT_COLUMNS, *named(was_refreshed=was_refreshed))
@@ -182,8 +207,13 @@ def _build_then_refresh(
     inputs: Sequence[str],
     bring_up_to_date: Callable[[Table, Table], None],
 ) -> DataFrame:
-    mart = data.warehouse.gold(name)
-    for bronze in ("service_requests", "request_batch"):
-        data.store_silver(bronze, only=inputs)
-        bring_up_to_date(mart, data.warehouse.silver)
+    """Keep one mart current on its own, from a table of just the columns that it is made of."""
+    mart, source = data.warehouse.gold(name), data.warehouse.table(f"ledgers/{name}", by_month=True)
+    history = clean_requests(data.bronze(), data.rules)
+    batch = clean_requests(data.bronze("request_batch"), data.rules)
+    order = delivery_order(history)
+    source.replace(history.select("unique_key", *order, *inputs))
+    bring_up_to_date(mart, source)
+    upsert(source, batch.select("unique_key", *order, *inputs), "unique_key", order)
+    bring_up_to_date(mart, source)
     return mart.read().drop("refreshed_at")

@@ -6,7 +6,7 @@ across months from the mart's own rows. What to do follows from the stored versi
 refresh that was stopped, skipped or repeated comes out the same.
 """
 
-from collections.abc import Callable, Set
+from collections.abc import Callable, Sequence, Set
 from datetime import datetime
 from typing import Any
 
@@ -122,6 +122,35 @@ def refresh_mart(
     mart.replace(rows, basis=basis, source_version=version, **notes)
 
 
+def refresh_counts(
+    counts: Table,
+    source: Table,
+    keys: Sequence[str],
+    with_keys: Step = _unchanged,
+    *,
+    definition: str = "",
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Keep the number of ``requests`` per month and ``keys`` current, and return those counts.
+
+    Tables that sum over all time read them instead of the history. ``with_keys`` adds the keys that
+    the source lacks; the options are those of ``refresh_mart``.
+    """
+
+    def counted(requests: DataFrame) -> DataFrame:
+        return with_keys(requests).groupBy(*MONTH, *keys).agg(*named(requests="count(*)"))
+
+    version, known = source.manifest().version, counts.manifest().notes
+    basis = {"source": source.path, "definition": definition}
+    if full_refresh or known.get("basis") != basis:
+        counts.replace(counted(source.read(version)), basis=basis, source_version=version)
+    elif months := source.changed_partitions(known["source_version"], version):
+        stale = in_partitions(MONTH, months)
+        rows = counted(source.read(version).where(stale)).union(counts.read().where(f"NOT {stale}"))
+        counts.replace(rows, basis=basis, source_version=version)
+    return counts.read()
+
+
 def _with_refresh_times(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Match rows to stored ones by key: only those that are new or differ get a new time."""
     figures = f"struct({', '.join(rows.columns)})"

@@ -1,2 +1,2 @@
--- uses: deliveries_with_batch as deliveries, gold_full_build
-SELECT * FROM gold_full_build
+-- uses: deliveries_with_batch as deliveries, gold_summary
+SELECT * FROM gold_summary

@@ -112,3 +112,15 @@ class DerivedGold:
 type Gold = StoredGold | DerivedGold
 
 GOLD_TABLES = StoredGold._fields
+SILVER_VIEW = "silver_requests"
+
+
+def expose_in_sql(warehouse: Warehouse) -> None:
+    """Let ``spark.sql`` read Silver as ``silver_requests`` and each Gold table by its name.
+
+    The names follow every write through this warehouse object. Call this again to see what another
+    process has written meanwhile.
+    """
+    warehouse.silver.expose(SILVER_VIEW)
+    for name in GOLD_TABLES:
+        warehouse.gold(name).expose(name)

@@ -1,7 +1,9 @@
-"""Named queries that carry ``api_pages`` through all layers of a scratch warehouse."""
+"""Named queries that run whole jobs over all layers of a scratch warehouse."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,24 @@ from pyspark.sql import functions as F
 from civiclake.dataset import AS_OF, Dataset
 from civiclake.functions.sql import literal, named
 from civiclake.gold.star import StoredGold
-from civiclake.plans.runs import run_daily, run_full_refresh
+from civiclake.plans.runs import Run, run_daily, run_full_refresh, run_gated_rebuild
+from civiclake.quality.checks import Check, Result
+from civiclake.quality.suite_files import read_suites, write_suites
+from civiclake.quality.suites import LAYER_SUITES, Suites
 from civiclake.session import small_frame
+from civiclake.storage.table import Table
+from civiclake.storage.warehouse import Warehouse
 
 STAGE_SCHEMA = "run_no int, stage string, status string, row_count bigint, failed_checks int"
+RUN_SCHEMA = (
+    "run_no int, status string, bronze_rows bigint, silver_rows bigint, fact_rows bigint,"
+    " closed_requests bigint, open_requests bigint, late_closures bigint, model_test_errors int,"
+    " time_format_passed boolean"
+)
+GATE_SCHEMA = (
+    "suite_set string, layer string, rule_kind string, column_name string,"
+    " evaluated bigint, failed bigint, status string"
+)
 
 
 def daily_gated_run(
@@ -24,7 +40,7 @@ def daily_gated_run(
     rows = [
         (run_no, *stage)
         for run_no, pulled in enumerate([is_early, f"NOT {is_early}"], start=1)
-        for stage in run_daily(data.warehouse, pages.where(pulled), data.rules, AS_OF)
+        for stage in run_daily(data.warehouse, pages.where(pulled), data.rules, AS_OF).stages
     ]
     return small_frame(spark, rows, STAGE_SCHEMA)
 
@@ -33,8 +49,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table after a full refresh, and the failed checks of each layer."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse
-    verdicts = run_full_refresh(warehouse, data.table("api_pages"), data.rules, AS_OF)
-    failures = {verdict.table_name: len(verdict.failures) for verdict in verdicts.values()}
+    run = run_full_refresh(warehouse, data.table("api_pages"), data.rules, AS_OF)
+    failures = {verdict.table_name: len(verdict.failures) for verdict in run.layers.values()}
     tables = {"bronze": warehouse.bronze.read(), "silver": warehouse.silver.read()}
     sizes = [
         table.select(
@@ -47,3 +63,93 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in (tables | StoredGold.read(warehouse)._asdict()).items()
     ]
     return reduce(DataFrame.union, sizes)
+
+
+def daily_late_changes_run(
+    spark: SparkSession,
+    data_dir: str,
+    later_runs_from: tuple[datetime, ...] = (datetime(2025, 12, 25), datetime(2025, 12, 29)),
+) -> DataFrame:
+    """What each of several daily runs leaves behind when ``change_pages`` are loaded as well."""
+    data = Dataset(spark, data_dir)
+    warehouse, rows = data.warehouse, []
+    for run_no, (start, end) in enumerate(pairwise([None, *later_runs_from, None]), start=1):
+        bounds = {">=": start, "<": end}.items()
+        pulled = " AND ".join(f"fetched_at {sign} {literal(time)}" for sign, time in bounds if time)
+        pages, changes = (data.table(name).where(pulled) for name in ("api_pages", "change_pages"))
+        before = warehouse.gold("fact_requests").manifest().version
+        run = run_daily(warehouse, pages, data.rules, AS_OF, change_pages=changes)
+        rows.append((run_no, _status(run), *_sizes(warehouse, before), *_side_checks(run)))
+    return small_frame(spark, rows, RUN_SCHEMA)
+
+
+def editable_gates_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check of a gated build, under the default suites and under a more lenient copy."""
+    rows = []
+    for suite_set, wanted in {"default": LAYER_SUITES, "edited": _lenient_suites()}.items():
+        data = Dataset(spark, data_dir)
+        data.adopt_bronze()
+        folder = f"{data.warehouse.root}/suites"
+        write_suites(spark, folder, wanted)
+        suites = read_suites(spark, folder)
+        run = run_gated_rebuild(data.warehouse, data.rules, AS_OF, suites)
+        for layer, checks in suites.items():
+            results = run.layers[layer].results if layer in run.layers else [None] * len(checks)
+            rows += [
+                (suite_set, layer, check.kind, check.column, *_outcome(result))
+                for check, result in zip(checks, results, strict=True)
+            ]
+    return small_frame(spark, rows, GATE_SCHEMA)
+
+
+def _status(run: Run) -> str:
+    return f"{run.failed_layer}_failed" if run.failed_layer else run.layers["gold"].status
+
+
+def _sizes(warehouse: Warehouse, fact_version: int) -> list[int]:
+    """Count the layers' rows, the closed and the open, and the closures since a fact version."""
+
+    def total(table: Table, weight: str = "1") -> int:
+        return table.read().selectExpr(f"sum({weight})").first()[0] or 0 if table.exists() else 0
+
+    fact, late_closures = warehouse.gold("fact_requests"), 0
+    if fact_version:
+        changes = fact.changes_since(fact_version)
+        closed = changes.added.where("NOT is_open_ticket")
+        were_open = changes.removed.where("is_open_ticket")
+        late_closures = closed.join(were_open, "unique_key", "left_semi").count()
+    return [
+        *map(total, (warehouse.bronze, warehouse.silver, fact)),
+        total(warehouse.gold("mart_response_time"), "total_closed_requests"),
+        total(warehouse.gold("mart_agency_performance"), "open_requests"),
+        late_closures,
+    ]
+
+
+def _side_checks(run: Run) -> tuple[int | None, bool]:
+    errors = sum(each.check.blocking for verdict in run.model_tests for each in verdict.failures)
+    times_passed = all(each.check.column != "created_date" for each in run.raw_times.failures)
+    return errors if run.model_tests else None, times_passed
+
+
+def _lenient_suites() -> Suites:
+    """Suites for a source that sends requests again, has a few long keys, and is still small."""
+    edits = {
+        ("bronze", "unique", "unique_key"): {"blocking": False},
+        ("bronze", "length", "unique_key"): {"mostly": 0.99},
+        ("silver", "in_set", "created_year"): {"values": range(2019, 2028)},
+    }
+    suites = {
+        layer: [replace(each, **edits.get((layer, each.kind, each.column), {})) for each in checks]
+        for layer, checks in LAYER_SUITES.items()
+    }
+    suites["silver"].append(Check("not_null", "due_date", mostly=0.9, blocking=False))
+    suites["gold"] = [check for check in suites["gold"] if check.kind != "row_count"]
+    return suites
+
+
+def _outcome(result: Result | None) -> tuple[int | None, int | None, str]:
+    if result is None:
+        return None, None, "blocked"
+    status = "passed" if result.passed else "failed" if result.check.blocking else "warned"
+    return result.evaluated, result.failed, status

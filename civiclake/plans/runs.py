@@ -1,19 +1,22 @@
-"""The daily run with its quality gates, and the full refresh.
+"""Whole runs over the layers: the gated daily run, the full refresh, and restating history.
 
 Every stage finds its own work from what is stored and publishes atomically, so a run that was
 stopped is simply started again.
 """
 
 import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from civiclake.bronze.load import load_pages
+from civiclake.bronze.load import CHANGED, load_pages, unloaded_pulls
 from civiclake.gold.build import build_gold
-from civiclake.quality.gates import Verdict, check_stored_layers, run_model_tests, stored_layer
-from civiclake.quality.suites import LAYER_SUITES, Suites
+from civiclake.gold.star import StoredGold
+from civiclake.quality import gates
+from civiclake.quality.suites import LATE_CHANGE_SUITES, LAYER_SUITES, Suites
 from civiclake.session import run_time
 from civiclake.silver import load
 from civiclake.sources.rules import Rules
@@ -21,9 +24,6 @@ from civiclake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# What a failed suite means for the run: only Gold has nothing left to protect.
-ON_FAILURE = {"bronze": "failed", "silver": "failed", "gold": "warned"}
-
 
 class Stage(NamedTuple):
     """How a stage ended: ok, warned, failed or blocked, with the size of its layer afterwards."""
@@ -34,6 +34,26 @@ class Stage(NamedTuple):
     failed_checks: int | None = None
 
 
+@dataclass
+class Run:
+    """The stages and verdicts of a run. Only the verdicts on the ``layers`` can block it."""
+
+    stages: list[Stage] = field(default_factory=list)
+    layers: dict[str, gates.Verdict] = field(default_factory=dict)
+    model_tests: list[gates.Verdict] = field(default_factory=list)
+    raw_times: gates.Verdict | None = None
+
+    @property
+    def verdicts(self) -> list[gates.Verdict]:
+        """Every verdict that the run has recorded."""
+        return list(filter(None, [self.raw_times, *self.layers.values(), *self.model_tests]))
+
+    @property
+    def failed_layer(self) -> str | None:
+        """The first layer that failed a blocking check, if any did."""
+        return next((name for name, verdict in self.layers.items() if not verdict.passed), None)
+
+
 def run_daily(
     warehouse: Warehouse,
     pages: DataFrame | None,
@@ -41,14 +61,26 @@ def run_daily(
     as_of: datetime,
     *,
     late_changes: bool = False,
-    suites: Suites = LAYER_SUITES,
-) -> list[Stage]:
+    change_pages: DataFrame | None = None,
+    suites: Suites | None = None,
+) -> Run:
     """Load Bronze, Silver and Gold in turn; a layer that fails its checks blocks the later ones.
 
-    Silver takes the requests beyond its high-water mark, or with ``late_changes`` every new load.
-    Without ``pages``, the run loads what the warehouse has pulled from the API.
+    By default Bronze takes records from its cursor on, and Silver those beyond its high-water mark.
+    With ``late_changes`` both take everything new, however old the request, and repeated keys in
+    Bronze only warn; ``change_pages``, the source's answers on what has changed, imply that.
+    Without ``pages``, the run loads what the warehouse has pulled from the API. The form of the raw
+    times and the model tests are recorded too, but block nothing.
     """
     bronze, silver = warehouse.bronze, warehouse.silver
+    late_changes = late_changes or change_pages is not None
+    pulls = [unloaded_pulls(warehouse).added if pages is None else pages, change_pages]
+    raw_times = gates.check_raw_times(warehouse, [each for each in pulls if each is not None])
+
+    def load_bronze() -> None:
+        load_pages(warehouse, pages, use_cursor=not late_changes)
+        if change_pages is not None:
+            load_pages(warehouse, change_pages, origin=CHANGED, use_cursor=False)
 
     def load_silver() -> None:
         if late_changes:
@@ -56,20 +88,19 @@ def run_daily(
         else:
             load.load_new_requests(silver, bronze.read(), rules)
 
-    steps = {
-        "bronze": lambda: load_pages(warehouse, pages),
-        "silver": load_silver,
-        "gold": lambda: build_gold(warehouse, rules, as_of),
-    }
-    stages: list[Stage] = []
-    for layer, step in steps.items():
-        if any(stage.status == "failed" for stage in stages):
-            stages += [Stage(layer, "blocked"), Stage(f"{layer}_check", "blocked")]
-        else:
-            step()
-            stages += _checked(warehouse, layer, suites)
-    log.info("Daily run ended: %s", stages)
-    return stages
+    suites = suites or (LATE_CHANGE_SUITES if late_changes else LAYER_SUITES)
+    loads = {"bronze": load_bronze, "silver": load_silver}
+    run = _run_gated(warehouse, rules, as_of, suites, loads)
+    run.raw_times = raw_times
+    return run
+
+
+def run_gated_rebuild(
+    warehouse: Warehouse, rules: Rules, as_of: datetime, suites: Suites = LAYER_SUITES
+) -> Run:
+    """Check the stored Bronze, then rebuild Silver and Gold from it with the same gates."""
+    steps = {"bronze": lambda: None, "silver": lambda: _replace_silver(warehouse, rules)}
+    return _run_gated(warehouse, rules, as_of, suites, steps)
 
 
 def run_full_refresh(
@@ -78,23 +109,49 @@ def run_full_refresh(
     rules: Rules,
     as_of: datetime,
     suites: Suites = LAYER_SUITES,
-) -> dict[str, Verdict]:
-    """Replace all three layers whatever they held, and only then check each of them."""
-    bronze = warehouse.bronze
+) -> Run:
+    """Replace all three layers whatever they held, and only then test and check them."""
     load_pages(warehouse, pages, full_refresh=True)
-    rows = load.silver_rows(bronze.read(), rules, run_time())
-    warehouse.silver.replace(rows, bronze_version=bronze.manifest().version)
+    _replace_silver(warehouse, rules)
     build_gold(warehouse, rules, as_of, full_refresh=True)
-    run_model_tests(warehouse, rules, as_of)
-    return check_stored_layers(warehouse, suites)
-
-
-def _checked(warehouse: Warehouse, layer: str, suites: Suites) -> list[Stage]:
-    rows = stored_layer(warehouse, layer)
-    row_count = 0 if rows is None else rows.count()
-    verdict = check_stored_layers(warehouse, {layer: suites[layer]})[layer]
-    status = "ok" if verdict.passed else ON_FAILURE[layer]
-    return [
-        Stage(layer, "ok", row_count),
-        Stage(f"{layer}_check", status, row_count, len(verdict.failures)),
-    ]
+    model_tests = gates.run_model_tests(warehouse, rules, as_of)
+    return Run(layers=gates.check_stored_layers(warehouse, suites), model_tests=model_tests)
+
+
+def run_restatement(warehouse: Warehouse, rules: Rules, as_of: datetime) -> StoredGold:
+    """Make Silver and Gold what a full build under edited ``rules`` would give."""
+    load.restate(warehouse.silver, warehouse.bronze.read(), rules)
+    return build_gold(warehouse, rules, as_of)
+
+
+def _replace_silver(warehouse: Warehouse, rules: Rules) -> None:
+    version = warehouse.bronze.manifest().version
+    rows = load.silver_rows(warehouse.bronze.read(version), rules, run_time())
+    warehouse.silver.replace(rows, bronze_version=version)
+
+
+def _run_gated(
+    warehouse: Warehouse,
+    rules: Rules,
+    as_of: datetime,
+    suites: Suites,
+    loads: Mapping[str, Callable[[], object]],
+) -> Run:
+    run = Run()
+    for layer, step in {**loads, "gold": lambda: build_gold(warehouse, rules, as_of)}.items():
+        if run.failed_layer:
+            run.stages += [Stage(layer, "blocked"), Stage(f"{layer}_check", "blocked")]
+            continue
+        step()
+        rows = gates.stored_layer(warehouse, layer)
+        row_count = 0 if rows is None else rows.count()
+        run.layers |= gates.check_stored_layers(warehouse, {layer: suites[layer]})
+        verdict = run.layers[layer]
+        run.stages += [
+            Stage(layer, "ok", row_count),
+            Stage(f"{layer}_check", verdict.status, row_count, len(verdict.failures)),
+        ]
+    if "gold" in run.layers:
+        run.model_tests = gates.run_model_tests(warehouse, rules, as_of)
+    log.info("Run ended: %s", run.stages)
+    return run

@@ -1,18 +1,21 @@
 """Running suites, recording their results and turning them into verdicts that can stop a run."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.gold.star import StoredGold
+from civiclake.quality.audits import STRICT_TIME_PERCENT, time_formats
 from civiclake.quality.checks import Check, Result, evaluate
 from civiclake.quality.consistency import DIMENSIONS, orphan_keys
 from civiclake.quality.suites import GUARANTEES, LAYER_SUITES, Suites, model_tests
+from civiclake.schemas import TIME_FIELDS
 from civiclake.session import run_time, run_together, small_frame
+from civiclake.sources.landed import page_records
 from civiclake.sources.rules import Rules
 from civiclake.storage.warehouse import Warehouse
 
@@ -45,6 +48,11 @@ class Verdict:
         """Whether nothing worse than a warning came up."""
         return not any(result.check.blocking for result in self.failures)
 
+    @property
+    def status(self) -> str:
+        """``ok`` if every check passed, ``warned`` if only warnings did not, else ``failed``."""
+        return "failed" if not self.passed else "warned" if self.failures else "ok"
+
 
 def stored_layer(warehouse: Warehouse, layer: str) -> DataFrame | None:
     """Read the table that a layer's suite checks, if it has been written."""
@@ -52,21 +60,17 @@ def stored_layer(warehouse: Warehouse, layer: str) -> DataFrame | None:
     return table.read() if table.exists() else None
 
 
-def check_layers(
-    warehouse: Warehouse,
-    layers: Mapping[str, DataFrame | None],
-    suites: Suites = LAYER_SUITES,
-    *,
-    fail_fast: bool = False,
+def check_stored_layers(
+    warehouse: Warehouse, suites: Suites = LAYER_SUITES, *, fail_fast: bool = False
 ) -> dict[str, Verdict]:
-    """Check the rows of each layer against its suite and record the results in the warehouse.
+    """Check the stored table of each layer in ``suites``, and record the results.
 
     A layer without a table fails all its checks. With ``fail_fast``, layers are checked in order
     and those after the first failure are left out; otherwise they are checked side by side.
     """
     jobs = [
-        partial(_run_suite, layer, LAYER_TABLES[layer], rows, suites[layer])
-        for layer, rows in layers.items()
+        partial(_run_suite, layer, LAYER_TABLES[layer], stored_layer(warehouse, layer), checks)
+        for layer, checks in suites.items()
     ]
     if fail_fast:
         verdicts = []
@@ -80,14 +84,6 @@ def check_layers(
     return {verdict.suite: verdict for verdict in verdicts}
 
 
-def check_stored_layers(
-    warehouse: Warehouse, suites: Suites = LAYER_SUITES, *, fail_fast: bool = False
-) -> dict[str, Verdict]:
-    """Run ``check_layers`` on the warehouse's own table of each layer in ``suites``."""
-    stored = {layer: stored_layer(warehouse, layer) for layer in suites}
-    return check_layers(warehouse, stored, suites, fail_fast=fail_fast)
-
-
 def run_model_tests(warehouse: Warehouse, rules: Rules, as_of: datetime) -> list[Verdict]:
     """Test the keys, values and ranges of Silver and the Gold tables, and record the results."""
     tests = model_tests(rules.category_rules.results(), as_of)
@@ -96,6 +92,22 @@ def run_model_tests(warehouse: Warehouse, rules: Rules, as_of: datetime) -> list
     return verdicts
 
 
+def check_raw_times(warehouse: Warehouse, pulls: Iterable[DataFrame]) -> Verdict:
+    """Check that the times in landed pages have the agreed form, and record that as warnings."""
+    records = reduce(DataFrame.union, [page_records(pages, TIME_FIELDS) for pages in pulls])
+    results = [
+        Result(
+            Check("time_format", row.field_name, mostly=STRICT_TIME_PERCENT / 100, blocking=False),
+            evaluated=row.evaluated,
+            failed=row.evaluated - row.strict_values,
+        )
+        for row in time_formats(records).collect()
+    ]
+    verdict = Verdict("raw_times", "pages", results)
+    _record(warehouse, [verdict])
+    return verdict
+
+
 def check_guarantees(warehouse: Warehouse) -> list[Verdict]:
     """Check that no closure precedes its creation, no mart is empty and no fact key is orphaned."""
     verdicts = _run_on_build(warehouse, "guarantees", GUARANTEES)

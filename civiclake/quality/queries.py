@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.dataset import AS_OF, Dataset
 from civiclake.functions.sql import named
 from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS
-from civiclake.gold.fact import dimension_keys, fact_rows
+from civiclake.gold.fact import dimension_keys
 from civiclake.quality import audits, consistency, gates
+from civiclake.quality.profile import profile_columns
 from civiclake.quality.rule_table import run_rule_table
-from civiclake.schemas import TIME_FIELDS
-from civiclake.session import run_time, small_frame
+from civiclake.quality.suites import LAYER_SUITES
+from civiclake.schemas import SOURCE_FIELDS, TIME_FIELDS
+from civiclake.session import small_frame
+from civiclake.silver.clean import clean_requests
 from civiclake.sources.landed import page_records
-from civiclake.sources.tables import table_path
 
 CHECK_COLUMNS = ("rule_kind", "column_name", "evaluated", "failed", "passed")
 
@@ -29,34 +31,33 @@ LAYER_SUMMARY_SCHEMA = (
 def quality_bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that raw Bronze must pass before Silver is built from it."""
     data = Dataset(spark, data_dir)
-    return _suite(data, "bronze", _bronze_as_stored(data))
+    data.adopt_bronze()
+    return _suite(data, "bronze")
 
 
 def quality_silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that Silver must pass before Gold is built from it."""
     data = Dataset(spark, data_dir)
-    return _suite(data, "silver", data.silver())
+    data.store_silver()
+    return _suite(data, "silver")
 
 
 def quality_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on the fact table, whose failure warns but blocks nothing."""
     data = Dataset(spark, data_dir)
-    return _suite(data, "gold", data.gold().fact_requests)
+    data.store_fact()
+    return _suite(data, "gold")
 
 
 def quality_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each layer, when all are checked and when the first failure ends the run."""
     data = Dataset(spark, data_dir)
-    silver = data.silver()
-    layers = {
-        "bronze": _bronze_as_stored(data),
-        "silver": silver,
-        "gold": fact_rows(silver, run_time()),
-    }
+    data.adopt_bronze()
+    data.store_fact()
     rows = []
     for mode in ("collect_all", "fail_fast"):
-        verdicts = gates.check_layers(data.warehouse, layers, fail_fast=mode == "fail_fast")
-        rows += [(mode, layer, *_summary(verdicts.get(layer))) for layer in layers]
+        verdicts = gates.check_stored_layers(data.warehouse, fail_fast=mode == "fail_fast")
+        rows += [(mode, layer, *_summary(verdicts.get(layer))) for layer in LAYER_SUITES]
     return small_frame(spark, rows, LAYER_SUMMARY_SCHEMA)
 
 
@@ -122,15 +123,17 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reconcile(data.table("service_requests"), data.warehouse.silver.read(), gold)
 
 
-def _bronze_as_stored(data: Dataset) -> DataFrame | None:
-    """Read Bronze with the schema of its files; a declared one would hide a missing column."""
-    if not data.has("service_requests"):
-        return None
-    return data.spark.read.parquet(table_path(data.data_dir, "service_requests"))
+def layer_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and extremes of each source field, raw and cleaned."""
+    data = Dataset(spark, data_dir)
+    bronze = data.table("service_requests")
+    raw = profile_columns(bronze, SOURCE_FIELDS)
+    cleaned = profile_columns(clean_requests(bronze, data.rules), SOURCE_FIELDS)
+    return raw.selectExpr("'bronze' AS layer", "*").union(cleaned.selectExpr("'silver'", "*"))
 
 
-def _suite(data: Dataset, layer: str, rows: DataFrame | None) -> DataFrame:
-    verdict = gates.check_layers(data.warehouse, {layer: rows})[layer]
+def _suite(data: Dataset, layer: str) -> DataFrame:
+    verdict = gates.check_stored_layers(data.warehouse, {layer: LAYER_SUITES[layer]})[layer]
     results = gates.results_frame(data.spark, [verdict])
     return results.select(*CHECK_COLUMNS)
 
@@ -139,4 +142,4 @@ def _summary(verdict: gates.Verdict | None) -> tuple[int | None, int | None, int
     if verdict is None:
         return None, None, None, "skipped"
     checks, failures = len(verdict.results), len(verdict.failures)
-    return checks, checks - failures, failures, "passed" if verdict.passed else "failed"
+    return checks, checks - failures, failures, "failed" if failures else "passed"

@@ -1,6 +1,7 @@
 """What each layer promises to the next, stated as checks."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from civiclake.gold.star import GOLD_TABLES
@@ -65,7 +66,7 @@ SILVER_SUITE = (
     Check("in_set", "created_year", values=EXPECTED_YEARS),
 )
 
-GOLD_SUITE = (
+_GOLD_CHECKS = (
     Check("row_count", low=MIN_FACT_ROWS),
     *(Check("not_null", column) for column in ("fact_key", "unique_key", "refreshed_at")),
     Check("not_null", "complaint_type_key", mostly=MOSTLY_FILLED),
@@ -76,11 +77,20 @@ GOLD_SUITE = (
     Check("in_set", "response_time_bucket", values=tuple(DURATION_BUCKETS)),
 )
 
+# After Gold there is nothing left to protect, so its checks only warn.
+GOLD_SUITE = tuple(replace(check, blocking=False) for check in _GOLD_CHECKS)
+
 # The checks of each layer. Runs accept other suites, for a source that needs other thresholds.
 type Suites = Mapping[str, Sequence[Check]]
 
 LAYER_SUITES: Suites = {"bronze": BRONZE_SUITE, "silver": SILVER_SUITE, "gold": GOLD_SUITE}
 
+# Where changed requests are delivered again, repeated keys in Bronze are no fault.
+LATE_CHANGE_SUITES: Suites = {
+    **LAYER_SUITES,
+    "bronze": [replace(check, blocking=check.kind != "unique") for check in BRONZE_SUITE],
+}
+
 # What consumers of a finished build rely on, besides every fact key being in its dimension.
 GUARANTEES = {
     "silver": [Check("not_before", "closed_date", other="created_date")],

@@ -16,11 +16,19 @@ from civiclake.gold.star import Gold
 from civiclake.reports.shapes import by_month, means_by, open_rate, requests_by
 
 TOP_BOARDS = 20
+SCORED_COLUMNS = (
+    "borough", "complaint_type_key", "has_null_complaint_type", "status", "response_hours"
+)
 
 
 def borough_scorecard(gold: Gold) -> DataFrame:
     """Each borough's volume, response time, open and closure rates and variety of complaints."""
-    requests = gold.fact_requests.where("borough IS NOT NULL")
+    return score_boroughs(gold.fact_requests)
+
+
+def score_boroughs(fact: DataFrame) -> DataFrame:
+    """Compute the scorecard from fact rows, of which it reads ``SCORED_COLUMNS`` twice."""
+    requests = fact.where("borough IS NOT NULL")
     keys = ["borough", "complaint_type_key", "has_null_complaint_type"]
     by_type = response_profile(requests, keys, marked_closed="status = 'CLOSED'")
     sums = ("total_requests", "closed_requests", "total_seconds", "marked_closed")

@@ -7,6 +7,7 @@ from civiclake.gold.dimensions import AGENCY_INPUTS, LOCATION_INPUTS
 from civiclake.reports import agencies, boroughs, overview, response_times, trends
 from civiclake.reports.dashboard import refresh_dashboard
 from civiclake.session import small_frame
+from civiclake.storage.scratch import materialize
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def report_agency_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_borough_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's volume, response time, open and closure rates and variety of complaints."""
-    return boroughs.borough_scorecard(Dataset(spark, data_dir).gold())
+    fact = Dataset(spark, data_dir).gold().fact_requests.select(*boroughs.SCORED_COLUMNS)
+    return boroughs.score_boroughs(materialize(fact).rows)
 
 
 def report_borough_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The successive versions of each request, which Silver's latest-wins rule hides."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from civiclake.functions.sql import named
@@ -15,14 +17,19 @@ def version_history(bronze: DataFrame, rules: Rules) -> DataFrame:
 
     Text is standardized first, so a mere change of spelling starts no version.
     """
-    deliveries = standardize_codes(bronze, rules).select(
+    return versions(standardize_codes(bronze, rules), TRACKED)
+
+
+def versions(deliveries: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """Number the stretches of a request's deliveries in which ``tracked`` stayed the same."""
+    events = deliveries.select(
         "unique_key",
         *named(
-            position=f"struct({', '.join(delivery_order(bronze))})",
-            state=f"struct({', '.join(TRACKED)})",
+            position=f"struct({', '.join(delivery_order(deliveries))})",
+            state=f"struct({', '.join(tracked)})",
         ),
     )
-    return collapse_runs(deliveries, "unique_key").select(
+    return collapse_runs(events, "unique_key").select(
         "unique_key",
         *named(version_no="int(run_no)"),
         "state.*",

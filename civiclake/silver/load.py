@@ -8,12 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.sql import literal
+from civiclake.functions.sql import literal, named
 from civiclake.operators.merge import in_partitions, upsert
 from civiclake.schemas import MONTH
 from civiclake.session import run_time
-from civiclake.silver.clean import clean_requests, delivery_order
+from civiclake.silver.clean import clean_requests, delivery_order, standardize_codes
 from civiclake.sources.rules import Rules
+from civiclake.storage.scratch import staged
 from civiclake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -72,11 +73,34 @@ def merge_changes(silver: Table, bronze: DataFrame, rules: Rules, **notes: Any)
 
 
 def catch_up(silver: Table, bronze: Table, rules: Rules) -> SilverRun:
-    """Merge the loads that have reached Bronze since the last rebuild or catch-up."""
-    changes = bronze.changes_since(silver.manifest().notes.get("bronze_version", 0))
+    """Merge the loads that have reached Bronze since the last rebuild or catch-up.
+
+    If Bronze was reloaded from scratch meanwhile, Silver is rebuilt, as it may have lost requests.
+    """
+    seen, current = silver.manifest().notes.get("bronze_version", 0), bronze.manifest()
+    if current.notes.get("reloaded_version", 0) > seen:
+        return rebuild(silver, bronze.read(current.version), rules, bronze_version=current.version)
+    changes = bronze.changes_since(seen)
     return merge_changes(silver, changes.added, rules, bronze_version=changes.version)
 
 
+def restate(silver: Table, bronze: DataFrame, rules: Rules) -> SilverRun:
+    """Clean those stored requests again to which ``rules`` give another type or status.
+
+    Silver has lost the raw values, so each request is compared with the delivery that it came from.
+    Only ids, type and status are read for that, and only the requests that differ are written.
+    """
+    stored = silver.read()
+    ids = [column for column in delivery_order(stored) if column in bronze.columns]
+    delivery, codes = F.struct("unique_key", *ids), F.struct("complaint_type", "status")
+    before = stored.select(*named(delivery=delivery, old=codes))
+    after = standardize_codes(bronze, rules).select(*named(delivery=delivery, new=codes))
+    with staged(before.join(after, "delivery").where("old != new").select("delivery")) as stale:
+        rows = bronze.select(*named(delivery=delivery, row=F.struct("*")))
+        again = rows.join(stale.rows, "delivery", "left_semi").select("row.*")
+        return _upsert(silver, again, rules, order=[])
+
+
 def high_water_mark(silver: Table) -> datetime | None:
     """Return the greatest stored creation time, reading only the newest month."""
     months = silver.partitions()

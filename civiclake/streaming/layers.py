@@ -1,15 +1,19 @@
-"""Streams that feed Bronze and Silver."""
+"""Streams that feed Bronze, Silver and Gold."""
+
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.bronze.load import load_lines
+from civiclake.gold.build import build_gold
 from civiclake.operators.grouping import latest_per_key
 from civiclake.operators.merge import unseen, upsert
 from civiclake.schemas import BRONZE, ddl
 from civiclake.session import run_time
 from civiclake.silver.clean import delivery_order
-from civiclake.silver.load import silver_rows
+from civiclake.silver.load import catch_up, silver_rows
 from civiclake.sources.feed_files import number_lines, stream_text
 from civiclake.sources.rules import Rules
 from civiclake.storage.table import Table
@@ -60,3 +64,26 @@ def upsert_silver(
         upsert(silver, silver_rows(batch, rules, run_time()), "unique_key", order)
 
     return start(bronze, warehouse.checkpoint("upsert_silver"), apply, every)
+
+
+def feed_to_gold(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    rules: Rules,
+    as_of: datetime | None = None,
+    every: str | None = None,
+    to_lines: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Carry each batch of feed lines through Bronze and Silver into all eight Gold tables.
+
+    Deadlines are held against ``as_of``, or else the time of the batch. ``to_lines`` turns a batch
+    of another shape into feed lines. Each layer works out what it lacks from the one before, so a
+    batch that is repeated after a stop at any point loses and doubles nothing.
+    """
+
+    def apply(batch: DataFrame) -> None:
+        load_lines(warehouse, to_lines(batch) if to_lines else batch)
+        catch_up(warehouse.silver, warehouse.bronze, rules)
+        build_gold(warehouse, rules, as_of or run_time())
+
+    return start(stream, warehouse.checkpoint("feed_to_gold"), apply, every)

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from civiclake.dataset import AS_OF, Dataset
+from civiclake.gold.build import stage
 from civiclake.gold.marts import BUCKET_COLUMNS
 from civiclake.gold.star import GOLD_TABLES, StoredGold
 from civiclake.quality.gates import run_model_tests
@@ -32,6 +33,11 @@ def test_stored_table_matches_its_definition(built, name):
     assert_same_rows(dicts(stored), defined(built.data_dir, name))
 
 
+def test_gold_is_built_from_the_whole_of_silver(built):
+    silver = built.warehouse.silver.read()
+    assert (len(silver.columns), len(stage(silver).columns)) == (55, 41)
+
+
 def test_parts_add_up_to_their_totals(built):
     gold = StoredGold.read(built.warehouse)
     buckets = " + ".join(BUCKET_COLUMNS)

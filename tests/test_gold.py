@@ -1,6 +1,7 @@
 """Building Gold and refreshing parts of it."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
@@ -8,10 +9,17 @@ from civiclake.dataset import AS_OF, Dataset
 from civiclake.gold import fact, refresh
 from civiclake.gold.build import STAGING_VIEW, build_gold
 from civiclake.gold.dimensions import agency_labels
-from civiclake.gold.star import GOLD_TABLES, DerivedGold, StoredGold, UnfinishedBuildError
-from civiclake.operators.lookup import SubstringRules
+from civiclake.gold.star import (
+    GOLD_TABLES,
+    DerivedGold,
+    StoredGold,
+    UnfinishedBuildError,
+    expose_in_sql,
+)
+from civiclake.operators.lookup import ExactRules, SubstringRules
+from civiclake.plans.runs import run_restatement
 from civiclake.session import run_time, run_together, small_frame
-from civiclake.silver.load import merge_changes, rebuild
+from civiclake.silver.load import merge_changes, rebuild, silver_rows
 from civiclake.sources.rules import Rules
 from tests import odd_rows
 from tests.support import (
@@ -30,6 +38,17 @@ def deliver(spark, warehouse, rules):
     return lambda *rows: merge_changes(warehouse.silver, frame(spark, rows), rules)
 
 
+def assert_equal_to_a_full_build(warehouse, silver, rules) -> None:
+    stored, derived = StoredGold.read(warehouse), DerivedGold(silver, rules, AS_OF)
+    pairs = [(getattr(stored, name), getattr(derived, name)) for name in GOLD_TABLES]
+
+    def compare(pair: tuple) -> None:
+        assert_same_rows(*(dicts(rows.drop("cleaned_at", "refreshed_at")) for rows in pair))
+
+    pairs.append((warehouse.silver.read(), silver))
+    run_together(warehouse.spark, [lambda pair=pair: compare(pair) for pair in pairs])
+
+
 def test_first_matching_category_wins_even_inside_a_word(spark, rules):
     expected = {
         "ILLEGAL PARKING": "Traffic & Parking",
@@ -67,17 +86,56 @@ def test_interrupted_incremental_build_ends_equal_to_a_full_one(spark, warehouse
         build_gold(warehouse, rules, AS_OF)
     with pytest.raises(UnfinishedBuildError):
         StoredGold.read(warehouse)
-    stored = build_gold(warehouse, rules, AS_OF)
-
-    derived = DerivedGold(warehouse.silver.read(), rules, AS_OF)
+    build_gold(warehouse, rules, AS_OF)
+    assert_equal_to_a_full_build(warehouse, warehouse.silver.read(), rules)
+    assert (2021, 1) not in warehouse.gold("fact_requests").changed_partitions(1, 3)
 
-    def compare(name: str) -> None:
-        assert_same_rows(
-            *(dicts(getattr(gold, name).drop("refreshed_at")) for gold in (stored, derived))
-        )
 
-    run_together(spark, [lambda name=name: compare(name) for name in GOLD_TABLES])
-    assert (2021, 1) not in warehouse.gold("fact_requests").changed_partitions(1, 3)
+def test_unchanged_silver_is_not_read_again_and_sql_names_follow_changes(
+    spark, warehouse, rules, deliver
+):
+    deliver(delivery("a"))
+    expose_in_sql(warehouse)
+    build_gold(warehouse, rules, AS_OF)
+    tables = [*map(warehouse.gold, GOLD_TABLES[:4]), warehouse.monthly_counts("times_of_week")]
+    before = [table.manifest().folders for table in tables]
+    with patch("civiclake.gold.build.dimensions") as dimensions:
+        build_gold(warehouse, rules, AS_OF)
+    assert not dimensions.mock_calls
+    assert [table.manifest().folders for table in tables] == before
+
+    question = """SELECT agency, fact.status FROM fact_requests AS fact
+                  JOIN dim_agency USING (agency_key) JOIN silver_requests USING (agency)"""
+    assert spark.sql(question).collect() == [("DOT", "OPEN")]
+    deliver(delivery("a", agency="DEP", status="Closed"))
+    build_gold(warehouse, rules, AS_OF)
+    assert spark.sql(question).collect() == [("DEP", "CLOSED")]
+
+
+def test_restatement_equals_a_full_build_and_can_be_undone(spark, warehouse, rules):
+    def mapping(*pairs: tuple[str, str]) -> ExactRules:
+        return ExactRules(small_frame(spark, pairs, "value string, result string"))
+
+    rows = [
+        delivery("alias lost", complaint_type="Heating", loaded_at=None),
+        delivery("alias gained", complaint_type="Rats"),
+        delivery("superseded", complaint_type="Rats"),
+        delivery("superseded"),
+        delivery("quiet", created_date="2021-01-01"),
+    ]
+    bronze, silver = frame(spark, rows + rows[:2]), warehouse.silver
+    rebuild(silver, bronze, rules)
+    warehouse.bronze.replace(bronze.union(frame(spark, [delivery("not yet merged")])))
+    build_gold(warehouse, rules, AS_OF)
+    edited = replace(
+        rules, type_aliases=mapping(("RATS", "RODENT")), agency_groups=mapping(("DOT", "Roads"))
+    )
+    with stopped_before_publishing(warehouse.gold("dim_agency")):
+        run_restatement(warehouse, edited, AS_OF)
+    for wanted in (edited, rules):
+        run_restatement(warehouse, wanted, AS_OF)
+        assert_equal_to_a_full_build(warehouse, silver_rows(bronze, wanted, run_time()), wanted)
+    assert silver.changed_partitions(1, silver.manifest().version) == {(2024, 3)}
 
 
 def test_mart_refresh_replaces_adds_and_removes_only_what_changed(warehouse, rules, deliver):

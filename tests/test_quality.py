@@ -2,21 +2,26 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
+import pytest
 
 from civiclake.dataset import AS_OF
+from civiclake.gold.build import build_gold
 from civiclake.gold.star import GOLD_TABLES, DerivedGold
 from civiclake.quality import gates
 from civiclake.quality.checks import CHECKS_PER_SCAN, Check, Result, evaluate
 from civiclake.quality.consistency import reconcile
-from civiclake.quality.queries import quality_bronze_suite, quality_rule_table
-from civiclake.schemas import BRONZE
+from civiclake.quality.queries import layer_column_profile, quality_bronze_suite, quality_rule_table
+from civiclake.quality.suite_files import read_suites, write_suites
+from civiclake.quality.suites import LAYER_SUITES
+from civiclake.schemas import BRONZE, SOURCE_FIELDS
 from civiclake.session import run_time, small_frame
 from civiclake.silver.load import silver_rows
 from tests import odd_rows
-from tests.support import arrow_table, at, delivery, frame, tuples, write_inputs
+from tests.support import arrow_table, at, defined, delivery, frame, tuples, write_inputs
 
 
 def test_each_kind_counts_its_offenders(spark):
@@ -147,3 +152,66 @@ def test_reconciliation_exposes_a_lost_fact_row(spark, rules):
     assert tuples(reconcile(bronze, silver, gold), *columns) == [
         (3, 3, 2, 1, False), (4, 1, 1, 1, True)
     ]
+
+
+def test_faults_in_the_stored_tables_break_suites_and_guarantees(spark, warehouse, rules):
+    def broken(verdict: gates.Verdict) -> set[tuple[str, str]]:
+        return {(result.check.kind, result.check.column) for result in verdict.failures}
+
+    silver, fact = warehouse.silver, warehouse.gold("fact_requests")
+    silver.replace(silver_rows(frame(spark, [delivery("a")]), rules, run_time()))
+    build_gold(warehouse, rules, AS_OF)
+    faults = ("TIMESTAMP_NTZ '2020-01-01' AS closed_date", "CAST(NULL AS timestamp_ntz) cleaned_at")
+    silver.append(silver.read().drop("closed_date", "cleaned_at").selectExpr("*", *faults))
+    fact.append(fact.read().drop("agency_key").selectExpr("*", "'unknown' AS agency_key"))
+
+    layers = gates.check_stored_layers(warehouse)
+    assert broken(layers["silver"]) == {("unique", "unique_key"), ("not_null", "cleaned_at")}
+    assert broken(layers["gold"]) > {("unique", "unique_key"), ("unique", "fact_key")}
+    assert (layers["silver"].status, layers["gold"].status) == ("failed", "warned")
+    assert warehouse.check_results.read().where("suite = 'gold' AND blocking").isEmpty()
+    failed = [verdict for verdict in gates.check_guarantees(warehouse) if not verdict.passed]
+    assert {verdict.table_name: broken(verdict) for verdict in failed} == {
+        "silver": {("not_before", "closed_date")},
+        "mart_response_time": {("row_count", "*")},
+        "fact_requests": {("in_dimension", "agency_key")},
+    }
+
+
+def test_suites_read_back_from_their_files(spark, tmp_path):
+    def comparable(suites) -> list[Check]:
+        checks = [check for checks in suites.values() for check in checks]
+        return [replace(check, values=list(check.values)) for check in checks]
+
+    with pytest.raises(FileNotFoundError):
+        read_suites(spark, str(tmp_path))
+    write_suites(spark, str(tmp_path))
+    assert comparable(read_suites(spark, str(tmp_path))) == comparable(LAYER_SUITES)
+
+
+@pytest.mark.parametrize("rows", [odd_rows.tables()["service_requests"], []], ids=["odd", "none"])
+def test_column_profiles_equal_plain_counts(spark, data_root, tmp_path, rows):
+    def by_hand(values: list, kind: str) -> tuple:
+        present = [value for value in values if value is not None]
+        uses = Counter(value for value in present if value == value and str(value).strip())
+        texts, numbers, times = (
+            list(uses) if kind in kinds else []
+            for kinds in (["string"], ["bigint", "double"], ["timestamp_ntz"])
+        )
+        measured = (list(map(len, texts)), list(map(float, numbers)), times)
+        return (
+            *(len(values), len(values) - len(present), len(present) - uses.total(), len(uses)),
+            max(uses.values(), default=0),
+            min(texts, key=lambda text: (-uses[text], text), default=None),
+            *(extreme(each, default=None) for each in measured for extreme in (min, max)),
+        )
+
+    zeros = [delivery("zero", latitude=zero, city="\u2003\n") for zero in (0.0, -0.0) if rows]
+    data_dir = write_inputs(tmp_path, data_root / "sf0.001", False, service_requests=rows + zeros)
+    layers = {"bronze": "deliveries", "silver": "silver_full_refresh"}
+    assert {row[:2]: row[2:] for row in layer_column_profile(spark, data_dir).collect()} == {
+        (layer, name): by_hand([row[name] for row in stored], kind)
+        for layer, definition in layers.items()
+        for stored in [defined(data_dir, definition)]
+        for name, kind in SOURCE_FIELDS.items()
+    }

@@ -1,12 +1,14 @@
 """The properties of query plans on which running at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
 from civiclake.bronze.records import type_records
 from civiclake.catalog import named_queries
+from civiclake.gold.queries import fact_lookback_refresh
 from civiclake.operators.merge import in_partitions
 from civiclake.schemas import MONTH
 from civiclake.silver.load import rebuild
@@ -66,3 +68,17 @@ def test_month_filters_skip_the_files_of_other_months(spark, warehouse, rules):
     rebuild(warehouse.silver, frame(spark, rows), rules)
     chosen = warehouse.silver.read().where(in_partitions(MONTH, {(2024, 1), (2024, 3)}))
     assert re.search(r"DataFilters: \[\].*PartitionFilters: \[.*created_year", final_plan(chosen))
+
+
+def test_a_fact_refresh_reads_the_recent_months_of_silver_and_no_bronze(spark, data_root):
+    with patch("civiclake.gold.fact.upsert") as upsert:
+        fact_lookback_refresh(spark, str(data_root / "sf0.001"))
+    refreshed = upsert.call_args.args[1]
+    assert all("/silver/requests/" in file for file in refreshed.inputFiles())
+    plan = final_plan(refreshed)
+    assert re.search(r"PartitionFilters: \[.*created_year", plan) and "Exchange" not in plan
+
+
+def test_the_scorecard_reads_bronze_only_for_one_narrow_projection(spark, data_root):
+    scorecard = named_queries()["report_borough_scorecard"](spark, str(data_root / "sf0.001"))
+    assert not any("service_requests" in file for file in scorecard.inputFiles())

@@ -10,7 +10,7 @@ import pytest
 
 from civiclake.cli import main
 from civiclake.dataset import AS_OF
-from civiclake.plans.queries import daily_gated_run
+from civiclake.plans.queries import daily_gated_run, daily_late_changes_run, editable_gates_run
 from civiclake.plans.runs import Stage, run_daily, run_full_refresh
 from civiclake.quality.checks import Check
 from civiclake.storage.table import MissingTableError
@@ -79,7 +79,7 @@ def test_daily_runs_on_the_sample_match_a_walk_through(spark, data_root, tmp_pat
 
 
 def test_failed_bronze_check_blocks_the_rest(warehouse, rules, pull):
-    stages = run_daily(warehouse, pull(1, [record("twice")] * 2), rules, AS_OF)
+    stages = run_daily(warehouse, pull(1, [record("twice")] * 2), rules, AS_OF).stages
     assert stages == [
         Stage("bronze", "ok", 2),
         Stage("bronze_check", "failed", 2, 1),
@@ -92,36 +92,91 @@ def test_failed_bronze_check_blocks_the_rest(warehouse, rules, pull):
 
 def test_own_suites_decide_what_blocks(warehouse, rules, pull):
     suites = {"bronze": [], "silver": [Check("row_count", low=2)], "gold": []}
-    stages = run_daily(warehouse, pull(1, [record("twice")] * 2), rules, AS_OF, suites=suites)
+    pages = pull(1, [record("twice")] * 2)
+    stages = run_daily(warehouse, pages, rules, AS_OF, suites=suites).stages
     assert [stage.status for stage in stages] == ["ok", "ok", "ok", "failed", "blocked", "blocked"]
 
 
 def test_failed_silver_check_blocks_gold(warehouse, rules, pull):
-    stages = run_daily(warehouse, pull(1, [record("a", status="Lost")]), rules, AS_OF)
+    stages = run_daily(warehouse, pull(1, [record("a", status="Lost")]), rules, AS_OF).stages
     assert stages[2:] == [
         Stage("silver", "ok", 1), Stage("silver_check", "failed", 1, 1), *BLOCKED_GOLD
     ]
     assert not warehouse.gold("fact_requests").exists()
-    assert warehouse.check_results.read().count() == 14 + 19
+    assert warehouse.check_results.read().count() == 4 + 14 + 19
 
 
 def test_daily_runs_warn_restart_and_give_way_to_a_full_refresh(warehouse, rules, pull):
     first = run_daily(warehouse, pull(1, [record("a")]), rules, AS_OF)
-    assert [stage.status for stage in first] == ["ok"] * 5 + ["warned"]
+    assert [stage.status for stage in first.stages] == ["ok"] * 5 + ["warned"]
+    recorded = dict(warehouse.check_results.read().groupBy("suite").count().collect())
+    assert recorded == {"raw_times": 4, "bronze": 14, "silver": 19, "gold": 10, "models": 41}
 
     overlapping = record("in the overlap", "2024-03-04T09:30:00")
     second = pull(2, [overlapping, *(record(str(key), "2024-04-01") for key in range(999))])
     with stopped_before_publishing(warehouse.silver):
         run_daily(warehouse, second, rules, AS_OF)
-    stages = run_daily(warehouse, second, rules, AS_OF)
+    stages = run_daily(warehouse, second, rules, AS_OF).stages
     assert [stage[1:3] for stage in stages] == [("ok", 1001)] * 2 + [("ok", 1000)] * 4
 
-    verdicts = run_full_refresh(warehouse, pull(3, [record("z", "2021-01-01")] * 2), rules, AS_OF)
-    assert [verdict.passed for verdict in verdicts.values()] == [False, True, False]
+    last = run_full_refresh(warehouse, pull(3, [record("z", "2021-01-01")] * 2), rules, AS_OF)
+    assert [verdict.status for verdict in last.layers.values()] == ["failed", "ok", "warned"]
+    assert sum(len(verdict.results) for verdict in last.model_tests) == 41
     assert tuples(warehouse.gold("fact_requests").read(), "unique_key") == [("z",)]
     assert tuples(warehouse.gold("mart_complaint_trends").read(), "created_year") == [(2021,)]
 
 
+def test_late_changes_reach_the_marts_also_after_a_blocked_run(spark, data_root, tmp_path):
+    closed = {"closed_date": "2025-12-26T00:00:00", "status": "Closed"}
+    first, second, third = "2025-12-24 06:00", "2025-12-26 06:00", "2025-12-30 06:00"
+    data_dir = write_inputs(
+        tmp_path,
+        data_root / "sf0.001",
+        False,
+        api_pages=[
+            page(1, [record("a"), record("b"), record("new", "2025-12-01T00:00:00")], first),
+            page(9, [record("b")], third),
+        ],
+        change_pages=[
+            page(1, [record("a", **closed), record("old", "2021-01-01", status="Lost")], second),
+            page(2, [record("b", **closed), record("old", "2021-01-01T00:00:00")], third),
+        ],
+    )
+    assert daily_late_changes_run(spark, data_dir).collect() == [
+        (1, "warned", 3, 3, 3, 0, 3, 0, 0, True),
+        (2, "silver_failed", 5, 4, 3, 0, 3, 0, None, False),
+        (3, "warned", 8, 4, 4, 2, 2, 2, 0, True),
+    ]
+
+
+def test_lenient_suites_let_through_what_the_default_ones_block(spark, data_root, tmp_path):
+    rows = [delivery("a", created_date="2019-12-31"), delivery("a", created_date="2019-12-31")]
+    data_dir = write_inputs(tmp_path, data_root / "sf0.001", False, service_requests=rows)
+    found = editable_gates_run(spark, data_dir)
+    assert tuples(found.groupBy("suite_set", "layer", "status").count()) == [
+        ("default", "bronze", "failed", 1),
+        ("default", "bronze", "passed", 13),
+        ("default", "gold", "blocked", 10),
+        ("default", "silver", "blocked", 19),
+        ("edited", "bronze", "passed", 13),
+        ("edited", "bronze", "warned", 1),
+        ("edited", "gold", "passed", 9),
+        ("edited", "silver", "passed", 19),
+        ("edited", "silver", "warned", 1),
+    ]
+
+
+def test_editing_a_suite_file_admits_a_new_year(warehouse, run, tmp_path):
+    pages, suites = tmp_path / "pages.parquet", tmp_path / "suites"
+    pq.write_table(arrow_table("api_pages", [page(1, [record("a", "2027-01-01")])]), pages)
+    assert main(["export-suites", str(suites)]) == 0
+    assert run("daily", "--pages", pages, "--suites", suites) == 1
+    edited = (suites / "silver.json").read_text().replace("2026]", "2026, 2027]")
+    (suites / "silver.json").write_text(edited)
+    assert run("daily", "--pages", pages, "--suites", suites) == 0
+    assert tuples(warehouse.gold("fact_requests").read(), "created_year") == [(2027,)]
+
+
 def test_commands_carry_pages_to_gold_and_signal_failures(warehouse, run, tmp_path):
     pages = tmp_path / "pages.parquet"
     records = [record("a", "2021-01-01", closed_date="2021-01-02"), record("b", status="Lost")]
@@ -135,6 +190,9 @@ def test_commands_carry_pages_to_gold_and_signal_failures(warehouse, run, tmp_pa
     assert run("clean", "--full-refresh") == 0
     assert run("build", "--as-of", "2026-01-01") == 0
     assert run("check-build") == 0
+    assert run("validate", "gold") == 1
+    assert run("sql", "SELECT unique_key FROM fact_requests", "--output", tmp_path / "keys") == 0
+    assert pq.read_table(tmp_path / "keys").to_pylist() == [{"unique_key": "a"}]
 
     assert run("daily", "--pages", pages, "--late-changes") == 1
     assert run("refresh-fact", "--as-of", "2026-01-01") == 0

@@ -11,6 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from civiclake.dataset import AS_OF
+from civiclake.definitions import sql_definition
+from civiclake.gold.build import summarize
+from civiclake.gold.star import StoredGold
 from civiclake.schemas import INPUT_TABLES
 from civiclake.sources.tables import stream_files
 from civiclake.storage.table import Table
@@ -24,6 +27,7 @@ from tests.support import (
     delivery,
     dicts,
     record,
+    run_sql,
     stopped_before_publishing,
     tuples,
     write_inputs,
@@ -137,3 +141,14 @@ def test_monitor_counts_every_row_once(play, warehouse, data_dir):
     table = warehouse.live(monitor.LOAD_QUALITY)
     play(lambda bronze: monitor.monitor_quality(bronze, warehouse), table)
     assert_same_rows(dicts(table.read()), defined(data_dir, "stream_quality_monitor"))
+
+
+def test_the_feed_reaches_gold_despite_a_stop_between_layers(warehouse, rules, play, data_dir):
+    def start(lines):
+        return layers.feed_to_gold(lines, warehouse, rules, AS_OF)
+
+    play(start, warehouse.silver, "feed_lines")
+    expected = run_sql(data_dir, sql_definition("gold_summary", deliveries="deliveries_from_lines"))
+    assert_same_rows(dicts(summarize(StoredGold.read(warehouse))), expected)
+    lines = warehouse.bronze.read().count() + warehouse.quarantine.read().count()
+    assert lines == len({line["line_id"] for line in ROWS["feed_lines"]})
