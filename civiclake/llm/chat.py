@@ -7,7 +7,7 @@ a conflict, backslashes included, reach the model untouched.
 
 import hashlib
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -207,7 +207,7 @@ def _audit(template: ChatTemplate, rows: Iterable[dict]) -> Iterator[dict]:
 
 
 def _streamed(
-    convert: partial, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    convert: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pass a partition's rows through ``convert``, holding a few megabytes on either side."""
     rows, held = [], 0

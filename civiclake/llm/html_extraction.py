@@ -165,10 +165,10 @@ def _weighed_blocks(outline: Outline) -> Iterator[tuple[Block, Element, int]]:
     prose = [each for each in outline.blocks if not (each.element.furniture or each.only_links)]
     if _articles(outline):
         prose = [block for block in prose if block.element.article]
-    headed = {block.element.slot() for block in prose if block.element.tag == "h1"}
+    headed = {block.element.slot() for block in prose if _is_headline(block)}
     for block in prose:
         slot = block.element.slot()
-        below_headline = slot in headed and block.element.tag != "h1"
+        below_headline = slot in headed and not _is_headline(block)
         yield block, slot, len(block.text) * (HEADLINE_FACTOR if below_headline else 1)
 
 
@@ -242,19 +242,37 @@ def _article_text(outline: Outline, fixed: Collection[int], article_slots: Colle
     if not candidates:
         return ""
     slot = max(candidates, key=lambda each: (own[each], total[each]))
-    shown = [
+    inside = _shown_blocks(outline, *_extent(outline, slot))
+    has_headline = any(map(_is_headline, inside))
+    # An article that a host serves under many addresses looks like template, headline and all.
+    is_mirrored = not own[slot] and (has_headline or not deduced)
+    kept = inside if is_mirrored else list(filter(is_own, inside))
+    if kept and slot.parent and not has_headline:
+        above = _shown_blocks(outline, slot.parent.start, inside[0].position)
+        kept[:0] = [block for block in above if _is_headline(block) and is_own(block)][-1:]
+    return " ".join(block.text for block in kept)
+
+
+def _extent(outline: Outline, slot: Element) -> tuple[int, int]:
+    """Return where a slot starts and ends; a text may go on in siblings of the same role."""
+    if slot.tag == "article":
+        return slot.start, slot.end
+    parts = [e for e in outline.elements if e.role == slot.role and e.parent is slot.parent]
+    return parts[0].start, parts[-1].end
+
+
+def _shown_blocks(outline: Outline, start: int, end: int) -> list[Block]:
+    return [
         block
         for block in outline.blocks
-        if not (block.element.furniture or (block.only_links and block.element.tag in MENU_TAGS))
+        if start < block.position < end
+        and not block.element.furniture
+        and not (block.only_links and block.element.tag in MENU_TAGS)
     ]
-    inside = [block for block in shown if slot.start < block.position < slot.end]
-    if inside and slot.parent and all(block.element.tag != "h1" for block in inside):
-        above = [block for block in shown if slot.parent.start < block.position < slot.start]
-        inside[:0] = [block for block in above if block.element.tag == "h1" and is_own(block)][-1:]
-    # An article that a host serves under many addresses looks like template, headline and all.
-    if any(block.element.tag == "h1" for block in inside) and not any(map(is_own, inside)):
-        return " ".join(block.text for block in inside)
-    return " ".join(block.text for block in inside if is_own(block) or not (deduced or own[slot]))
+
+
+def _is_headline(block: Block) -> bool:
+    return block.element.tag == "h1"
 
 
 def _numbers(values: pa.ListScalar) -> list[int]:

@@ -7,7 +7,6 @@ even and texts are odd. Broken markup is repaired the way browsers do in the com
 
 import html
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 
 import xxhash
@@ -74,21 +73,25 @@ class Element:
     article: "Element | None" = None
     furniture: bool = False
     end: int = 0
-    children: Counter = field(default_factory=Counter)
+    children: dict[str, int] = field(default_factory=dict)
 
     def slot(self) -> "Element":
         """Return the article or container of which this element's text is a paragraph."""
+        if self.article:
+            return self.article
         element = self
         while element.parent and (element.tag not in CONTAINERS or element._is_paragraph()):
             element = element.parent
-        return self.article or element
+        return element
 
     def _is_paragraph(self) -> bool:
-        plain = self.tag == "section" or (self.tag == "div" and not self.children)
-        return plain and self.parent.children[self.name] > 1
+        is_leaf = self.tag == "div" and not self.children
+        wraps_one = self.name == "div" and self.children == {"p": 1}
+        is_repeated = self.parent.children[self.name] > 1
+        return is_repeated and (is_leaf or wraps_one or self.tag == "section")
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Block:
     """A run of text between block-level tags, and its place among the tokens."""
 
@@ -108,27 +111,28 @@ class Outline:
         self._in_link = self._linked = self._unlinked = False
         position = 0
         while mark := MARKUP.search(page, position):
-            self._text(page[position : mark.start()])
-            position, tag = mark.end(), (mark[2] or "").lower()
-            if mark[1]:
+            (start, end), (closes, name, spelled) = mark.span(), mark.groups("")
+            if start > position:
+                self._text(page[position:start])
+            position, tag = end, name.lower()
+            if closes:
                 self._end_tag(tag)
             elif tag in RAW_END:
                 position = RAW_END[tag].search(page, position).start()
             elif tag:
-                self._start_tag(tag, mark[3])
+                self._start_tag(tag, spelled)
         self._text(page[position:])
         self._close_from(0)
         for element in self.elements[1:]:
             element.furniture |= element.parent.furniture
 
     def _text(self, text: str) -> None:
-        if text:
-            text = html.unescape(text)
-            self._pending.append(text)
-            if self._in_link:
-                self._linked = True
-            elif not self._unlinked:
-                self._unlinked = any(map(str.isalnum, text))
+        text = html.unescape(text)
+        self._pending.append(text)
+        if self._in_link:
+            self._linked = True
+        elif not self._unlinked:
+            self._unlinked = any(map(str.isalnum, text))
 
     def _start_tag(self, tag: str, spelled: str) -> None:
         if tag == "a":
@@ -143,23 +147,27 @@ class Outline:
             while self._open[-1].tag in ended:
                 self._close_from(len(self._open) - 1)
             if len(self._open) < MAX_DEPTH:
-                found = ATTRIBUTE.findall(spelled)
+                found = ATTRIBUTE.findall(spelled) if spelled else ()
                 self._enter(tag, {name.lower(): "".join(value) for name, *value in found})
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         label = attributes.get("class") or attributes.get("id")
         name = f"{tag}.{SERIAL_NUMBER.sub('', MODIFIER.sub('', label)).strip()}" if label else tag
-        parent.children[name] += 1
+        place = parent.children[name] = parent.children.get(name, 0) + 1
         # Cells and bare divisions have only their place among their siblings to tell them apart.
-        step = f"{name} {parent.children[name]}" if name in ("td", "div") else name
-        element = Element(tag, name, _token(step, parent.role), len(self.tokens), parent)
-        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        element.article = parent.article or (element if is_article else None)
-        element.furniture = _is_furniture(tag, attributes, in_article=parent.article is not None)
+        step = f"{name} {place}" if name in ("td", "div") else name
+        role = _token(step, parent.role)
+        element = Element(tag, name, role, len(self.tokens), parent, parent.article)
+        if attributes or tag not in TEXT_TAGS:
+            element.furniture = _is_furniture(tag, attributes, parent.article is not None)
+            if tag == "article" or attributes.get("itemprop") == "articleBody":
+                element.article = parent.article or element
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar in it.
-        for outer in self._open if tag in ("main", "article", "h1") else ():
-            outer.furniture &= tag != "main" and outer.tag != "form"
+        if tag in ("main", "article", "h1"):
+            is_surely_content = tag == "main" or (tag == "h1" and parent.article is not None)
+            for outer in self._open:
+                outer.furniture &= not (is_surely_content or outer.tag == "form")
         self._open.append(element)
         self.elements.append(element)
         self.tokens.append(element.role)

@@ -116,6 +116,9 @@ def test_odd_pages_each_give_a_row(spark):
         ((None, "no address", "<nav>menu</nav><article></article><div>other</div>"), ""),
         ((4, "", "<div>one</div><div hidden>longer</div>"), "one"),
         ((5, "", "<table><td>tie</td><td>two</td></table>"), "tie"),
+        ((7, "", "<div class=a><p>in</div><h2>2</h2><div class=a><p>parts</div>"), "in 2 parts"),
+        ((8, "", "<div><p>wrapped</p></div><div><p>singly</p></div>"), "wrapped singly"),
+        ((9, "", "<div class=sidebar-left><article><h1>inside</h1></article></div>"), "inside"),
         ((6, "https://a.invalid/", "<p>" + long.replace(" ba", "<p>ba")), long),
     ]
     found = extract_articles(frame(spark, [row for row, _ in cases]))
