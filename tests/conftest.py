@@ -17,6 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any accidental conversion of wall-clock times.
             "spark.sql.session.timeZone": "America/New_York",
