@@ -16,6 +16,9 @@ class Folder:
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._system.makeQualified(root)
         self.path: str = self._root.toString()
+        # Hadoop keeps a checksum beside each local file, which editing a text by hand would break.
+        is_local = self.path.startswith("file:")
+        self._texts = self._system.getRawFileSystem() if is_local else self._system
 
     def glob(self, pattern: str) -> list[str]:
         """List the names that match a pattern, in order."""
@@ -27,7 +30,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Return the contents of a file."""
-        stream = self._system.open(self._child(name))
+        stream = self._texts.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,7 +39,7 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         pending = f"{name}.{uuid4().hex}.pending"
-        stream = self._system.create(self._child(pending), False)
+        stream = self._texts.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:

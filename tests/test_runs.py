@@ -150,7 +150,7 @@ def test_late_changes_reach_the_marts_also_after_a_blocked_run(spark, data_root,
 
 
 def test_lenient_suites_let_through_what_the_default_ones_block(spark, data_root, tmp_path):
-    rows = [delivery("a", created_date="2019-12-31"), delivery("a", created_date="2019-12-31")]
+    rows = [delivery("a", created_date="2027-01-01"), delivery("a", created_date="2027-01-01")]
     data_dir = write_inputs(tmp_path, data_root / "sf0.001", False, service_requests=rows)
     found = editable_gates_run(spark, data_dir)
     assert tuples(found.groupBy("suite_set", "layer", "status").count()) == [
