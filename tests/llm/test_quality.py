@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter
-from fractions import Fraction
 from math import comb
 
 import pytest
@@ -48,17 +47,17 @@ def test_signals_equal_plain_counts(spark):
 
 
 def test_tolerated_errors_follow_the_exact_binomial_tail(spark):
-    def by_fractions(trials: int) -> int:
-        tail, errors = 0, -1
-        while tail <= Fraction(1, 1000):
+    def by_counting(trials: int) -> int:
+        outcomes, tail, errors = 20**trials, 0, -1
+        while 1000 * tail <= outcomes:
             errors += 1
-            tail += Fraction(comb(trials, errors) * 19 ** (trials - errors), 20**trials)
+            tail += comb(trials, errors) * 19 ** (trials - errors)
         return errors - 1
 
     sizes = [0, 1, 134, 135, 500, 20_000]
     trials = small_frame(spark, zip(sizes), "n long")
     found = trials.select("n", quality.tolerated_errors(F.col("n"), 0.05, 0.001))
-    assert dict(found.collect()) == {n: by_fractions(n) for n in sizes}
+    assert dict(found.collect()) == {n: by_counting(n) for n in sizes}
 
 
 @pytest.fixture(scope="module")
