@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,6 +28,7 @@ PARTS = pa.schema(
         "part": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "is_whole": pa.bool_(),
     }
 )
 DIGESTS = pa.schema(
@@ -40,6 +41,7 @@ DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+PARTS_OR_DIGESTS = PARTS.append(pa.field("digest", pa.struct(DIGESTS)))
 
 
 class ChatTemplate:
@@ -122,6 +124,7 @@ def format_conversations(
     task or row has to hold an endless conversation, it is spread over tasks in sections of
     ``turns_per_section`` turn numbers, and a row ends with the turn that takes it to
     ``part_chars``. Its rows, ordered by ``section`` (null last) and ``part``, make up its text.
+    A row that ``is_whole`` is known to be the only one of its conversation.
 
     A null text or role is empty, and a long text stays whole. Turns without a number come last;
     ties are ordered by role and text, and a repeated row is a turn each time. Rows without
@@ -134,9 +137,12 @@ def format_conversations(
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
+    # A row without a role tells section 0 that its conversation goes on in other tasks.
+    notices = rows.where("section IS DISTINCT FROM 0").selectExpr("conv_id", "0L AS section")
     render = partial(_render, template or ChatTemplate(), set(trained_roles), part_chars)
     return (
-        rows.repartition("conv_id", "section")
+        rows.unionByName(notices.distinct(), allowMissingColumns=True)
+        .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .mapInArrow(partial(_streamed, render, PARTS), from_arrow_schema(PARTS))
     )
@@ -146,15 +152,19 @@ def audit_conversations(parts: DataFrame, template: ChatTemplate | None = None)
     """Read formatted conversations back and fingerprint what a trainer would get from each.
 
     ``turns_sha256`` covers role and text of each parsed turn, each followed by a line feed.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest is
-    sequential, so a conversation's parts stream through one task, which holds one at a time.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A whole
+    conversation is digested where it lies, so its text is not shuffled. A digest is sequential, so
+    the parts of any other stream through one task, which holds one at a time.
     """
-    audit = partial(_audit, template or ChatTemplate())
+    template = template or ChatTemplate()
+    in_place = partial(_streamed, partial(_digest_whole, template), PARTS_OR_DIGESTS)
+    gathered = partial(_streamed, partial(_digest_split, template), DIGESTS)
     return (
         parts.select(*PARTS.names)
+        .mapInArrow(in_place, from_arrow_schema(PARTS_OR_DIGESTS))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .mapInArrow(partial(_streamed, audit, DIGESTS), from_arrow_schema(DIGESTS))
+        .mapInArrow(gathered, from_arrow_schema(DIGESTS))
     )
 
 
@@ -162,9 +172,13 @@ def _render(
     template: ChatTemplate, trained_roles: Collection[str], part_chars: int, rows: Iterable[dict]
 ) -> Iterator[dict]:
     for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
-        parts = _parts(template, trained_roles, part_chars, turns)
-        for part, (text, spans) in enumerate(parts):
-            yield dict(zip(PARTS.names, (conv_id, section, part, text, spans), strict=True))
+        first = next(turns)
+        goes_on = first["role"] is None
+        spoken = turns if goes_on else chain([first], turns)
+        for part, (text, spans) in enumerate(_parts(template, trained_roles, part_chars, spoken)):
+            is_whole = section == part == 0 and len(text) < part_chars and not goes_on
+            values = conv_id, section, part, text, spans, is_whole
+            yield dict(zip(PARTS.names, values, strict=True))
 
 
 def _parts(
@@ -185,25 +199,38 @@ def _parts(
         yield "".join(pieces), spans
 
 
-def _audit(template: ChatTemplate, rows: Iterable[dict]) -> Iterator[dict]:
+def _digest_whole(template: ChatTemplate, parts: Iterable[dict]) -> Iterator[dict]:
+    for part in parts:
+        if part["is_whole"]:
+            yield {"conv_id": part["conv_id"], "digest": _digest(template, part["conv_id"], [part])}
+        else:
+            yield part
+
+
+def _digest_split(template: ChatTemplate, rows: Iterable[dict]) -> Iterator[dict]:
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            turns = template.parse(part["text"])
-            if turns is None:
-                raise ValueError(f"conversation {conv_id} does not follow the template")
-            trained = "".join(
-                template.text.unescape(part["text"][span["start"] : span["end"]])
-                for span in part["loss_spans"]
-            )
-            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            of_loss.update(trained.encode())
-            n_turns += len(turns)
-            loss_chars += len(trained)
-            formatted_chars += len(part["text"])
-        figures = n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-        yield dict(zip(DIGESTS.names, (conv_id, *figures), strict=True))
+        first = next(parts)
+        yield first["digest"] or _digest(template, conv_id, chain([first], parts))
+
+
+def _digest(template: ChatTemplate, conv_id: int | None, parts: Iterable[dict]) -> dict:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        turns = template.parse(part["text"])
+        if turns is None:
+            raise ValueError(f"conversation {conv_id} does not follow the template")
+        trained = "".join(
+            template.text.unescape(part["text"][span["start"] : span["end"]])
+            for span in part["loss_spans"]
+        )
+        of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        of_loss.update(trained.encode())
+        n_turns += len(turns)
+        loss_chars += len(trained)
+        formatted_chars += len(part["text"])
+    figures = n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+    return dict(zip(DIGESTS.names, (conv_id, *figures), strict=True))
 
 
 def _streamed(

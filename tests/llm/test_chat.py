@@ -7,7 +7,7 @@ import pytest
 
 from civiclake.llm.chat import ChatTemplate, audit_conversations, format_conversations
 from civiclake.session import small_frame
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import ordered, prose, with_clashing_columns
 
 
 def conversations(spark, rows):
@@ -57,6 +57,11 @@ def test_digests_equal_those_of_the_source_however_it_is_split(spark, shape):
             (3, "assistant", prose(1, 300_000)),
             (None, "user", "no number"),
         ],
+        3: [(0, "user", "short"), (1, "assistant", "</turn>")],
+        4: [(0, "user", "short"), (5000, "assistant", "far on")],
+        5: [(5000, "assistant", "no beginning")],
+        6: [(0, "user", "short"), (None, "assistant", "no number")],
+        7: [(0, "user", "longer than a part " * 4), (1, "assistant", "short")],
         None: [(0, "system", "no conversation")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in turns]
@@ -70,5 +75,12 @@ def test_digests_equal_those_of_the_source_however_it_is_split(spark, shape):
         assert audited[conv_id][1:5] == (len(turns), digests[0], len(trained), digests[1])
 
 
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    turns = {1: [0, 1], 2: [0, 7], 3: [-7, 0], 4: [0, None], 5: range(5), None: [0]}
+    rows = [(conv_id, n, "user", "Hi") for conv_id, numbers in turns.items() for n in numbers]
+    parts = format_conversations(conversations(spark, rows), turns_per_section=7, part_chars=60)
+    assert ordered(parts.where("is_whole").select("conv_id").collect()) == [(1,), (None,)]
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_conversations(format_conversations(conversations(spark, []))).collect() == []
