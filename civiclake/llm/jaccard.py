@@ -88,7 +88,8 @@ def similar_documents(
         )
         members = saved(ranked).rows
     with temporary_steps() as save:
-        sets = save(_bundled_sets(members, sets_per_bundle)).rows
+        anchors = save(_bundles_per_anchor(members, sets_per_bundle)).rows
+        sets = save(_bundled_sets(members, anchors)).rows
         tiles = save(_tiles(sets, least)).rows
         segments = save(_segments(sets, tiles, fragments)).rows
         links = saved(_links(sets, tiles, segments, least)).rows
@@ -164,11 +165,14 @@ def _ranked_sets(
     )
 
 
-def _bundled_sets(members: DataFrame, sets_per_bundle: int) -> DataFrame:
+def _bundles_per_anchor(members: DataFrame, sets_per_bundle: int) -> DataFrame:
     described = members.where("anchor IS NOT NULL").select("set_id", "anchor", "n_shingles")
     by_volume = f"sum(n_shingles) / {SHINGLES_PER_BUNDLE}"
     needed = f"ceil(greatest(count(*) / {sets_per_bundle}, {by_volume}))"
-    anchors = described.distinct().groupBy("anchor").agg(*named(bundles=needed))
+    return described.distinct().groupBy("anchor").agg(*named(bundles=needed))
+
+
+def _bundled_sets(members: DataFrame, anchors: DataFrame) -> DataFrame:
     sets = (
         members.where("set_id IS NOT NULL")
         .groupBy("set_id")
@@ -321,8 +325,9 @@ def _components(members: DataFrame, links: DataFrame, least: Fraction) -> DataFr
         .where("n_links > 0")
     ).rows
     firsts = linked.groupBy("component").agg(*named(first_document="min(earliest).document"))
+    # Joined from files rather than straight from the aggregate, a huge component can be split.
     return (
-        candidates.join(linked.join(firsts, "component"), "set_id", "left")
+        candidates.join(linked.join(saved(firsts).rows, "component"), "set_id", "left")
         .unionByName(members.where("set_id IS NULL"), allowMissingColumns=True)
         .withColumn("first_document", F.coalesce("first_document", "document"))
         .selectExpr(
