@@ -46,7 +46,7 @@ REQUESTS = [
 ]
 
 DEP = ("DEP", "DEP", "Other", 2, 100.0, 200.0, 200.0, 200.0, "EXCELLENT")
-DOT = ("DOT", "TRANSPORT", "Streets", 4, 75.0, 40.0, 20.0, 83.0, "FAIR")
+DOT = ("DOT", "Transport", "Streets", 4, 75.0, 40.0, 20.0, 83.0, "FAIR")
 
 TABLES = {
     "dim_complaint_type": [
