@@ -4,28 +4,17 @@ After Rong and others, "Fast and scalable distributed set similarity joins for b
 ICDE 2017: the global order of the n-grams (shingles) is cut into fragments, the overlap of two sets
 is counted in each fragment separately, and the partial overlaps are summed per pair.
 
-1. Shingles are ordered by how many documents have them, rarest first. A set with too many shingles
-   of its own can match nothing and is done. Sets of one size that differ only in shingles of their
-   own overlap every other set alike, so they become one set with a number of copies.
-2. Sets with the same least shared shingle, as near copies mostly have, form bounded bundles.
-3. Two bundles make a tile if the prefixes of their sets share a shingle and their sizes fit. Every
-   similar pair lies in exactly one tile.
-4. Each tile and fragment gives a matrix of partial overlaps. Their sum decides the links, of which
-   a tile passes on only the number per set and a spanning forest.
-
-No row is ever made per pair. Exact copies, and forms that are filled in with unique values, cost
-linear time. Near copies that differ in other ways have quadratically many links to count; that work
-is spread over all tasks as small matrix products.
+Shingles are ordered by how many documents have them, rarest first. A set with too many shingles of
+its own can match nothing and is done. Sets of one size that differ only in shingles of their own
+overlap every other set alike, so they become one set with a number of copies: exact copies, and
+forms that are filled in with unique values, cost linear time. ``set_join`` compares what is left.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +26,14 @@ from civiclake.llm.ngram_counts import (
     corpus_totals,
     extend,
     map_with_totals,
-    pack,
-    unpack,
     word_blocks,
 )
+from civiclake.llm.set_join import count_links, spanning_links
 from civiclake.llm.words import run_starts
-from civiclake.operators.components import connected_components, least_connected
+from civiclake.operators.components import connected_components
 
 # A shingle's rank in the global order is the bit length of its frequency, then its fingerprint.
 FINGERPRINT_BITS = 57
-# Fragments are cut at multiples of this power of two, so at most 4,096 counts decide on the cuts.
-PIVOT_BITS = 51
-
-SHINGLES_PER_BUNDLE = 250_000
-COLUMNS_AT_ONCE = 4096
 
 
 def similar_documents(
@@ -72,43 +55,66 @@ def similar_documents(
     are copies of each other, and different texts under one id are separate documents. A null id
     comes after all others. Other columns are ignored, and an empty table gives no rows.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("words must be positive, and the threshold above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    texts = keyed_texts(docs)
-    columns = "n_shingles long, n_shared long, set_id string, anchor long, shared array<long>"
-    with temporary_steps() as save:
-        blocks = word_blocks(texts, save)
-        frequencies = corpus_totals(blocks, partial(_document_counts, words), save)
-        ranked = map_with_totals(
-            blocks,
-            [frequencies],
-            partial(_ranked_sets, words, least),
-            f"{column_ddl(texts, 'document')}, {columns}",
-        )
-        members = saved(ranked).rows
-    with temporary_steps() as save:
-        anchors = save(_bundles_per_anchor(members, sets_per_bundle)).rows
-        sets = save(_bundled_sets(members, anchors)).rows
-        tiles = save(_tiles(sets, least)).rows
-        segments = save(_segments(sets, tiles, fragments)).rows
-        links = saved(_links(sets, tiles, segments, least)).rows
-    return _components(members, links, least)
+    least = _as_fraction(threshold)
+    members = _members(docs, words, least)
+    return _components(members, count_links(members, least, fragments, sets_per_bundle), least)
+
+
+def duplicate_groups(
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    fragments: int = 8,
+    sets_per_bundle: int = 256,
+) -> DataFrame:
+    """Return exactly the rows of ``similar_documents``, odd cases included, without ``n_links``.
+
+    As no links are counted, near copies that are already known to be connected are not compared. A
+    large group of them that resemble each other so costs linear time instead of quadratic.
+    """
+    least = _as_fraction(threshold)
+    members = _members(docs, words, least)
+    links = spanning_links(members, least, fragments, sets_per_bundle)
+    return _components(members, links, least).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each component of ``similar_documents``: that with the least id.
+    """Keep one row of each component of ``duplicate_groups``: that with the least id.
 
     All columns are kept. Of rows that are equal in id and text one stays, also if they have no
     words; otherwise documents without words resemble nothing and stay.
     """
-    found = similar_documents(docs, words, threshold)
+    found = duplicate_groups(docs, words, threshold)
     firsts = found.where("document = first_document").select("document").distinct()
     rows = docs.select(document_key(docs).alias("document"), F.struct("*").alias("row"))
     kept = rows.dropDuplicates(["document"]).join(saved(firsts).rows, "document", "left_semi")
     return kept.select("row.*")
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _members(docs: DataFrame, words: int, least: Fraction) -> DataFrame:
+    """Rank the shingles over the whole corpus, and describe each document's set."""
+    if words < 1:
+        raise ValueError("a shingle must have at least one word")
+    texts = keyed_texts(docs)
+    columns = "n_shingles long, n_shared long, set_id string, anchor long, shared array<long>"
+    with temporary_steps() as save:
+        blocks = word_blocks(texts, save)
+        frequencies = corpus_totals(blocks, partial(_document_counts, words), save)
+        ranked = map_with_totals(
+            blocks,
+            [frequencies],
+            partial(_ranked_sets, words, least),
+            f"{column_ddl(texts, 'document')}, {columns}",
+        )
+        return saved(ranked).rows
+
+
 def _shingle_sets(words: int, block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return a block's distinct shingles, and its distinct pairs of document and shingle."""
     counts = np.maximum(block.lengths - words + 1, block.lengths > 0)
@@ -165,147 +171,6 @@ def _ranked_sets(
     )
 
 
-def _bundles_per_anchor(members: DataFrame, sets_per_bundle: int) -> DataFrame:
-    described = members.where("anchor IS NOT NULL").select("set_id", "anchor", "n_shingles")
-    by_volume = f"sum(n_shingles) / {SHINGLES_PER_BUNDLE}"
-    needed = f"ceil(greatest(count(*) / {sets_per_bundle}, {by_volume}))"
-    return described.distinct().groupBy("anchor").agg(*named(bundles=needed))
-
-
-def _bundled_sets(members: DataFrame, anchors: DataFrame) -> DataFrame:
-    sets = (
-        members.where("set_id IS NOT NULL")
-        .groupBy("set_id")
-        .agg(
-            *named(
-                copies="count(*)",
-                size="max(n_shingles)",
-                anchor="max(anchor)",
-                shared="first(shared, true)",
-            )
-        )
-    )
-    bundle = "xxhash64(anchor, pmod(xxhash64(set_id), bundles)) AS bundle"
-    return sets.join(anchors, "anchor").selectExpr(bundle, "set_id", "size", "copies", "shared")
-
-
-def _tiles(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Pair the bundles in which the prefix and length filters allow a link."""
-
-    def prefix(overlap: Fraction) -> str:
-        needed = f"(size * {overlap.numerator} - 1) div {overlap.denominator} + 1"
-        return f"int(size(shared) - ({needed}) + 1)"
-
-    # The smaller set of a pair shares more of itself, so a shorter prefix of it must match.
-    exploded = sets.selectExpr(
-        "bundle",
-        "size",
-        f"{prefix(2 * least / (1 + least))} AS short_prefix",
-        f"posexplode(slice(shared, 1, {prefix(least)})) AS (position, shingle)",
-    )
-    postings = exploded.groupBy("shingle", "bundle").agg(
-        *named(smallest="min(size)", largest="max(size)", early="max(position < short_prefix)")
-    )
-    sizes_fit = (
-        "small.smallest <= large.largest"
-        f" AND small.largest * {least.denominator} >= large.smallest * {least.numerator}"
-    )
-    across = (
-        postings.where("early")
-        .alias("small")
-        .join(postings.alias("large"), "shingle")
-        .where(f"small.bundle != large.bundle AND {sizes_fit}")
-        .selectExpr(
-            "least(small.bundle, large.bundle) AS a", "greatest(small.bundle, large.bundle) AS b"
-        )
-    )
-    within = sets.groupBy("bundle").count().where("count > 1").select("bundle", "bundle")
-    return across.distinct().union(within)
-
-
-def _pivots(sets: DataFrame, fragments: int) -> list[int]:
-    """Cut the global order so that each fragment holds about as many shingles."""
-    ranks = sets.selectExpr("explode(shared) AS rank")
-    bins = ranks.groupBy(F.shiftright("rank", PIVOT_BITS)).count().collect()
-    starts, counts = np.array(sorted(bins), np.int64).reshape(-1, 2).T
-    fragment = (np.cumsum(counts) - counts) * fragments // max(counts.sum(), 1)
-    return (starts[run_starts(fragment)[1:]] << PIVOT_BITS).tolist()
-
-
-def _segments(sets: DataFrame, tiles: DataFrame, fragments: int) -> DataFrame:
-    """Give each bundle and fragment the ``parts`` of the bundle's sets that lie in it."""
-    bounds = pairwise([0, *_pivots(sets, fragments), 2**63])
-    cuts = [f"filter(shared, rank -> rank BETWEEN {low} AND {high - 1})" for low, high in bounds]
-    tiled = tiles.selectExpr("explode(array(a, b)) AS bundle").distinct()
-    return (
-        sets.join(tiled, "bundle", "left_semi")
-        .selectExpr("bundle", "set_id", f"posexplode(array({', '.join(cuts)})) AS (fragment, part)")
-        .groupBy("bundle", "fragment")
-        .agg(*named(parts="sort_array(collect_list(struct(set_id, part))).part"))
-        .where("exists(parts, part -> size(part) > 0)")
-    )
-
-
-def _links(sets: DataFrame, tiles: DataFrame, segments: DataFrame, least: Fraction) -> DataFrame:
-    """Count overlaps per tile and fragment, sum them per tile, and decide which sets link."""
-    partial_overlaps = (
-        tiles.join(segments.toDF("a", "fragment", "parts_a"), "a")
-        .join(segments.toDF("b", "fragment", "parts_b"), ["b", "fragment"])
-        .mapInArrow(_count_overlaps, "a long, b long, overlaps binary")
-    )
-    rosters = sets.groupBy("bundle").agg(
-        *named(sets="sort_array(collect_list(struct(set_id, size, copies)))")
-    )
-    return (
-        partial_overlaps.groupBy("a", "b")
-        .agg(F.collect_list("overlaps").alias("overlaps"))
-        .join(rosters.toDF("a", "sets_a"), "a")
-        .join(rosters.toDF("b", "sets_b"), "b")
-        .mapInArrow(partial(_decide_links, least), "set_id string, root string, links long")
-    )
-
-
-def _count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = zip(batch["parts_a"], batch["parts_b"], strict=True)
-        overlaps = [pack(_overlap_matrix(a.values, b.values)) for a, b in sides]
-        yield batch.select(["a", "b"]).append_column("overlaps", pa.array(overlaps, pa.binary()))
-
-
-def _overlap_matrix(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
-    def incidence(parts: pa.ListArray, shingles: pa.Array) -> np.ndarray:
-        columns = pc.index_in(parts.flatten(), shingles).fill_null(-1).to_numpy()
-        matrix = np.zeros((len(parts), len(shingles) + 1), np.float32)
-        matrix[np.repeat(np.arange(len(parts)), parts.value_lengths()), columns] = 1
-        return matrix[:, :-1]
-
-    in_a = a.flatten().unique()
-    common = in_a.filter(pc.is_in(in_a, b.flatten()))
-    overlaps = np.zeros((len(a), len(b)), np.int64)
-    for start in range(0, len(common), COLUMNS_AT_ONCE):
-        shingles = common.slice(start, COLUMNS_AT_ONCE)
-        overlaps += (incidence(a, shingles) @ incidence(b, shingles).T).astype(np.int64)
-    return overlaps
-
-
-def _decide_links(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            ids_a, sizes_a, copies_a = batch["sets_a"][row].values.flatten()
-            ids_b, sizes_b, copies_b = batch["sets_b"][row].values.flatten()
-            overlaps = sum(map(unpack, batch["overlaps"][row].as_py())).reshape(len(ids_a), -1)
-            unions = np.add.outer(np.asarray(sizes_a), np.asarray(sizes_b)) - overlaps
-            linked = overlaps * least.denominator >= unions * least.numerator
-            if batch["a"][row] == batch["b"][row]:
-                linked = np.triu(linked, 1)
-            if linked.any():
-                ids, (a, b) = pa.concat_arrays([ids_a, ids_b]), np.nonzero(linked)
-                roots = least_connected(len(ids), a, b + len(ids_a))
-                links = np.append(linked @ np.asarray(copies_b), np.asarray(copies_a) @ linked)
-                found = pa.record_batch({"set_id": ids, "root": ids.take(roots), "links": links})
-                yield found.filter(links > 0)
-
-
 def _components(members: DataFrame, links: DataFrame, least: Fraction) -> DataFrame:
     labels = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
     earliest = "min(struct(document.doc_id IS NULL AS unnumbered, document))"

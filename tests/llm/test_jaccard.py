@@ -3,11 +3,13 @@
 import random
 import re
 from fractions import Fraction
-from itertools import permutations
+from itertools import combinations, islice, permutations
+from unittest.mock import patch
 
 import pytest
 
-from civiclake.llm.jaccard import drop_near_duplicates, similar_documents
+from civiclake.llm import set_join
+from civiclake.llm.jaccard import drop_near_duplicates, duplicate_groups, similar_documents
 from tests.llm.corpora import ASCII_LOWER, ODD_ROWS, documents, ordered, prose
 from tests.support import connected_sets
 
@@ -57,6 +59,12 @@ def families() -> list[tuple]:
     return [*enumerate(texts), (None, texts[0]), *ODD_ROWS]
 
 
+def crowd(words: list[str], size: int) -> list[str]:
+    """Near copies that all differ, each by two endings that others have too."""
+    endings = islice(combinations([f"end{n}" for n in range(40)], 2), size)
+    return [" ".join([*words, *ending]) for ending in endings]
+
+
 @pytest.mark.parametrize(
     ("session", "words", "threshold", "shape"),
     [("spark", 3, "0.9", {}), ("scattered", 5, "0.8", {"fragments": 3, "sets_per_bundle": 2})],
@@ -68,6 +76,34 @@ def test_components_and_links_equal_those_of_all_pairs(request, session, words,
     assert ordered(found.select(*COLUMNS).collect()) == by_all_pairs(rows, words, threshold)
 
 
+def test_groups_lose_no_link_into_or_between_crowds(scattered):
+    words = [f"w{n}" for n in range(400)]
+    # Two crowds that only one text ties together, one that just misses them, and a trail.
+    texts = [*crowd(words[:100], 60), *crowd(words[14:114], 60), *crowd(words[27:127], 60)]
+    texts += [" ".join(words[7:107]), *crowd(words[200:300], 60)]
+    texts += [" ".join(words[start : start + 100]) for start in range(208, 280, 8)]
+    texts += [" ".join(words[200 : 200 + size]) for size in (60, 81, 82)]
+    rows = [*enumerate(texts, 20_000), *families()]
+    found = duplicate_groups(documents(scattered, rows), 1, 0.8, fragments=3, sets_per_bundle=3)
+    expected = ordered(row[:3] for row in by_all_pairs(rows, 1, "0.8"))
+    assert ordered(found.select(*COLUMNS[:3]).collect()) == expected
+
+
+def test_grouping_a_crowd_takes_one_tile_for_each_bundle(spark):
+    compared, compare = [], set_join._compare
+
+    def counting(sets, tiles, *settings):
+        compared.append((sets.select("bundle").distinct().count(), tiles.count()))
+        return compare(sets, tiles, *settings)
+
+    docs = documents(spark, enumerate(crowd([f"w{n}" for n in range(100)], 700)))
+    with patch.object(set_join, "_compare", counting):
+        found = duplicate_groups(docs, words=1, sets_per_bundle=8)
+    assert found.groupBy("component_id").count().collect() == [(0, 700)]
+    (bundles, scouting), (_, remaining) = compared
+    assert bundles > 80 and (scouting, remaining) == (bundles, 0)
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end(spark):
     long = [f"w{number}" for number in range(60_000)]
     rows = [
