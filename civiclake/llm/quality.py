@@ -2,9 +2,14 @@
 
 Two fixed rules reject what is too short or mostly repetition. The other rules get their cutoffs
 per stratum from labelled documents, by Learn-then-Test (Angelopoulos and others, 2021): every
-combination of cutoffs in a grid that was fixed beforehand is tested with the exact binomial tail,
-Bonferroni-corrected over all combinations and strata. All that pass are safe at once, so the one
-that best separates good from bad can be picked from them without weakening the guarantee.
+combination of cutoffs in a grid that was fixed beforehand is tested with the exact binomial tail.
+All that pass are safe at once, so the one that best separates good from bad can be picked from them
+without weakening the guarantee.
+
+The strata share the error probability equally. Half of a stratum's share is Bonferroni-divided over
+all combinations. The other half goes to the ladder of those that tighten all rules in step: each
+rung rejects all that the one before does, so they form a fixed-sequence test, which needs no
+further correction. The ladder so certifies cutoffs with less than half as many labels.
 
 Everything here is built-in Spark expressions, and no text is shuffled to measure it.
 """
@@ -123,8 +128,15 @@ def calibrate(
     choices = prod(len(cutoffs) + 1 for cutoffs in grid.values())
     cells = saved(_labelled_cells(signals, labels, grid)).rows
     strata = cells.groupBy("stratum").agg(F.sum("good").alias("good"))
-    level = (1 - risk.confidence) / (choices * max(strata.count(), 1))
-    tolerated = tolerated_errors(F.col("good"), risk.max_false_rejection, level)
+    level = (1 - risk.confidence) / (2 * max(strata.count(), 1))
+    limits = strata.select(
+        F.col("stratum").alias("tested"),
+        "good",
+        *named(
+            on_ladder=tolerated_errors(F.col("good"), risk.max_false_rejection, level),
+            elsewhere=tolerated_errors(F.col("good"), risk.max_false_rejection, level / choices),
+        ),
+    )
 
     # A choice is a number whose digits tell how many steps each rule is tightened; 0 is off.
     digits, place = {}, 1
@@ -133,6 +145,8 @@ def calibrate(
         place *= len(cutoffs) + 1
     rejects = " OR ".join(f"{digits[rule]} > {rule}" for rule in grid)
     rules_on = " + ".join(f"sign({digit})" for digit in digits.values())
+    rung = f"greatest(0, {', '.join(digits.values())})"
+    in_step = " AND ".join(f"{digits[rule]} = least({rung}, {len(grid[rule])})" for rule in grid)
     chosen = ", ".join(
         f"{literal(rule)}, get(array({', '.join(map(literal, cutoffs))}), {digits[rule]} - 1)"
         for rule, cutoffs in grid.items()
@@ -148,10 +162,9 @@ def calibrate(
                 bad_rejected=f"sum(if({rejects}, bad, 0))",
             )
         )
-        .join(
-            strata.select(F.col("stratum").alias("tested"), "good", tolerated.alias("tolerated")),
-            F.expr("stratum <=> tested AND good_rejected <= tolerated"),
-        )
+        .join(limits, F.expr("stratum <=> tested"))
+        .withColumn("tolerated", F.expr(f"if({in_step}, on_ladder, elsewhere)"))
+        .where("good_rejected <= tolerated")
         .groupBy("stratum")
         .agg(*named(best=f"min_by({outcome}, {preference})"))
     )

@@ -94,6 +94,19 @@ def test_a_looser_guarantee_admits_the_rule_in_the_noisy_stratum_too(corpus):
     assert 40 <= row.tolerated < 0.3 * 300
 
 
+def test_the_ladder_certifies_from_the_fewest_labels_that_the_bound_allows(spark):
+    # With two strata the level is 0.0125, which lies between 0.95 ** 86 and 0.95 ** 85.
+    rows, labels = [], []
+    for lang, good in {"enough": 86, "one short": 85}.items():
+        for is_junk in [False] * good + [True] * 5:
+            labels.append((len(rows), int(not is_junk)))
+            rows.append((len(rows), prose(len(rows), 40) + "#" * 20 * is_junk, lang))
+    signals = quality.quality_signals(documents(spark, rows))
+    (row,) = quality.calibrate(signals, labelled(spark, labels)).collect()
+    assert (row.stratum, row.good, row.tolerated, row.bad_rejected) == ("enough", 86, 0, 5)
+    assert row.cutoffs == {rule: min(cutoffs) for rule, cutoffs in quality.GRID.items()}
+
+
 def test_filtering_keeps_all_columns(corpus):
     kept = quality.drop_low_quality(*corpus)
     assert kept.columns == corpus[0].columns
