@@ -39,8 +39,9 @@ PIVOT_BITS = 51
 
 SHINGLES_PER_BUNDLE = 250_000
 COLUMNS_AT_ONCE = 4096
-# A shingle in the prefixes of more bundles than this hints at a crowd. It changes no result.
-CROWDED_BUNDLES = 8
+# A shingle in the prefixes of more bundles than this hints at a crowd. Fewer make at most about 500
+# tiles, which cost less than looking for one. This changes no result.
+CROWDED_BUNDLES = 32
 
 
 def count_links(
@@ -58,7 +59,10 @@ def spanning_links(
     """Find enough of the links of ``count_links`` to give exactly the same components."""
     with temporary_steps() as save:
         sets = _bundled_sets(members, sets_per_bundle, save)
-        scouted = _compare(sets, save(_hub_tiles(sets, least, save)).rows, least, fragments, save)
+        scouts = save(_hub_tiles(sets, least, save))
+        if not scouts.count:
+            return _compare(sets, save(_tiles(sets, least)).rows, least, fragments, saved)
+        scouted = _compare(sets, scouts.rows, least, fragments, save)
         crowds = saved(_crowds(sets, scouted, sets_per_bundle, save)).rows
         regrouped = save(
             sets.join(crowds, "set_id", "left")

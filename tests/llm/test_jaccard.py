@@ -76,29 +76,36 @@ def test_components_and_links_equal_those_of_all_pairs(request, session, words,
     assert ordered(found.select(*COLUMNS).collect()) == by_all_pairs(rows, words, threshold)
 
 
-def test_groups_lose_no_link_into_or_between_crowds(scattered):
+@pytest.fixture
+def compared():
+    """The number of bundles and of tiles in each pass of the join."""
+    passes, compare = [], set_join._compare
+
+    def counting(sets, tiles, *settings):
+        passes.append((sets.select("bundle").distinct().count(), tiles.count()))
+        return compare(sets, tiles, *settings)
+
+    with patch.object(set_join, "_compare", counting):
+        yield passes
+
+
+def test_groups_lose_no_link_into_or_between_crowds(scattered, compared):
     words = [f"w{n}" for n in range(400)]
     # Two crowds that only one text ties together, one that just misses them, and a trail.
-    texts = [*crowd(words[:100], 60), *crowd(words[14:114], 60), *crowd(words[27:127], 60)]
-    texts += [" ".join(words[7:107]), *crowd(words[200:300], 60)]
+    texts = [*crowd(words[:100], 120), *crowd(words[14:114], 120), *crowd(words[27:127], 120)]
+    texts += [" ".join(words[7:107]), *crowd(words[200:300], 120)]
     texts += [" ".join(words[start : start + 100]) for start in range(208, 280, 8)]
     texts += [" ".join(words[200 : 200 + size]) for size in (60, 81, 82)]
     rows = [*enumerate(texts, 20_000), *families()]
     found = duplicate_groups(documents(scattered, rows), 1, 0.8, fragments=3, sets_per_bundle=3)
     expected = ordered(row[:3] for row in by_all_pairs(rows, 1, "0.8"))
     assert ordered(found.select(*COLUMNS[:3]).collect()) == expected
+    assert len(compared) == 2
 
 
-def test_grouping_a_crowd_takes_one_tile_for_each_bundle(spark):
-    compared, compare = [], set_join._compare
-
-    def counting(sets, tiles, *settings):
-        compared.append((sets.select("bundle").distinct().count(), tiles.count()))
-        return compare(sets, tiles, *settings)
-
+def test_grouping_a_crowd_takes_one_tile_for_each_bundle(spark, compared):
     docs = documents(spark, enumerate(crowd([f"w{n}" for n in range(100)], 700)))
-    with patch.object(set_join, "_compare", counting):
-        found = duplicate_groups(docs, words=1, sets_per_bundle=8)
+    found = duplicate_groups(docs, words=1, sets_per_bundle=8)
     assert found.groupBy("component_id").count().collect() == [(0, 700)]
     (bundles, scouting), (_, remaining) = compared
     assert bundles > 80 and (scouting, remaining) == (bundles, 0)
@@ -128,3 +135,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert similar_documents(documents(spark, [])).collect() == []
+    assert duplicate_groups(documents(spark, [])).collect() == []
