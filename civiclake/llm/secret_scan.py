@@ -11,7 +11,7 @@ import re
 import string
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,8 +35,8 @@ BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 class Rule:
     """A kind of secret. Every match of ``pattern`` must begin with one of the ``keywords``.
 
-    The secret is the pattern's first group, or without one the whole match. It counts if it has
-    ``min_chars`` characters and passes ``checksum``.
+    The secret value is the pattern's first group, or without one the whole match. A match counts
+    if its value has ``min_chars`` characters and passes ``checksum``.
     """
 
     kind: str
@@ -134,9 +134,10 @@ SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Give each row its ``doc_id`` and its ``secrets``, each with ``kind``, ``start`` and ``end``.
 
-    Positions count code points from 0, and the end is exclusive. Each rule matches leftmost first
-    and without overlap, and a match that fails its checks still uses up its text. Different kinds
-    may overlap. Secrets are ordered by start, ties by the order of the rules.
+    A span covers the whole match, so that of an assignment begins at its keyword. Positions count
+    code points from 0, and the end is exclusive. Each rule matches leftmost first and without
+    overlap, and a match that fails its checks still uses up its text. Different kinds may overlap.
+    Secrets are ordered by start, ties by the order of the rules.
 
     A null or empty text has no secrets; a long text is scanned whole. Rows are independent, so ids
     may be null or repeated. Other columns are ignored, and an empty table gives no rows.
@@ -153,9 +154,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace what ``find_secrets`` finds in ``text``; overlapping secrets share a placeholder.
+    """Replace the values of what ``find_secrets`` finds; overlapping ones share a placeholder.
 
-    All rows and columns are kept, and a null text stays null.
+    An assignment keeps its keyword. All rows and columns are kept, and a null text stays null.
     """
 
     @F.arrow_udf("string")
@@ -182,26 +183,34 @@ class _Scanner:
         self.automaton.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        found, used_until = [], [0] * len(self.rules)
+        found = [(match.start(), number, match.end()) for number, match in self._matches(text)]
+        return [(self.rules[number].kind, start, end) for start, number, end in sorted(found)]
+
+    def redact(self, text: str, placeholder: str) -> str:
+        parts, done = [], 0
+        for start, end in sorted(_value_span(match) for _, match in self._matches(text)):
+            if start >= done:
+                parts += [text[done:start], placeholder]
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
+
+    def _matches(self, text: str) -> Iterator[tuple[int, re.Match]]:
+        """Yield the matches that pass their checks, each with the number of its rule."""
+        used_until = [0] * len(self.rules)
         for last, (length, numbers) in self.automaton.iter(_fold(text)):
             start = last + 1 - length
             for number in numbers:
                 rule, pattern = self.rules[number], self.patterns[number]
                 if start >= used_until[number] and (match := pattern.match(text, start)):
                     used_until[number] = match.end()
-                    begin, end = match.span(min(pattern.groups, 1))
+                    begin, end = _value_span(match)
                     valid = rule.checksum is None or rule.checksum(text[begin:end])
                     if valid and end - begin >= rule.min_chars:
-                        found.append((begin, number, end))
-        return [(self.rules[number].kind, begin, end) for begin, number, end in sorted(found)]
+                        yield number, match
 
-    def redact(self, text: str, placeholder: str) -> str:
-        parts, done = [], 0
-        for _, start, end in self.spans(text):
-            if start >= done:
-                parts += [text[done:start], placeholder]
-            done = max(done, end)
-        return "".join([*parts, text[done:]])
+
+def _value_span(match: re.Match) -> tuple[int, int]:
+    return match.span(min(match.re.groups, 1))
 
 
 def _fold(text: str) -> str:

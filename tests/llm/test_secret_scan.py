@@ -24,7 +24,7 @@ GENERIC = (
 
 def without_prefilter(text: str) -> list[tuple]:
     found = sorted(
-        (match.start(group), number, match.end(group))
+        (match.start(), number, match.end())
         for number, (_, pattern, group, least) in enumerate(GENERIC)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -60,6 +60,16 @@ def test_generic_spans_equal_those_without_the_prefilter(spark):
     )
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark):
+    texts = ['é my_Token": "0123456789abcdef"', "password = made-up", "secret=AKIAMADEUP12MADEUP"]
+    found = scan.find_secrets(documents(spark, enumerate(texts)))
+    assert [spans for _, spans in sorted(found.collect())] == [
+        [("assign", 5, 30), ("hex", 14, 30)],
+        [],
+        [("assign", 0, 25), ("access", 7, 25)],
+    ]
+
+
 def test_formats_count_only_with_their_checksum(spark):
     valid = {
         "github": made_up_token("ghp_"),
