@@ -11,7 +11,7 @@ from civiclake.gold.build import build_gold
 from civiclake.gold.star import MODELLED_FIELDS, DerivedGold, StoredGold
 from civiclake.schemas import DELIVERY_ORDER
 from civiclake.session import run_time
-from civiclake.silver.load import merge_changes, silver_rows
+from civiclake.silver.load import merge_changes, replace_requests, silver_rows
 from civiclake.sources.rules import Rules
 from civiclake.sources.tables import read_table, table_path
 from civiclake.storage.files import Folder
@@ -80,9 +80,9 @@ class Dataset:
 
     def store_silver(self) -> Table:
         """Rebuild the warehouse's Silver, with all its columns, from ``service_requests``."""
-        rows = silver_rows(self.table("service_requests"), self.rules, run_time())
-        self.warehouse.silver.replace(rows)
-        return self.warehouse.silver
+        silver = self.warehouse.silver
+        replace_requests(silver, self.table("service_requests"), self.rules, run_time())
+        return silver
 
     def merge_batch(self) -> Table:
         """Merge ``request_batch`` into the stored Silver."""

@@ -7,9 +7,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.storage.scratch import staged
+from civiclake.operators.sieve import sift
+from civiclake.storage.scratch import Saved, staged
 from civiclake.storage.table import Changes, Table
 
+# Up to this many changed keys are broadcast as they are; more go through a sieve.
+FEW_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class Upserted:
@@ -59,9 +63,7 @@ def upsert(
                 files = set(winners.metrics["files"])
                 affected = table.read_files(base.version, files)
                 written = batch.rows.join(winners.rows, key, "left_semi")
-                merged = affected.join(winners.rows, key, "left_anti").unionByName(
-                    written.hint("rebalance", *table.partition_by), allowMissingColumns=True
-                )
+                merged = _merged(affected, written, winners, key, table.partition_by)
                 table.draft(merged, base=base, clustered=True).replace_files(files, **notes)
                 if on_change:
                     replaced = affected.join(winners.rows, key, "left_semi")
@@ -101,6 +103,20 @@ def _winners(stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str])
     return offered.join(known, key, "left").where(wins).select(key, "file")
 
 
+def _merged(
+    stored: DataFrame, written: DataFrame, winners: Saved, key: str, partition_by: Sequence[str]
+) -> DataFrame:
+    """Put ``written`` in place of the winners' rows, leaving most of ``stored`` unshuffled."""
+    keys = winners.rows.select(key)
+    if winners.count <= FEW_KEYS:
+        copied = stored.join(F.broadcast(keys), key, "left_anti")
+    else:
+        doubtful, copied = sift(stored, keys, key)
+        spared = doubtful.join(keys, key, "left_anti")
+        written = spared.unionByName(written, allowMissingColumns=True)
+    return copied.unionByName(written.hint("rebalance", *partition_by), allowMissingColumns=True)
+
+
 def _version(rows: DataFrame, order: Sequence[str]) -> str:
     parts = [name if name in rows.columns else f"NULL AS {name}" for name in order]
     return f"struct({', '.join(parts)})"

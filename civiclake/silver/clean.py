@@ -3,6 +3,8 @@
 Faulty values become null and set a flag; no request is dropped for being dirty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,17 +43,20 @@ FREE_TEXT_FIELDS = (
 )
 
 
-def clean_requests(bronze: DataFrame, rules: Rules) -> DataFrame:
+def clean_requests(
+    bronze: DataFrame, rules: Rules, latest: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Return the latest delivery of each request, cleaned and enriched.
 
-    Descriptive text fields may be absent, and undeclared columns pass through.
+    Descriptive text fields may be absent, and undeclared columns pass through. ``latest`` is
+    another way to find the rows of ``latest_deliveries``.
     """
     # Codes are standardized ahead of the window because filters stop there. Behind it, each
     # filter on a cleaned column would be rewritten into its own copy of the text functions.
     requests = (
         bronze.transform(type_times)
         .transform(standardize_codes, rules)
-        .transform(latest_deliveries)
+        .transform(latest or latest_deliveries)
         .transform(trim_free_text)
         .transform(blank_faulty_values)
         .transform(enrich)

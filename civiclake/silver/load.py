@@ -1,8 +1,10 @@
 """The jobs that keep the stored Silver table current."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,15 +12,29 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.sql import literal, named
 from civiclake.operators.merge import in_partitions, upsert
+from civiclake.operators.sieve import sift
 from civiclake.schemas import MONTH
 from civiclake.session import run_time
-from civiclake.silver.clean import clean_requests, delivery_order, standardize_codes
+from civiclake.silver.clean import (
+    clean_requests,
+    delivery_order,
+    latest_deliveries,
+    standardize_codes,
+)
 from civiclake.sources.rules import Rules
 from civiclake.storage.scratch import staged
 from civiclake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# So few deliveries are simply all shuffled, without the passes that find out which ones need it.
+FEW_DELIVERIES = 250_000
+
+# Rows are written where they are read if that makes at most this many times the files of a sort.
+FILE_SPREAD = 3
+
+_MONTH_START = "trunc(created_date, 'month') AS _month"
+
 
 @dataclass(frozen=True)
 class SilverRun:
@@ -38,9 +54,35 @@ class SilverRun:
         return self.input_rows - self.deduplicated_rows
 
 
-def silver_rows(bronze: DataFrame, rules: Rules, cleaned_at: datetime) -> DataFrame:
+def silver_rows(
+    bronze: DataFrame,
+    rules: Rules,
+    cleaned_at: datetime,
+    latest: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Clean Bronze rows and stamp them, ready to be stored."""
-    return clean_requests(bronze, rules).withColumn("cleaned_at", F.expr(literal(cleaned_at)))
+    requests = clean_requests(bronze, rules, latest)
+    return requests.withColumn("cleaned_at", F.expr(literal(cleaned_at)))
+
+
+def replace_requests(
+    silver: Table, bronze: DataFrame, rules: Rules, cleaned_at: datetime, **notes: Any
+) -> int:
+    """Make the ``silver_rows`` of ``bronze`` the whole table and return their number.
+
+    A count of the keys alone tells which requests came more than once, and only those are shuffled
+    by key. The others are shuffled by month, and not even that if they are close to time order.
+    """
+    base = silver.manifest()
+    if bronze.count() <= FEW_DELIVERIES:
+        draft = silver.draft(silver_rows(bronze, rules, cleaned_at), base=base)
+    else:
+        with staged(bronze.groupBy("unique_key").count().where("count > 1")) as repeated:
+            latest = partial(_latest_by_month, repeated=repeated.rows)
+            rows = silver_rows(bronze, rules, cleaned_at, latest)
+            draft = silver.draft(rows, base=base, clustered=True)
+    draft.replace(**notes)
+    return draft.count
 
 
 def rebuild(silver: Table, bronze: DataFrame, rules: Rules, **notes: Any) -> SilverRun:
@@ -48,7 +90,7 @@ def rebuild(silver: Table, bronze: DataFrame, rules: Rules, **notes: Any) -> Sil
     cleaned_at, input_rows = run_time(), bronze.count()
     if not input_rows:
         return SilverRun(cleaned_at)
-    requests = silver.replace(silver_rows(bronze, rules, cleaned_at), **notes)
+    requests = replace_requests(silver, bronze, rules, cleaned_at, **notes)
     return _logged(SilverRun(cleaned_at, input_rows, requests, silver.read().count()))
 
 
@@ -96,7 +138,8 @@ def restate(silver: Table, bronze: DataFrame, rules: Rules) -> SilverRun:
     before = stored.select(*named(delivery=delivery, old=codes))
     after = standardize_codes(bronze, rules).select(*named(delivery=delivery, new=codes))
     with staged(before.join(after, "delivery").where("old != new").select("delivery")) as stale:
-        rows = bronze.select(*named(delivery=delivery, row=F.struct("*")))
+        candidates, _ = sift(bronze, stale.rows.select("delivery.unique_key"), "unique_key")
+        rows = candidates.select(*named(delivery=delivery, row=F.struct("*")))
         again = rows.join(stale.rows, "delivery", "left_semi").select("row.*")
         return _upsert(silver, again, rules, order=[])
 
@@ -120,6 +163,31 @@ def _upsert(
     return _logged(SilverRun(cleaned_at, input_rows, result.offered, silver.read().count()))
 
 
+def _latest_by_month(deliveries: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Keep each request's latest delivery, clustered by month, given the ``repeated`` keys."""
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", _MONTH_START).hint("rebalance", "_month").drop("_month")
+
+    contested, single = sift(deliveries, repeated, "unique_key")
+    latest = latest_deliveries(contested)
+    if _lie_by_month(single):
+        requests = gathered(latest).union(single)
+    else:
+        requests = gathered(latest.union(single))
+    # The write needs this order anyway. Sorting here divides the cleaning into two generated
+    # methods; as one, it would be too long for the JVM to compile.
+    return requests.sortWithinPartitions(F.year("created_date"), F.month("created_date"))
+
+
+def _lie_by_month(deliveries: DataFrame) -> bool:
+    """Tell whether each task holds so few months that it can write its rows as they are."""
+    pieces = deliveries.selectExpr("spark_partition_id() AS task", _MONTH_START).distinct()
+    counts = pieces.selectExpr("count(*)", "count(DISTINCT task)", "count(DISTINCT _month)")
+    files, tasks, months = counts.first()
+    return files <= FILE_SPREAD * (tasks + months)
+
+
 def _logged(run: SilverRun) -> SilverRun:
     log.info("Silver loaded: %s", run)
     return run

@@ -36,6 +36,14 @@ def scattered(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def unbroadcast(spark):
+    """A session that joins even a few rows by shuffling them, as it would large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

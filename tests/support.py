@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from civiclake.definitions import sql_definition
 from civiclake.schemas import INPUT_TABLES, ddl
@@ -179,3 +179,36 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float):
         return math.isclose(found, wanted, rel_tol=1e-14)
     return found == wanted
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run a query and count the rows that its shuffles move with ``column`` in them."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        moved = sum(below(children.apply(place)) for place in range(children.size()))
+        if name == "Exchange" and f"{column}:" in node.schema().catalogString():
+            moved += node.metrics().apply("shuffleRecordsWritten").value()
+        return moved
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffled_by_writes(column: str) -> Iterator[list[int]]:
+    """Note the ``shuffled_rows`` of each Parquet write in a block that stores ``column``."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer: DataFrameWriter, *arguments, **options) -> None:
+        if column in writer._df.columns:
+            counts.append(shuffled_rows(writer._df, column))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counting):
+        yield counts
