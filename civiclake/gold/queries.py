@@ -21,6 +21,7 @@ REFRESHED_FACT_COLUMNS = (
     "response_hours", "response_time_bucket", "status", "is_open_ticket", "loaded_at",
 )
 
+# The small dimensions come first, so that their long keys are gone before the shuffle by request.
 REQUESTS_BY_CATEGORY_AND_BOROUGH = """
     SELECT :stage AS stage, types.complaint_category, agencies.agency_category, places.borough,
            count(*) AS total_requests,
@@ -28,10 +29,10 @@ REQUESTS_BY_CATEGORY_AND_BOROUGH = """
            avg(fact.response_hours) AS avg_response_hours,
            count(DISTINCT silver.bbl) AS distinct_lots
     FROM fact_requests AS fact
-    LEFT JOIN silver_requests AS silver USING (unique_key)
     LEFT JOIN dim_complaint_type AS types USING (complaint_type_key)
     LEFT JOIN dim_agency AS agencies USING (agency_key)
     LEFT JOIN dim_location AS places USING (location_key)
+    LEFT JOIN silver_requests AS silver USING (unique_key)
     GROUP BY types.complaint_category, agencies.agency_category, places.borough
 """
 

@@ -46,12 +46,16 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: str
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
+    **metrics: str,
 ) -> tuple[int, dict[str, Any]]:
     """Write to a new path; return the row count and the given aggregates of the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *named(row_count="count(*)", **metrics))
-    observed.write.parquet(path, partitionBy=list(partition_by) or None)
+    observed.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     found = dict(observation.get)
     return found.pop("row_count"), found
 

@@ -23,6 +23,9 @@ from civiclake.storage.scratch import write_parquet
 # The values of a table's partition columns, which are whole numbers and never null.
 type Partition = tuple[int, ...]
 
+# Every version stays on disk, and Spark's default codec cannot shrink hashed keys or digits.
+COMPRESSION = "zstd"
+
 
 class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
@@ -145,7 +148,8 @@ class Table:
         name = f"data/write=v{base.version + 1}-{uuid4().hex}"
         if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
-        count, found = write_parquet(rows, f"{self.path}/{name}", self.partition_by, **metrics)
+        path = f"{self.path}/{name}"
+        count, found = write_parquet(rows, path, self.partition_by, COMPRESSION, **metrics)
         levels = [f"{column}=*" for column in self.partition_by]
         folders = self._folder.glob("/".join([name, *levels])) if count else []
         return Draft(self, base, rows.schema, folders, count, found)

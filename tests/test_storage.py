@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from civiclake.operators.merge import Upserted, unseen, upsert
@@ -38,6 +39,14 @@ def test_readers_keep_the_version_they_started_with(table, rows):
     assert tuples(table.read()) == [] and table.manifest().notes == {}
 
 
+def test_hashed_keys_are_stored_in_little_more_than_their_sixteen_bytes(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key"))
+    (file,) = table.read().inputFiles()
+    column = pq.read_metadata(urlparse(file).path).row_group(0).column(0)
+    assert column.total_compressed_size < 22 * column.num_values
+
+
 def test_failed_write_leaves_the_old_rows(table, rows):
     table.replace(rows(("a", 1, 1)))
     with pytest.raises(Exception, match="broken row"):
