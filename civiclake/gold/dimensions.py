@@ -108,7 +108,9 @@ def _with_centres(boards: DataFrame, requests: DataFrame) -> DataFrame:
     def median(axis: str) -> str:
         return f"double(round(max(if(axis = '{axis}', p50, NULL)), 6))"
 
-    coordinates = requests.unpivot(LOCATION, ["latitude", "longitude"], "axis", "degrees")
+    # Behind ``unpivot``, Spark would scan and shuffle anew for each step of the percentiles.
+    axes = "stack(2, 'latitude', latitude, 'longitude', longitude) AS (axis, degrees)"
+    coordinates = requests.selectExpr(*LOCATION, axes)
     board = F.struct(*LOCATION).alias("board")
     centres = (
         percentiles(coordinates, [*LOCATION, "axis"], "degrees", [50], DEGREE_BAND)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from civiclake.bronze.records import type_records
 from civiclake.catalog import named_queries
+from civiclake.gold.dimensions import locations
 from civiclake.gold.queries import fact_lookback_refresh
 from civiclake.operators.merge import in_partitions
 from civiclake.schemas import MONTH
 from civiclake.silver.load import rebuild
 from civiclake.sources.landed import page_records
 from civiclake.sources.tables import read_table
-from tests.support import delivery, frame
+from tests.support import delivery, frame, shuffled_rows
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -70,6 +71,12 @@ def test_month_filters_skip_the_files_of_other_months(spark, warehouse, rules):
     assert re.search(r"DataFilters: \[\].*PartitionFilters: \[.*created_year", final_plan(chosen))
 
 
+def test_the_centres_of_boards_count_and_band_each_coordinate_once(spark, warehouse, rules):
+    rows = [delivery(str(n), latitude=40.5 + n / 1000, longitude=-74 + n / 1000) for n in range(50)]
+    rebuild(warehouse.silver, frame(spark, rows), rules)
+    assert shuffled_rows(locations(warehouse.silver.read()), "copies") == 100
+
+
 def test_a_fact_refresh_reads_the_recent_months_of_silver_and_no_bronze(spark, data_root):
     with patch("civiclake.gold.fact.upsert") as upsert:
         fact_lookback_refresh(spark, str(data_root / "sf0.001"))
