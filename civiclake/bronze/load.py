@@ -5,9 +5,11 @@ cursor is published together with the rows. So a load may be stopped or repeated
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from civiclake.bronze.records import type_records
 from civiclake.functions.sql import identifier, literal, named
 from civiclake.operators.merge import unseen
-from civiclake.schemas import PAGES, SOURCE_FIELDS
+from civiclake.schemas import PAGES, SOURCE_FIELDS, TIME_FIELDS
 from civiclake.session import run_time, run_together
 from civiclake.sources.landed import LINE_IDS, PAGE_IDS, line_records, page_records
 from civiclake.sources.paged_api import PagedApi, fetch_pages
@@ -44,6 +46,14 @@ class BronzeLoad:
     cursor: datetime | None
 
 
+@dataclass(frozen=True)
+class ParsedPages:
+    """The staged ``rows`` of a load, none of which is stored until ``store`` is called."""
+
+    rows: DataFrame
+    store: Callable[[], BronzeLoad]
+
+
 def cursor(bronze: Table) -> datetime | None:
     """Return the greatest creation time in Bronze. Only adopted files need a scan for it."""
     manifest = bronze.manifest()
@@ -83,7 +93,17 @@ def unloaded_pulls(warehouse: Warehouse, *, from_start: bool = False) -> Changes
     return warehouse.landing.changes_since(0 if from_start else done)
 
 
-def load_pages(
+def load_pages(warehouse: Warehouse, pages: DataFrame | None = None, **options: Any) -> BronzeLoad:
+    """Append the records of landed pages from the cursor on, or replace Bronze with them.
+
+    The options are those of ``parsed_pages``.
+    """
+    with parsed_pages(warehouse, pages, **options) as parsed:
+        return parsed.store()
+
+
+@contextmanager
+def parsed_pages(
     warehouse: Warehouse,
     pages: DataFrame | None = None,
     *,
@@ -92,13 +112,15 @@ def load_pages(
     use_cursor: bool = True,
     start: datetime | None = None,
     max_rows: int | None = None,
-) -> BronzeLoad:
-    """Append the records of landed pages from the cursor on, or replace Bronze with them.
+    raw_times: bool = False,
+) -> Iterator[ParsedPages]:
+    """Parse landed pages for a load, so that a ``with`` block can look at them before storing them.
 
     Page ids count within their ``origin``. Without ``pages``, they come from the warehouse's own
     pulls, leaving out those that an earlier load has finished. ``start`` overrides the cursor, and
     without ``use_cursor`` records of all history are taken. ``max_rows`` makes a sample of the
-    earliest loadable records, and sets nothing aside.
+    earliest loadable records, and sets nothing aside. With ``raw_times``, the staged rows include
+    the skipped records, and a struct of that name holds the time fields as they were sent.
     """
     notes = {}
     if pages is None:
@@ -108,16 +130,22 @@ def load_pages(
             notes["landing_version"] = pulls.version
     if start is None:
         start = resume_from(warehouse.bronze) if use_cursor and not full_refresh else HISTORY_START
+    is_kept = "outcome NOT IN ('skipped', 'empty')"
     records = (
         type_records(page_records(pages), start)
-        .where("outcome NOT IN ('skipped', 'empty')")
+        .where("true" if raw_times else is_kept)
         .select("*", *named(page_origin=literal(origin)))
     )
     if max_rows is not None:
         loadable = records.where("outcome = 'loaded'")
         wanted = loadable if full_refresh else unseen(warehouse.bronze, loadable, RECORD_IDS)
         records = wanted.orderBy("created_date", *PAGE_IDS).limit(max_rows)
-    return store_records(warehouse, records, RECORD_IDS, replace=full_refresh, **notes)
+    texts = ", ".join(f"record.{name} AS {name}" for name in TIME_FIELDS)
+    also = [f"struct({texts}) AS raw_times"] if raw_times else []
+    with staged(_for_staging(records, RECORD_IDS, also)) as batch:
+        kept = batch.rows.where(is_kept)
+        store = partial(_store_staged, warehouse, kept, RECORD_IDS, [], full_refresh, notes)
+        yield ParsedPages(batch.rows, store)
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> BronzeLoad:
@@ -138,26 +166,41 @@ def store_records(
 
     ``extras`` are expressions for further Bronze columns, which may have any names.
     """
-    bronze, quarantine = warehouse.bronze, warehouse.quarantine
-    columns = [*ids, *SOURCE_FIELDS, "loaded_at"]
     # Inside a struct, the extra columns cannot be mistaken for the outcome or the reason.
     packed = ", ".join(f"{value} AS {identifier(name)}" for name, value in (extras or {}).items())
     extra, unpacked = ([f"struct({packed}) AS extra"], ["extra.*"]) if extras else ([], [])
+    with staged(_for_staging(records, ids, extra)) as batch:
+        return _store_staged(warehouse, batch.rows, ids, unpacked, replace, notes)
+
+
+def _for_staging(records: DataFrame, ids: Sequence[str], also: Sequence[str]) -> DataFrame:
     payload = "if(outcome = 'loaded', NULL, coalesce(payload, to_json(record))) AS payload"
-    with staged(records.selectExpr(*columns, *extra, "outcome", "reason", payload)) as batch:
+    columns = [*ids, *SOURCE_FIELDS, "loaded_at", *also]
+    return records.selectExpr(*columns, "outcome", "reason", payload)
+
 
-        def draft_bronze() -> Draft:
-            rows = batch.rows.where("outcome = 'loaded'").selectExpr(*columns, *unpacked)
-            rows = rows if replace else unseen(bronze, rows, ids)
-            return bronze.draft(rows, newest="string(max(created_date))")
+def _store_staged(
+    warehouse: Warehouse,
+    batch: DataFrame,
+    ids: Sequence[str],
+    extras: Sequence[str],
+    replace: bool,
+    notes: dict[str, Any],
+) -> BronzeLoad:
+    bronze, quarantine = warehouse.bronze, warehouse.quarantine
 
-        def draft_quarantine() -> Draft:
-            rows = batch.rows.where("outcome != 'loaded'")
-            rows = rows.select(*ids, "loaded_at", "outcome", "reason", "payload")
-            return quarantine.draft(rows if replace else unseen(quarantine, rows, ids))
+    def draft_bronze() -> Draft:
+        rows = batch.where("outcome = 'loaded'")
+        rows = rows.selectExpr(*ids, *SOURCE_FIELDS, "loaded_at", *extras)
+        rows = rows if replace else unseen(bronze, rows, ids)
+        return bronze.draft(rows, newest="string(max(created_date))")
 
-        loaded, set_aside = run_together(warehouse.spark, [draft_bronze, draft_quarantine])
+    def draft_quarantine() -> Draft:
+        rows = batch.where("outcome != 'loaded'")
+        rows = rows.select(*ids, "loaded_at", "outcome", "reason", "payload")
+        return quarantine.draft(rows if replace else unseen(quarantine, rows, ids))
 
+    loaded, set_aside = run_together(warehouse.spark, [draft_bronze, draft_quarantine])
     newest = loaded.metrics["newest"]
     times = [newest and datetime.fromisoformat(newest), None if replace else cursor(bronze)]
     reached = max(filter(None, times), default=None)

@@ -6,13 +6,14 @@ stopped is simply started again.
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from civiclake.bronze.load import CHANGED, load_pages, unloaded_pulls
+from civiclake.bronze.load import CHANGED, load_pages, parsed_pages
 from civiclake.gold.build import build_gold
 from civiclake.gold.star import StoredGold
 from civiclake.quality import gates
@@ -74,13 +75,7 @@ def run_daily(
     """
     bronze, silver = warehouse.bronze, warehouse.silver
     late_changes = late_changes or change_pages is not None
-    pulls = [unloaded_pulls(warehouse).added if pages is None else pages, change_pages]
-    raw_times = gates.check_raw_times(warehouse, [each for each in pulls if each is not None])
-
-    def load_bronze() -> None:
-        load_pages(warehouse, pages, use_cursor=not late_changes)
-        if change_pages is not None:
-            load_pages(warehouse, change_pages, origin=CHANGED, use_cursor=False)
+    raw_times = _load_bronze(warehouse, pages, change_pages, use_cursor=not late_changes)
 
     def load_silver() -> None:
         if late_changes:
@@ -89,7 +84,7 @@ def run_daily(
             load.load_new_requests(silver, bronze.read(), rules)
 
     suites = suites or (LATE_CHANGE_SUITES if late_changes else LAYER_SUITES)
-    loads = {"bronze": load_bronze, "silver": load_silver}
+    loads = {"bronze": lambda: None, "silver": load_silver}
     run = _run_gated(warehouse, rules, as_of, suites, loads)
     run.raw_times = raw_times
     return run
@@ -124,6 +119,22 @@ def run_restatement(warehouse: Warehouse, rules: Rules, as_of: datetime) -> Stor
     return build_gold(warehouse, rules, as_of)
 
 
+def _load_bronze(
+    warehouse: Warehouse, pages: DataFrame | None, change_pages: DataFrame | None, use_cursor: bool
+) -> gates.Verdict:
+    """Check the pages' raw times and then load them, parsing their JSON once for both."""
+    options = {"use_cursor": use_cursor, "raw_times": True}
+    sources = [parsed_pages(warehouse, pages, **options)]
+    if change_pages is not None:
+        sources.append(parsed_pages(warehouse, change_pages, origin=CHANGED, **options))
+    with ExitStack() as stack:
+        pulls = [stack.enter_context(source) for source in sources]
+        raw_times = gates.check_raw_times(warehouse, pulls)
+        for pull in pulls:
+            pull.store()
+    return raw_times
+
+
 def _replace_silver(warehouse: Warehouse, rules: Rules) -> None:
     version = warehouse.bronze.manifest().version
     rows = load.silver_rows(warehouse.bronze.read(version), rules, run_time())

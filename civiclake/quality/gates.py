@@ -8,14 +8,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.bronze.load import ParsedPages
 from civiclake.gold.star import StoredGold
 from civiclake.quality.audits import STRICT_TIME_PERCENT, time_formats
 from civiclake.quality.checks import Check, Result, evaluate
 from civiclake.quality.consistency import DIMENSIONS, orphan_keys
 from civiclake.quality.suites import GUARANTEES, LAYER_SUITES, Suites, model_tests
-from civiclake.schemas import TIME_FIELDS
 from civiclake.session import run_time, run_together, small_frame
-from civiclake.sources.landed import page_records
 from civiclake.sources.rules import Rules
 from civiclake.storage.warehouse import Warehouse
 
@@ -92,9 +91,13 @@ def run_model_tests(warehouse: Warehouse, rules: Rules, as_of: datetime) -> list
     return verdicts
 
 
-def check_raw_times(warehouse: Warehouse, pulls: Iterable[DataFrame]) -> Verdict:
-    """Check that the times in landed pages have the agreed form, and record that as warnings."""
-    records = reduce(DataFrame.union, [page_records(pages, TIME_FIELDS) for pages in pulls])
+def check_raw_times(warehouse: Warehouse, pulls: Iterable[ParsedPages]) -> Verdict:
+    """Check that the times in landed pages have the agreed form, and record that as warnings.
+
+    The pages must have been parsed with their ``raw_times``.
+    """
+    times = [pull.rows.selectExpr("raw_times AS record") for pull in pulls]
+    records = reduce(DataFrame.union, times)
     results = [
         Result(
             Check("time_format", row.field_name, mostly=STRICT_TIME_PERCENT / 100, blocking=False),

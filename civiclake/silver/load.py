@@ -156,6 +156,8 @@ def high_water_mark(silver: Table) -> datetime | None:
 def _upsert(
     silver: Table, bronze: DataFrame, rules: Rules, order: list[str], **notes: Any
 ) -> SilverRun:
+    if not silver.exists():
+        return rebuild(silver, bronze, rules, **notes)
     cleaned_at, input_rows = run_time(), bronze.count()
     if not input_rows:
         return SilverRun(cleaned_at)

@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from civiclake.dataset import AS_OF
 from civiclake.plans.queries import daily_gated_run, daily_late_changes_run, editable_gates_run
 from civiclake.plans.runs import Stage, run_daily, run_full_refresh
 from civiclake.quality.checks import Check
+from civiclake.sources import landed
 from civiclake.storage.table import MissingTableError
 from tests.support import (
     arrow_table,
@@ -90,6 +92,19 @@ def test_failed_bronze_check_blocks_the_rest(warehouse, rules, pull):
     assert not warehouse.silver.exists()
 
 
+def test_one_parse_of_each_page_serves_the_load_and_the_raw_time_check(warehouse, rules, pull):
+    skipped, rejected = record("old", "2019-01-01T00:00:00"), record("bad", "yesterday")
+    pages = pull(1, [record("a", borough="Nowhere"), skipped, rejected])
+    changes = pull(1, [record("a", "2024-03-04 10:00:00")]).union(pull(2, [])).union(pull(3, "["))
+    with patch.object(landed, "json_value", wraps=landed.json_value) as parse:
+        run = run_daily(warehouse, pages, rules, AS_OF, change_pages=changes)
+    (created,) = (each for each in run.raw_times.results if each.check.column == "created_date")
+    assert (created.evaluated, created.failed) == (4, 2)
+    assert tuples(warehouse.bronze.read(), "unique_key") == [("a",), ("a",)]
+    assert tuples(warehouse.quarantine.read(), "outcome") == [("malformed",), ("rejected",)]
+    assert parse.call_count == 2
+
+
 def test_own_suites_decide_what_blocks(warehouse, rules, pull):
     suites = {"bronze": [], "silver": [Check("row_count", low=2)], "gold": []}
     pages = pull(1, [record("twice")] * 2)

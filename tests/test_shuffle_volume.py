@@ -39,6 +39,14 @@ def test_a_rebuild_shuffles_only_repeated_requests(
     assert run.written_rows == 200 and len(counts) == 1 and counts[0] <= shuffled
 
 
+def test_a_first_catch_up_shuffles_no_more_than_a_rebuild(spark, warehouse, rules, as_if_large):
+    warehouse.bronze.append(frame(spark, map(delivery, "abc")))
+    with shuffled_by_writes("incident_address") as counts:
+        run = load.catch_up(warehouse.silver, warehouse.bronze, rules)
+    assert run == load.SilverRun(run.cleaned_at, 3, 3, 3) and counts == [0]
+    assert warehouse.silver.manifest().notes == {"bronze_version": 1}
+
+
 def test_a_large_rebuild_gives_the_same_rows(spark, warehouse, rules, as_if_large):
     rows = [*odd_rows.tables()["service_requests"], delivery(None), delivery(None), delivery("one")]
     bronze, cleaned_at = frame(spark, rows).selectExpr("*", "row_id AS `new.field`"), run_time()
