@@ -137,8 +137,8 @@ def _load_bronze(
 
 def _replace_silver(warehouse: Warehouse, rules: Rules) -> None:
     version = warehouse.bronze.manifest().version
-    rows = load.silver_rows(warehouse.bronze.read(version), rules, run_time())
-    warehouse.silver.replace(rows, bronze_version=version)
+    bronze = warehouse.bronze.read(version)
+    load.replace_requests(warehouse.silver, bronze, rules, run_time(), bronze_version=version)
 
 
 def _run_gated(

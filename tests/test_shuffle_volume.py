@@ -2,8 +2,11 @@
 
 import pytest
 
+from civiclake.dataset import AS_OF
 from civiclake.operators import merge
 from civiclake.operators.sieve import sift
+from civiclake.plans.runs import run_gated_rebuild
+from civiclake.quality.checks import Check
 from civiclake.session import run_time, small_frame
 from civiclake.silver import load
 from civiclake.sources.rules import Rules
@@ -47,6 +50,15 @@ def test_a_first_catch_up_shuffles_no_more_than_a_rebuild(spark, warehouse, rule
     assert warehouse.silver.manifest().notes == {"bronze_version": 1}
 
 
+def test_a_gated_rebuild_shuffles_no_request_that_came_once(spark, warehouse, rules, as_if_large):
+    warehouse.bronze.append(frame(spark, map(delivery, "abc")))
+    suites = dict.fromkeys(("silver", "gold"), [Check("row_count", low=4)])
+    with shuffled_by_writes("incident_address") as counts:
+        run = run_gated_rebuild(warehouse, rules, AS_OF, suites | {"bronze": [Check("row_count")]})
+    assert run.failed_layer == "silver" and counts == [0]
+    assert tuples(warehouse.silver.read(), "unique_key") == [("a",), ("b",), ("c",)]
+
+
 def test_a_large_rebuild_gives_the_same_rows(spark, warehouse, rules, as_if_large):
     rows = [*odd_rows.tables()["service_requests"], delivery(None), delivery(None), delivery("one")]
     bronze, cleaned_at = frame(spark, rows).selectExpr("*", "row_id AS `new.field`"), run_time()
